@@ -24,11 +24,9 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> di
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of its files, those present and those yet to arrive."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
+    """An input table as a stream of its files. A backlog is taken in several batches, so a stop loses little work."""
     apply_job_settings(spark)
-    reader = spark.readStream.schema(schemas.ddl(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.ddl(table)).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a single file unless it is named by a pattern, which suits a folder just as well.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))

@@ -72,9 +72,9 @@ class VersionedTable:
             return local_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
-    def partitions_of(self, rows: DataFrame, dated_by: Column | None = None) -> set[str]:
-        """The partitions that rows belong in, by the table's own date or another. There is at most one per day."""
-        return {name for (name,) in rows.select(self._partition(dated_by)).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that rows belong in. There is at most one per day."""
+        return {name for (name,) in rows.select(self._partition()).distinct().collect()}
 
     def commit(self, rows: DataFrame, position: Position | None = None, replacing: Collection[str] = ()) -> None:
         """Add rows and drop the earlier content of some partitions, in one step. A replayed position is ignored."""
@@ -116,6 +116,16 @@ class VersionedTable:
         resolved = resolve(stored.join(wanted, same_key, "left_semi"))
         self.commit(stored.join(wanted, same_key, "left_anti").unionByName(resolved), position, touched)
 
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, position: Position | None = None, within: Collection[str] | None = None
+    ) -> None:
+        """Delete the stored rows that match `keys` and add `rows`."""
+        self.merge(keys, lambda _: rows, position, within)
+
+    def overwrite(self, rows: DataFrame, position: Position | None = None) -> None:
+        """Replace the whole content. The rows may be computed from the table itself."""
+        self.commit(rows, position, replacing=self._state["partitions"])
+
     def superseded(self) -> list[str]:
         """Folders that the table no longer reads: replaced partitions, and leftovers of batches that stopped."""
         data = f"{self._path}/data"
@@ -126,8 +136,8 @@ class VersionedTable:
         written = (f"{data}/{batch}/{entry}" for batch in finished for entry in Folder(self._spark, f"{data}/{batch}").names())
         return [folder for folder in written if folder not in current]
 
-    def _partition(self, dated_by: Column | None = None) -> Column:
-        key = _PERIOD_KEYS[self._state["period"]](self._dated_by if dated_by is None else dated_by)
+    def _partition(self) -> Column:
+        key = _PERIOD_KEYS[self._state["period"]](self._dated_by)
         return F.coalesce(key.cast("string"), F.lit(_UNDATED))
 
     def _folders(self, partitions: Collection[str]) -> list[str]:
