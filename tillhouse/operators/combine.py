@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -11,6 +12,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows in which a key may be hot to a table that was just grouped by that key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle, and Spark
+    would skip the grouped side's. Hiding its key behind an expression brings that shuffle back.
+    """
+    return rows.join(grouped.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add dimension attributes to a fact. A row that a dimension lacks stays, with nulls.
 

@@ -72,7 +72,9 @@ def running(
 def _opening_rows(timeline: DataFrame, key: Sequence[str], measures: Mapping[str, Measure], order: Column) -> DataFrame:
     """For each slice that holds a probe, one row with the measures of the slices before it."""
     slices = timeline.groupBy(*key, "_slice").agg(
-        F.bool_or("_probe").alias("_probed"), *[measure.combine(name).alias(name) for name, measure in measures.items()]
+        F.bool_or("_probe").alias("_probed"),
+        *[measure.combine(name).alias(name) for name, measure in measures.items()],
+        *[measure.fallback(name).alias(f"_{name}") for name, measure in measures.items() if measure.fallback],
     )
     by_key = Window.partitionBy(*key).orderBy(order)
 
@@ -81,10 +83,10 @@ def _opening_rows(timeline: DataFrame, key: Sequence[str], measures: Mapping[str
         if measure.fallback is None:
             return before
         whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.coalesce(before, measure.fallback(name).over(whole))
+        return F.coalesce(before, measure.fallback(f"_{name}").over(whole))
 
     opening = slices.withColumns({name: carried(name, measure) for name, measure in measures.items()})
-    return opening.where("_probed").drop("_probed")
+    return opening.where("_probed").select(*key, "_slice", *measures)
 
 
 def asof_join(
