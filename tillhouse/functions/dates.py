@@ -4,7 +4,7 @@ Spark's `date_format`, `date_trunc` and `timestampdiff` pass a zoneless timestam
 which moves times that fall into a daylight saving gap. The expressions here never do.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 
 
 def moment(value: datetime) -> Column:
-    """A zoneless timestamp literal."""
+    """A zoneless timestamp literal. A time that has a zone is taken in UTC."""
+    if value.tzinfo:
+        value = value.astimezone(timezone.utc).replace(tzinfo=None)
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 

@@ -19,6 +19,9 @@ class Calendar:
         if self.end < self.start:
             raise ValueError(f"The calendar ends on {self.end}, before its start on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
     def days(self) -> Column:
         """All days as an array."""
         return F.sequence(F.lit(self.start), F.lit(self.end))
