@@ -79,10 +79,14 @@ SHOP_FOREIGN_KEYS = {
 RAW_TABLES = {**dict.fromkeys(SHOP_TABLES, "postgres"), "web_events": "s3", "marketing_spend": "s3", "fx_rates": "api"}
 
 
+def columns(table: str) -> dict[str, str]:
+    """All columns of an input table with their types."""
+    return INBOX_TABLES.get(table) or {**LOADED_TABLES[table], LOADED_AT: "timestamp_ntz"}
+
+
 def ddl(table: str) -> str:
     """An input table's schema as DDL text."""
-    columns = INBOX_TABLES.get(table) or {**LOADED_TABLES[table], LOADED_AT: "timestamp_ntz"}
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns(table).items())
 
 
 def id_column(table: str) -> str:
