@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.numbers import convert, line_amount, money, money_or_zero, money_sum
+from tillhouse.functions.numbers import convert, exact_rate, line_amount, money, money_or_zero, money_sum
 from tillhouse.models.intermediate import line_totals, order_lines
-from tillhouse.operators.combine import star_join
+from tillhouse.operators.combine import broadcast_if_small, star_join
 from tillhouse.operators.timeseries import Calendar, densify
 
 # Quantile estimates are off by at most one in this many of a group's rows.
@@ -100,11 +100,11 @@ def constant_currency(enriched: DataFrame, daily_rates: DataFrame) -> DataFrame:
     opening = (
         daily_rates.dropna(subset="rate_to_usd")
         .groupBy(F.col("currency").alias("currency_code"))
-        .agg(F.min_by("rate_to_usd", F.struct("rate_date", -F.col("rate_to_usd"))).alias("opening_rate"))
+        .agg(exact_rate(F.min_by("rate_to_usd", F.struct("rate_date", -F.col("rate_to_usd")))).alias("opening_rate"))
     )
-    restated = convert(F.col("gross_amount_usd"), F.coalesce("opening_rate", F.lit(1.0)))
+    restated = convert(F.col("gross_amount_usd"), F.coalesce("opening_rate", exact_rate(F.lit(1))))
     return (
-        enriched.join(opening, "currency_code", "left")
+        enriched.join(broadcast_if_small(opening), "currency_code", "left")
         .groupBy(month_start(F.col("order_date")).alias("order_month"), "currency_code")
         .agg(
             money_sum("gross_amount_usd").alias("gross_amount_usd"),

@@ -35,9 +35,14 @@ def line_amount() -> Column:
     return money(F.col("quantity") * F.col("unit_price_usd"))
 
 
+def exact_rate(rate: Column) -> Column:
+    """A rate taken to eight decimals. This cast is slow, so apply it to the rates before they meet the sales."""
+    return rate.cast(_RATE)
+
+
 def convert(amount: Column, rate: Column) -> Column:
-    """An amount times a rate taken to eight decimals. The product is exact before it is rounded to cents."""
-    return money(money(amount) * rate.cast(_RATE))
+    """An amount times a rate. The product with the `exact_rate` loses nothing before it is rounded to cents."""
+    return money(money(amount) * exact_rate(rate))
 
 
 def cost_per(amount: Column, count: Column) -> Column:

@@ -12,7 +12,7 @@ from tillhouse.models import staging
 from tillhouse.models.intermediate import order_items_enriched
 from tillhouse.models.marts import fct_orders
 from tillhouse.operators.changes import apply_changes, latest
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.schemas import LOADED_AT
 from tillhouse.storage.versioned import Period, Position, VersionedTable
 from tillhouse.storage.workspace import materialize
@@ -90,7 +90,7 @@ def _touched_orders(sources: OrderSources, position: str | None) -> DataFrame:
     """Orders with a new header update, and every order that a newly updated line has ever belonged to."""
     new_line_ids = sources.line_updates.where(loaded_after(position)).select("order_item_id").distinct()
     owners = union_all(lines.select("order_item_id", "order_id") for lines in (sources.lines, sources.line_updates))
-    by_line = owners.join(new_line_ids, "order_item_id", "left_semi").select("order_id")
+    by_line = owners.join(broadcast_if_small(new_line_ids), "order_item_id", "left_semi").select("order_id")
     return sources.order_updates.where(loaded_after(position)).select("order_id").union(by_line).distinct()
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import BASE_CURRENCY
-from tillhouse.functions.numbers import convert, line_amount, money_or_zero, money_sum
+from tillhouse.functions.numbers import convert, exact_rate, line_amount, money_or_zero, money_sum
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.operators.timeseries import Calendar, densify, forward_fill
 from tillhouse.session import local_table
 
@@ -40,11 +41,14 @@ def convert_currency(sales: DataFrame, daily_rates: DataFrame, default_rate: flo
     rates = daily_rates.select(
         F.col("rate_date").alias("order_date"),
         F.col("currency").alias("currency_code"),
-        F.col("rate_to_usd").alias("fx_rate"),
+        "rate_to_usd",
+        exact_rate(F.col("rate_to_usd")).alias("exact_rate"),
     )
-    rate = F.coalesce("fx_rate", F.lit(default_rate))
-    return sales.join(rates, ["order_date", "currency_code"], "left").select(
-        *sales.columns, rate.alias("fx_rate"), convert(F.col("gross_amount_usd"), rate).alias("gross_amount_local")
+    default = F.lit(default_rate)
+    return sales.join(broadcast_if_small(rates), ["order_date", "currency_code"], "left").select(
+        *sales.columns,
+        F.coalesce("rate_to_usd", default).alias("fx_rate"),
+        convert(F.col("gross_amount_usd"), F.coalesce("exact_rate", exact_rate(default))).alias("gross_amount_local"),
     )
 
 

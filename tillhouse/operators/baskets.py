@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.combine import join_grouped, union_all
+from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.storage.workspace import materialize
 
 TILE_SIZE = 256
@@ -45,7 +45,7 @@ def cooccurrence(contents: DataFrame, max_giants: int, min_baskets: int = 1, til
     ordinary = members.where(bit == 0)
     if min_baskets > 1:
         ordinary = ordinary.join(items.where(F.col("baskets") >= min_baskets), "item", "left_semi")
-    tile_counts = large.select("basket", F.ceil(F.col("size") / tile_size).alias("tiles"))
+    tile_counts = broadcast_if_small(large.select("basket", F.ceil(F.col("size") / tile_size).alias("tiles")))
     return Cooccurrence(items, _count_pairs(ordinary, tile_counts), sizes.count(), [giant["size"] for giant in giants])
 
 
@@ -108,7 +108,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) ->
 
     common_items = members.groupBy("item").agg(F.count("*").alias("weight")).where(is_frequent)
     baskets = (
-        join_grouped(members, common_items, "item", "left_semi")
+        members.join(materialize(common_items, "common-items"), "item", "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)

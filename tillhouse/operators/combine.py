@@ -6,12 +6,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with nulls where a table lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table of flat columns and mark it for broadcast if it is small. A larger one is joined by shuffle.
+
+    Spark cannot foresee the size of a computed table. By the time that adaptive execution knows it, the large side
+    of the join is often being shuffled already.
+    """
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in table.dtypes if data_type == "string"]
+    size = table.agg(F.sum(sum(texts, F.lit(8 * (len(table.columns) + 1))))).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows in which a key may be hot to a table that was just grouped by that key.
 

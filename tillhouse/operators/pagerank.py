@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import TILE_SIZE, Cooccurrence, cooccurrence
 from tillhouse.operators.combine import union_all
-from tillhouse.session import cached
 from tillhouse.storage.workspace import materialize
 
 _MAX_GIANTS = 8
@@ -32,17 +31,18 @@ def pagerank(
     )
     nodes = materialize(_nodes(graph, links), "nodes")
     hubs = _hub_members(nodes, len(graph.giant_sizes)) if graph.giant_sizes else None
+    routes = materialize(_routes(nodes, links, hubs), "routes")
 
     # Ranks solve rank = 1 + damping * inflow. Jumps from items without neighbours only scale that solution.
     start = F.when(F.col("neighbours") > 0, 1 / (1 - damping)).otherwise(1.0)
     ranks = nodes.select("item", start.alias("rank"), start.alias("previous"))
     momentum, change = _chebyshev_weights(damping), math.inf
-    with cached(_routes(nodes, links, hubs).repartition("item").sortWithinPartitions("item")) as routes:
-        while change > tolerance:
-            for weight in islice(momentum, _STEPS_PER_CHECKPOINT):
-                ranks = _step(ranks, routes, hubs, damping, weight)
-            ranks = materialize(ranks, "ranks")
-            change = ranks.agg(F.expr("max(abs(rank - previous) / greatest(rank, 1))")).first()[0] or 0.0
+    while change > tolerance:
+        # The steps of one plan share a single shuffle of the routes.
+        for weight in islice(momentum, _STEPS_PER_CHECKPOINT):
+            ranks = _step(ranks, routes, hubs, damping, weight)
+        ranks = materialize(ranks, "ranks")
+        change = ranks.agg(F.expr("max(abs(rank - previous) / greatest(rank, 1))")).first()[0] or 0.0
     score = F.col("rank") / ranks.agg(F.sum("rank")).first()[0]
     return nodes.join(ranks, "item").select("item", "neighbours", score.alias("score"))
 

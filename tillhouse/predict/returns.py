@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.numbers import line_amount
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.predict.fitting import fit_expectation, log_size, shrunk_mean
 from tillhouse.storage.workspace import materialize
 
@@ -37,8 +38,9 @@ def return_risk(orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff
         .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("amount"))
     )
     contents = materialize(contents.join(settled, "order_id"), "order-categories")
+    categories = _earlier_lift(contents, "category", shop_rate, _CATEGORY_PRIOR)
     baskets = (
-        contents.join(_earlier_lift(contents, "category", shop_rate, _CATEGORY_PRIOR), ["category", "period"])
+        contents.join(broadcast_if_small(categories), ["category", "period"])
         .groupBy("order_id")
         .agg(
             (F.sum(F.col("lift") * F.col("lines")) / F.sum("lines")).alias("mean_category_lift"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillhouse.operators.combine import union_all
 from tillhouse.operators.timeseries import Calendar
 from tillhouse.quality import fx_audit, profile, suites, timeliness, violations
 from tillhouse.quality.checks import run_checks
+from tillhouse.session import in_parallel
 from tillhouse.sources.tables import read_table, read_tables
 
 _FOREIGN_KEYS = {**schemas.SHOP_FOREIGN_KEYS, "web_events": {"customer_id": "shop_customers"}}
@@ -72,17 +74,18 @@ def check_accepted_values(
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders, lines and events whose customer, order or product does not exist."""
-    raw = Warehouse.over(spark, data_dir)
-    return union_all(
-        violations.relationships(raw[child], column, raw[parent], column).select(
+    raw = read_tables(spark, data_dir, [*schemas.SHOP_TABLES, "web_events"])
+
+    def orphans(child: str, column: str, parent: str) -> DataFrame:
+        return violations.relationships(raw[child], column, raw[parent], column).select(
             F.lit(child).alias("child_table"),
             F.lit(column).alias("column_name"),
             F.col(schemas.id_column(child)).alias("child_id"),
             F.col(column).alias("missing_id"),
         )
-        for child, foreign_keys in _FOREIGN_KEYS.items()
-        for column, parent in foreign_keys.items()
-    )
+
+    searches = [partial(orphans, child, *link) for child, links in _FOREIGN_KEYS.items() for link in links.items()]
+    return union_all(in_parallel(spark, searches))
 
 
 def check_expression(

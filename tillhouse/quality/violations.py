@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, money_sum
-from tillhouse.operators.combine import join_grouped
+from tillhouse.storage.workspace import materialize
 
 ONE_CENT = Decimal("0.01")
 
@@ -35,7 +35,7 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, parent_colum
     """
     used = child.select(column).where(F.col(column).isNotNull()).distinct()
     missing = used.join(parent.select(F.col(parent_column).alias(column)), column, "left_anti")
-    return join_grouped(child, missing, column, "left_semi").select(*child.columns)
+    return child.join(materialize(missing, "missing-keys"), column, "left_semi").select(*child.columns)
 
 
 def broken_rules(df: DataFrame, rules: Sequence[str]) -> DataFrame:

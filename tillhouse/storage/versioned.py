@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import date_key, month_key
-from tillhouse.session import local_table
+from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.session import cached, local_table
 from tillhouse.storage.files import Folder
 
 Period = Literal["day", "month"]
@@ -109,12 +110,16 @@ class VersionedTable:
         """
         if self.has_applied(position):
             return
-        wanted = keys.distinct().select(*[F.col(column).alias(f"_{column}") for column in keys.columns])
+        if not self._state["partitions"]:
+            self.commit(resolve(self.read()), position)
+            return
         same_key = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in keys.columns]
-        touched = self.partitions_of(self.read(within).join(wanted, same_key, "left_semi"))
-        stored = self.read(touched)
-        resolved = resolve(stored.join(wanted, same_key, "left_semi"))
-        self.commit(stored.join(wanted, same_key, "left_anti").unionByName(resolved), position, touched)
+        with cached(keys.distinct().toDF(*[f"_{column}" for column in keys.columns])) as distinct_keys:
+            wanted = broadcast_if_small(distinct_keys)
+            touched = self.partitions_of(self.read(within).join(wanted, same_key, "left_semi"))
+            stored = self.read(touched)
+            resolved = resolve(stored.join(wanted, same_key, "left_semi"))
+            self.commit(stored.join(wanted, same_key, "left_anti").unionByName(resolved), position, touched)
 
     def replace(
         self, keys: DataFrame, rows: DataFrame, position: Position | None = None, within: Collection[str] | None = None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_start
 from tillhouse.models import staging
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import cached
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.feed import Feed
@@ -72,7 +73,7 @@ class AbandonedCartFeed(Feed):
         with cached(session_hours(staging.web_events(batch))) as hours:
             self._hours.commit(hours, batch_id)
             sessions = hours.select("session_id").distinct()
-            history = self._hours.read().join(sessions, "session_id", "left_semi")
+            history = self._hours.read().join(broadcast_if_small(sessions), "session_id", "left_semi")
             self._carts.replace(sessions, abandoned_carts(history), batch_id)
 
     def result(self) -> DataFrame:

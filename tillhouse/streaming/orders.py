@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.orders import after_updates, merge_updates, orders_table, store_snapshot
 from tillhouse.models import staging
 from tillhouse.models.intermediate import order_items_enriched
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.timeline import asof_join
 from tillhouse.session import cached
 from tillhouse.storage.versioned import Period, VersionedTable
@@ -70,8 +70,9 @@ class OrderStatusFeed(Feed):
         add_to_totals(self._totals, self._counted(self._orders.read(), 1), self._KEY, batch_id=-1)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        order_ids = broadcast_if_small(batch.select("order_id").distinct())
         # The totals go first: once the orders have taken the batch, their earlier state is gone.
-        with cached(self._orders.read().join(batch.select("order_id").distinct(), "order_id", "left_semi")) as before:
+        with cached(self._orders.read().join(order_ids, "order_id", "left_semi")) as before:
             change = self._counted(before, -1).union(self._counted(after_updates(before, batch), 1))
             add_to_totals(self._totals, change, self._KEY, batch_id)
             merge_updates(self._orders, batch, batch_id, within=self._orders.partitions_of(before))
