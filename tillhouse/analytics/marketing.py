@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.numbers import cost_per, money_or_zero
 from tillhouse.functions.text import url_channel
-from tillhouse.models.intermediate import order_totals
+from tillhouse.models.intermediate import order_totals, timed_events
 from tillhouse.operators.timeline import asof_join
 from tillhouse.operators.timeseries import Calendar, date_spine
 
@@ -18,8 +18,8 @@ ATTRIBUTION_WINDOW = timedelta(days=30)
 def touches(events: DataFrame) -> DataFrame:
     """The moments at which a known customer arrived through a link tagged with a channel."""
     channel = url_channel(F.col("page_url"))
-    tagged = events.where(channel.isNotNull())
-    return tagged.select("customer_id", F.col("event_at").alias("touched_at"), channel.alias("channel")).dropna()
+    tagged = timed_events(events.where(channel.isNotNull()), "customer_id")
+    return tagged.select("customer_id", F.col("event_at").alias("touched_at"), channel.alias("channel"))
 
 
 def last_touch(orders: DataFrame, lines: DataFrame, events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
@@ -49,7 +49,7 @@ def daily_efficiency(
     event_day = F.col("event_at").cast("date").alias("date_day")
     facts = [
         _spend_by(spend, F.col("spend_date").alias("date_day")),
-        events.groupBy(event_day).agg(F.count_distinct("session_id").alias("session_count")),
+        timed_events(events, "session_id").groupBy(event_day).agg(F.count_distinct("session_id").alias("session_count")),
         _orders_by(order_totals(orders, lines), F.col("order_date").alias("date_day")),
         first_orders.groupBy("date_day").agg(F.count("*").alias("new_buyers")),
     ]

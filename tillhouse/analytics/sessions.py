@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slice
+from tillhouse.models.intermediate import timed_events
 from tillhouse.operators.timeline import SLICE_SECONDS, Measure, asof_join, sessionize
 
 
-def in_sessions(events: DataFrame) -> DataFrame:
-    """The events that have a session and a time."""
-    return events.dropna(subset=["session_id", "event_at"])
-
-
 def time_of(event_type: str) -> Column:
     """An event's time if it has this type, else null."""
     return F.when(F.col("event_type") == event_type, F.col("event_at"))
@@ -25,7 +21,7 @@ def summary(events: DataFrame) -> DataFrame:
     # The complement reverses the order of ids, so that the lowest customer wins a tie in time.
     signed_in = F.when(customer.isNotNull(), F.struct(at, F.bitwise_not(customer).alias("complement")))
     pages = (
-        in_sessions(events)
+        timed_events(events, "session_id")
         .distinct()
         .groupBy("session_id", "page_url")
         .agg(
@@ -52,9 +48,9 @@ def visits(events: DataFrame, gap: timedelta) -> DataFrame:
     """Each visitor's runs of events without a pause over `gap`. A visitor is a customer, or else a session."""
     visitor = ["customer_id", "session_id"]
     identified = (
-        events.withColumn("session_id", F.when(F.col("customer_id").isNull(), F.col("session_id")))
+        timed_events(events)
         .dropna(how="all", subset=visitor)
-        .dropna(subset="event_at")
+        .withColumn("session_id", F.when(F.col("customer_id").isNull(), F.col("session_id")))
     )
     measures = {
         "event_count": Measure(F.count("*"), F.sum),
@@ -74,7 +70,7 @@ def funnel(events: DataFrame) -> DataFrame:
     def after_first_view(cart: str, *partition: str) -> Column:
         return F.when(F.col(cart) >= F.min("view").over(Window.partitionBy(*partition)), F.col(cart))
 
-    steps = in_sessions(events).select(
+    steps = timed_events(events, "session_id").select(
         "session_id",
         time_slice(F.col("event_at"), SLICE_SECONDS).alias("slice"),
         F.col("event_at").alias("first_event"),
@@ -113,8 +109,8 @@ def backfill_customers(events: DataFrame) -> DataFrame:
     is_known = F.col("customer_id").isNotNull()
     is_open = ~is_known & F.col("session_id").isNotNull() & F.col("event_at").isNotNull()
 
-    sightings = in_sessions(rows.where(is_known)).select("session_id", F.col("event_at").alias("seen_at"), "customer_id")
-    anonymous = rows.where(is_open).drop("customer_id")
+    sightings = timed_events(rows, "session_id", "customer_id").drop("event_id").withColumnRenamed("event_at", "seen_at")
+    anonymous = timed_events(rows.where(~is_known), "session_id").drop("customer_id")
     nearest = asof_join(
         anonymous.select(*instant).distinct(), sightings, ["session_id"], "event_at", "seen_at", direction="backward_else_forward"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import url_product_id
-from tillhouse.models.intermediate import order_lines
+from tillhouse.models.intermediate import order_lines, timed_events
 from tillhouse.operators.combine import star_join
 from tillhouse.operators.sketches import distinct_sketch, merged_distinct_count
 from tillhouse.operators.timeline import Measure, asof_join, running
@@ -43,9 +43,9 @@ def view_conversion(
     """Every product's page views, signed-in viewers, and viewers who ordered it `within` some view of it."""
     interest = ["customer_id", "product_id"]
     views = (
-        events.where(F.col("event_type") == "product_view")
+        timed_events(events.where(F.col("event_type") == "product_view"))
         .select("customer_id", url_product_id(F.col("page_url")).alias("product_id"), "event_at")
-        .dropna(subset=["product_id", "event_at"])
+        .dropna(subset="product_id")
     )
     viewed = views.groupBy("product_id").agg(
         F.count("*").alias("view_count"), F.count_distinct("customer_id").alias("viewers")
@@ -74,7 +74,7 @@ def activity_before_orders(orders: DataFrame, events: DataFrame, lookback: timed
     measures = {name: Measure(count, F.sum) for name, count in counts.items()} | {"last": Measure(F.max("event_at"), F.max)}
     ends = F.stack(F.lit(2), F.lit(1), "ordered_at", F.lit(-1), F.col("ordered_at") - F.lit(lookback))
     probes = orders.select("order_id", "customer_id", ends.alias("sign", "at"))
-    known = events.dropna(subset=["customer_id", "event_at"])
+    known = timed_events(events, "customer_id")
     totals = running(probes, known, ["customer_id"], "at", "event_at", measures, inclusive=False)
 
     def in_between(name: str) -> Column:
@@ -89,9 +89,9 @@ def activity_before_orders(orders: DataFrame, events: DataFrame, lookback: timed
 def audience_sketches(events: DataFrame) -> DataFrame:
     """Per day, sketches of its `sessions` and `customers`, from which those of any set of days can be estimated."""
     return (
-        events.groupBy(F.col("event_at").cast("date").alias("event_date"))
+        timed_events(events)
+        .groupBy(F.col("event_at").cast("date").alias("event_date"))
         .agg(distinct_sketch("session_id").alias("sessions"), distinct_sketch("customer_id").alias("customers"))
-        .dropna(subset="event_date")
     )
 
 

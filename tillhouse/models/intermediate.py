@@ -1,4 +1,4 @@
-"""Business logic that several facts and reports share: daily exchange rates, priced lines and order totals."""
+"""Business logic that several facts and reports share: daily rates, priced lines, order totals and timed events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,3 +83,11 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every order with the dollars of its lines, 0 without any."""
     totals = orders.join(line_totals(lines), "order_id", "left")
     return totals.withColumn("gross_amount_usd", money_or_zero("gross_amount_usd"))
+
+
+def timed_events(events: DataFrame, *required: str) -> DataFrame:
+    """The staged events that have a valid time, and values in the `required` columns."""
+    for column in required:
+        events = events.where(F.col(column).isNotNull())
+    # A filter would be pushed below the staging step and parse every time twice. Exploding a null drops its row too.
+    return events.withColumn("event_at", F.explode(F.when(F.col("event_at").isNotNull(), F.array("event_at"))))

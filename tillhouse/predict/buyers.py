@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_or_zero
-from tillhouse.models.intermediate import order_totals
+from tillhouse.models.intermediate import order_totals, timed_events
 from tillhouse.predict.fitting import decay, fit_expectation, log_size, shrunk_mean
 from tillhouse.storage.workspace import materialize
 
@@ -85,7 +85,7 @@ def _order_history(orders: DataFrame, lines: DataFrame, cutoff: date, horizon: t
 
 def _web_history(events: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
     return (
-        _as_of_both(events.dropna(subset="customer_id"), "event_at", cutoff, horizon)
+        _as_of_both(timed_events(events, "customer_id"), "event_at", cutoff, horizon)
         .where(F.col("age") > 0)
         .groupBy("customer_id", "as_of")
         .agg(F.sum(decay(F.col("age"), 30)).alias("recent_events"), F.min("age").alias("days_unseen"))

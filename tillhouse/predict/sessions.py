@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.sessions import in_sessions, time_of
+from tillhouse.analytics.sessions import time_of
 from tillhouse.defaults import EVENT_TYPES
 from tillhouse.functions.dates import time_slice
 from tillhouse.functions.text import url_channel, url_product_id
+from tillhouse.models.intermediate import timed_events
 from tillhouse.operators.timeline import with_next
 from tillhouse.predict.fitting import fit_expectation, log_size
 from tillhouse.storage.workspace import materialize
@@ -32,7 +33,7 @@ def checkout_propensity(events: DataFrame, cutoff: date) -> DataFrame:
 
     Sessions that check out within that minute need no prediction and are left out. Earlier sessions train the model.
     """
-    openings = materialize(_openings(in_sessions(events)), "openings")
+    openings = materialize(_openings(timed_events(events, "session_id")), "openings")
     features = {
         **{event_type: log_size(event_type) for event_type in _BROWSING_TYPES},
         "has_cart": F.col("add_to_cart") > 0,
@@ -82,7 +83,7 @@ def detect_bots(events: DataFrame) -> DataFrame:
     (evenly timed steps), `enumerating` (most steps go to the adjacent product id) and `sweeping` (hundreds of
     pages, anonymously, with nothing put in the cart). Rules are used because there are no labels to learn from.
     """
-    actions = in_sessions(events).select(
+    actions = timed_events(events, "session_id").select(
         "session_id",
         "event_at",
         F.xxhash64("page_url").alias("page"),

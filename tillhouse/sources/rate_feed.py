@@ -4,6 +4,8 @@ A response is either a series, `{"base", "rates": {date: {currency: rate}}}`, or
 `{"base", "date", "rates": {currency: rate}}`. Failed calls leave all kinds of other text, which gives no quotes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,13 @@ FALLBACK_DATE = "2025-01-01"
 
 QUOTE_COLUMNS = ("rate_date", "base_currency", "currency", "rate_to_usd")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Objects are read level by level, with every value as text. To keep the string "1" apart from the number 1, all
+# strings of a body get a leading mark first.
+_OBJECT = "map<string, string>"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_TEXT_MARK = "'"
 
 
 def read_payloads(spark: SparkSession, path: str, priority: int = 1) -> DataFrame:
@@ -59,48 +67,54 @@ def latest_quotes(payloads: DataFrame) -> DataFrame:
 
 def _with_quotes(payloads: DataFrame) -> DataFrame:
     """Add `base_currency` and the array `quotes`, which is null unless the body has one of the two shapes."""
-    series, snapshot = F.col("series"), F.col("snapshot")
-    parsed = payloads.withColumns(
-        {"series": _document("map<string, map<string, double>>"), "snapshot": _document("map<string, double>")}
-    )
-    one_day = F.when(_is_text(snapshot.date), _quotes_of_day(snapshot.date.cast("string"), snapshot.rates))
-    many_days = F.flatten(F.transform(_members(series.rates), lambda day: _quotes_of_day(day.key, day.value)))
-    base = F.coalesce(series.base, snapshot.base)
-    return parsed.select(
+    marked = F.regexp_replace("body", _JSON_STRING, f'"{_TEXT_MARK}$1')
+    # `from_json` ignores whatever follows the first value. Inside an array, trailing text is an error as it should be.
+    values = F.from_json(F.concat(F.lit("["), marked, F.lit(", {}]")), f"array<{_OBJECT}>", _STRICT_JSON)
+    document = F.map_from_entries(_members(F.when(F.size(values) == 2, values[0])))
+
+    base, day, rates = (F.col("document")[name] for name in ("base", "date", "rates"))
+    snapshot = F.when(_text(day).isNotNull(), _quotes_of_day(_text(day), rates))
+    series = F.flatten(F.transform(_members(F.from_json(rates, _OBJECT)), lambda on: _quotes_of_day(on.key, on.value)))
+    base_currency = F.when(base.isNull(), BASE_CURRENCY).otherwise(_text(base))
+    return payloads.withColumn("document", document).select(
         *payloads.columns,
-        F.coalesce(base.cast("string"), F.lit(BASE_CURRENCY)).alias("base_currency"),
-        F.when(base.cast("string").isNull() | _is_text(base), F.coalesce(one_day, many_days)).alias("quotes"),
+        base_currency.alias("base_currency"),
+        F.when(base_currency.isNotNull(), F.coalesce(snapshot, series)).alias("quotes"),
     )
 
 
-def _document(rates_type: str) -> Column:
-    """The body as one JSON object whose `rates` has the given type, or null.
-
-    `from_json` ignores whatever follows the first value. Inside an array, trailing text is an error as it should be.
-    """
-    schema = f"documents array<struct<base variant, date variant, rates {rates_type}>>, corrupt string"
-    parsed = F.from_json(F.concat(F.lit('{"documents": ['), "body", F.lit("]}")), schema, _STRICT_JSON)
-    return F.when(parsed.corrupt.isNull() & (F.size(parsed.documents) == 1), F.get(parsed.documents, 0))
+def _members(json_object: Column) -> Column:
+    """A parsed object's members as `key` and `value`, keeping only the last of a repeated name."""
 
+    def last_ones(parsed: Column) -> Column:
+        names = F.map_keys(parsed)
+        kept = F.filter(F.map_entries(parsed), lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m.key))
+        return F.transform(kept, lambda member: F.struct(_text(member.key).alias("key"), member.value.alias("value")))
 
-def _members(json_object: Column) -> Column:
-    """An object's members, keeping only the last of a repeated name."""
-    names = F.map_keys(json_object)
-    members = F.map_entries(json_object)
-    last_ones = F.filter(members, lambda member, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), member.key))
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(last_ones)
+    return _evaluated_once(json_object, last_ones)
 
 
 def _quotes_of_day(day: Column, rates: Column) -> Column:
-    return F.transform(_members(rates), lambda rate: _quote(day, rate.key, rate.value))
+    """The quotes in the JSON text of an object, or null unless all its members are numbers or nulls."""
+
+    def quotes(members: Column) -> Column:
+        all_rates = F.forall(members, lambda rate: rate.value.isNull() | rate.value.try_cast("double").isNotNull())
+        return F.when(all_rates, F.transform(members, lambda rate: _quote(day, rate.key, rate.value.try_cast("double"))))
+
+    return _evaluated_once(_members(F.from_json(rates, _OBJECT)), quotes)
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Inside a lambda, Spark would otherwise compute the value anew wherever it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _quote(day: Column, currency: Column, rate: Column) -> Column:
     return F.struct(day.alias("rate_date"), currency.alias("currency"), rate.alias("rate_to_usd"))
 
 
-def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _text(value: Column) -> Column:
+    return F.when(value.startswith(_TEXT_MARK), F.substr(value, F.lit(2)))
 
 
 def _is_usable() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_start
 from tillhouse.models import staging
+from tillhouse.models.intermediate import timed_events
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import cached
 from tillhouse.storage.versioned import VersionedTable
@@ -23,7 +24,7 @@ def session_hours(events: DataFrame) -> DataFrame:
     cart_at = F.when(F.col("event_type") == "add_to_cart", F.col("event_at"))
     checkout_at = F.when(F.col("event_type") == "checkout", F.col("event_at"))
     return (
-        events.dropna(subset=["session_id", "event_at"])
+        timed_events(events, "session_id")
         .groupBy("session_id", hour_start(F.col("event_at")).alias("hour_start"))
         .agg(
             F.min("customer_id").alias("customer_id"),

@@ -9,6 +9,7 @@ from tillhouse import schemas
 from tillhouse.defaults import EVENT_TYPES
 from tillhouse.functions.dates import hour_start
 from tillhouse.models import marts, staging
+from tillhouse.models.intermediate import timed_events
 from tillhouse.schemas import LOADED_AT
 from tillhouse.session import cached
 from tillhouse.storage.versioned import Period, VersionedTable
@@ -67,8 +68,7 @@ class HourlyTrafficFeed(Feed):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            staging.web_events(stream)
-            .where(F.col("event_at").isNotNull())
+            timed_events(staging.web_events(stream))
             .groupBy(hour_start(F.col("event_at")).alias("hour_start"), "event_type")
             .agg(F.count("*").alias("event_count"), F.count_if(F.col("customer_id").isNull()).alias("anonymous_count"))
         )
