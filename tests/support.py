@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plain_sql, schemas
+from tillhouse.storage.files import Folder
 
 ALL_TABLES = (*schemas.LOADED_TABLES, *schemas.INBOX_TABLES)
 
@@ -37,7 +40,9 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Sequence]) -> None:
     }
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), target / f"{uuid4().hex}.parquet")
+    # A running stream must never see a half-written file.
+    pq.write_table(pa.table(columns), target / "_arriving")
+    (target / "_arriving").rename(target / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -101,3 +106,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Within the block, the job stops just before it records its `number`th step, with that step's files written."""
+    create_text, calls = Folder.create_text, count(1)
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(calls) == number:
+            raise Stop("stopped on purpose")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield

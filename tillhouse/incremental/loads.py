@@ -12,7 +12,12 @@ from tillhouse.schemas import LOADED_AT
 
 def loaded_after(position: str | None) -> Column:
     """Whether a row was loaded after a table's position."""
-    return F.lit(True) if position is None else F.col(LOADED_AT) > moment(datetime.fromisoformat(position))
+    return F.col(LOADED_AT) > moment(datetime.fromisoformat(position)) if position else F.lit(True)
+
+
+def last_load(rows: DataFrame) -> str:
+    """The position that applying all the rows reaches, which is empty without any."""
+    return _position(rows.agg(F.max(LOADED_AT)).first()[0])
 
 
 def even_cuts(rows: DataFrame, batches: int) -> list[datetime]:
@@ -30,7 +35,11 @@ def pending_batches(
     """
     batch_no = sum(((F.col(LOADED_AT) >= moment(cut)).cast("int") for cut in cuts), F.lit(0))
     ends = rows.where(loaded_after(position)).groupBy(batch_no.alias("batch_no")).agg(F.max(LOADED_AT))
-    for _, last_load in sorted(ends.collect()):
-        reached = last_load.isoformat(timespec="microseconds")
+    for _, end in sorted(ends.collect()):
+        reached = _position(end)
         yield rows.where(loaded_after(position) & ~loaded_after(reached)), reached
         position = reached
+
+
+def _position(loaded_at: datetime | None) -> str:
+    return loaded_at.isoformat(timespec="microseconds") if loaded_at else ""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_date
-from tillhouse.incremental.loads import loaded_after, pending_batches
+from tillhouse.incremental.loads import last_load, loaded_after
 from tillhouse.models import staging
 from tillhouse.models.intermediate import order_items_enriched
 from tillhouse.models.marts import fct_orders
@@ -80,18 +80,20 @@ def refresh_order_fact(table: VersionedTable, sources: OrderSources) -> None:
     """Build the fact from the snapshots if need be, then recompute the orders that unseen updates touch."""
     if not table.exists:
         table.commit(fct_orders(order_items_enriched(sources.lines, sources.orders, sources.daily_rates)))
-    stamps = sources.order_updates.select(LOADED_AT).union(sources.line_updates.select(LOADED_AT))
-    for _, position in pending_batches(stamps, table.position):
-        touched = materialize(_touched_orders(sources, table.position), "touched-orders")
-        table.replace(touched, _current_fact(sources, touched), position)
+    # Each feed has its own position, since one may be loaded later than the other.
+    applied = table.position or ["", ""]
+    reached = list(map(max, applied, [last_load(sources.order_updates), last_load(sources.line_updates)]))
+    if reached != applied:
+        touched = materialize(_touched_orders(sources, *applied), "touched-orders")
+        table.replace(touched, _current_fact(sources, touched), reached)
 
 
-def _touched_orders(sources: OrderSources, position: str | None) -> DataFrame:
+def _touched_orders(sources: OrderSources, orders_applied: str, lines_applied: str) -> DataFrame:
     """Orders with a new header update, and every order that a newly updated line has ever belonged to."""
-    new_line_ids = sources.line_updates.where(loaded_after(position)).select("order_item_id").distinct()
+    new_line_ids = sources.line_updates.where(loaded_after(lines_applied)).select("order_item_id").distinct()
     owners = union_all(lines.select("order_item_id", "order_id") for lines in (sources.lines, sources.line_updates))
     by_line = owners.join(broadcast_if_small(new_line_ids), "order_item_id", "left_semi").select("order_id")
-    return sources.order_updates.where(loaded_after(position)).select("order_id").union(by_line).distinct()
+    return sources.order_updates.where(loaded_after(orders_applied)).select("order_id").union(by_line).distinct()
 
 
 def _current_fact(sources: OrderSources, order_ids: DataFrame) -> DataFrame:

@@ -32,6 +32,14 @@ def publish(catalog: Catalog, warehouse: Warehouse, models: Sequence[Model]) ->
         warehouse[model.name] = stored
 
 
+def attach(catalog: Catalog, warehouse: Warehouse) -> None:
+    """Open a warehouse that an earlier session built: its stored tables as they are, and its views anew."""
+    publish(catalog, warehouse, [model for model in warehouse.models if not model.is_table])
+    for model in warehouse.models:
+        if model.is_table:
+            warehouse[model.name] = catalog.attach(model.name, model.layer)
+
+
 def describe(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
     """Per model, how it is published, its rows and the dollars it holds, which must agree from layer to layer."""
 

@@ -39,12 +39,13 @@ class NightlyRun:
 
     def run(self, sources: Sources) -> DataFrame:
         """Finish the run and sum it up: rows per table and model, failed checks per model, and load ages."""
-        loaded = self._stage("load", lambda: load(self.catalog, sources, self.loaded_at))
+        catalog = self.catalog
+        loaded = self._stage("load", lambda: load(catalog, sources, self.loaded_at), reopen=self._attach_raw)
 
-        raw = {table: self.catalog.attach(schemas.short_name(table), RAW) for table in schemas.RAW_TABLES}
-        warehouse = Warehouse(self.catalog.spark, raw.__getitem__, self.calendar)
-        built = self._stage("build", lambda: self._build(warehouse))
-        tested = self._stage("test", lambda: self._test(warehouse))
+        raw = {table: catalog.table(schemas.short_name(table), RAW) for table in schemas.RAW_TABLES}
+        warehouse = Warehouse(catalog.spark, raw.__getitem__, self.calendar)
+        built = self._stage("build", lambda: self._build(warehouse), reopen=lambda: build.attach(catalog, warehouse))
+        tested = self._stage("test", lambda: run_checks(WAREHOUSE_CHECKS, warehouse))
         ages = self._stage("freshness", lambda: freshness(raw, self.checked_at))
 
         failed = tested.groupBy("model").agg(F.count_if(F.col("status") == "fail").alias("failed"))
@@ -61,18 +62,17 @@ class NightlyRun:
         build.publish(self.catalog, warehouse, warehouse.models)
         return build.describe(warehouse, warehouse.models)
 
-    def _test(self, warehouse: Warehouse) -> DataFrame:
-        # After a restart the marts exist as files only, and it is those that must be checked.
-        for model in warehouse.models:
-            if model.is_table:
-                warehouse[model.name] = self.catalog.attach(model.name, model.layer)
-        return run_checks(WAREHOUSE_CHECKS, warehouse)
+    def _attach_raw(self) -> None:
+        for table in schemas.RAW_TABLES:
+            self.catalog.attach(schemas.short_name(table), RAW)
 
-    def _stage(self, name: str, work: Callable[[], DataFrame]) -> DataFrame:
+    def _stage(self, name: str, work: Callable[[], DataFrame], reopen: Callable[[], None] = lambda: None) -> DataFrame:
+        """A stage's stored report. For a finished stage, `reopen` makes its output known to this session."""
         path = f"{self.catalog.root}/runs/{self.loaded_at:%Y%m%dT%H%M%S}"
         reports = Folder(self.catalog.spark, path)
         if reports.has(f"{name}.done"):
             logger.info("Stage %s was finished earlier", name)
+            reopen()
         else:
             work().write.parquet(f"{path}/{name}", mode="overwrite")
             reports.create_text(f"{name}.done", "")

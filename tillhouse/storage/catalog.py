@@ -55,11 +55,11 @@ class Catalog:
     def attach(self, name: str, layer: str | None) -> DataFrame:
         """Make an unpartitioned table that an earlier session stored under this root readable by name again."""
         schema = self._create_schema(layer)
-        if self.spark.catalog.tableExists(f"{schema}.{name}"):
-            self.spark.sql(f"ALTER TABLE {schema}.{name} SET LOCATION {{path}}", path=self._location(schema, name))
-        else:
-            self.spark.catalog.createTable(f"{schema}.{name}", self._location(schema, name), "parquet")
-        return self.table(name, layer)
+        table, known = f"{schema}.{name}", self.spark.catalog
+        if known.tableExists(table) and known.getTable(table).tableType == "EXTERNAL":
+            # Frees the name only; the files of an external table stay.
+            self.spark.sql(f"DROP TABLE {table}")
+        return known.createTable(table, self._location(schema, name), "parquet")
 
     def _create_schema(self, layer: str | None) -> str:
         schema = self.schema(layer)

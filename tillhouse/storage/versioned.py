@@ -25,7 +25,7 @@ from tillhouse.session import cached, local_table
 from tillhouse.storage.files import Folder
 
 Period = Literal["day", "month"]
-Position = int | str
+Position = int | str | list[str]
 
 _PERIOD_KEYS = {"day": date_key, "month": month_key}
 _UNDATED = "undated"
@@ -59,7 +59,7 @@ class VersionedTable:
 
     @property
     def position(self) -> Position | None:
-        """How far the input has been applied: a stream's batch number, or a load time as text."""
+        """How far the input has been applied: a stream's batch number, or the last load time of each feed as text."""
         return self._state["position"]
 
     def has_applied(self, position: Position | None) -> bool:
