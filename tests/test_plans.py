@@ -5,7 +5,9 @@ from pyspark.errors import AnalysisException
 
 from tests.support import assert_rows, query, rows_of, stop_at_commit, write_tables
 from tillhouse import schemas
+from tillhouse.analytics.jobs import star_monthly_revenue
 from tillhouse.plans import jobs
+from tillhouse.quality.jobs import source_freshness
 from tillhouse.sources.database import embedded_shop, reload_shop
 from tillhouse.sources.tables import read_tables
 
@@ -83,13 +85,23 @@ def test_a_night_stopped_in_every_stage_ends_like_an_unbroken_one(spark, small_d
     assert spark.table("marts.fct_web_events").count() == spark.table("staging__stg_web_events").count() > 0
 
 
-def test_a_load_can_read_the_live_database(spark, tmp_path):
+def test_a_database_and_plain_files_are_loaded_built_and_reported_on_in_separate_steps(spark, tmp_path):
+    (tmp_path / "web_events.csv").write_text("header\n1,s,1.0,search,/,2025-06-01T00:00:00\n")
+    (tmp_path / "marketing_spend.csv").write_text("header\n2025-06-01,mail,june,1.0,10,1\n")
+    (tmp_path / "fx_rates.json").write_text('{"rates": {"2024-12-31": {"EUR": 0.5}}}')
+    warehouse = str(tmp_path / "warehouse")
     shop = read_tables(spark, write_tables(tmp_path / "shop", **CLEAN_SHOP), schemas.SHOP_TABLES)
     with embedded_shop(spark) as database:
         reload_shop(spark, database, shop)
-        report = jobs.load_raw(spark, write_tables(tmp_path / "empty"), str(tmp_path / "out"), database=database)
-    assert [rows for _, rows in rows_of(report, "table_name", "row_count")] == [1, 0, 0, 1, 1, 1, 0]
+        loaded = jobs.load_raw(spark, str(tmp_path), warehouse, database=database)
+    assert rows_of(loaded, "row_count") == [(1,)] * 7
     assert_rows(spark.table("raw.orders"), [(1, 1, "2025-06-01 00:00:00", "placed", "EUR", "2026-01-06 02:00:00")])
+    assert rows_of(source_freshness(spark, warehouse), "age_seconds") == [(0,)] * 7
+
+    jobs.warehouse_build(spark, warehouse, warehouse)
+    revenue = star_monthly_revenue(spark, warehouse)
+    assert_rows(revenue, [(2025, 6, "Toys", "EUR", 1, 3, 6, 3)])
+    assert all("/marts/" in path for path in revenue.inputFiles())
 
 
 def test_a_load_that_cannot_write_fails(spark, small_dir, tmp_path):

@@ -68,17 +68,16 @@ def test_rejected_lines_are_quarantined_with_their_place(spark, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    files = {"web_events/a.csv": [f"line {n}" if n % 7 else "" for n in range(900)], "marketing_spend/b.csv": ["x", "y"]}
+    files = {"web_events/web_events.1.csv": [f"line {n}" if n % 7 else "" for n in range(900)], "other/other.csv": ["x", "y"]}
     for name, texts in files.items():
-        (tmp_path / name).parent.mkdir()
-        (tmp_path / name).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
+        (tmp_path / name.split("/")[1]).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
     expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert_rows(csv_files.read_lines(spark, str(tmp_path)).drop("line_id"), expected)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text('a ,"\\\r\n\t#é😀 ', max_size=6), min_size=150, max_size=200))
+@given(st.lists(st.none() | st.text('a ,"\\\r\n\t\0#é😀 ', max_size=6), min_size=150, max_size=200))
 def test_csv_exports_read_back_unchanged_here_and_elsewhere(spark, tmp_path_factory, texts):
     folder, schema = tmp_path_factory.mktemp("csv") / "export", "first string, id bigint, last string"
     csv_files.write_csv(local_table(spark, [(text, n, text) for n, text in enumerate(texts)], schema), str(folder))

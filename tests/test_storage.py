@@ -11,7 +11,7 @@ from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.storage.workspace import materialize, shared_folder
 
-SCHEMA = "id int, on_day date"
+SCHEMA = "id bigint, on_day date"
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (10, 11, 12))
 FIRST_ROWS = [(1, MONDAY), (2, TUESDAY), (None, None)]
 
@@ -36,7 +36,7 @@ def test_a_merge_moves_rows_and_leaves_other_partitions_alone(spark, open_table)
 
 
 def test_null_keys_match_in_a_merge(spark, open_table):
-    open_table().replace(local_table(spark, [(None,)], "id int"), local_table(spark, [], SCHEMA))
+    open_table().replace(local_table(spark, [(None,)], "id bigint"), local_table(spark, [], SCHEMA))
     assert_rows(open_table().read(), FIRST_ROWS[:2])
 
 

@@ -1,4 +1,4 @@
-"""Reports over an input folder."""
+"""Reports over a data folder."""
 
 from datetime import timedelta
 from fractions import Fraction

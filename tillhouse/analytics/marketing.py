@@ -18,6 +18,7 @@ ATTRIBUTION_WINDOW = timedelta(days=30)
 def touches(events: DataFrame) -> DataFrame:
     """The moments at which a known customer arrived through a link tagged with a channel."""
     channel = url_channel(F.col("page_url"))
+    # Few events are tagged. A plain filter runs before staging, so only their times are parsed.
     tagged = timed_events(events.where(channel.isNotNull()), "customer_id")
     return tagged.select("customer_id", F.col("event_at").alias("touched_at"), channel.alias("channel"))
 

@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import time_slice
 from tillhouse.functions.text import url_product_id
 from tillhouse.models.intermediate import order_lines, timed_events
-from tillhouse.operators.combine import star_join
+from tillhouse.operators.combine import star_join, union_all
+from tillhouse.operators.filters import where_known
 from tillhouse.operators.sketches import distinct_sketch, merged_distinct_count
-from tillhouse.operators.timeline import Measure, asof_join, running
+from tillhouse.operators.timeline import Measure, running
 from tillhouse.operators.timeseries import Calendar, date_spine
 
 
@@ -40,25 +42,41 @@ def monthly_traffic(web_events: DataFrame, dates: DataFrame, customers: DataFram
 def view_conversion(
     events: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame, within: timedelta
 ) -> DataFrame:
-    """Every product's page views, signed-in viewers, and viewers who ordered it `within` some view of it."""
-    interest = ["customer_id", "product_id"]
-    views = (
-        timed_events(events.where(F.col("event_type") == "product_view"))
-        .select("customer_id", url_product_id(F.col("page_url")).alias("product_id"), "event_at")
-        .dropna(subset="product_id")
+    """Every product's page views, signed-in viewers, and viewers who ordered it `within` some view of it.
+
+    In slices of time as wide as `within`, an order counts for a view of its own slice or of the one before. The
+    first and last view and order of each slice therefore decide, and views are never paired with orders.
+    """
+    interest = ["product_id", "customer_id"]
+    views = timed_events(events.where(F.col("event_type") == "product_view")).select(
+        url_product_id(F.col("page_url")).alias("product_id"), "customer_id", F.col("event_at").alias("viewed_at")
     )
-    viewed = views.groupBy("product_id").agg(
-        F.count("*").alias("view_count"), F.count_distinct("customer_id").alias("viewers")
+    slice_no = time_slice(F.coalesce("viewed_at", "ordered_at"), int(within.total_seconds()))
+    slices = (
+        union_all([where_known(views, "product_id"), order_lines(lines, orders).select(*interest, "ordered_at")])
+        .groupBy(*interest, slice_no.alias("slice"))
+        .agg(
+            F.count("viewed_at").alias("views"),
+            F.min("viewed_at").alias("first_view"),
+            F.max("viewed_at").alias("last_view"),
+            F.min("ordered_at").alias("first_order"),
+            F.max("ordered_at").alias("last_order"),
+        )
     )
-    # If any view is recent enough for a purchase, then the last one before it is.
-    purchases = order_lines(lines, orders).select(*interest, "ordered_at").distinct()
-    bought = (
-        asof_join(purchases, views.dropna(subset="customer_id"), interest, "ordered_at", "event_at", within=within)
-        .dropna(subset="event_at")
+    view_before = F.lag("last_view").over(Window.partitionBy(*interest).orderBy("slice"))
+    converts = (F.col("first_view") <= F.col("last_order")) | (F.col("first_order") - view_before <= F.lit(within))
+    counts = (
+        slices.withColumn("converts", converts)
+        .groupBy(*interest)
+        .agg(F.sum("views").alias("views"), F.bool_or("converts").alias("converts"))
         .groupBy("product_id")
-        .agg(F.count_distinct("customer_id").alias("buyers"))
+        .agg(
+            F.sum("views").alias("view_count"),
+            F.count_if((F.col("views") > 0) & F.col("customer_id").isNotNull()).alias("viewers"),
+            F.count_if("converts").alias("buyers"),
+        )
     )
-    return products.select("product_id").join(viewed, "product_id", "left").join(bought, "product_id", "left").fillna(0)
+    return products.select("product_id").join(counts, "product_id", "left").fillna(0)
 
 
 def activity_before_orders(orders: DataFrame, events: DataFrame, lookback: timedelta) -> DataFrame:

@@ -11,8 +11,7 @@ from tillhouse.incremental.loads import even_cuts, pending_batches
 from tillhouse.models import staging
 from tillhouse.models.warehouse import inputs
 from tillhouse.schemas import LOADED_AT
-from tillhouse.sources.tables import read_table, table_path
-from tillhouse.storage.versioned import fitting_period
+from tillhouse.sources.tables import fitting_period, read_table
 from tillhouse.storage.workspace import new_folder
 
 
@@ -21,7 +20,7 @@ def merge_order_updates(
 ) -> DataFrame:
     """Bring the stored orders up to date from the change feed, in batches by load time."""
     snapshot, updates = inputs(spark, data_dir, "stg_orders", "order_updates")
-    period = fitting_period(spark, table_path(data_dir, "shop_orders"))
+    period = fitting_period(spark, data_dir, "shop_orders")
     table = orders.orders_table(spark, f"{output_dir or new_folder(spark, 'merge')}/orders", period)
     orders.store_snapshot(table, snapshot)
     for batch, position in pending_batches(updates, table.position, even_cuts(updates, batches)):
@@ -34,7 +33,7 @@ def incremental_fct_orders(spark: SparkSession, data_dir: str, output_dir: str |
     tables = inputs(
         spark, data_dir, "stg_orders", "stg_order_items", "int_fx_daily_rates", "order_updates", "order_item_updates"
     )
-    period = fitting_period(spark, table_path(data_dir, "shop_orders"))
+    period = fitting_period(spark, data_dir, "shop_orders")
     table = orders.order_fact_table(spark, f"{output_dir or new_folder(spark, 'refresh')}/fct_orders", period)
     orders.refresh_order_fact(table, orders.OrderSources(*tables))
     return table.read()
@@ -47,7 +46,7 @@ def incremental_fct_web_events(
     cuts: Sequence[datetime] = (datetime(2025, 12, 1), datetime(2026, 1, 1)),
 ) -> DataFrame:
     """Upsert unseen clickstream loads into the stored event fact, where each event's last delivery counts."""
-    period = fitting_period(spark, table_path(data_dir, "web_events"))
+    period = fitting_period(spark, data_dir, "web_events")
     fact = EventFact(spark, output_dir or new_folder(spark, "upsert"), period)
     fact.refresh(read_table(spark, data_dir, "web_events"), cuts)
     return fact.read()

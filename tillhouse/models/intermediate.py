@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import BASE_CURRENCY
 from tillhouse.functions.numbers import convert, exact_rate, line_amount, money_or_zero, money_sum
 from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.operators.filters import where_known
 from tillhouse.operators.timeseries import Calendar, densify, forward_fill
 from tillhouse.session import local_table
 
@@ -89,5 +90,4 @@ def timed_events(events: DataFrame, *required: str) -> DataFrame:
     """The staged events that have a valid time, and values in the `required` columns."""
     for column in required:
         events = events.where(F.col(column).isNotNull())
-    # A filter would be pushed below the staging step and parse every time twice. Exploding a null drops its row too.
-    return events.withColumn("event_at", F.explode(F.when(F.col("event_at").isNotNull(), F.array("event_at"))))
+    return where_known(events, "event_at")

@@ -1,4 +1,4 @@
-"""Warehouse models, each computed straight from an input folder."""
+"""Warehouse models, each computed straight from the raw tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -11,6 +11,7 @@ from tillhouse.models import intermediate, marts, staging
 from tillhouse.operators.timeseries import Calendar, date_spine
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.catalog import INTERMEDIATE, MARTS, STAGING
+from tillhouse.storage.files import Folder
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,18 @@ class Warehouse:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> "Warehouse":
-        """The warehouse over the tables of an input folder."""
+        """The warehouse with every model computed from the raw tables of a data folder."""
         return cls(spark, partial(read_table, spark, data_dir), calendar)
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> "Warehouse":
+        """Like `over`, but marts that a build has stored completely in the folder are read, not computed again."""
+        warehouse, stored = cls.over(spark, data_dir, calendar), Folder(spark, f"{data_dir}/{MARTS}")
+        for name in stored.names():
+            if stored.has(f"{name}/_SUCCESS"):
+                warehouse[name] = spark.read.parquet(f"{data_dir}/{MARTS}/{name}")
+        return warehouse
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             model = next((model for model in self.models if model.name == name), None)
@@ -82,5 +92,5 @@ class Warehouse:
 
 
 def inputs(spark: SparkSession, data_dir: str, *names: str, calendar: Calendar = CALENDAR) -> list[DataFrame]:
-    """The named models or raw tables over an input folder."""
-    return Warehouse.over(spark, data_dir, calendar).tables(*names)
+    """The named models or raw tables of a data folder, as stored where they are."""
+    return Warehouse.open(spark, data_dir, calendar).tables(*names)

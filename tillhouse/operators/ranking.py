@@ -21,7 +21,7 @@ def with_quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels:
     out, so scoring the rows is a projection. `df` is read twice and should be stored.
     """
     values = df.select(*[measure.alias(name) for name, measure in measures.items()])
-    ranked = _with_rows_below(values.unpivot([], list(measures), "measure", "value"))
+    ranked = _rows_below(values.unpivot([], list(measures), "measure", "value"), "measure", "value")
     score = F.expr(f"1 + ({levels} * below) DIV total").alias("score")
     starts = ranked.groupBy("measure", score).agg(F.min("value").alias("value")).collect()
 
@@ -32,25 +32,30 @@ def with_quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels:
     return df.withColumns({name: scored(name) for name in measures})
 
 
-def _with_rows_below(values: DataFrame) -> DataFrame:
-    """Each distinct `value` of a `measure`, with the number of rows `below` it and the `total`."""
-    value = F.col("value")
+def with_position(df: DataFrame, group: str, value: str, tie_break: str) -> DataFrame:
+    """Add each row's `position` from 1 in its group by ascending value. Only rows of equal value share a task."""
+    among_equals = F.row_number().over(Window.partitionBy(group, value).orderBy(tie_break))
+    ranked = df.join(_rows_below(df, group, value), [group, value])
+    return ranked.select(*df.columns, (F.col("below") + among_equals).alias("position"))
+
+
+def _rows_below(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Each distinct value of a group, with the number of the group's rows `below` it and their `total`."""
     band = (F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT).cast("int")
-    counts = values.groupBy("measure", "value").count().withColumn("band", band)
+    counts = df.groupBy(group, value).count().withColumn("band", band)
 
-    def earlier(*partition: str, order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("count").over(window) - F.col("count")
+    def earlier(partition: Sequence[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*partition).orderBy(order)) - F.col("count")
 
     bands = (
-        counts.groupBy("measure", "band")
+        counts.groupBy(group, "band")
         .agg(F.sum("count").alias("count"))
         .select(
-            "measure",
+            group,
             "band",
-            earlier("measure", order="band").alias("below_band"),
-            F.sum("count").over(Window.partitionBy("measure")).alias("total"),
+            earlier([group], "band").alias("below_band"),
+            F.sum("count").over(Window.partitionBy(group)).alias("total"),
         )
     )
-    below = F.col("below_band") + earlier("measure", "band", order="value")
-    return counts.join(bands, ["measure", "band"]).withColumn("below", below)
+    below = F.col("below_band") + earlier([group, "band"], value)
+    return counts.join(bands, [group, "band"]).select(group, value, below.alias("below"), "total")

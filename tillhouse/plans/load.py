@@ -1,6 +1,6 @@
 """Landing all sources in the raw layer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -13,6 +13,7 @@ from tillhouse.sources import csv_files, landing, rate_feed
 from tillhouse.sources.database import Database, extract_shop
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.storage.catalog import RAW, Catalog
+from tillhouse.storage.files import Folder
 
 _EXPORTS = (csv_files.WEB_EVENTS, csv_files.MARKETING_SPEND)
 
@@ -27,9 +28,18 @@ class Sources:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, database: Database | None = None) -> "Sources":
-        """The sources in an input folder, with the shop tables from the live database if one is given."""
+        """The sources in an input folder, with the shop tables from the live database if one is given.
+
+        Exports and responses come from the tables `csv_lines` and `fx_payloads` or, where the folder lacks those,
+        from the CSV and JSON files in it.
+        """
+        folder = Folder(spark, data_dir)
+
+        def inbox(table: str, read_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+            return read_table(spark, data_dir, table) if folder.has(f"{table}.parquet") else read_files(spark, data_dir)
+
         shop = extract_shop(spark, database) if database else read_tables(spark, data_dir, schemas.SHOP_TABLES)
-        return cls(shop, read_table(spark, data_dir, "csv_lines"), read_table(spark, data_dir, "fx_payloads"))
+        return cls(shop, inbox("csv_lines", csv_files.read_lines), inbox("fx_payloads", rate_feed.read_payloads))
 
 
 def load(catalog: Catalog, sources: Sources, loaded_at: datetime) -> DataFrame:

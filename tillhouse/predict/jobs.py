@@ -1,4 +1,4 @@
-"""Estimates over an input folder. Predictions come beside what really happened, so that they can be judged."""
+"""Estimates over a data folder. Predictions come beside what really happened, so that they can be judged."""
 
 from datetime import date, timedelta
 

@@ -1,16 +1,17 @@
 """Products that a buyer is likely to buy next.
 
 A product's score is the chance of its category for this buyer times the chance of the product within that category.
-Every buyer ranks one category's products alike, so the exact best products lie at the head of a few shared lists
+Every buyer ranks one category's products alike, so the exact best products lie at the head of a few shared shelves
 and no buyer is scored against the whole catalogue.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import top_k
+from tillhouse.operators.combine import join_grouped
+from tillhouse.operators.ranking import top_k, with_position
 from tillhouse.storage.workspace import materialize
 
 # A buyer's own mix of categories counts as much as the shop's once they have bought this many products.
@@ -18,6 +19,9 @@ _TASTE_PRIOR = 6
 # Added to each product's buyers, so that products never sold have a score too.
 _BUYERS_PRIOR = 0.5
 
+# The shelf on which a buyer finds the products of categories that are new to them.
+_WHOLE_SHOP = "shop"
+
 
 def recommend(orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff: date, k: int) -> DataFrame:
     """For each customer who bought before the cutoff, the `k` best products that they had not bought by then."""
@@ -25,24 +29,18 @@ def recommend(orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff:
     bought = lines.join(catalogue, "product_id").join(orders.where(F.col("order_date") < cutoff), "order_id")
     bought = materialize(bought.select("customer_id", "product_id", "category").distinct(), "bought")
 
-    # A buyer looks at the shelf of each category they know, and at the null shelf, which holds all products.
-    tastes = bought.groupingSets([["customer_id", "category"], ["customer_id"]], "customer_id", "category").count()
-    by_customer = Window.partitionBy("customer_id")
-    tastes = tastes.select(
-        "customer_id",
-        F.col("category").alias("shelf"),
-        F.col("count").alias("owned"),
-        F.max("count").over(by_customer).alias("all_owned"),
-        F.when(F.col("category").isNull(), F.collect_list("category").over(by_customer)).alias("known_categories"),
+    by_customer, is_whole_shop = Window.partitionBy("customer_id"), F.col("shelf") == _WHOLE_SHOP
+    tastes = _on_shelves(bought).groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+    looks = tastes.withColumns(
+        {"all_owned": F.max("owned").over(by_customer), "known_shelves": F.collect_list("shelf").over(by_customer)}
     )
     # Looking as much deeper than k as the buyer owns products of a shelf leaves k new ones.
-    looks = tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
-    shelves = _shelves(catalogue, bought)
-    own_share = F.when(looks.shelf.isNotNull(), F.col("owned") * F.col("shelf_share")).otherwise(0.0)
+    looks = looks.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
+    own_share = F.when(is_whole_shop, 0.0).otherwise(F.col("owned") * F.col("category_share"))
     score = (own_share + _TASTE_PRIOR * F.col("shop_share")) / (F.col("all_owned") + _TASTE_PRIOR)
     candidates = (
-        looks.join(shelves, looks.shelf.eqNullSafe(shelves.shelf) & (looks.position == shelves.position))
-        .where(looks.shelf.isNotNull() | ~F.array_contains("known_categories", F.col("category")))
+        looks.join(_shelves(catalogue, bought), ["shelf", "position"])
+        .where(~(is_whole_shop & F.array_contains("known_shelves", _category_shelf())))
         .select("customer_id", "product_id", score.alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
     )
@@ -50,18 +48,26 @@ def recommend(orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff:
     return best.select("customer_id", "list_position", "product_id", "score")
 
 
+def _category_shelf() -> Column:
+    return F.concat(F.lit("category "), "category")
+
+
+def _on_shelves(products: DataFrame) -> DataFrame:
+    """Each row twice: on its category's `shelf`, and on that of the whole shop."""
+    return products.withColumn("shelf", F.explode(F.array(_category_shelf(), F.lit(_WHOLE_SHOP))))
+
+
 def _shelves(catalogue: DataFrame, bought: DataFrame) -> DataFrame:
-    """Each product's position by buyers on its category's shelf and on the null shelf, with its shares of buyers."""
+    """Each product's position by buyers on its two shelves, with its share of its category's and the shop's."""
     buyers = F.coalesce("count", F.lit(0)) + _BUYERS_PRIOR
-    popularity = catalogue.join(bought.groupBy("product_id").count(), "product_id", "left").withColumn("buyers", buyers)
-    all_buyers = bought.count() + _BUYERS_PRIOR * catalogue.count()
-    shelf = Window.partitionBy("shelf")
-    shelves = popularity.withColumn("shelf", F.explode(F.array("category", F.lit(None)))).select(
-        "shelf",
-        F.row_number().over(shelf.orderBy(F.desc("buyers"), "product_id")).alias("position"),
+    popularity = catalogue.join(bought.groupBy("product_id").count(), "product_id", "left")
+    popularity = materialize(popularity.select("product_id", "category", buyers.alias("buyers")), "popularity")
+    categories = popularity.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
+    shares = join_grouped(popularity, categories, "category").select(
         "product_id",
         "category",
-        (F.col("buyers") / F.sum("buyers").over(shelf)).alias("shelf_share"),
-        (F.col("buyers") / all_buyers).alias("shop_share"),
+        (-F.col("buyers")).alias("rarity"),
+        (F.col("buyers") / F.col("category_buyers")).alias("category_share"),
+        (F.col("buyers") / popularity.agg(F.sum("buyers")).scalar()).alias("shop_share"),
     )
-    return materialize(shelves, "shelves")
+    return materialize(with_position(_on_shelves(shares), "shelf", "rarity", "product_id"), "shelves")

@@ -92,16 +92,17 @@ def detect_bots(events: DataFrame) -> DataFrame:
     )
     gap = F.col("gap")
     active_gap = F.when(gap <= _PAUSE_SECONDS, gap)
+    to_adjacent_product = F.abs(F.col("next.product_id") - F.col("product_id")) == 1
     sessions = (
         with_next(actions, ["session_id"], "event_at", then_by=["product_id", "page", "is_personal"])
         .withColumn("gap", (F.col("next.event_at") - F.col("event_at")).cast("decimal(18,6)").cast("double"))
         .groupBy("session_id")
         .agg(
             F.count(gap).alias("step_count"),
-            F.count_distinct("page").alias("page_count"),
+            F.count_if(F.col("next.page") != F.col("page")).alias("page_changes"),
             F.avg((gap <= _FAST_STEP_SECONDS).cast("int")).alias("fast_share"),
             F.try_divide(F.stddev_pop(active_gap), F.avg(active_gap)).alias("gap_variation"),
-            F.try_divide(F.count_if(F.abs(F.col("next.product_id") - F.col("product_id")) == 1), F.count(gap)).alias("adjacent_share"),
+            F.try_divide(F.count_if(to_adjacent_product), F.count(gap)).alias("adjacent_share"),
             F.count(active_gap).alias("active_steps"),
             F.count_if("is_personal").alias("personal_events"),
         )
@@ -111,7 +112,7 @@ def detect_bots(events: DataFrame) -> DataFrame:
         "fast": has_enough_steps & (F.col("fast_share") > 0.5),
         "steady": has_enough_steps & (F.col("gap_variation") < _STEADY_VARIATION),
         "enumerating": has_enough_steps & (F.col("adjacent_share") > 0.5),
-        "sweeping": (F.col("page_count") >= _SWEEP_PAGES) & (F.col("personal_events") == 0),
+        "sweeping": (F.col("page_changes") >= _SWEEP_PAGES) & (F.col("personal_events") == 0),
     }
     reasons = F.nullif(F.concat_ws(",", *[F.when(applies, name) for name, applies in rules.items()]), F.lit(""))
     return sessions.withColumns({"is_bot": reasons.isNotNull(), "reasons": reasons}).drop("active_steps", "personal_events")

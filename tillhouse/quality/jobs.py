@@ -1,4 +1,4 @@
-"""Check suites, single checks, audits and profiles over an input folder."""
+"""Check suites, single checks, audits and profiles over a data folder."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -25,17 +25,17 @@ _FOREIGN_KEYS = {**schemas.SHOP_FOREIGN_KEYS, "web_events": {"customer_id": "sho
 
 def quality_staging(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Count the failures of the 24 checks on staging and intermediate models."""
-    return run_checks(suites.STAGING_CHECKS, Warehouse.over(spark, data_dir, calendar))
+    return run_checks(suites.STAGING_CHECKS, Warehouse.open(spark, data_dir, calendar))
 
 
 def quality_marts(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Count the failures of the 37 checks on the star schema."""
-    return run_checks(suites.MART_CHECKS, Warehouse.over(spark, data_dir, calendar))
+    return run_checks(suites.MART_CHECKS, Warehouse.open(spark, data_dir, calendar))
 
 
 def quality_report(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Count the failures of all 61 checks in one pass."""
-    return run_checks(suites.WAREHOUSE_CHECKS, Warehouse.over(spark, data_dir, calendar))
+    return run_checks(suites.WAREHOUSE_CHECKS, Warehouse.open(spark, data_dir, calendar))
 
 
 def source_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +51,14 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_
 
 def check_unique(spark: SparkSession, data_dir: str, table: str = "web_events", column: str = "event_id") -> DataFrame:
     """List the repeated values of a column that should be a key."""
-    return violations.unique(Warehouse.over(spark, data_dir)[table], column)
+    return violations.unique(Warehouse.open(spark, data_dir)[table], column)
 
 
 def check_not_null(
     spark: SparkSession, data_dir: str, table: str = "stg_web_events", column: str = "event_id"
 ) -> DataFrame:
     """List the rows in which a required column is null."""
-    return violations.not_null(Warehouse.over(spark, data_dir)[table], column)
+    return violations.not_null(Warehouse.open(spark, data_dir)[table], column)
 
 
 def check_accepted_values(
@@ -69,7 +69,7 @@ def check_accepted_values(
     values: Sequence[str] = ORDER_STATUSES,
 ) -> DataFrame:
     """List and count the values of a column that are not among the accepted ones."""
-    return violations.accepted_values(Warehouse.over(spark, data_dir)[table], column, values)
+    return violations.accepted_values(Warehouse.open(spark, data_dir)[table], column, values)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def check_expression(
     show: Sequence[str] = ("order_item_id", "order_id", "quantity", "gross_amount_usd"),
 ) -> DataFrame:
     """List the rows that break business rules written as SQL conditions, once per broken rule."""
-    return violations.broken_rules(Warehouse.over(spark, data_dir)[table], rules).select("rule", *show)
+    return violations.broken_rules(Warehouse.open(spark, data_dir)[table], rules).select("rule", *show)
 
 
 def check_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +131,4 @@ def approx_heavy_hitters(
     min_share: float = 0.005,
 ) -> DataFrame:
     """Find the values that fill a large share of a table, which distort averages and skew joins."""
-    return profile.heavy_hitters(Warehouse.over(spark, data_dir)[table], columns, min_share)
+    return profile.heavy_hitters(Warehouse.open(spark, data_dir)[table], columns, min_share)

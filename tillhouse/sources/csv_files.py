@@ -22,7 +22,7 @@ _ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 
 # Naming the line end stops the reader from normalising carriage returns inside quoted text.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
 @dataclass(frozen=True)
@@ -85,12 +85,14 @@ def _field_value(content: Column, data_type: str) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the export files `<folder>/<table>/*.csv`, in the shape of the `csv_lines` table.
+    """The numbered lines of a folder's export files, in the shape of the `csv_lines` table.
 
-    Large files are read in blocks. Lines are numbered within their block and shifted by the earlier blocks' sizes.
+    A file is called `<table>.csv` or `<table>.<anything>.csv`, and is listed as `<table>/<its name>`. Large files
+    are read in blocks, so lines are numbered within their block and shifted by the sizes of the earlier blocks.
     """
-    lines = spark.read.text(f"{folder}/*/*.csv").select(
-        F.substring_index("_metadata.file_path", "/", -2).alias("file_name"),
+    name = F.col("_metadata.file_name")
+    lines = spark.read.text(f"{folder}/*.csv").select(
+        F.concat_ws("/", F.substring_index(name, ".", 1), name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),

@@ -26,10 +26,10 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _TEXT_MARK = "'"
 
 
-def read_payloads(spark: SparkSession, path: str, priority: int = 1) -> DataFrame:
-    """One endpoint's response files, in the shape of the `fx_payloads` table. A file is dated by its last change."""
+def read_payloads(spark: SparkSession, folder: str, priority: int = 1) -> DataFrame:
+    """A folder's JSON files, in the shape of the `fx_payloads` table. A file is dated by its last change."""
     saved_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-    return spark.read.text(path, wholetext=True).select(
+    return spark.read.text(f"{folder}/*.json", wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("payload_id"),
         saved_at.cast("date").alias("pull_date"),
         F.lit(priority).alias("priority"),

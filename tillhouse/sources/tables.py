@@ -1,4 +1,8 @@
-"""The input folder, which holds each table as a Parquet file or folder named `<table>.parquet`."""
+"""Reading tables from a data folder.
+
+That is either an input folder, which holds each table as a Parquet file or folder named `<table>.parquet`, or the
+output folder of a load, whose raw layer then stands in for the seven raw tables.
+"""
 
 from collections.abc import Iterable
 
@@ -6,27 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.session import apply_job_settings
+from tillhouse.storage.catalog import RAW
+from tillhouse.storage.files import Folder
+from tillhouse.storage.versioned import Period
+
+# Below this size, a year of daily partitions would hold files of a few megabytes each.
+DAILY_PARTITIONS_FROM_BYTES = 4 * 2**30
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{table}.parquet"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a table lies."""
+    folder, given, landed = Folder(spark, data_dir), f"{table}.parquet", f"{RAW}/{schemas.short_name(table)}"
+    return f"{data_dir}/{given if folder.has(given) or not folder.has(landed) else landed}"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, with its declared schema."""
+    """A table with its declared schema."""
     apply_job_settings(spark)
-    return spark.read.schema(schemas.ddl(table)).parquet(table_path(data_dir, table))
+    path = table_path(spark, data_dir, table)
+    if path.endswith(".parquet"):
+        return spark.read.schema(schemas.ddl(table)).parquet(path)
+    landed = spark.read.schema(schemas.ddl(table).replace("timestamp_ntz", "string").upper()).parquet(path)
+    return landed.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schemas.columns(table).items()])
 
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Several input tables by name."""
+    """Several tables by name."""
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
+def fitting_period(spark: SparkSession, data_dir: str, table: str) -> Period:
+    """How to partition what is stored from a table: by day if the table is large, else by month."""
+    is_large = Folder(spark, table_path(spark, data_dir, table)).size() >= DAILY_PARTITIONS_FROM_BYTES
+    return "day" if is_large else "month"
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """An input table as a stream of its files. A backlog is taken in several batches, so a stop loses little work."""
     apply_job_settings(spark)
     reader = spark.readStream.schema(schemas.ddl(table)).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a single file unless it is named by a pattern, which suits a folder just as well.
-    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")

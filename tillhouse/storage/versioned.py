@@ -30,14 +30,6 @@ Position = int | str | list[str]
 _PERIOD_KEYS = {"day": date_key, "month": month_key}
 _UNDATED = "undated"
 
-# Below this size, a year of daily partitions would hold files of a few megabytes each.
-DAILY_PARTITIONS_FROM_BYTES = 4 * 2**30
-
-
-def fitting_period(spark: SparkSession, source_path: str) -> Period:
-    """Daily partitions for a table fed from a large source, monthly ones for a small source."""
-    return "day" if Folder(spark, source_path).size() >= DAILY_PARTITIONS_FROM_BYTES else "month"
-
 
 class VersionedTable:
     """A table partitioned by the day or month of `dated_by`. An existing table keeps the period it was made with."""
@@ -116,7 +108,8 @@ class VersionedTable:
         same_key = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in keys.columns]
         with cached(keys.distinct().toDF(*[f"_{column}" for column in keys.columns])) as distinct_keys:
             wanted = broadcast_if_small(distinct_keys)
-            touched = self.partitions_of(self.read(within).join(wanted, same_key, "left_semi"))
+            candidates = self.read(within).where(_in_id_range(distinct_keys.toDF(*keys.columns)))
+            touched = self.partitions_of(candidates.join(wanted, same_key, "left_semi"))
             stored = self.read(touched)
             resolved = resolve(stored.join(wanted, same_key, "left_semi"))
             self.commit(stored.join(wanted, same_key, "left_anti").unionByName(resolved), position, touched)
@@ -151,3 +144,12 @@ class VersionedTable:
             for name in sorted(partitions)
             for batch in self._state["partitions"].get(name, [])
         ]
+
+
+def _in_id_range(keys: DataFrame) -> Column:
+    """A filter that all rows with these keys pass. Ids follow time roughly, so it lets a scan skip most old files."""
+    in_range = F.lit(True)
+    for name in (name for name, data_type in keys.dtypes if data_type == "bigint"):
+        low, high = keys.agg(F.min(name), F.max(name)).first()
+        in_range &= F.col(name).between(low, high) | F.col(name).isNull()
+    return in_range

@@ -10,6 +10,7 @@ from tillhouse.defaults import EVENT_TYPES
 from tillhouse.functions.dates import hour_start
 from tillhouse.models import marts, staging
 from tillhouse.models.intermediate import timed_events
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.schemas import LOADED_AT
 from tillhouse.session import cached
 from tillhouse.storage.versioned import Period, VersionedTable
@@ -42,7 +43,8 @@ class EventFactFeed(Feed):
 class DistinctEventFeed(Feed):
     """Stores each staged event once, however long after it a copy arrives.
 
-    Copies share their event time, so a batch is compared with the stored partitions of its own days only.
+    Copies share their event time, so a batch is compared with the stored partitions of its own days only. Hashes
+    of the batch's rows pick out the few stored rows worth comparing in full, without a shuffle of those days.
     """
 
     @cached_property
@@ -50,9 +52,16 @@ class DistinctEventFeed(Feed):
         return self._table("distinct_events", _STAGED_EVENTS, F.col("event_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = staging.web_events(batch)
-        seen = self._events.read(self._events.partitions_of(arrived))
-        self._events.commit(arrived.distinct().subtract(seen), batch_id)
+        arrived = staging.web_events(batch).distinct()
+        if not self._events.exists:
+            self._events.commit(arrived, batch_id)
+            return
+        with cached(arrived):
+            fingerprint = F.xxhash64(*arrived.columns)
+            fingerprints = broadcast_if_small(arrived.select(fingerprint.alias("fingerprint")))
+            same_days = self._events.read(self._events.partitions_of(arrived))
+            resent = same_days.join(fingerprints, fingerprint == F.col("fingerprint"), "left_semi")
+            self._events.commit(arrived.subtract(resent), batch_id)
 
     def result(self) -> DataFrame:
         return self._events.read()

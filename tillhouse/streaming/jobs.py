@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.warehouse import inputs
-from tillhouse.sources.tables import stream_table, table_path
-from tillhouse.storage.versioned import Period, fitting_period
+from tillhouse.sources.tables import fitting_period, stream_table
 from tillhouse.storage.workspace import new_folder
 from tillhouse.streaming.carts import AbandonedCartFeed
 from tillhouse.streaming.events import DistinctEventFeed, EventFactFeed, HourlyTrafficFeed, ValidationFeed
@@ -13,13 +12,15 @@ from tillhouse.streaming.orders import CheckoutOrderFeed, DailyRevenueFeed, Orde
 
 def stream_fct_web_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving clickstream files to the web event fact, every row exactly once."""
-    feed = EventFactFeed(spark, _folder(spark, output_dir, "event_fact"), _period(spark, data_dir, "web_events"))
+    period = fitting_period(spark, data_dir, "web_events")
+    feed = EventFactFeed(spark, _folder(spark, output_dir, "event_fact"), period)
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store arriving events without the copies that retries send; corrections stay."""
-    feed = DistinctEventFeed(spark, _folder(spark, output_dir, "event_dedup"), _period(spark, data_dir, "web_events"))
+    period = fitting_period(spark, data_dir, "web_events")
+    feed = DistinctEventFeed(spark, _folder(spark, output_dir, "event_dedup"), period)
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
@@ -31,13 +32,14 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the list of sessions that did not check out within an hour of last adding to the cart."""
-    feed = AbandonedCartFeed(spark, _folder(spark, output_dir, "carts"), _period(spark, data_dir, "web_events"))
+    period = fitting_period(spark, data_dir, "web_events")
+    feed = AbandonedCartFeed(spark, _folder(spark, output_dir, "carts"), period)
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
 def stream_event_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort arriving events into a clean table and a quarantine, and count the verdicts per load day."""
-    folder, period = _folder(spark, output_dir, "validation"), _period(spark, data_dir, "web_events")
+    folder, period = _folder(spark, output_dir, "validation"), fitting_period(spark, data_dir, "web_events")
     feed = ValidationFeed(spark, folder, *inputs(spark, data_dir, "shop_customers"), period)
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
@@ -51,21 +53,18 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_order_status_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the number of orders per day and status while changes move orders between them."""
-    folder, period = _folder(spark, output_dir, "order_status"), _period(spark, data_dir, "shop_orders")
+    folder, period = _folder(spark, output_dir, "order_status"), fitting_period(spark, data_dir, "shop_orders")
     feed = OrderStatusFeed(spark, folder, *inputs(spark, data_dir, "stg_orders"), period)
     return feed.catch_up(stream_table(spark, data_dir, "order_updates"))
 
 
 def stream_checkout_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair arriving checkouts with the orders that follow within half an hour, which exposes failed checkouts."""
-    feed = CheckoutOrderFeed(spark, _folder(spark, output_dir, "checkouts"), _period(spark, data_dir, "shop_orders"))
+    period = fitting_period(spark, data_dir, "shop_orders")
+    feed = CheckoutOrderFeed(spark, _folder(spark, output_dir, "checkouts"), period)
     events, orders = (stream_table(spark, data_dir, table) for table in ("web_events", "shop_orders"))
     return feed.catch_up(checkouts_and_orders(events, orders))
 
 
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/streams/{name}" if output_dir else new_folder(spark, name)
-
-
-def _period(spark: SparkSession, data_dir: str, table: str) -> Period:
-    return fitting_period(spark, table_path(data_dir, table))
