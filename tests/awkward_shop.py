@@ -19,7 +19,9 @@ _ANCHORS = [
     datetime(2025, 11, 2, 1, 15),
     datetime(2026, 1, 2, 23, 30),
 ]
-_OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 0.000001, 1, 60, 1800, 1800, 3600, 168 * 3600, 720 * 3600)]
+_OFFSETS = [
+    timedelta(seconds=seconds) for seconds in (0, 0, 0, 0.000001, 1, 60, 1800, 1800, 3600, 168 * 3600, 720 * 3600)
+]
 
 _NAMES = ["ana-LUA", "d'ORVA", " van\tder  berg ", "", "-é-", "иван", "タハ", "ANA-lua"]
 _EMAILS = ["a@shop.test", " A@Shop.test ", "b@shop.test", "", " ", "c@shop.test\t", "c@shop.test"]
@@ -31,9 +33,24 @@ _URLS = [
     *["/p/1", "/p/002#x", "/p/3?a=\n", "/p/1\n", "/P/1", "/p/1234567890123456789", "", None, ' "q",\\\r\n'],
     *["/?utm_source=Mail", "/p/2?x&utm_source=ads#t", "/?utm_source=&utm_source=ads", "/?utm_source=Ä b&utm_source=c"],
 ]
-_BAD_TIMES = [None, "", "2025-02-30T01:00:00", "2025-03-09T24:00:00", "2025-03-09", "2025-03-09T02:30:00Z", "2025-03-09T02:30:00\n"]
+_BAD_TIMES = [
+    None,
+    "",
+    "2025-02-30T01:00:00",
+    "2025-03-09T24:00:00",
+    "2025-03-09",
+    "2025-03-09T02:30:00Z",
+    "2025-03-09T02:30:00\n",
+]
 _BAD_DAYS = ["2025-3-9", " 2025-03-09", "2025-02-29", "2025-03-09T00"]
-_FIELDS = ["", '""', "12", "12.0", '"7"', "12", "0", "999999999999999999", "3"] * 2 + ["-1.005", " 1", '"a,""b"""', 'a"b', "\\", '"']
+_FIELDS = ["", '""', "12", "12.0", '"7"', "12", "0", "999999999999999999", "3"] * 2 + [
+    "-1.005",
+    " 1",
+    '"a,""b"""',
+    'a"b',
+    "\\",
+    '"',
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -74,7 +91,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def spend() -> tuple:
         day = pick([str(moment().date())] * 12 + [None, *_BAD_DAYS])
         amount, clicks = pick(["1.00", "0.00", "-0.20", "50.05", None]), pick([8, 0, -2, 3, None])
-        return day, pick(["Mail", "mail", "ads", "ads ", None]), pick(["a", "", None]), amount, pick([100, None]), clicks, moment()
+        return day, pick(
+            ["Mail", "mail", "ads", "ads ", None]
+        ), pick(["a", "", None]), amount, pick([100, None]), clicks, moment()
 
     def body() -> str | None:
         def rates() -> dict:
@@ -93,18 +112,32 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "shop_customers": [(*row, SNAPSHOT_TIME) for row in customers],
         "shop_products": [
-            (i, pick(_NAMES), pick(["Toys", "toys", "Home", "Ärt"]), pick(_PRICES), moment(), SNAPSHOT_TIME) for i in range(13)
+            (
+                i,
+                pick(_NAMES),
+                pick(["Toys", "toys", "Home", "Ärt"]),
+                pick(_PRICES),
+                moment(),
+                SNAPSHOT_TIME,
+            ) for i in range(13)
         ],
         "shop_orders": [(*order(i), SNAPSHOT_TIME) for i in range(80)],
         "shop_order_items": [(*line(i), SNAPSHOT_TIME) for i in range(480)],
         "web_events": with_copies([event() for _ in range(700)]),
         "marketing_spend": with_copies([spend() for _ in range(60)]),
-        "fx_rates": [(day, "usd", code, pick([0.9, 0.123456789, 157.0, None]), moment()) for day, code in sorted(quoted)],
+        "fx_rates": [
+            (day, "usd", code, pick([0.9, 0.123456789, 157.0, None]), moment()) for day, code in sorted(quoted)
+        ],
         "customer_versions": with_copies(versions),
         "order_updates": with_copies([changes(order(skewed(90)), i) for i in range(70)]),
         "order_item_updates": with_copies([changes(line(skewed(520)), i) for i in range(90)]),
         "csv_lines": [
-            (i, files[i % 3], i // 3 + 1, ",".join(random.choices(_FIELDS, k=pick([6, 6, 6, 6, 5, 7, 0])))) for i in range(400)
+            (
+                i,
+                files[i % 3],
+                i // 3 + 1,
+                ",".join(random.choices(_FIELDS, k=pick([6, 6, 6, 6, 5, 7, 0]))),
+            ) for i in range(400)
         ],
         "fx_payloads": [(i, date(2025, 3, random.randint(1, 14)), random.randint(1, 2), body()) for i in range(40)],
     }

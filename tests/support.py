@@ -52,13 +52,18 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def query(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run DuckDB SQL over an input folder's tables and the library's plain statements."""
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view for each table of an input folder."""
     connection = duckdb.connect()
     for table in ALL_TABLES:
         path = Path(data_dir, f"{table}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-    return connection.sql(plain_sql.self_contained(sql))
+    return connection
+
+
+def query(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
+    """Run DuckDB SQL over an input folder's tables and the library's plain statements."""
+    return connect(data_dir).sql(plain_sql.self_contained(sql))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -5,7 +5,6 @@ from datetime import datetime
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_rows, query, write_tables
 from tillhouse.analytics import jobs, revenue
@@ -14,15 +13,8 @@ from tillhouse.analytics import jobs, revenue
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_audience_estimates_are_within_five_percent(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = """
-        SELECT
-            date_day, count(DISTINCT session_id) FILTER (event_at::DATE = date_day),
-            count(DISTINCT customer_id) FILTER (event_at::DATE = date_day),
-            count(DISTINCT session_id), count(DISTINCT customer_id)
-        FROM calendar_days LEFT JOIN stg_web_events ON event_at::DATE BETWEEN date_day - 27 AND date_day
-        GROUP BY ALL ORDER BY ALL
-    """
-    expected = [(day, *[n and pytest.approx(n, rel=0.05, abs=2) for n in counts]) for day, *counts in query(data_dir, exact).fetchall()]
+    exact = sorted(query(data_dir, "SELECT * FROM exact_active_audience").fetchall())
+    expected = [(day, *[n and pytest.approx(n, rel=0.05, abs=2) for n in counts]) for day, *counts in exact]
     assert sorted(jobs.approx_active_audience(spark, data_dir, str(tmp_path)).collect()) == expected
 
     all_days = spark.sql("SELECT hll_sketch_estimate(hll_union_agg(sessions)) FROM marts.daily_audience_sketches")
@@ -41,11 +33,7 @@ def assert_near_quantiles(row, values):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = """
-        SELECT date_trunc('month', order_date)::DATE, currency_code, list(gross_amount_usd)
-        FROM order_totals SEMI JOIN stg_order_items USING (order_id) GROUP BY ALL
-    """
-    groups = {(month, currency): values for month, currency, values in query(data_dir, sql).fetchall()}
+    groups = {row[:2]: row[2] for row in query(data_dir, "SELECT * FROM monthly_order_values").fetchall()}
     for row in jobs.approx_order_value_quantiles(spark, data_dir).collect():
         assert_near_quantiles(row, groups.pop(row[:2]))
     assert not groups
@@ -73,23 +61,20 @@ def win_probability(steps, without=None):
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_removal_effects_equal_those_of_removing_each_channel(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    journeys = """
-        SELECT list(channel ORDER BY touched_at, channel), ends_at IS NOT NULL
-        FROM (
-            SELECT *, (SELECT min(ordered_at) FROM stg_orders o WHERE o.customer_id = t.customer_id AND ordered_at >= touched_at) AS ends_at
-            FROM channel_touches t
-        )
-        GROUP BY customer_id, ends_at
-    """
     steps, touches = Counter(), Counter()
-    for channels, is_won in query(data_dir, journeys).fetchall():
+    for channels, is_won in query(data_dir, "SELECT * FROM customer_journeys").fetchall():
         touches.update(channels)
         steps.update(pairwise([("start",), *channels, ("won",) if is_won else ("lost",)]))
     effects = {channel: 1 - win_probability(steps, channel) / win_probability(steps) for channel in touches}
-    expected = [(channel, touches[channel], effect, effect / sum(effects.values())) for channel, effect in effects.items()]
+    expected = [
+        (channel, touches[channel], effect, effect / sum(effects.values())) for channel, effect in effects.items()
+    ]
     assert_rows(jobs.markov_channel_attribution(spark, data_dir), expected)
 
 
 def test_without_any_win_channels_get_no_credit(spark, tmp_path):
     touch = (1, "s", 1, "page_view", "/?utm_source=mail", "2025-01-01T00:00:00", datetime(2025, 1, 1))
-    assert_rows(jobs.markov_channel_attribution(spark, write_tables(tmp_path, web_events=[touch, touch])), [("mail", 1, None, None)])
+    assert_rows(
+        jobs.markov_channel_attribution(spark, write_tables(tmp_path, web_events=[touch, touch])),
+        [("mail", 1, None, None)],
+    )

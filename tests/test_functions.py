@@ -36,12 +36,29 @@ def test_product_pages_are_recognised_exactly(check):
 
 def test_only_the_first_source_parameter_names_the_channel(check):
     untagged = dict.fromkeys(["/?utm_source=&utm_source=b", "/?UTM_SOURCE=a", "/?xutm_source=a", None])
-    check(text.url_channel, "url string", {"/?q=1&utm_source=Mail #x": "mail ", "/?utm_source=a&utm_source=b": "a"} | untagged)
+    check(
+        text.url_channel,
+        "url string",
+        {"/?q=1&utm_source=Mail #x": "mail ", "/?utm_source=a&utm_source=b": "a"} | untagged,
+    )
 
 
 def test_timestamps_parse_strictly(check):
-    valid = {"2025-03-09T02:30:15.999999": IN_DAYLIGHT_GAP, "2024-02-29 00:00:00.5": datetime(2024, 2, 29, 0, 0, 0, 500000)}
-    endings = ["", "T24:00:00", "T23:59:60", "T1:02:03", "T01:02", "T01:02:03.", "T01:02:03.1234567", "T01:02:03Z", "T01:02:03\n"]
+    valid = {
+        "2025-03-09T02:30:15.999999": IN_DAYLIGHT_GAP,
+        "2024-02-29 00:00:00.5": datetime(2024, 2, 29, 0, 0, 0, 500000),
+    }
+    endings = [
+        "",
+        "T24:00:00",
+        "T23:59:60",
+        "T1:02:03",
+        "T01:02",
+        "T01:02:03.",
+        "T01:02:03.1234567",
+        "T01:02:03Z",
+        "T01:02:03\n",
+    ]
     invalid = dict.fromkeys(["2025-02-29T00:00:00", *(f"2025-03-09{ending}" for ending in endings)])
     check(dates.parse_timestamp, "text string", valid | invalid)
 
@@ -58,7 +75,11 @@ def test_times_in_a_daylight_saving_gap_stay_put(check):
 
 def test_fractions_of_a_second_round_down_before_1970_too(check):
     around_epoch = (datetime(1970, 1, 1, 0, 0, 0, 500000), datetime(1969, 12, 31, 23, 59, 59, 500000))
-    check(lambda a, b: dates.whole_seconds(a) - dates.whole_seconds(b), "a timestamp_ntz, b timestamp_ntz", {around_epoch: 1})
+    check(
+        lambda a, b: dates.whole_seconds(a) - dates.whole_seconds(b),
+        "a timestamp_ntz, b timestamp_ntz",
+        {around_epoch: 1},
+    )
 
 
 def test_a_clock_with_a_zone_is_taken_in_utc(spark):
@@ -73,7 +94,9 @@ def test_date_keys_round_trip(check):
 
 
 def test_surrogate_keys_keep_their_published_values(spark):
-    row = local_table(spark, [(1, date(2025, 1, 3), "meta", None)], "id bigint, day date, channel string, nothing string")
+    row = local_table(
+        spark, [(1, date(2025, 1, 3), "meta", None)], "id bigint, day date, channel string, nothing string"
+    )
     assert row.select(surrogate_key("id"), surrogate_key("day", "channel"), surrogate_key("nothing")).first() == (
         "c4ca4238a0b923820dcc509a6f75849b",
         "ea6e6412725111affbb574f13f404b79",
@@ -89,12 +112,24 @@ def test_integers_survive_having_been_floats_or_text(check):
 
 
 def test_conversion_rounds_exact_halves_away_from_zero(check):
-    cases = {("1.15", 0.9): "1.04", ("-1.15", 0.9): "-1.04", ("19.99", 157.0): "3138.43", ("1e9", 0.123456785): "123456790"}
+    cases = {
+        ("1.15", 0.9): "1.04",
+        ("-1.15", 0.9): "-1.04",
+        ("19.99", 157.0): "3138.43",
+        ("1e9", 0.123456785): "123456790",
+    }
     expected = {(Decimal(amount), rate): Decimal(local) for (amount, rate), local in cases.items()}
     check(numbers.convert, "amount decimal(20,2), rate double", expected)
 
 
 def test_cost_per_unit_is_zero_without_units(check):
     one = Decimal("1.00")
-    expected = {(one, 8): Decimal("0.13"), (-one, 8): Decimal("-0.13"), (one, 0): 0, (one, -1): 0, (one, None): 0, (None, 2): None}
+    expected = {
+        (one, 8): Decimal("0.13"),
+        (-one, 8): Decimal("-0.13"),
+        (one, 0): 0,
+        (one, -1): 0,
+        (one, None): 0,
+        (None, 2): None,
+    }
     check(numbers.cost_per, "amount decimal(12,2), units bigint", expected)

@@ -83,7 +83,9 @@ def test_customer_history_follows_nightly_snapshots(spark, tmp_path):
     def merge(night, countries):
         snapshot = [(number, "a", "b", "c", country, nights[0], nights[night]) for number, country in countries.items()]
         data_dir = write_tables(tmp_path / f"in-{len(list(tmp_path.iterdir()))}", shop_customers=snapshot)
-        return rows_of(jobs.dim_customers_history(spark, data_dir, str(tmp_path / "out")).drop("first_name", "last_name", "email"))
+        return rows_of(
+            jobs.dim_customers_history(spark, data_dir, str(tmp_path / "out")).drop("first_name", "last_name", "email")
+        )
 
     merge(0, {1: "de", 2: "fr"})
     merge(1, {1: "us", 2: "FR"})
@@ -99,7 +101,9 @@ def test_customer_history_follows_nightly_snapshots(spark, tmp_path):
 
 def test_snapshots_in_two_folders_are_compared_as_staged(spark, tmp_path):
     def snapshot(name, *rows):
-        return write_tables(tmp_path / name, shop_orders=[(n, 1, SNAPSHOT_TIME, *rest, SNAPSHOT_TIME) for n, *rest in rows])
+        return write_tables(
+            tmp_path / name, shop_orders=[(n, 1, SNAPSHOT_TIME, *rest, SNAPSHOT_TIME) for n, *rest in rows]
+        )
 
     old = snapshot("old", (1, "placed", "usd"), (2, "placed", "USD"), (3, "placed", "USD"))
     new = snapshot("new", (1, "PLACED", "USD"), (2, "Shipped", "EUR"), (4, "placed", "USD"))

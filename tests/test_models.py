@@ -31,18 +31,42 @@ def shop_dir(tmp_path_factory):
         (106, 1, "2025-01-07 09:00:00", "placed", "chf"),
     ]
     prices = {10: "19.99", 11: "1.15"}
-    sold = [(100, 10, 2), (100, 11, 3), (101, 11, 1), (101, 11, 1), (102, 10, 1), (103, 10, 1), (104, 10, 1), (106, 11, 4), (999, 10, 1)]
-    quotes = [("2025-01-02", "EUR", 0.92), ("2025-01-02", "JPY", 157.0), ("2025-01-03", "EUR", 0.9), ("2025-01-06", "EUR", 0.95)]
-    spend = [("2025-01-03", "META", "1.00", 8), ("2025-01-03", "organic", "0.00", 10), ("2025-01-04", "meta", "50.00", 0)]
+    sold = [
+        (100, 10, 2),
+        (100, 11, 3),
+        (101, 11, 1),
+        (101, 11, 1),
+        (102, 10, 1),
+        (103, 10, 1),
+        (104, 10, 1),
+        (106, 11, 4),
+        (999, 10, 1),
+    ]
+    quotes = [
+        ("2025-01-02", "EUR", 0.92),
+        ("2025-01-02", "JPY", 157.0),
+        ("2025-01-03", "EUR", 0.9),
+        ("2025-01-06", "EUR", 0.95),
+    ]
+    spend = [
+        ("2025-01-03", "META", "1.00", 8),
+        ("2025-01-03", "organic", "0.00", 10),
+        ("2025-01-04", "meta", "50.00", 0),
+    ]
     return write_tables(
         tmp_path_factory.mktemp("shop"),
-        shop_customers=[(1, "mary-JANE", "o'NEIL", "MJ@Shop.TEST", "us", AT, AT), (2, "bo", "VAN dam", "bo@shop.test", "de", AT, AT)],
+        shop_customers=[
+            (1, "mary-JANE", "o'NEIL", "MJ@Shop.TEST", "us", AT, AT),
+            (2, "bo", "VAN dam", "bo@shop.test", "de", AT, AT),
+        ],
         shop_products=[(product, "thing", "Toys", price, AT, AT) for product, price in prices.items()],
         shop_orders=[(*order, AT) for order in orders],
         shop_order_items=[(number, *line, prices[line[1]], AT) for number, line in enumerate(sold, 1)],
         fx_rates=[(day, "USD", currency, rate, AT) for day, currency, rate in quotes],
         marketing_spend=[(day, channel, "winter", amount, 100, clicks, AT) for day, channel, amount, clicks in spend],
-        web_events=[(number, "s", customer, "search", "/", AT.isoformat(), AT) for number, customer in enumerate([1, None, 77])],
+        web_events=[
+            (number, "s", customer, "search", "/", AT.isoformat(), AT) for number, customer in enumerate([1, None, 77])
+        ],
     )
 
 
@@ -81,7 +105,9 @@ def test_the_date_dimension_starts_its_weeks_on_sunday(shop):
 
 
 def test_anonymous_events_have_no_customer_key(shop):
-    assert [key is None for _, key in rows_of(shop["fct_web_events"], "event_id", "customer_key")] == [False, True, False]
+    assert [
+        key is None for _, key in rows_of(shop["fct_web_events"], "event_id", "customer_key")
+    ] == [False, True, False]
 
 
 def test_the_suite_finds_exactly_the_shops_defects(spark, shop_dir):
@@ -107,9 +133,22 @@ def test_staging_reads_landed_tables_like_typed_ones(spark, shop_dir, shop):
 
 def test_daily_rates_keep_repeated_quotes_and_carry_the_greatest(spark):
     day = [date(2025, 1, number) for number in range(1, 6)]
-    quotes = [(day[0], "EUR", 0.5), (day[2], "EUR", 0.9), (day[2], "EUR", 0.8), (day[2], "EUR", None), (day[2], "USD", 2.0), (None, "GBP", 0.7)]
+    quotes = [
+        (day[0], "EUR", 0.5),
+        (day[2], "EUR", 0.9),
+        (day[2], "EUR", 0.8),
+        (day[2], "EUR", None),
+        (day[2], "USD", 2.0),
+        (None, "GBP", 0.7),
+    ]
     rates = fx_daily_rates(local_table(spark, quotes, QUOTES), Calendar(day[1], day[3]))
-    euro = [(day[1], "EUR", None), (day[2], "EUR", 0.8), (day[2], "EUR", 0.9), (day[2], "EUR", 0.9), (day[3], "EUR", 0.9)]
+    euro = [
+        (day[1], "EUR", None),
+        (day[2], "EUR", 0.8),
+        (day[2], "EUR", 0.9),
+        (day[2], "EUR", 0.9),
+        (day[3], "EUR", 0.9),
+    ]
     others = [(on, currency, rate) for on in day[1:4] for currency, rate in (("USD", 1.0), ("GBP", None))]
     assert_rows(rates, euro + others)
     assert_rows(forward_fill(rates, "rate_to_usd", ["currency"], "rate_date"), euro + others)

@@ -33,13 +33,22 @@ def contents(spark, baskets):
 
 
 def test_the_latest_row_wins_whole(spark):
-    rows = local_table(spark, [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, 5, "a"), (2, 5, "b")], "k int, v int, x string")
+    rows = local_table(
+        spark, [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, 5, "a"), (2, 5, "b")], "k int, v int, x string"
+    )
     assert_rows(latest(rows, ["k"], ["v"]), [(1, 2, None), (2, 5, "b")])
 
 
 def test_changes_insert_replace_delete_and_restore(spark):
     snapshot = local_table(spark, [(1, "kept"), (2, "old"), (3, "doomed"), (4, "old")], "id int, state string")
-    feed = [(2, "new", 9, False), (2, "late", 1, False), (3, "", 2, True), (4, "", 3, True), (4, "back", 4, False), (5, "added", 5, False)]
+    feed = [
+        (2, "new", 9, False),
+        (2, "late", 1, False),
+        (3, "", 2, True),
+        (4, "", 3, True),
+        (4, "back", 4, False),
+        (5, "added", 5, False),
+    ]
     changes = local_table(spark, feed * 2, "id int, state string, update_id int, is_deleted boolean")
     assert_rows(apply_changes(snapshot, changes, "id"), [(1, "kept"), (2, "new"), (4, "back"), (5, "added")])
 
@@ -55,15 +64,23 @@ def test_a_diff_tells_nulls_from_absence(spark):
 @pytest.mark.parametrize("levels", [5, 100])
 def test_quantile_scores_are_exact_with_ties_and_negatives(spark, levels):
     random = Random(3)
-    values = [Decimal(random.choice([0, random.randint(-300, 300), 10**17 + random.randint(0, 40)])) / 100 for _ in range(500)]
-    scored = with_quantile_scores(local_table(spark, zip(values), "value decimal(20,2)"), {"score": F.col("value")}, levels)
-    assert_rows(scored, [(value, 1 + levels * sum(other < value for other in values) // len(values)) for value in values])
+    values = [
+        Decimal(random.choice([0, random.randint(-300, 300), 10**17 + random.randint(0, 40)])) / 100 for _ in range(500)
+    ]
+    scored = with_quantile_scores(
+        local_table(spark, zip(values), "value decimal(20,2)"), {"score": F.col("value")}, levels
+    )
+    assert_rows(
+        scored, [(value, 1 + levels * sum(other < value for other in values) // len(values)) for value in values]
+    )
 
 
 def test_components_span_long_chains_and_large_groups(spark):
     chain = Random(4).sample(range(-50, 250), 300)
     groups = [*pairwise(chain), range(1000, 1400), (1399, 999), (2000, 2000), (3001, 3000)]
-    links = local_table(spark, [(link, node) for link, group in enumerate(groups) for node in group], "link int, node bigint")
+    links = local_table(
+        spark, [(link, node) for link, group in enumerate(groups) for node in group], "link int, node bigint"
+    )
     expected = [*((node, -50) for node in range(-49, 250)), *((node, 999) for node in range(1000, 1400)), (3001, 3000)]
     assert_rows(connected_components(links), expected)
 
@@ -103,7 +120,9 @@ def test_pagerank_is_the_stationary_distribution(spark, tile_size):
         for a, b in permutations(set(basket), 2):
             weights[items.index(a), items.index(b)] += 1
     moves = np.where(weights.sum(axis=0) > 0, weights, 1)
-    scores = np.linalg.solve(np.eye(len(items)) - 0.85 * moves / moves.sum(axis=0), np.full(len(items), 0.15 / len(items)))
+    scores = np.linalg.solve(
+        np.eye(len(items)) - 0.85 * moves / moves.sum(axis=0), np.full(len(items), 0.15 / len(items))
+    )
     expected = zip(items, (weights > 0).sum(axis=0).tolist(), scores.tolist(), strict=True)
     assert_rows(pagerank(contents(spark, baskets), tile_size=tile_size), expected)
 
@@ -115,10 +134,14 @@ def sparse_entries(spark, vectors):
 
 def test_neighbours_are_nearly_the_best_across_many_blocks(spark):
     random = np.random.default_rng(8)
-    vectors = np.array([random.multinomial(size, random.dirichlet(np.ones(6))) for size in random.integers(1, 30, 9000)])
+    vectors = np.array(
+        [random.multinomial(size, random.dirichlet(np.ones(6))) for size in random.integers(1, 30, 9000)]
+    )
     vectors[::3] = vectors[0]
     found = nearest_neighbours(sparse_entries(spark, vectors), 5, block_size=128).toPandas().sort_values(["id", "rank"])
-    neighbours, similarity = (found[column].to_numpy().reshape(len(vectors), 5) for column in ("neighbour", "similarity"))
+    neighbours, similarity = (
+        found[column].to_numpy().reshape(len(vectors), 5) for column in ("neighbour", "similarity")
+    )
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert all(len({i, *row}) == 6 for i, row in enumerate(neighbours))
@@ -128,6 +151,8 @@ def test_neighbours_are_nearly_the_best_across_many_blocks(spark):
     assert (similarity >= best - 0.02).mean() >= 0.95
 
 
-@pytest.mark.parametrize(("vectors", "expected"), [([], []), ([[1, 0]], []), ([[1, 0], [0, 2]], [(0, 1, 1, 0.0), (1, 1, 0, 0.0)])])
+@pytest.mark.parametrize(
+    ("vectors", "expected"), [([], []), ([[1, 0]], []), ([[1, 0], [0, 2]], [(0, 1, 1, 0.0), (1, 1, 0, 0.0)])]
+)
 def test_few_vectors_get_all_the_others(spark, vectors, expected):
     assert_rows(nearest_neighbours(sparse_entries(spark, vectors), 5), expected)

@@ -52,17 +52,22 @@ def test_a_failed_check_holds_back_only_what_is_built_from_it(spark, tmp_path):
 
 def expected_night(data_dir, folder):
     """A night's summary by SQL: land the sources in a new input folder, then build and check that."""
+    accepted = "SELECT * EXCLUDE (line_id, reject_reason) FROM {} WHERE reject_reason IS NULL"
     landed = {table: f"SELECT * EXCLUDE (_loaded_at) FROM {table}" for table in schemas.SHOP_TABLES} | {
-        "web_events": "SELECT * EXCLUDE (line_id, reject_reason) FROM source_csv WHERE reject_reason IS NULL",
-        "marketing_spend": "SELECT * EXCLUDE (line_id, reject_reason) FROM source_csv_spend WHERE reject_reason IS NULL",
+        "web_events": accepted.format("source_csv"),
+        "marketing_spend": accepted.format("source_csv_spend"),
         "fx_rates": "SELECT * EXCLUDE (pull_date, payload_id, priority) FROM source_fx_fallback "
         "QUALIFY pull_date = max(pull_date) OVER ()",
     }
-    raw_dir = write_tables(folder, **{name: [(*row, AT) for row in query(data_dir, sql).fetchall()] for name, sql in landed.items()})
+    raw_dir = write_tables(
+        folder, **{name: [(*row, AT) for row in query(data_dir, sql).fetchall()] for name, sql in landed.items()}
+    )
     return [
         *query(data_dir, "SELECT 'load', table_name, row_count FROM load_raw").fetchall(),
         *query(raw_dir, "SELECT 'build', model, row_count FROM warehouse_build").fetchall(),
-        *query(raw_dir, "SELECT 'test', model, count(*) FILTER (failures > 0) FROM quality_report GROUP BY model").fetchall(),
+        *query(
+            raw_dir, "SELECT 'test', model, count(*) FILTER (failures > 0) FROM quality_report GROUP BY model"
+        ).fetchall(),
         *query(data_dir, "SELECT 'freshness', table_name, if(row_count > 0, 3600, NULL) FROM load_raw").fetchall(),
     ]
 

@@ -1,6 +1,7 @@
 """Predictions are judged on what happened after their cutoff, and must not move when that is changed."""
 
 from datetime import datetime, timedelta
+from itertools import islice
 from random import Random
 
 import numpy as np
@@ -10,36 +11,31 @@ from tests.support import ALL_TABLES, assert_rows, query, rows_of, write_tables
 from tillhouse.defaults import CALENDAR
 from tillhouse.predict import jobs
 
-SESSION_STARTS = """
-    SELECT *, min(event_at) OVER (PARTITION BY session_id) AS started_at
-    FROM loaded_events WHERE session_id IS NOT NULL AND event_at IS NOT NULL
-"""
-
-# For each predictive job, its rows without the prediction.
+# For each predictive job, the statement that gives its rows without the prediction.
 OUTCOMES = {
-    jobs.repeat_purchase_model: """
-        SELECT customer_id, bool_or(order_date BETWEEN '2025-10-01' AND '2025-12-29')
-        FROM stg_orders GROUP BY ALL HAVING min(order_date) < '2025-10-01'
-    """,
-    jobs.customer_value_forecast: """
-        SELECT customer_id, sum(if(order_date BETWEEN '2025-10-01' AND '2025-12-29', gross_amount_usd, 0))
-        FROM order_totals GROUP BY ALL HAVING min(order_date) < '2025-10-01'
-    """,
-    jobs.order_return_model: """
-        SELECT order_id, order_status = 'returned'
-        FROM stg_orders WHERE order_status IN ('delivered', 'returned') AND order_date >= '2025-10-01'
-    """,
-    jobs.session_conversion_model: f"""
-        SELECT session_id, count(*) FILTER (event_type = 'checkout') > 0
-        FROM ({SESSION_STARTS}) WHERE started_at >= '2025-10-01' GROUP BY ALL
-        HAVING count(*) FILTER (event_type = 'checkout' AND event_at <= started_at + INTERVAL 60 SECOND) = 0
-    """,
-    jobs.demand_forecast: """
-        SELECT p.product_id, monday, coalesce(sum(quantity), 0)
-        FROM (SELECT product_id, DATE '2025-12-01' + unnest([0, 7, 14, 21]) AS monday FROM shop_products) p
-        LEFT JOIN order_lines l ON l.product_id = p.product_id AND order_date BETWEEN monday AND monday + 6
-        GROUP BY ALL
-    """,
+    jobs.repeat_purchase_model: "repeat_purchase_outcomes",
+    jobs.customer_value_forecast: "repeat_purchase_outcomes",
+    jobs.order_return_model: "return_outcomes",
+    jobs.session_conversion_model: "session_outcomes",
+    jobs.demand_forecast: "weekly_units_sold",
+}
+
+# Input tables in which things went differently after the moment of prediction.
+ORDERS_TO_SEPTEMBER = {"shop_orders": "SELECT * FROM shop_orders WHERE order_date < '2025-10-01'"}
+ORDERS_TO_NOVEMBER = {"shop_orders": "SELECT * FROM shop_orders WHERE order_date < '2025-12-01'"}
+EVENTS_TO_SEPTEMBER = {"web_events": "SELECT * FROM web_events WHERE event_timestamp < '2025-10'"}
+ALL_RETURNED_FROM_OCTOBER = {
+    "shop_orders": """
+        SELECT * REPLACE (if(order_date >= '2025-10-01' AND lower(status) = 'delivered', 'returned', status) AS status)
+        FROM shop_orders
+    """
+}
+ONLY_OPENINGS_FROM_OCTOBER = {
+    "web_events": """
+        SELECT * EXCLUDE (started_at) REPLACE (event_at::VARCHAR AS event_at)
+        FROM events_with_session_start
+        WHERE started_at < '2025-10-01' OR event_at <= started_at + INTERVAL 60 SECOND
+    """
 }
 
 
@@ -51,14 +47,19 @@ def area_under_curve(outcomes, scores):
 @pytest.mark.parametrize("job", OUTCOMES)
 def test_awkward_rows_get_their_true_outcome_and_a_finite_prediction(spark, awkward_dir, job):
     result = job(spark, awkward_dir)
-    assert_rows(result.select(result.columns[:-1]), query(awkward_dir, OUTCOMES[job]).fetchall())
+    known = result.columns[:-1]
+    assert_rows(result.select(known), query(awkward_dir, f"SELECT {', '.join(known)} FROM {OUTCOMES[job]}").fetchall())
     highest = 1 if result.columns[-1] == "probability" else np.finfo(float).max
     assert all(0 <= row[-1] <= highest for row in result.collect())
 
 
 @pytest.mark.parametrize(
     ("job", "min_area", "max_bias"),
-    [(jobs.repeat_purchase_model, 0.75, 0.1), (jobs.order_return_model, 0.65, 0.05), (jobs.session_conversion_model, 0.65, 0.05)],
+    [
+        (jobs.repeat_purchase_model, 0.75, 0.1),
+        (jobs.order_return_model, 0.65, 0.05),
+        (jobs.session_conversion_model, 0.65, 0.05),
+    ],
 )
 def test_probabilities_rank_well_and_are_calibrated(spark, medium_dir, job, min_area, max_bias):
     scored = job(spark, medium_dir).toPandas()
@@ -74,80 +75,54 @@ def test_customer_value_ranks_buyers_and_gets_the_total_about_right(spark, mediu
 
 
 def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
-    sql = "SELECT product_id, sum(quantity) FROM order_lines WHERE order_date BETWEEN '2025-11-24' AND '2025-11-30' GROUP BY 1"
+    sql = "SELECT product_id, sum(quantity) FROM order_lines WHERE yearweek(order_date) = 202548 GROUP BY product_id"
     weeks = jobs.demand_forecast(spark, medium_dir).toPandas()
     last_week = weeks.product_id.map(dict(query(medium_dir, sql).fetchall())).fillna(0)
     assert ((weeks.actual_units - weeks.forecast_units) ** 2).sum() < ((weeks.actual_units - last_week) ** 2).sum()
 
 
-EARLY_ORDERS = {"shop_orders": "SELECT * FROM shop_orders WHERE order_date < '2025-10-01'"}
-
-
 @pytest.mark.parametrize(
-    ("job", "other_future", "outcome"),
+    ("job", "other_future", "outcomes"),
     [
-        (jobs.repeat_purchase_model, EARLY_ORDERS | {"web_events": "SELECT * FROM web_events WHERE event_timestamp < '2025-10'"}, "ordered_again"),
-        (jobs.customer_value_forecast, EARLY_ORDERS, "actual_usd"),
-        (jobs.product_recommendations, EARLY_ORDERS, ""),
-        (jobs.demand_forecast, {"shop_orders": "SELECT * FROM shop_orders WHERE order_date < '2025-12-01'"}, "actual_units"),
-        (
-            jobs.order_return_model,
-            {
-                "shop_orders": """SELECT * REPLACE (
-                    if(order_date >= '2025-10-01' AND lower(status) = 'delivered', 'returned', status) AS status
-                ) FROM shop_orders"""
-            },
-            "was_returned",
-        ),
-        (
-            jobs.session_conversion_model,
-            {
-                "web_events": f"""SELECT * EXCLUDE (started_at) REPLACE (event_at::VARCHAR AS event_at) FROM ({SESSION_STARTS})
-                    WHERE started_at < '2025-10-01' OR event_at <= started_at + INTERVAL 60 SECOND"""
-            },
-            "checked_out",
-        ),
+        (jobs.repeat_purchase_model, ORDERS_TO_SEPTEMBER | EVENTS_TO_SEPTEMBER, ["ordered_again"]),
+        (jobs.customer_value_forecast, ORDERS_TO_SEPTEMBER, ["actual_usd"]),
+        (jobs.product_recommendations, ORDERS_TO_SEPTEMBER, []),
+        (jobs.demand_forecast, ORDERS_TO_NOVEMBER, ["actual_units"]),
+        (jobs.order_return_model, ALL_RETURNED_FROM_OCTOBER, ["was_returned"]),
+        (jobs.session_conversion_model, ONLY_OPENINGS_FROM_OCTOBER, ["checked_out"]),
     ],
 )
-def test_what_happened_later_does_not_move_a_prediction(spark, small_dir, tmp_path, job, other_future, outcome):
-    tables = {table: query(small_dir, other_future.get(table, f"SELECT * FROM {table}")).fetchall() for table in ALL_TABLES}
-    assert_rows(job(spark, write_tables(tmp_path, **tables)).drop(outcome), job(spark, small_dir).drop(outcome).collect())
+def test_what_happened_later_does_not_move_a_prediction(spark, small_dir, tmp_path, job, other_future, outcomes):
+    statements = {table: f"SELECT * FROM {table}" for table in ALL_TABLES} | other_future
+    other_dir = write_tables(tmp_path, **{table: query(small_dir, sql).fetchall() for table, sql in statements.items()})
+    assert_rows(job(spark, other_dir).drop(*outcomes), job(spark, small_dir).drop(*outcomes).collect())
 
 
 def test_recommendations_beat_the_best_sellers(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
-    sql = "SELECT DISTINCT customer_id, product_id FROM order_lines JOIN shop_products USING (product_id) WHERE order_date {} '2025-10-01'"
-    before, after = query(data_dir, sql.format("<")).df(), set(query(data_dir, sql.format(">=")).fetchall())
+    before = query(data_dir, "SELECT * FROM purchases_by_cutoff WHERE is_before").df()
+    after = query(data_dir, "SELECT customer_id, product_id FROM purchases_by_cutoff WHERE NOT is_before").fetchall()
     popular = before.groupby("product_id").size().sort_values(ascending=False, kind="stable").index.tolist()
-    owned = before.groupby("customer_id").product_id.agg(set)
-    plain = {(buyer, p) for buyer, has in owned.items() for p in [p for p in popular[: len(has) + 10] if p not in has][:10]}
+    best_sellers = set()
+    for buyer, owned in before.groupby("customer_id").product_id.agg(set).items():
+        best_sellers.update(islice(((buyer, product) for product in popular if product not in owned), 10))
 
     recommended = set(rows_of(jobs.product_recommendations(spark, data_dir), "customer_id", "product_id"))
-    assert len(recommended) == len(plain)
-    assert len(recommended & after) > len(plain & after)
+    assert len(recommended) == len(best_sellers)
+    assert len(recommended.intersection(after)) > len(best_sellers.intersection(after))
 
 
 def test_recommendations_are_the_best_of_scoring_every_new_product(spark, awkward_dir):
-    every_product_scored = """
-        WITH bought AS (
-            SELECT DISTINCT customer_id, product_id, category
-            FROM order_lines JOIN shop_products USING (product_id) WHERE order_date < '2025-10-01'
-        ),
-        shares AS (
-            SELECT product_id, category, n / sum(n) OVER (PARTITION BY category) AS of_category, n / sum(n) OVER () AS of_shop
-            FROM (SELECT *, (SELECT count(*) FROM bought WHERE product_id = p.product_id) + 0.5 AS n FROM shop_products p)
-        ),
-        scored AS (
-            SELECT
-                customer_id, s.product_id,
-                (count(*) FILTER (b.category = s.category) * of_category + 6 * of_shop) / (count(*) + 6) AS score
-            FROM bought b, shares s
-            GROUP BY customer_id, s.product_id, of_category, of_shop HAVING NOT bool_or(b.product_id = s.product_id)
-        )
-        SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS place, product_id, score
-        FROM scored QUALIFY place <= 4
-    """
-    assert_rows(jobs.product_recommendations(spark, awkward_dir, k=4), query(awkward_dir, every_product_scored).fetchall())
+    bought = query(awkward_dir, "SELECT * FROM purchases_by_cutoff WHERE is_before").df()
+    category = query(awkward_dir, "SELECT * FROM shop_products ORDER BY 1").df().set_index("product_id").category
+    buyers = bought.product_id.value_counts().reindex(category.index, fill_value=0) + 0.5
+    of_category, of_shop = buyers / buyers.groupby(category).transform("sum"), buyers / buyers.sum()
+    expected = []
+    for buyer, owned in bought.groupby("customer_id"):
+        taste = category.map(owned.category.value_counts()).fillna(0)
+        scores = ((taste * of_category + 6 * of_shop) / (len(owned) + 6)).drop(owned.product_id)
+        expected += [(buyer, place, *entry) for place, entry in enumerate(scores.nlargest(4).items(), 1)]
+    assert_rows(jobs.product_recommendations(spark, awkward_dir, k=4), expected)
 
 
 def test_segments_are_tight_clusters(spark, medium_dir):
@@ -169,17 +144,12 @@ def test_fewer_distinct_buyers_make_fewer_segments(spark, tmp_path):
 
 
 def test_lookalikes_among_few_buyers_are_exact(spark, awkward_dir):
-    all_pairs = """
-        WITH units AS (
-            SELECT customer_id, category, count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY customer_id)) AS weight
-            FROM order_lines JOIN shop_products USING (product_id) GROUP BY customer_id, category
-        )
-        SELECT a.customer_id, sum(a.weight * b.weight) AS cosine
-        FROM units a JOIN units b ON a.category = b.category AND a.customer_id <> b.customer_id
-        GROUP BY a.customer_id, b.customer_id QUALIFY row_number() OVER (PARTITION BY a.customer_id ORDER BY cosine DESC) <= 5
-    """
-    found = jobs.lookalike_customers(spark, awkward_dir).select("customer_id", "similarity")
-    assert_rows(found, query(awkward_dir, all_pairs).fetchall())
+    lines = query(awkward_dir, "SELECT * FROM order_lines JOIN shop_products USING (product_id)").df()
+    profiles = lines.groupby(["customer_id", "category"]).size().unstack(fill_value=0)
+    units = profiles.div(np.linalg.norm(profiles, axis=1), axis=0)
+    cosines = units @ units.T
+    expected = [(buyer, cosine) for buyer in cosines for cosine in cosines[buyer].drop(buyer).nlargest(5)]
+    assert_rows(jobs.lookalike_customers(spark, awkward_dir).select("customer_id", "similarity"), expected)
 
 
 def test_scripted_sessions_are_told_from_people(spark, tmp_path):
@@ -203,16 +173,23 @@ def test_scripted_sessions_are_told_from_people(spark, tmp_path):
         *session("person, shopping a lot", range(0, 900, 3), leisurely, "add_to_cart"),
         *session("person, in a hurry", range(4), [1]),
     ]
-    verdicts = rows_of(jobs.bot_session_detection(spark, write_tables(tmp_path, web_events=events)), "session_id", "is_bot", "reasons")
+    verdicts = rows_of(
+        jobs.bot_session_detection(spark, write_tables(tmp_path, web_events=events)), "session_id", "is_bot", "reasons"
+    )
     assert len(verdicts) == 7
-    assert verdicts == [(name, False, None) if name.startswith("person") else (name, True, name) for name, *_ in verdicts]
+    assert verdicts == [
+        (name, False, None) if name.startswith("person") else (name, True, name) for name, *_ in verdicts
+    ]
 
 
 def test_the_mix_model_recovers_planted_effects(spark, tmp_path):
     random, days = np.random.default_rng(2), np.arange(368)
     spend = {channel: np.repeat(random.gamma(2, 250, 92), 4).round() for channel in ("lasting", "instant", "useless")}
     lasting = np.convolve(np.r_[np.full(60, 500), spend["lasting"]], 0.4 * 0.6 ** np.arange(60))[60:428]
-    planted = {"lasting": 6000 * lasting / (lasting + 500), "instant": 3000 * spend["instant"] / (spend["instant"] + 1000)}
+    planted = {
+        "lasting": 6000 * lasting / (lasting + 500),
+        "instant": 3000 * spend["instant"] / (spend["instant"] + 1000),
+    }
     season = 20_000 + 5 * days + 3000 * np.sin(2 * np.pi * days / 365.25) + 2000 * (days % 7 == 5)
     revenue = season + sum(planted.values()) + random.normal(0, 150, len(days))
 

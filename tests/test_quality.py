@@ -35,7 +35,10 @@ def test_freshness_limits_are_exclusive(spark):
     now, day = datetime(2025, 3, 10, 2, 30), 86400
     ages = {-5: "pass", 0: "pass", day + 0.9: "pass", day + 1: "warn", 2 * day: "warn", 2 * day + 1: "error"}
     loads = [[(now - timedelta(seconds=age),), (datetime(2020, 1, 1),)] for age in ages] + [[]]
-    raw = {name: local_table(spark, rows, "_loaded_at timestamp_ntz") for name, rows in zip(schemas.RAW_TABLES, loads, strict=True)}
+    raw = {
+        name: local_table(spark, rows, "_loaded_at timestamp_ntz")
+        for name, rows in zip(schemas.RAW_TABLES, loads, strict=True)
+    }
     expected = [(int(age), status) for age, status in ages.items()] + [(None, "error")]
     assert_rows(freshness(raw, now).select("age_seconds", "status"), expected)
 
@@ -46,7 +49,8 @@ def test_profiles_count_exactly_and_estimate_closely(spark, request, folder):
     profile = jobs.approx_column_profile(spark, data_dir).collect()
     assert len(profile) == 37
     for table, column, *counts, estimate in profile:
-        figures = f"count(*), count(*) - count({column}), count(*) FILTER ({column}::VARCHAR = ''), count(DISTINCT {column})"
+        empty = f"count(*) FILTER ({column}::VARCHAR = '')"
+        figures = f"count(*), count(*) - count({column}), {empty}, count(DISTINCT {column})"
         *exact_counts, distinct = query(data_dir, f"SELECT {figures} FROM {table}").fetchall()[0]
         assert counts == exact_counts
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
@@ -63,4 +67,7 @@ def test_heavy_hitters_stand_out_from_far_more_values_than_the_sketch_holds(spar
     )
     table = spark.range(rows, numPartitions=300).withColumn("text", value)
     found = rows_of(heavy_hitters(table, ["id", "text"], 0.005))
-    assert found == [("text", "", pytest.approx(100_000, abs=1000)), ("text", "just enough", pytest.approx(5000, abs=1000))]
+    assert found == [
+        ("text", "", pytest.approx(100_000, abs=1000)),
+        ("text", "just enough", pytest.approx(5000, abs=1000)),
+    ]

@@ -26,12 +26,17 @@ def export_lines(spark, table, texts):
 
 
 def payloads(spark, *bodies):
-    return local_table(spark, [(number, DAY, 1, body) for number, body in enumerate(bodies)], schemas.ddl("fx_payloads"))
+    return local_table(
+        spark, [(number, DAY, 1, body) for number, body in enumerate(bodies)], schemas.ddl("fx_payloads")
+    )
 
 
 @pytest.fixture
 def shop(spark, awkward_dir):
-    return {name: rows.drop(schemas.LOADED_AT) for name, rows in read_tables(spark, awkward_dir, schemas.SHOP_TABLES).items()}
+    return {
+        name: rows.drop(schemas.LOADED_AT)
+        for name, rows in read_tables(spark, awkward_dir, schemas.SHOP_TABLES).items()
+    }
 
 
 def assert_database_holds(spark, database, shop):
@@ -62,13 +67,20 @@ def test_a_very_long_quoted_field_is_parsed_whole(spark):
 
 
 def test_rejected_lines_are_quarantined_with_their_place(spark, tmp_path):
-    lines = [(1, "web_events/a.csv", 1, "header"), (2, "web_events/a.csv", 2, "too,short"), (3, "web_events/a.csv", 3, ",,,,,")]
+    lines = [
+        (1, "web_events/a.csv", 1, "header"),
+        (2, "web_events/a.csv", 2, "too,short"),
+        (3, "web_events/a.csv", 3, ",,,,,"),
+    ]
     jobs.source_csv(spark, write_tables(tmp_path / "in", csv_lines=lines), str(tmp_path / "out"))
     assert_rows(spark.read.parquet(str(tmp_path / "out/quarantine/web_events")), [(*lines[1], "shape")])
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    files = {"web_events/web_events.1.csv": [f"line {n}" if n % 7 else "" for n in range(900)], "other/other.csv": ["x", "y"]}
+    files = {
+        "web_events/web_events.1.csv": [f"line {n}" if n % 7 else "" for n in range(900)],
+        "other/other.csv": ["x", "y"],
+    }
     for name, texts in files.items():
         (tmp_path / name.split("/")[1]).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
     expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
@@ -81,7 +93,10 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
 def test_csv_exports_read_back_unchanged_here_and_elsewhere(spark, tmp_path_factory, texts):
     folder, schema = tmp_path_factory.mktemp("csv") / "export", "first string, id bigint, last string"
     csv_files.write_csv(local_table(spark, [(text, n, text) for n, text in enumerate(texts)], schema), str(folder))
-    assert_rows(csv_files.read_csv(spark, str(folder), schema), [(text or None, n, text or None) for n, text in enumerate(texts)])
+    assert_rows(
+        csv_files.read_csv(spark, str(folder), schema),
+        [(text or None, n, text or None) for n, text in enumerate(texts)],
+    )
     records = {}
     for path in folder.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
@@ -92,7 +107,9 @@ def test_csv_exports_read_back_unchanged_here_and_elsewhere(spark, tmp_path_fact
 def test_an_export_replaces_the_last_unless_it_is_empty(spark, tmp_path):
     def export(name, *ids):
         events = [(event_id, "s", None, None, None, None, datetime(2025, 1, 1)) for event_id in ids]
-        return rows_of(jobs.sink_csv(spark, write_tables(tmp_path / name, web_events=events), str(tmp_path / "out")), "event_id")
+        return rows_of(
+            jobs.sink_csv(spark, write_tables(tmp_path / name, web_events=events), str(tmp_path / "out")), "event_id"
+        )
 
     assert [export("a"), export("b", 1, 2), export("c", 3), export("d")] == [[], [(1,), (2,)], [(3,)], [(3,)]]
 
@@ -102,7 +119,12 @@ def test_both_shapes_of_response_flatten(spark):
     snapshot = '\n{"base": null, "date": "d4", "extra": [{}],\n "rates": {"A": null}}\n'
     assert_rows(
         rate_feed.flatten(payloads(spark, series, snapshot)),
-        [(0, "d1", "eur", "A", 1.0), (0, "d1", "eur", "a", None), (0, "d3", "eur", "A", 0.01), (1, "d4", "USD", "A", None)],
+        [
+            (0, "d1", "eur", "A", 1.0),
+            (0, "d1", "eur", "a", None),
+            (0, "d3", "eur", "A", 0.01),
+            (1, "d4", "USD", "A", None),
+        ],
     )
 
 
@@ -117,7 +139,18 @@ def test_the_last_of_a_repeated_member_counts(spark):
 
 def test_other_responses_are_unusable(spark):
     good = '{"date": "d", "rates": {"A": 1}}'
-    broken = [None, "", "<html>", "null", good[:-1], good + "}", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'")]
+    broken = [
+        None,
+        "",
+        "<html>",
+        "null",
+        good[:-1],
+        good + "}",
+        good + good,
+        f"{good},{good}",
+        f"[{good}]",
+        good.replace('"', "'"),
+    ]
     misshapen = [good.replace("1", rate) for rate in ('"1"', "true", "NaN", "[1]")] + [
         '{"rates": {"A": 1}}',
         '{"date": 5, "rates": {"A": 1}}',
@@ -145,7 +178,9 @@ def test_saved_response_files_can_be_read_directly(spark, tmp_path):
 
 def test_landing_replaces_the_earlier_snapshot(spark, tmp_path, caplog):
     catalog, schema = Catalog(spark, str(tmp_path)), "id bigint, at timestamp_ntz, _loaded_at string"
-    landing.land(catalog, local_table(spark, [(1, None, "old"), (2, None, "old")], schema), "things", datetime(2026, 1, 1))
+    landing.land(
+        catalog, local_table(spark, [(1, None, "old"), (2, None, "old")], schema), "things", datetime(2026, 1, 1)
+    )
     with caplog.at_level("INFO", "tillhouse"):
         source = local_table(spark, [(3, datetime(2025, 3, 9, 2, 30, 0, 999), "old")], schema)
         landing.land(catalog, source, "things", datetime(2026, 1, 2))
@@ -157,7 +192,9 @@ def test_landing_replaces_the_earlier_snapshot(spark, tmp_path, caplog):
 
 def test_the_database_gives_back_every_value_however_the_extract_is_split(spark, shop):
     with embedded_shop(spark, foreign_keys=False) as database:
-        assert rows_of(jobs.extract_totals(spark, database).drop("table_name").distinct()) == [(0, None, None, 0, None, None)]
+        assert rows_of(jobs.extract_totals(spark, database).drop("table_name").distinct()) == [
+            (0, None, None, 0, None, None)
+        ]
         reload_shop(spark, database, shop)
         for connections in (1, 7):
             assert_database_holds(spark, Database(database.url, max_connections=connections), shop)

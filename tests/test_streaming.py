@@ -32,7 +32,7 @@ def event(event_type, at, customer_id=None, event_id=1):
         (jobs.stream_checkout_orders, ["web_events", "shop_orders"], 2),
     ],
 )
-def test_shuffled_arrival_and_a_stop_before_the_last_write_change_nothing(spark, tmp_path, job, streams, tables_written):
+def test_shuffled_arrival_and_a_stop_within_a_batch_change_nothing(spark, tmp_path, job, streams, tables_written):
     tables, output = awkward_tables(seed=4), str(tmp_path / "out")
     shuffled = {name: Random(0).sample(tables[name], len(tables[name])) for name in streams}
     data_dir = write_tables(tmp_path / "in", **tables | {name: rows[::2] for name, rows in shuffled.items()})

@@ -16,7 +16,9 @@ def random_events(seed, count, keys):
     random = Random(seed)
 
     def moment():
-        return datetime(2025, 3, 9) + timedelta(minutes=10 * random.randrange(50), microseconds=random.choice([0, 0, 0, 1, -1]))
+        return datetime(2025, 3, 9) + timedelta(
+            minutes=10 * random.randrange(50), microseconds=random.choice([0, 0, 0, 1, -1])
+        )
 
     return [(random.choice(keys), moment(), random.randrange(5)) for _ in range(count)]
 
@@ -39,7 +41,9 @@ def probes(spark):
 @pytest.mark.parametrize("reverse", [False, True])
 def test_running_totals(events, probes, inclusive, reverse):
     def total(key, asked_at):
-        values = [v for k, at, v in EVENTS if k == key and (inclusive if at == asked_at else (at > asked_at) == reverse)]
+        values = [
+            v for k, at, v in EVENTS if k == key and (inclusive if at == asked_at else (at > asked_at) == reverse)
+        ]
         return sum(values) if values else None
 
     measures = {"total": Measure(F.sum("value"), F.sum)}
@@ -62,8 +66,14 @@ def test_asof_join(events, probes, direction, within):
 
 def test_successors(events):
     distinct = sorted(set(EVENTS))
-    following = [after[1:] if after[0] == event[0] else None for event, after in zip(distinct, [*distinct[1:], (None,)], strict=True)]
-    assert_rows(with_next(events, ["key"], "at", ["value"]), [(*event, after) for event, after in zip(distinct, following, strict=True)])
+    following = [
+        after[1:] if after[0] == event[0] else None
+        for event, after in zip(distinct, [*distinct[1:], (None,)], strict=True)
+    ]
+    assert_rows(
+        with_next(events, ["key"], "at", ["value"]),
+        [(*event, after) for event, after in zip(distinct, following, strict=True)],
+    )
 
 
 @pytest.mark.parametrize("gap", [timedelta(minutes=10), timedelta(minutes=30), timedelta(seconds=1199.999999)])

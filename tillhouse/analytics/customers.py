@@ -33,7 +33,9 @@ def summary(
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("gross_amount_usd"), F.min_by("category", by_revenue).alias("top_category"))
     )
-    browsing = events.groupBy("customer_id").agg(F.count("*").alias("event_count"), F.max("event_at").alias("last_event_at"))
+    browsing = events.groupBy("customer_id").agg(
+        F.count("*").alias("event_count"), F.max("event_at").alias("last_event_at")
+    )
     profiles = customers.select("customer_id")
     for part in (ordering, spending, browsing):
         profiles = profiles.join(part, "customer_id", "left")
@@ -84,11 +86,15 @@ def monthly_snapshot(customers: DataFrame, orders: DataFrame, lines: DataFrame,
 def rfm_values(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each buyer's days from their last order to the shop's last, number of orders and dollars, stored once."""
     buyers = order_totals(orders, lines).groupBy("customer_id").agg(
-        F.max("order_date").alias("last_day"), F.count("*").alias("frequency"), money_sum("gross_amount_usd").alias("monetary_usd")
+        F.max("order_date").alias("last_day"), F.count("*").alias("frequency"), money_sum(
+            "gross_amount_usd"
+        ).alias("monetary_usd")
     )
     buyers = materialize(buyers, "buyers")
     today = F.lit(buyers.agg(F.max("last_day")).first()[0])
-    return buyers.select("customer_id", F.datediff(today, "last_day").alias("recency_days"), "frequency", "monetary_usd")
+    return buyers.select(
+        "customer_id", F.datediff(today, "last_day").alias("recency_days"), "frequency", "monetary_usd"
+    )
 
 
 def rfm_scores(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -124,14 +130,14 @@ def cohort_retention(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def identity_groups(customers: DataFrame, events: DataFrame) -> DataFrame:
     """Every account with the lowest id and the size of its group: accounts chained by shared emails or sessions."""
     accounts = customers.select("customer_id")
+    by_email = customers.where(F.trim("email") != "").withColumn("link", F.concat(F.lit("email "), F.trim("email")))
     sign_ins = events.where(F.col("session_id") != "").select("session_id", "customer_id").distinct()
-    links = union_all(
-        [
-            customers.where(F.trim("email") != "").select(F.concat(F.lit("e"), F.trim("email")).alias("link"), "customer_id"),
-            sign_ins.join(accounts, "customer_id").select(F.concat(F.lit("s"), "session_id").alias("link"), "customer_id"),
-        ]
-    )
-    followers = connected_components(links.withColumnRenamed("customer_id", "node")).toDF("customer_id", "group_id")
+    by_session = sign_ins.join(accounts, "customer_id").withColumn("link", F.concat(F.lit("session "), "session_id"))
+    links = union_all(kind.select("link", F.col("customer_id").alias("node")) for kind in (by_email, by_session))
+
+    followers = connected_components(links).toDF("customer_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = accounts.join(followers, "customer_id", "left").withColumn("group_id", F.coalesce("group_id", "customer_id"))
-    return join_grouped(grouped, sizes, "group_id", "left").select("customer_id", "group_id", "group_size").fillna({"group_size": 1})
+    group_id = F.coalesce("group_id", "customer_id").alias("group_id")
+    grouped = accounts.join(followers, "customer_id", "left").select("customer_id", group_id)
+    sized = join_grouped(grouped, sizes, "group_id", "left").fillna({"group_size": 1})
+    return sized.select("customer_id", "group_id", "group_size")

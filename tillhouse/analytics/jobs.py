@@ -48,7 +48,7 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def product_daily_prices(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Each product's going price on every day, carried forward from its last sale, to value stock and spot promotions."""
+    """Each product's going price on every day, carried forward from its last sale, for valuing stock."""
     return products.daily_prices(*inputs(spark, data_dir, *_SALES), calendar)
 
 
@@ -108,7 +108,9 @@ def product_view_conversion(spark: SparkSession, data_dir: str, days: int = 7) -
 
 def pre_order_activity(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """How much browsing led up to each order."""
-    return traffic.activity_before_orders(*inputs(spark, data_dir, "stg_orders", "stg_web_events"), timedelta(days=days))
+    return traffic.activity_before_orders(
+        *inputs(spark, data_dir, "stg_orders", "stg_web_events"), timedelta(days=days)
+    )
 
 
 def approx_active_audience(

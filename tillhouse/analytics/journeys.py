@@ -25,10 +25,11 @@ def journey_steps(touches: DataFrame, orders: DataFrame) -> DataFrame:
             orders.select("customer_id", F.col("ordered_at").alias("at"), F.lit(True).alias("is_order")),
         ]
     )
+    won = F.col("next.is_order").eqNullSafe(True)
     return (
         with_next(timeline, ["customer_id"], "at", then_by=["is_order", "channel"])
         .where(~F.col("is_order"))
-        .groupBy("channel", F.col("next.channel").alias("next_channel"), F.col("next.is_order").eqNullSafe(True).alias("won"))
+        .groupBy("channel", F.col("next.channel").alias("next_channel"), won.alias("won"))
         .agg(F.count("*").alias("steps"))
     )
 
@@ -38,7 +39,7 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     steps = materialize(steps, "journey-steps")
     channels = sorted(name for (name,) in steps.select("channel").distinct().take(MAX_CHANNELS + 1))
     if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"Journeys have more than {MAX_CHANNELS} channels; map stray utm_source values to channels first")
+        raise ValueError(f"Journeys have more than {MAX_CHANNELS} channels; map stray sources to channels first")
 
     index = {name: position for position, name in enumerate(channels)}
     touched, won, moves = np.zeros(len(index)), np.zeros(len(index)), np.zeros((len(index), len(index)))

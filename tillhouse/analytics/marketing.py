@@ -23,7 +23,9 @@ def touches(events: DataFrame) -> DataFrame:
     return tagged.select("customer_id", F.col("event_at").alias("touched_at"), channel.alias("channel"))
 
 
-def last_touch(orders: DataFrame, lines: DataFrame, events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
+def last_touch(
+    orders: DataFrame, lines: DataFrame, events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
+) -> DataFrame:
     """Every order with its dollars and its customer's last touch within the `window` before it, if any."""
     totals = order_totals(orders.select("order_id", "customer_id", "ordered_at"), lines)
     return asof_join(totals, touches(events), ["customer_id"], "ordered_at", "touched_at", within=window)
@@ -31,10 +33,11 @@ def last_touch(orders: DataFrame, lines: DataFrame, events: DataFrame, window: t
 
 def return_on_spend(spend: DataFrame, credited: DataFrame) -> DataFrame:
     """Per month and channel, what was spent and the orders that `last_touch` credits to it."""
-    paid = _spend_by(spend.dropna(subset=["spend_date", "channel"]), month_start(F.col("spend_date")).alias("month_start"), "channel")
-    earned = _orders_by(credited.dropna(subset="channel"), month_start(F.col("ordered_at")).alias("month_start"), "channel")
+    key = ["month_start", "channel"]
+    paid = _spend_by(spend.withColumn("month_start", month_start(F.col("spend_date"))).dropna(subset=key), *key)
+    earned = _orders_by(credited.withColumn("month_start", month_start(F.col("ordered_at"))).dropna(subset=key), *key)
     spent = F.col("spend_usd")
-    return _with_zeros(paid.join(earned, ["month_start", "channel"], "full")).withColumns(
+    return _with_zeros(paid.join(earned, key, "full")).withColumns(
         {
             "cost_per_click": cost_per(spent, F.col("ad_clicks")),
             "return_on_spend": F.when(spent > 0, F.col("gross_amount_usd").cast("double") / spent.cast("double")),
@@ -47,10 +50,10 @@ def daily_efficiency(
 ) -> DataFrame:
     """Every calendar day's spend, sessions, orders and first-time buyers. Each fact is reduced to days on its own."""
     first_orders = orders.groupBy("customer_id").agg(F.min("order_date").alias("date_day"))
-    event_day = F.col("event_at").cast("date").alias("date_day")
+    visited = timed_events(events, "session_id").withColumn("date_day", F.col("event_at").cast("date"))
     facts = [
         _spend_by(spend, F.col("spend_date").alias("date_day")),
-        timed_events(events, "session_id").groupBy(event_day).agg(F.count_distinct("session_id").alias("session_count")),
+        visited.groupBy("date_day").agg(F.count_distinct("session_id").alias("session_count")),
         _orders_by(order_totals(orders, lines), F.col("order_date").alias("date_day")),
         first_orders.groupBy("date_day").agg(F.count("*").alias("new_buyers")),
     ]
@@ -65,7 +68,9 @@ def _spend_by(spend: DataFrame, *key: Column | str) -> DataFrame:
 
 
 def _orders_by(orders: DataFrame, *key: Column | str) -> DataFrame:
-    return orders.groupBy(*key).agg(F.count("*").alias("order_count"), F.sum("gross_amount_usd").alias("gross_amount_usd"))
+    return orders.groupBy(*key).agg(
+        F.count("*").alias("order_count"), F.sum("gross_amount_usd").alias("gross_amount_usd")
+    )
 
 
 def _with_zeros(report: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def daily_prices(orders: DataFrame, lines: DataFrame, calendar: Calendar) -> Dat
 
 def pairs_bought_together(lines: DataFrame, min_orders: int) -> DataFrame:
     """Product pairs found in at least `min_orders` orders. A lift above 1 means more often than by chance."""
-    return associated_pairs(_contents(lines), min_orders).withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
+    pairs = associated_pairs(_contents(lines), min_orders)
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 
 def sets_bought_together(lines: DataFrame, min_orders: int, min_share: Fraction) -> DataFrame:

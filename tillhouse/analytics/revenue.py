@@ -42,7 +42,9 @@ def revenue_cube(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
     """
     categorised = lines.join(products.select("product_id", "category"), "product_id", "left")
     by_order = _with_subtotal(
-        categorised.withColumn("grouping_level", F.lit(0)), ["order_id"], "category", 2, F.sum(line_amount()).alias("amount")
+        categorised.withColumn(
+            "grouping_level", F.lit(0)
+        ), ["order_id"], "category", 2, F.sum(line_amount()).alias("amount")
     )
     by_customer = _with_subtotal(
         by_order.join(orders, "order_id"),
@@ -61,9 +63,8 @@ def revenue_cube(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
         F.sum("order_count").alias("order_count"),
         F.count("*").alias("customer_count"),
     )
-    return cube.select(
-        "grouping_level", "country_code", "category", "order_status", "gross_amount_usd", "order_count", "customer_count"
-    )
+    measures = ["gross_amount_usd", "order_count", "customer_count"]
+    return cube.select("grouping_level", "country_code", "category", "order_status", *measures)
 
 
 def _with_subtotal(df: DataFrame, keys: list[str], dimension: str, level: int, *measures: Column) -> DataFrame:

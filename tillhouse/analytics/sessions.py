@@ -65,7 +65,11 @@ def funnel(events: DataFrame) -> DataFrame:
     The first cart addition after a session's first view is either the first after a view in the same slice of
     time, or the first of a later slice. So two cart times per slice are all that a session's window needs.
     """
-    milestones = [F.min("first_event").alias("first_event"), F.min("view").alias("view"), F.max("checkout").alias("checkout")]
+    milestones = [
+        F.min("first_event").alias("first_event"),
+        F.min("view").alias("view"),
+        F.max("checkout").alias("checkout"),
+    ]
 
     def after_first_view(cart: str, *partition: str) -> Column:
         return F.when(F.col(cart) >= F.min("view").over(Window.partitionBy(*partition)), F.col(cart))
@@ -109,12 +113,16 @@ def backfill_customers(events: DataFrame) -> DataFrame:
     is_known = F.col("customer_id").isNotNull()
     is_open = ~is_known & F.col("session_id").isNotNull() & F.col("event_at").isNotNull()
 
-    sightings = timed_events(rows, "session_id", "customer_id").drop("event_id").withColumnRenamed("event_at", "seen_at")
+    signed_in = timed_events(rows, "session_id", "customer_id")
+    sightings = signed_in.select("session_id", F.col("event_at").alias("seen_at"), "customer_id")
     anonymous = timed_events(rows.where(~is_known), "session_id").drop("customer_id")
     nearest = asof_join(
-        anonymous.select(*instant).distinct(), sightings, ["session_id"], "event_at", "seen_at", direction="backward_else_forward"
+        anonymous.select(*instant).distinct(), sightings, [
+            "session_id"
+        ], "event_at", "seen_at", direction="backward_else_forward"
     )
     seen_at = F.col("seen_at")
     resolution = F.when(seen_at.isNull(), "none").when(seen_at <= F.col("event_at"), "earlier").otherwise("later")
     resolved = anonymous.join(nearest, instant).select(*rows.columns, resolution.alias("resolution"))
-    return rows.where(~is_open).withColumn("resolution", F.when(is_known, "own").otherwise("none")).unionByName(resolved)
+    unchanged = rows.where(~is_open).withColumn("resolution", F.when(is_known, "own").otherwise("none"))
+    return unchanged.unionByName(resolved)

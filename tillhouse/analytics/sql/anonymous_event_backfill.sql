@@ -5,7 +5,8 @@ WITH seen AS (
     GROUP BY session_id, event_at
 )
 SELECT
-    e.event_id, e.session_id, e.event_at, coalesce(e.customer_id, earlier.customer_id, later.customer_id) AS customer_id,
+    e.event_id, e.session_id, e.event_at,
+    coalesce(e.customer_id, earlier.customer_id, later.customer_id) AS customer_id,
     CASE
         WHEN e.customer_id IS NOT NULL THEN 'own'
         WHEN earlier.customer_id IS NOT NULL THEN 'earlier'

@@ -6,7 +6,8 @@ SELECT
     max(o.ordered_at) AS last_order_at,
     last(o.currency_code ORDER BY o.ordered_at, o.order_id) AS last_currency_code
 FROM (
-    SELECT customer_id, unnest(generate_series(DATE '2024-12-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT customer_id,
+        unnest(generate_series(DATE '2024-12-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS month_start
     FROM shop_customers
 ) g
 LEFT JOIN order_totals o ON o.customer_id = g.customer_id AND o.order_date <= last_day(g.month_start)

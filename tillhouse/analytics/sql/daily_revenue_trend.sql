@@ -8,8 +8,10 @@ WITH days AS (
 SELECT
     d.*,
     (sum(e.gross_amount_usd) FILTER (d.date_day - e.date_day < 7))::DECIMAL(20, 2) AS trailing_7d_usd,
-    (sum(e.gross_amount_usd) FILTER (e.date_day >= date_trunc('month', d.date_day)))::DECIMAL(20, 2) AS month_to_date_usd,
-    (sum(d.gross_amount_usd - e.gross_amount_usd) FILTER (d.date_day - e.date_day = 7))::DECIMAL(20, 2) AS week_change_usd
+    (sum(e.gross_amount_usd) FILTER (e.date_day >= date_trunc('month', d.date_day)))::DECIMAL(20, 2)
+        AS month_to_date_usd,
+    (sum(d.gross_amount_usd - e.gross_amount_usd) FILTER (d.date_day - e.date_day = 7))::DECIMAL(20, 2)
+        AS week_change_usd
 FROM days d
 JOIN days e ON e.category = d.category AND e.date_day <= d.date_day
 GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH views AS (
     SELECT customer_id, event_at, regexp_extract(page_url, '\d+')::BIGINT AS product_id
     FROM stg_web_events
-    WHERE event_type = 'product_view' AND event_at IS NOT NULL AND regexp_full_match(page_url, '(?s)/p/\d{1,18}([?#].*)?')
+    WHERE event_type = 'product_view' AND event_at IS NOT NULL
+        AND regexp_full_match(page_url, '(?s)/p/\d{1,18}([?#].*)?')
 ),
 followed AS (
     SELECT *, EXISTS (

@@ -2,7 +2,8 @@ WITH marked AS (
     SELECT
         customer_id, if(customer_id IS NULL, session_id, NULL) AS anonymous_id, event_at, event_type,
         coalesce(
-            event_at > lag(event_at) OVER (PARTITION BY customer_id, anonymous_id ORDER BY event_at) + INTERVAL 30 MINUTE,
+            event_at > lag(event_at) OVER (PARTITION BY customer_id, anonymous_id ORDER BY event_at)
+                + INTERVAL 30 MINUTE,
             true
         ) AS starts
     FROM stg_web_events

@@ -89,7 +89,8 @@ def activity_before_orders(orders: DataFrame, events: DataFrame, lookback: timed
         "product_views": F.count_if(F.col("event_type") == "product_view"),
         "cart_adds": F.count_if(F.col("event_type") == "add_to_cart"),
     }
-    measures = {name: Measure(count, F.sum) for name, count in counts.items()} | {"last": Measure(F.max("event_at"), F.max)}
+    measures = {name: Measure(count, F.sum) for name, count in counts.items()}
+    measures["last"] = Measure(F.max("event_at"), F.max)
     ends = F.stack(F.lit(2), F.lit(1), "ordered_at", F.lit(-1), F.col("ordered_at") - F.lit(lookback))
     probes = orders.select("order_id", "customer_id", ends.alias("sign", "at"))
     known = timed_events(events, "customer_id")

@@ -62,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
-        command.add_argument("--fail-if", metavar="SQL", help="exit with 1 if any row of the result meets this condition")
+        command.add_argument(
+            "--fail-if", metavar="SQL", help="exit with 1 if any row of the result meets this condition"
+        )
     return parser
 
 

@@ -13,7 +13,6 @@ from tillhouse.models.intermediate import order_items_enriched
 from tillhouse.models.marts import fct_orders
 from tillhouse.operators.changes import apply_changes, latest
 from tillhouse.operators.combine import broadcast_if_small, union_all
-from tillhouse.schemas import LOADED_AT
 from tillhouse.storage.versioned import Period, Position, VersionedTable
 from tillhouse.storage.workspace import materialize
 
@@ -39,7 +38,7 @@ def store_snapshot(table: VersionedTable, orders: DataFrame) -> None:
 
 
 def after_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rows of an orders table after raw updates. The highest update id wins, so repeats and their order don't matter."""
+    """Stored orders after raw updates. The highest update id wins, whenever and however often it comes."""
     return latest(stored.unionByName(staging.orders(updates, keep=_CHANGE_COLUMNS)), ["order_id"], ["update_id"])
 
 

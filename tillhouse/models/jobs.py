@@ -66,7 +66,9 @@ def int_order_items_enriched(spark: SparkSession, data_dir: str, calendar: Calen
 
 def orders_at_known_rates(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each order's total in the currency paid, left null where no rate is known instead of assuming 1.0."""
-    orders, lines, rates = inputs(spark, data_dir, "stg_orders", "stg_order_items", "int_fx_daily_rates", calendar=calendar)
+    orders, lines, rates = inputs(
+        spark, data_dir, "stg_orders", "stg_order_items", "int_fx_daily_rates", calendar=calendar
+    )
     totals = intermediate.order_totals(orders.select("order_id", "order_date", "currency_code"), lines)
     return intermediate.convert_currency(totals, rates, default_rate=None)
 

@@ -57,7 +57,9 @@ def define_models(spark: SparkSession, calendar: Calendar) -> list[Model]:
 class Warehouse:
     """Models and raw tables by name, as lazy DataFrames. Only the raw tables that a model needs are opened."""
 
-    def __init__(self, spark: SparkSession, read_raw: Callable[[str], DataFrame], calendar: Calendar = CALENDAR) -> None:
+    def __init__(
+        self, spark: SparkSession, read_raw: Callable[[str], DataFrame], calendar: Calendar = CALENDAR
+    ) -> None:
         self.models = define_models(spark, calendar)
         self._read_raw = read_raw
         self._tables: dict[str, DataFrame] = {}

@@ -28,7 +28,9 @@ class Cooccurrence:
     giant_sizes: list[int]
 
 
-def cooccurrence(contents: DataFrame, max_giants: int, min_baskets: int = 1, tile_size: int = TILE_SIZE) -> Cooccurrence:
+def cooccurrence(
+    contents: DataFrame, max_giants: int, min_baskets: int = 1, tile_size: int = TILE_SIZE
+) -> Cooccurrence:
     """Count shared baskets among the items that are in at least `min_baskets`.
 
     Of the baskets larger than a tile, the `max_giants` largest become bits. The rest are cut into tiles that are
@@ -40,7 +42,8 @@ def cooccurrence(contents: DataFrame, max_giants: int, min_baskets: int = 1, til
     giants = large.orderBy(F.desc("size"), "basket").take(max_giants)
 
     bit = F.coalesce(*[F.when(F.col("basket") == giant.basket, 1 << i) for i, giant in enumerate(giants)], F.lit(0))
-    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("giants")), "items")
+    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("giants"))
+    items = materialize(items, "items")
 
     ordinary = members.where(bit == 0)
     if min_baskets > 1:
@@ -80,6 +83,7 @@ def associated_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TIL
     found = cooccurrence(contents, min_baskets - 1, min_baskets, tile_size)
     side_a, side_b = (found.items.toDF(*[f"{column}_{side}" for column in found.items.columns]) for side in "ab")
     together = F.col("shared") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
+    lift = together * float(found.basket_count) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
         found.pairs.where(F.col("shared") >= min_baskets - len(found.giant_sizes))
         .join(side_a, "item_a")
@@ -91,7 +95,7 @@ def associated_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TIL
             together.alias("pair_count"),
             (together / F.col("baskets_a")).alias("confidence_a_to_b"),
             (together / F.col("baskets_b")).alias("confidence_b_to_a"),
-            (together * float(found.basket_count) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+            lift.alias("lift"),
         )
     )
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, by sorting on random hyperplane signatures (Charikar, 2002).
 
 Sorting vectors by their signature puts similar ones close together. Each block of consecutive vectors is searched
-exactly, and a few independent orders make up for neighbours that one order separates. Blocks have a fixed size
-however the vectors cluster, so the work is linear and evenly spread.
+exactly, and further random orders make up for neighbours that one order separates. Blocks have a fixed size
+however the vectors cluster, so the work per order is linear and evenly spread.
 """
 
 import sys
@@ -17,7 +17,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.combine import join_grouped, union_all
 from tillhouse.operators.ranking import top_k
 from tillhouse.storage.workspace import materialize
 
@@ -27,12 +26,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SIGNATURE_BITS = 62
 _BLOCKS_PER_TASK = 16
 
+# The search ends once another order improves less than this share of the matches by more than half the slack.
+_SETTLED_SHARE = 0.002
 
-def nearest_neighbours(entries: DataFrame, k: int, block_size: int = 1024, orders: int = 4) -> DataFrame:
+
+def nearest_neighbours(entries: DataFrame, k: int, slack: float = 0.02, block_size: int = 1024) -> DataFrame:
     """For each `id`, `k` others by descending cosine: `rank`, `neighbour` and their exact `similarity`.
 
-    `entries` holds sparse vectors as rows of `id`, a text `dimension` and a positive `weight`. Ids with equal
-    vectors are searched as one, however many they are.
+    Nearly all similarities are within `slack` of the best possible. `entries` holds sparse vectors as rows of `id`,
+    a text `dimension` and a positive `weight`. Ids with equal vectors are searched as one, however many they are.
     """
     if block_size <= k:
         raise ValueError(f"A block of {block_size} vectors cannot supply {k} neighbours")
@@ -41,32 +43,44 @@ def nearest_neighbours(entries: DataFrame, k: int, block_size: int = 1024, order
 
     # An id is its own best match, so one more than k are kept until the end.
     first_owners = top_k(owners, ["vector"], ["id"], k + 1)
-    vectors = materialize(first_owners.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct")
-    count = vectors.count()
-    tasks = max(1, count // (block_size * _BLOCKS_PER_TASK))
-    search = partial(_search, wanted=k + 1, block_size=block_size)
-    found = union_all(
-        vectors.mapInArrow(partial(_sign, order=order), f"{vectors.schema.toDDL()}, signature bigint")
-        .repartitionByRange(tasks, "signature", "ids")
-        .sortWithinPartitions("signature", "ids")
-        .mapInArrow(search, "first_id bigint, neighbours array<bigint>, similarities array<double>")
-        for order in range(1 if count < 2 * block_size else orders)
-    )
-    best = vectors.join(_best_matches(found, k + 1), F.col("ids")[0] == F.col("first_id")).select("vector", "matches")
+    vectors = first_owners.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    vectors = materialize(vectors, "distinct-vectors")
+    best = vectors.join(_best_matches(vectors, k + 1, slack, block_size), F.col("ids")[0] == F.col("first_id"))
+
     others = F.slice(F.filter("matches", lambda match: match["neighbour"] != F.col("id")), 1, k)
     return (
-        join_grouped(owners, best, "vector")
+        owners.join(best, "vector")
         .select("id", F.posexplode(others).alias("position", "match"))
         .select("id", (F.col("position") + 1).alias("rank"), "match.neighbour", "match.similarity")
     )
 
 
-def _best_matches(found: DataFrame, wanted: int) -> DataFrame:
-    """The best distinct matches of each vector over all orders."""
-    pairs = F.arrays_zip(F.col("similarities").alias("similarity"), F.col("neighbours").alias("neighbour"))
-    merged = found.groupBy("first_id").agg(F.sort_array(F.flatten(F.collect_list(pairs)), asc=False).alias("matches"))
-    distinct = F.filter("matches", lambda match, i: F.array_position("matches.neighbour", match["neighbour"]) == i + 1)
-    return merged.withColumn("matches", F.slice(distinct, 1, wanted))
+def _best_matches(vectors: DataFrame, wanted: int, slack: float, block_size: int) -> DataFrame:
+    """The `matches` of each vector, best first, under the `first_id` that has the vector."""
+    count = vectors.count()
+    search = partial(_search, wanted=wanted, block_size=block_size)
+
+    def matches_in(order: int) -> DataFrame:
+        return (
+            vectors.mapInArrow(partial(_sign, order=order), f"{vectors.schema.toDDL()}, signature bigint")
+            .repartitionByRange(max(1, count // (block_size * _BLOCKS_PER_TASK)), "signature", "ids")
+            .sortWithinPartitions("signature", "ids")
+            .mapInArrow(search, "first_id bigint, neighbour array<bigint>, similarity array<double>")
+            .select("first_id", F.sort_array(F.arrays_zip("similarity", "neighbour"), asc=False).alias("matches"))
+        )
+
+    new = F.filter("found", lambda match: ~F.array_contains("matches.neighbour", match["neighbour"]))
+    merged = F.slice(F.sort_array(F.concat("matches", new), asc=False), 1, wanted)
+    gains = F.zip_with(merged, "matches", lambda now, before: now["similarity"] - before["similarity"])
+    improved = F.size(F.filter(gains, lambda gain: gain > slack / 2)) / wanted
+
+    best, order, is_settled = matches_in(0), 0, count < 2 * block_size
+    while not is_settled:
+        order += 1
+        both = best.join(matches_in(order).toDF("first_id", "found"), "first_id")
+        best = materialize(both.select("first_id", merged.alias("matches"), improved.alias("improved")), "matches")
+        is_settled = best.agg(F.avg("improved")).first()[0] < _SETTLED_SHARE
+    return best
 
 
 def _unit_rows(vectors: pa.Array) -> tuple[np.ndarray, list[str]]:
@@ -95,12 +109,13 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: int, block_size: int) ->
         similarity = rows @ rows[pc.list_parent_indices(block["ids"]).to_numpy()].T
         kept = min(wanted, len(ids))
         best = np.argpartition(similarity, -kept, axis=1)[:, -kept:]
+        cosines = np.take_along_axis(similarity, best, axis=1).clip(max=1)
         offsets = pa.array(np.arange(len(rows) + 1) * kept, pa.int32())
         yield pa.record_batch(
             {
                 "first_id": pc.list_element(block["ids"], 0),
-                "neighbours": pa.ListArray.from_arrays(offsets, ids[best].ravel()),
-                "similarities": pa.ListArray.from_arrays(offsets, np.take_along_axis(similarity, best, 1).clip(max=1).ravel()),
+                "neighbour": pa.ListArray.from_arrays(offsets, ids[best].ravel()),
+                "similarity": pa.ListArray.from_arrays(offsets, cosines.ravel()),
             }
         )
 

@@ -64,11 +64,15 @@ def _nodes(graph: Cooccurrence, links: DataFrame) -> DataFrame:
         return linked
     items_by_mask = dict(masks.groupBy("giants").count().collect())
     reach = [
-        sum(items for other, items in items_by_mask.items() if other & mask) for mask in range(1 << len(graph.giant_sizes))
+        sum(items for other, items in items_by_mask.items() if other & mask) for mask in range(
+            1 << len(graph.giant_sizes)
+        )
     ]
     via_giants = F.greatest(F.lit(reach)[F.col("giants")] - 1, F.lit(0))
     giant_weight = sum(_in_giant(hub) * (size - 1) for hub, size in enumerate(graph.giant_sizes))
-    return linked.withColumns({"neighbours": F.col("neighbours") + via_giants, "strength": F.col("strength") + giant_weight})
+    return linked.withColumns(
+        {"neighbours": F.col("neighbours") + via_giants, "strength": F.col("strength") + giant_weight}
+    )
 
 
 def _hub_members(nodes: DataFrame, hub_count: int) -> DataFrame:

@@ -76,7 +76,9 @@ def publish_gated(catalog: Catalog, warehouse: Warehouse, checks: Sequence[Check
         for result in run_checks(due, warehouse).collect() if due else []:
             ran[result.model] += 1
             if result.failures:
-                logger.warning("%s.%s fails %s %d times", result.model, result.column_name, result.check_name, result.failures)
+                logger.warning(
+                    "%s.%s fails %s %d times", result.model, result.column_name, result.check_name, result.failures
+                )
                 failed[result.model] += 1
                 status[result.model] = "failed"
     report = [(name, outcome, ran[name], failed[name]) for name, outcome in status.items()]

@@ -49,9 +49,10 @@ def load(catalog: Catalog, sources: Sources, loaded_at: datetime) -> DataFrame:
         **{export.table: export.accepted(sources.csv_lines) for export in _EXPORTS},
         "fx_rates": rate_feed.latest_quotes(sources.fx_payloads),
     }
+    rejects = {export.table: export.rejected(sources.csv_lines) for export in _EXPORTS}
     writes = [
         *(partial(landing.land, catalog, rows, name, loaded_at) for name, rows in extracts.items()),
-        *(partial(landing.quarantine, catalog, export.rejected(sources.csv_lines), export.table) for export in _EXPORTS),
+        *(partial(landing.quarantine, catalog, rows, name) for name, rows in rejects.items()),
     ]
     in_parallel(catalog.spark, writes)
     return landing.describe({name: catalog.table(name, RAW) for name in extracts})

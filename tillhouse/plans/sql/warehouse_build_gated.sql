@@ -27,7 +27,11 @@ checks AS (
 )
 SELECT
     model,
-    CASE WHEN bool_or(is_skipped) THEN 'skipped' WHEN bool_or(ran AND failures > 0) THEN 'failed' ELSE 'passed' END AS status,
+    CASE
+        WHEN bool_or(is_skipped) THEN 'skipped'
+        WHEN bool_or(ran AND failures > 0) THEN 'failed'
+        ELSE 'passed'
+    END AS status,
     (count(*) FILTER (ran))::INT AS checks_run,
     (count(*) FILTER (ran AND failures > 0))::INT AS checks_failed
 FROM checks

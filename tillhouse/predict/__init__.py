@@ -1 +1 @@
-"""Forecasts, propensities, segments and other estimates. Features are built in Spark and models fitted with Spark ML."""
+"""Forecasts, propensities, segments and other estimates."""

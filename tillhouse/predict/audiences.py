@@ -27,7 +27,8 @@ def segments(buyers: DataFrame, k: int) -> DataFrame:
         weighted = points.select(array_to_vector("point").alias("features"), "buyers")
         starts = [KMeans(k=k, seed=seed, weightCol="buyers", maxIter=100, tol=2e-3) for seed in _SEEDS]
         models = in_parallel(buyers.sparkSession, [partial(start.fit, weighted) for start in starts])
-        centres = [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        centres = [centre.tolist() for centre in tightest.clusterCenters()]
 
     distances = [
         sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
@@ -41,7 +42,8 @@ def segments(buyers: DataFrame, k: int) -> DataFrame:
 def _standardised_point(buyers: DataFrame) -> Column:
     logs = [log_size(column) for column in _RFM]
     scales = buyers.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
-    return F.array(*[(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, scales, strict=True)])
+    axes = zip(logs, scales, strict=True)
+    return F.array(*[(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in axes])
 
 
 def lookalikes(orders: DataFrame, lines: DataFrame, products: DataFrame, k: int) -> DataFrame:

@@ -19,10 +19,14 @@ from tillhouse.storage.workspace import materialize
 _ORDER_VALUE_PRIOR = 8
 
 
-def repeat_purchase(orders: DataFrame, lines: DataFrame, events: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
+def repeat_purchase(
+    orders: DataFrame, lines: DataFrame, events: DataFrame, cutoff: date, horizon: timedelta
+) -> DataFrame:
     """Each buyer's `probability` of ordering within the horizon, beside whether they `ordered_again`."""
     history = _order_history(orders, lines, cutoff, horizon)
-    buyers = materialize(history.join(_web_history(events, cutoff, horizon), ["customer_id", "as_of"], "left"), "buyers")
+    buyers = materialize(
+        history.join(_web_history(events, cutoff, horizon), ["customer_id", "as_of"], "left"), "buyers"
+    )
     features = _ordering_features() | {
         "recent_browsing": log_size("recent_events"),
         "last_seen": decay(F.col("days_unseen"), 30),
@@ -43,7 +47,9 @@ def customer_value(orders: DataFrame, lines: DataFrame, cutoff: date, horizon: t
     shop_mean = current.agg(F.sum("spent").cast("double") / F.sum("orders")).first()[0] or 0.0
     order_value = F.greatest(shrunk_mean(spent, F.col("orders"), shop_mean, _ORDER_VALUE_PRIOR), F.lit(0.0))
     return current.select(
-        "customer_id", money_or_zero("later_spent").alias("actual_usd"), (expected_orders * order_value).alias("predicted_usd")
+        "customer_id", money_or_zero("later_spent").alias("actual_usd"), (
+            expected_orders * order_value
+        ).alias("predicted_usd")
     )
 
 

@@ -25,13 +25,14 @@ def weekly_forecast(orders: DataFrame, lines: DataFrame, products: DataFrame, st
         raise ValueError(f"A forecast must start on a Monday, not on {start:%A}")
     age, quantity = F.datediff(F.lit(start), "order_date"), F.col("quantity")
     mondays = [start + timedelta(weeks=week) for week in range(weeks)]
+    units_by_week = [F.sum(F.when(week_start(F.col("order_date")) == monday, quantity)) for monday in mondays]
     sales = (
         order_lines(lines, orders)
         .groupBy("product_id")
         .agg(
             F.sum(F.when(age > 0, quantity * decay(age - 1, _HALF_LIFE_DAYS))).alias("weighted_units"),
             F.max(age).alias("days_sold"),
-            F.array(*[F.sum(F.when(week_start(F.col("order_date")) == monday, quantity)) for monday in mondays]).alias("actual"),
+            F.array(*units_by_week).alias("actual"),
         )
     )
     days_listed = F.least(F.datediff(F.lit(start), "created_at"), orders.agg(F.max(age)).scalar())
@@ -41,7 +42,8 @@ def weekly_forecast(orders: DataFrame, lines: DataFrame, products: DataFrame, st
         products.join(sales, "product_id", "left")
         .withColumn("forecast_units", F.greatest(7 * F.col("weighted_units") / weighted_days, F.lit(0.0)))
         .select("*", F.posexplode(F.lit(mondays)).alias("week", "week_start"))
-        .select("product_id", "week_start", F.coalesce(F.col("actual")[F.col("week")], F.lit(0)).alias("actual_units"), "forecast_units")
+        .withColumn("actual_units", F.coalesce(F.get("actual", "week"), F.lit(0)))
+        .select("product_id", "week_start", "actual_units", "forecast_units")
     )
 
 

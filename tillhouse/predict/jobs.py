@@ -24,12 +24,16 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.price_elasticity(*inputs(spark, data_dir, *_PRODUCT_SALES))
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 90) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 90
+) -> DataFrame:
     """Give each buyer's chance of ordering again soon, to find those who are drifting away."""
     return buyers.repeat_purchase(*inputs(spark, data_dir, *_SALES, "stg_web_events"), cutoff, timedelta(days=days))
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 90) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 90
+) -> DataFrame:
     """Forecast what each buyer will spend soon, to judge what keeping them is worth."""
     return buyers.customer_value(*inputs(spark, data_dir, *_SALES), cutoff, timedelta(days=days))
 
@@ -59,7 +63,9 @@ def lookalike_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return audiences.lookalikes(*inputs(spark, data_dir, *_PRODUCT_SALES), k)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, k: int = 10) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, k: int = 10
+) -> DataFrame:
     """Suggest to each buyer popular products, new to them, from the categories that they favour."""
     return recommendations.recommend(*inputs(spark, data_dir, *_PRODUCT_SALES), cutoff, k)
 

@@ -56,7 +56,14 @@ def channel_effects(spend: DataFrame, orders: DataFrame, lines: DataFrame, calen
     rows = []
     for i, channel in enumerate(channels):
         total, (carry_over, half) = spent[i].sum(), _CURVES[curves[i]]
-        effect = (attributed[i], low[i], high[i], attributed[i] / len(revenue), attributed[i] / total, marginal[i] / total)
+        effect = (
+            attributed[i],
+            low[i],
+            high[i],
+            attributed[i] / len(revenue),
+            attributed[i] / total,
+            marginal[i] / total,
+        )
         curve = (carry_over, half * spent[i].mean()) if sizes[i] else (None, None)
         rows.append((channel, total, *effect, *curve, r_squared))
     return local_table(spend.sparkSession, rows, _REPORT)
@@ -65,7 +72,9 @@ def channel_effects(spend: DataFrame, orders: DataFrame, lines: DataFrame, calen
 def _daily_revenue(orders: DataFrame, lines: DataFrame, calendar: Calendar) -> np.ndarray:
     totals = order_totals(orders.where(calendar.contains(F.col("order_date"))), lines)
     revenue = np.zeros((calendar.end - calendar.start).days + 1)
-    for day, amount in totals.groupBy(F.datediff("order_date", F.lit(calendar.start))).sum("gross_amount_usd").collect():
+    for day, amount in totals.groupBy(
+        F.datediff("order_date", F.lit(calendar.start))
+    ).sum("gross_amount_usd").collect():
         revenue[day] = amount
     return revenue
 

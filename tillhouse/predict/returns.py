@@ -49,7 +49,9 @@ def return_risk(orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff
         )
     )
     customers = _earlier_lift(settled, "customer_id", shop_rate, _CUSTOMER_PRIOR)
-    examples = materialize(settled.join(customers, ["customer_id", "period"]).join(baskets, "order_id", "left"), "orders")
+    examples = materialize(
+        settled.join(customers, ["customer_id", "period"]).join(baskets, "order_id", "left"), "orders"
+    )
     features = {
         "mean_category_lift": F.col("mean_category_lift"),
         "top_category_lift": F.col("top_category_lift"),
@@ -62,7 +64,9 @@ def return_risk(orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff
 
 def _earlier_lift(orders: DataFrame, key: str, shop_rate: float, prior_weight: float) -> DataFrame:
     """Per key and period, the log of its return rate in earlier periods over the shop's rate."""
-    periods = orders.groupBy(key, "period").agg(F.count_if("was_returned").alias("returns"), F.count("*").alias("orders"))
+    periods = orders.groupBy(key, "period").agg(
+        F.count_if("was_returned").alias("returns"), F.count("*").alias("orders")
+    )
 
     def earlier(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1))

@@ -65,7 +65,11 @@ def _openings(events: DataFrame) -> DataFrame:
         events.withColumns({"slice": time_slice(at, _OPENING_SECONDS), "from_campaign": from_campaign})
         .join(starts, ["session_id", "slice"])
         .where(at <= closes_at)
-        .groupBy("session_id", started_at.cast("date").alias("started_on"), F.col("checkout_at").isNotNull().alias("checked_out"))
+        .groupBy(
+            "session_id",
+            started_at.cast("date").alias("started_on"),
+            F.col("checkout_at").isNotNull().alias("checked_out"),
+        )
         .agg(
             F.count("*").alias("events"),
             *[F.count(time_of(event_type)).alias(event_type) for event_type in _BROWSING_TYPES],
@@ -115,4 +119,5 @@ def detect_bots(events: DataFrame) -> DataFrame:
         "sweeping": (F.col("page_changes") >= _SWEEP_PAGES) & (F.col("personal_events") == 0),
     }
     reasons = F.nullif(F.concat_ws(",", *[F.when(applies, name) for name, applies in rules.items()]), F.lit(""))
-    return sessions.withColumns({"is_bot": reasons.isNotNull(), "reasons": reasons}).drop("active_steps", "personal_events")
+    judged = sessions.withColumns({"is_bot": reasons.isNotNull(), "reasons": reasons})
+    return judged.drop("active_steps", "personal_events")

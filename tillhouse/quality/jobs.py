@@ -108,7 +108,9 @@ def check_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_conversion_audit(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Split revenue by whether its exchange rate was fresh, carried forward or missing."""
-    return fx_audit.conversion_audit(*inputs(spark, data_dir, "stg_orders", "stg_order_items", "stg_fx_rates"), calendar)
+    return fx_audit.conversion_audit(
+        *inputs(spark, data_dir, "stg_orders", "stg_order_items", "stg_fx_rates"), calendar
+    )
 
 
 def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:

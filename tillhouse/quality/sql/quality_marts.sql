@@ -26,14 +26,16 @@ FROM (
             (SELECT count(*) FROM (SELECT 1 FROM dim_channels GROUP BY channel_name HAVING count(channel_name) > 1))),
         ('dim_channels', 'not_null', 'channel_name', (SELECT count(*) FROM dim_channels WHERE channel_name IS NULL)),
         ('fct_order_items', 'unique', 'order_item_key',
-            (SELECT count(*) FROM (SELECT 1 FROM fct_order_items GROUP BY order_item_key HAVING count(order_item_key) > 1))),
+            (SELECT count(*) FROM (SELECT 1 FROM fct_order_items
+                GROUP BY order_item_key HAVING count(order_item_key) > 1))),
         ('fct_order_items', 'not_null', 'order_item_key',
             (SELECT count(*) FROM fct_order_items WHERE order_item_key IS NULL)),
         ('fct_orders', 'unique', 'order_key',
             (SELECT count(*) FROM (SELECT 1 FROM fct_orders GROUP BY order_key HAVING count(order_key) > 1))),
         ('fct_orders', 'not_null', 'order_key', (SELECT count(*) FROM fct_orders WHERE order_key IS NULL)),
         ('fct_marketing_spend', 'unique', 'marketing_spend_key',
-            (SELECT count(*) FROM (SELECT 1 FROM fct_marketing_spend GROUP BY marketing_spend_key HAVING count(marketing_spend_key) > 1))),
+            (SELECT count(*) FROM (SELECT 1 FROM fct_marketing_spend
+                GROUP BY marketing_spend_key HAVING count(marketing_spend_key) > 1))),
         ('fct_marketing_spend', 'not_null', 'marketing_spend_key',
             (SELECT count(*) FROM fct_marketing_spend WHERE marketing_spend_key IS NULL)),
         ('fct_web_events', 'unique', 'event_id',
@@ -52,7 +54,8 @@ FROM (
         ('fct_marketing_spend', 'relationships', 'channel_key',
             (SELECT count(channel_key) FROM fct_marketing_spend ANTI JOIN dim_channels USING (channel_key))),
         ('fct_marketing_spend', 'relationships', 'spend_date_key',
-            (SELECT count(spend_date_key) FROM fct_marketing_spend ANTI JOIN calendar_keys ON spend_date_key = date_key)),
+            (SELECT count(spend_date_key) FROM fct_marketing_spend
+                ANTI JOIN calendar_keys ON spend_date_key = date_key)),
         ('fct_web_events', 'relationships', 'customer_key',
             (SELECT count(customer_key) FROM fct_web_events ANTI JOIN dim_customers USING (customer_key))),
         ('fct_order_items', 'not_null', 'gross_amount_usd',

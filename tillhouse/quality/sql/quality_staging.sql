@@ -11,14 +11,16 @@ FROM (
             (SELECT count(*) FROM (SELECT 1 FROM stg_orders GROUP BY order_id HAVING count(order_id) > 1))),
         ('stg_orders', 'not_null', 'order_id', (SELECT count(*) FROM stg_orders WHERE order_id IS NULL)),
         ('stg_order_items', 'unique', 'order_item_id',
-            (SELECT count(*) FROM (SELECT 1 FROM stg_order_items GROUP BY order_item_id HAVING count(order_item_id) > 1))),
+            (SELECT count(*) FROM (SELECT 1 FROM stg_order_items
+                GROUP BY order_item_id HAVING count(order_item_id) > 1))),
         ('stg_order_items', 'not_null', 'order_item_id',
             (SELECT count(*) FROM stg_order_items WHERE order_item_id IS NULL)),
         ('stg_web_events', 'unique', 'event_id',
             (SELECT count(*) FROM (SELECT 1 FROM stg_web_events GROUP BY event_id HAVING count(event_id) > 1))),
         ('stg_web_events', 'not_null', 'event_id', (SELECT count(*) FROM stg_web_events WHERE event_id IS NULL)),
         ('int_order_items_enriched', 'unique', 'order_item_id',
-            (SELECT count(*) FROM (SELECT 1 FROM int_order_items_enriched GROUP BY order_item_id HAVING count(order_item_id) > 1))),
+            (SELECT count(*) FROM (SELECT 1 FROM int_order_items_enriched
+                GROUP BY order_item_id HAVING count(order_item_id) > 1))),
         ('int_order_items_enriched', 'not_null', 'order_item_id',
             (SELECT count(*) FROM int_order_items_enriched WHERE order_item_id IS NULL)),
         ('stg_customers', 'not_null', 'email', (SELECT count(*) FROM stg_customers WHERE email IS NULL)),

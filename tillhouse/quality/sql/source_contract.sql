@@ -32,7 +32,8 @@ FROM (
         ('shop_orders', 'unique', 'order_id',
             (SELECT count(*) FROM (SELECT 1 FROM shop_orders GROUP BY order_id HAVING count(order_id) > 1))),
         ('shop_order_items', 'unique', 'order_item_id',
-            (SELECT count(*) FROM (SELECT 1 FROM shop_order_items GROUP BY order_item_id HAVING count(order_item_id) > 1))),
+            (SELECT count(*) FROM (SELECT 1 FROM shop_order_items
+                GROUP BY order_item_id HAVING count(order_item_id) > 1))),
         ('shop_customers', 'unique', 'email',
             (SELECT count(*) FROM (SELECT 1 FROM shop_customers GROUP BY email HAVING count(email) > 1))),
         ('shop_orders', 'relationships', 'customer_id',

@@ -88,7 +88,9 @@ def _members(json_object: Column) -> Column:
 
     def last_ones(parsed: Column) -> Column:
         names = F.map_keys(parsed)
-        kept = F.filter(F.map_entries(parsed), lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m.key))
+        kept = F.filter(
+            F.map_entries(parsed), lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m.key)
+        )
         return F.transform(kept, lambda member: F.struct(_text(member.key).alias("key"), member.value.alias("value")))
 
     return _evaluated_once(json_object, last_ones)
@@ -99,7 +101,9 @@ def _quotes_of_day(day: Column, rates: Column) -> Column:
 
     def quotes(members: Column) -> Column:
         all_rates = F.forall(members, lambda rate: rate.value.isNull() | rate.value.try_cast("double").isNotNull())
-        return F.when(all_rates, F.transform(members, lambda rate: _quote(day, rate.key, rate.value.try_cast("double"))))
+        return F.when(
+            all_rates, F.transform(members, lambda rate: _quote(day, rate.key, rate.value.try_cast("double")))
+        )
 
     return _evaluated_once(_members(F.from_json(rates, _OBJECT)), quotes)
 

@@ -6,5 +6,6 @@ WITH answered AS (
 )
 SELECT * FROM answered
 UNION ALL
-SELECT pull_date, NULL, NULL, '2025-01-01', 'USD', unnest(['EUR', 'GBP', 'JPY', 'CAD']), unnest([0.92, 0.79, 157.0, 1.44])
+SELECT pull_date, NULL, NULL, '2025-01-01', 'USD', unnest(['EUR', 'GBP', 'JPY', 'CAD']),
+    unnest([0.92, 0.79, 157.0, 1.44])
 FROM (SELECT pull_date FROM fx_payloads EXCEPT SELECT pull_date FROM answered)

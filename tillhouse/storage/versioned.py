@@ -128,10 +128,11 @@ class VersionedTable:
         """Folders that the table no longer reads: replaced partitions, and leftovers of batches that stopped."""
         data = f"{self._path}/data"
         current = set(self._folders(self._state["partitions"]))
-        finished = [
-            batch for batch in Folder(self._spark, data).names() if int(batch.split("-")[0]) <= self._state["version"]
-        ]
-        written = (f"{data}/{batch}/{entry}" for batch in finished for entry in Folder(self._spark, f"{data}/{batch}").names())
+        written = []
+        for batch in Folder(self._spark, data).names():
+            # A batch with a higher number may be in the making.
+            if int(batch.split("-")[0]) <= self._state["version"]:
+                written += [f"{data}/{batch}/{entry}" for entry in Folder(self._spark, f"{data}/{batch}").names()]
         return [folder for folder in written if folder not in current]
 
     def _partition(self) -> Column:

@@ -40,7 +40,8 @@ def abandoned_carts(hours: DataFrame) -> DataFrame:
     """The sessions without a checkout in the hour from their last cart addition. Hours may come in several parts."""
     last_cart = F.max("last_cart_at").over(Window.partitionBy("session_id"))
     deadline = last_cart + F.lit(_TIME_TO_CHECK_OUT)
-    in_time = F.col("first_checkout_at").between(last_cart, deadline) | F.col("last_checkout_at").between(last_cart, deadline)
+    first, last = F.col("first_checkout_at"), F.col("last_checkout_at")
+    in_time = first.between(last_cart, deadline) | last.between(last_cart, deadline)
     sessions = (
         hours.withColumn("in_time", in_time)
         .groupBy("session_id")

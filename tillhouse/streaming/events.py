@@ -100,7 +100,9 @@ class ValidationFeed(Feed):
         self._known = customers.select("customer_id", F.lit(True).alias("is_known"))
         self.clean = self._table("clean_events", _STAGED_EVENTS, F.col("event_at"))
         self.quarantine = self._table("quarantine", f"{schemas.ddl('web_events')}, verdict string", F.col(LOADED_AT))
-        self._counts = self._table("verdicts", "load_date date, verdict string, row_count bigint", F.col("load_date"), "month")
+        self._counts = self._table(
+            "verdicts", "load_date date, verdict string, row_count bigint", F.col("load_date"), "month"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._judge(batch)) as judged:

@@ -106,7 +106,9 @@ class CheckoutOrderFeed(Feed):
 
     @cached_property
     def _orders(self) -> VersionedTable:
-        return self._table("orders", "customer_id bigint, order_id bigint, ordered_at timestamp_ntz", F.col("ordered_at"))
+        return self._table(
+            "orders", "customer_id bigint, order_id bigint, ordered_at timestamp_ntz", F.col("ordered_at")
+        )
 
     @cached_property
     def _matches(self) -> VersionedTable:
@@ -117,7 +119,9 @@ class CheckoutOrderFeed(Feed):
         checkout_at, ordered_at, reach = F.col("checkout_at"), F.col("ordered_at"), F.lit(TIME_TO_ORDER)
         with cached(batch) as arrived:
             self._orders.commit(arrived.where(ordered_at.isNotNull()), batch_id)
-            affected = arrived.select(F.explode(F.array(checkout_at, ordered_at, ordered_at - reach)).alias("checkout_at"))
+            affected = arrived.select(
+                F.explode(F.array(checkout_at, ordered_at, ordered_at - reach)).alias("checkout_at")
+            )
             touched = self._matches.partitions_of(affected.dropna())
             checkouts = self._matches.read(touched).unionByName(arrived).select("customer_id", checkout_at).dropna()
 
