@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tillhouse.operators.timeline import Measure, asof_join, running, sessionize, with_next
+from tillhouse.operators.timeline import CROWDED_PROBES, Measure, asof_join, running, sessionize, with_next
 from tillhouse.session import local_table
 
 
@@ -64,6 +64,14 @@ def test_asof_join(events, probes, direction, within):
     assert_rows(joined, [(*probe, *nearest(*probe[:2])) for probe in PROBES])
 
 
+def test_a_crowd_of_equal_probes_is_answered_in_full(spark, events, probes):
+    key, at, value = min(EVENTS)
+    crowd = local_table(spark, [(key, at, -1)] * (CROWDED_PROBES + 1), probes.schema.toDDL())
+    uncrowded = asof_join(probes, events, ["key"], "asked_at", "at").collect()
+    joined = asof_join(probes.union(crowd), events, ["key"], "asked_at", "at")
+    assert_rows(joined, uncrowded + [(key, at, -1, at, value)] * (CROWDED_PROBES + 1))
+
+
 def test_successors(events):
     distinct = sorted(set(EVENTS))
     following = [

@@ -105,24 +105,17 @@ def funnel(events: DataFrame) -> DataFrame:
 def backfill_customers(events: DataFrame) -> DataFrame:
     """Every event, where an anonymous one takes the customer last seen in its session, or else the first to come.
 
-    `resolution` says which: `own`, `earlier`, `later` or `none`. Each anonymous instant is looked up once, however
-    many rows share it.
+    `resolution` says which: `own`, `earlier`, `later` or `none`.
     """
-    instant = ["session_id", "event_at"]
-    rows = events.select("event_id", *instant, "customer_id")
+    rows = events.select("event_id", "session_id", "event_at", "customer_id")
     is_known = F.col("customer_id").isNotNull()
     is_open = ~is_known & F.col("session_id").isNotNull() & F.col("event_at").isNotNull()
+    unchanged = rows.where(~is_open).withColumn("resolution", F.when(is_known, "own").otherwise("none"))
 
+    anonymous = timed_events(rows.where(~is_known), "session_id").drop("customer_id")
     signed_in = timed_events(rows, "session_id", "customer_id")
     sightings = signed_in.select("session_id", F.col("event_at").alias("seen_at"), "customer_id")
-    anonymous = timed_events(rows.where(~is_known), "session_id").drop("customer_id")
-    nearest = asof_join(
-        anonymous.select(*instant).distinct(), sightings, [
-            "session_id"
-        ], "event_at", "seen_at", direction="backward_else_forward"
-    )
+    nearest = asof_join(anonymous, sightings, ["session_id"], "event_at", "seen_at", direction="backward_else_forward")
     seen_at = F.col("seen_at")
     resolution = F.when(seen_at.isNull(), "none").when(seen_at <= F.col("event_at"), "earlier").otherwise("later")
-    resolved = anonymous.join(nearest, instant).select(*rows.columns, resolution.alias("resolution"))
-    unchanged = rows.where(~is_open).withColumn("resolution", F.when(is_known, "own").otherwise("none"))
-    return unchanged.unionByName(resolved)
+    return unchanged.unionByName(nearest.select(*rows.columns, resolution.alias("resolution")))

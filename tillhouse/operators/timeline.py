@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slice
 from tillhouse.operators.combine import union_all
+from tillhouse.storage.workspace import materialize
 
 SLICE_SECONDS = 3600
 
+# A slice with more probes than this is too crowded to sort them all in one task.
+CROWDED_PROBES = 10_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -46,8 +50,29 @@ def running(
     """Give each probe the measures of all events of its key up to its time, or from its time on if `reverse`.
 
     Events at the probe's very time count if `inclusive`. Probes and events are merged in time order and never
-    paired, so the cost is that of a sort. Events are first reduced to one row per instant.
+    paired, so the cost is that of a sort. Events are first reduced to one row per instant, and so are probes if
+    they crowd into one slice.
     """
+    probed_slice = F.xxhash64(*key, time_slice(F.col(probe_at), SLICE_SECONDS))
+    if probes.groupBy(probed_slice).count().where(F.col("count") > CROWDED_PROBES).isEmpty():
+        return _merge_in_time(probes, events, key, probe_at, event_at, measures, inclusive, reverse)
+    # Each input task asks once per instant and gets its own copy of the answer, which keeps the join spread out.
+    salted = materialize(probes.withColumn("_salt", F.spark_partition_id()), "probes")
+    asked = salted.select(*key, probe_at, "_salt").distinct()
+    answers = _merge_in_time(asked, events, key, probe_at, event_at, measures, inclusive, reverse)
+    return salted.join(answers, asked.columns).select(*probes.columns, *measures)
+
+
+def _merge_in_time(
+    probes: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    probe_at: str,
+    event_at: str,
+    measures: Mapping[str, Measure],
+    inclusive: bool,
+    reverse: bool,
+) -> DataFrame:
     in_order = F.desc_nulls_first if reverse else F.asc_nulls_first
     instants = events.groupBy(*key, F.col(event_at).alias("_at")).agg(
         *[measure.aggregate.alias(name) for name, measure in measures.items()], F.lit(False).alias("_probe")

@@ -49,7 +49,7 @@ def checkout_propensity(events: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _openings(events: DataFrame) -> DataFrame:
-    """What each session did in its first minute, and whether it checked out after that."""
+    """What each session did in its first minute, and whether it checked out after that. Copies count once."""
     started_at, at = F.col("started_at"), F.col("event_at")
     closes_at = started_at + F.lit(timedelta(seconds=_OPENING_SECONDS))
     first_slice = time_slice(started_at, _OPENING_SECONDS)
@@ -60,9 +60,16 @@ def _openings(events: DataFrame) -> DataFrame:
         .where(F.col("checkout_at").isNull() | (F.col("checkout_at") > closes_at))
         .withColumn("slice", F.explode(F.array(first_slice, first_slice + 1)))
     )
-    from_campaign = url_channel(F.col("page_url")).isNotNull()
+    actions = events.select(
+        "session_id",
+        at,
+        "event_type",
+        F.col("customer_id").isNotNull().alias("signed_in"),
+        url_channel(F.col("page_url")).isNotNull().alias("from_campaign"),
+    )
     return (
-        events.withColumns({"slice": time_slice(at, _OPENING_SECONDS), "from_campaign": from_campaign})
+        actions.distinct()
+        .withColumn("slice", time_slice(at, _OPENING_SECONDS))
         .join(starts, ["session_id", "slice"])
         .where(at <= closes_at)
         .groupBy(
@@ -73,7 +80,7 @@ def _openings(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             *[F.count(time_of(event_type)).alias(event_type) for event_type in _BROWSING_TYPES],
-            (F.count("customer_id") > 0).alias("signed_in"),
+            F.bool_or("signed_in").alias("signed_in"),
             F.bool_or("from_campaign").alias("from_campaign"),
             F.max(at - started_at).cast("bigint").alias("active_seconds"),
         )
