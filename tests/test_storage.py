@@ -50,6 +50,15 @@ def test_a_stopped_batch_is_invisible_and_a_replayed_one_counts_once(spark, open
     assert_rows(open_table().read(), [*FIRST_ROWS, (3, MONDAY)])
 
 
+def test_a_partition_added_to_often_is_rewritten_in_one_piece(spark, open_table, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.versioned.MAX_FOLDERS_PER_PARTITION", 2)
+    table = open_table()
+    for row in [(3, MONDAY), (4, MONDAY)]:
+        table.commit(local_table(spark, [row], SCHEMA))
+    assert_rows(table.read(), [*FIRST_ROWS, (3, MONDAY), (4, MONDAY)])
+    assert len(table.read(["20250310"]).inputFiles()) == 1
+
+
 def test_a_writer_that_fell_behind_is_refused(spark, open_table):
     first, second = open_table(), open_table()
     first.overwrite(local_table(spark, [(7, MONDAY)], SCHEMA))

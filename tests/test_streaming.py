@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, datetime
 from random import Random
 
@@ -45,6 +46,13 @@ def test_shuffled_arrival_and_a_stop_within_a_batch_change_nothing(spark, tmp_pa
     assert_matches_sql(job(spark, data_dir, output), data_dir, job.__name__)
 
 
+def test_tables_without_their_checkpoint_are_not_fed(spark, awkward_dir, tmp_path):
+    jobs.stream_event_dedup(spark, awkward_dir, str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        jobs.stream_event_dedup(spark, awkward_dir, str(tmp_path / "restored"))
+
+
 def test_a_running_feed_takes_back_a_cart_when_its_checkout_arrives(spark, tmp_path):
     first_cart, second_cart = datetime(2025, 5, 1, 23, 30), datetime(2025, 5, 3)
     data_dir = write_tables(tmp_path / "in")

@@ -5,10 +5,13 @@ which moves times that fall into a daylight saving gap. The expressions here nev
 """
 
 from datetime import datetime, timezone
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Period = Literal["day", "month"]
+
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 
@@ -70,6 +73,11 @@ def date_key(day: Column) -> Column:
     return month_key(day) * 100 + F.dayofmonth(day)
 
 
+def period_key(day: Column, period: Period) -> Column:
+    """A day's date key or month key."""
+    return date_key(day) if period == "day" else month_key(day)
+
+
 def key_date(key: Column) -> Column:
     """The day that a yyyyMMdd number stands for."""
     return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)

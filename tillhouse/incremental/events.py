@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.dates import Period
 from tillhouse.incremental.loads import loaded_after, pending_batches
 from tillhouse.models import marts, staging
 from tillhouse.operators.changes import latest
 from tillhouse.schemas import LOADED_AT
-from tillhouse.storage.versioned import Period, VersionedTable
+from tillhouse.storage.versioned import VersionedTable
 
 # The last delivery of an event wins. The other columns settle ties, so that no result depends on row order.
 _PRECEDENCE = (LOADED_AT, "event_at", "session_id", "customer_id", "event_type", "page_url")
@@ -24,10 +25,7 @@ class EventFact:
     """The fact, partitioned by event time, and a quarantine of raw rows without an event id."""
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
-        schema = (
-            "event_id bigint, session_id string, customer_key string, event_date_key int, event_type string, "
-            f"page_url string, event_at timestamp_ntz, customer_id bigint, {LOADED_AT} timestamp_ntz"
-        )
+        schema = f"{marts.FCT_WEB_EVENTS}, customer_id bigint, {LOADED_AT} timestamp_ntz"
         self.table = VersionedTable(spark, f"{folder}/fct_web_events", schema, F.col("event_at"), period)
         self.quarantine = VersionedTable(
             spark, f"{folder}/events_without_id", schemas.ddl("web_events"), F.col(LOADED_AT), period

@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import key_date
+from tillhouse.functions.dates import Period, key_date
 from tillhouse.incremental.loads import last_load, loaded_after
 from tillhouse.models import staging
 from tillhouse.models.intermediate import order_items_enriched
-from tillhouse.models.marts import fct_orders
+from tillhouse.models.marts import FCT_ORDERS, fct_orders
 from tillhouse.operators.changes import apply_changes, latest
 from tillhouse.operators.combine import broadcast_if_small, union_all
-from tillhouse.storage.versioned import Period, Position, VersionedTable
+from tillhouse.storage.versioned import Position, VersionedTable
 from tillhouse.storage.workspace import materialize
 
 _CHANGE_COLUMNS = ("update_id", "is_deleted")
@@ -56,12 +56,7 @@ def live_orders(table: VersionedTable) -> DataFrame:
 
 def order_fact_table(spark: SparkSession, path: str, period: Period = "day") -> VersionedTable:
     """The stored order fact."""
-    schema = (
-        "order_key string, order_id bigint, customer_key string, order_date_key int, order_status string, "
-        "currency_code string, num_line_items bigint, total_quantity bigint, gross_amount_usd decimal(20,2), "
-        "gross_amount_local decimal(20,2)"
-    )
-    return VersionedTable(spark, path, schema, key_date(F.col("order_date_key")), period)
+    return VersionedTable(spark, path, FCT_ORDERS, key_date(F.col("order_date_key")), period)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,17 @@ from tillhouse.functions.dates import date_key, day_of_week, is_weekend
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import cost_per, money_sum
 
+# The schemas of the facts that other jobs keep current batch by batch.
+FCT_ORDERS = (
+    "order_key string, order_id bigint, customer_key string, order_date_key int, order_status string, "
+    "currency_code string, num_line_items bigint, total_quantity bigint, gross_amount_usd decimal(20,2), "
+    "gross_amount_local decimal(20,2)"
+)
+FCT_WEB_EVENTS = (
+    "event_id bigint, session_id string, customer_key string, event_date_key int, event_type string, "
+    "page_url string, event_at timestamp_ntz"
+)
+
 
 def dim_customers(customers: DataFrame) -> DataFrame:
     """One row per customer in their current state. The full name is null if either part is."""

@@ -9,10 +9,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.functions.dates import Period
 from tillhouse.session import apply_job_settings
 from tillhouse.storage.catalog import RAW
 from tillhouse.storage.files import Folder
-from tillhouse.storage.versioned import Period
 
 # Below this size, a year of daily partitions would hold files of a few megabytes each.
 DAILY_PARTITIONS_FROM_BYTES = 4 * 2**30

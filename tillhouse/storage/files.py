@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_of(path)
+        self._path = self._path_of(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def has(self, name: str) -> bool:

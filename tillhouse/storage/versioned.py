@@ -12,22 +12,22 @@ A table has one writer at a time. Nothing is ever deleted; `superseded` lists wh
 
 import json
 from collections.abc import Callable, Collection
-from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import date_key, month_key
+from tillhouse.functions.dates import Period, period_key
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import cached, local_table
 from tillhouse.storage.files import Folder
 
-Period = Literal["day", "month"]
 Position = int | str | list[str]
 
-_PERIOD_KEYS = {"day": date_key, "month": month_key}
+# A partition that batches have added to this many times is rewritten in one piece.
+MAX_FOLDERS_PER_PARTITION = 48
+
 _UNDATED = "undated"
 
 
@@ -76,10 +76,13 @@ class VersionedTable:
         version, period = self._state["version"] + 1, self._state["period"]
         batch = f"{version}-{uuid4().hex[:8]}"
         folder = f"{self._path}/data/{batch}"
-        dated = rows.to(StructType.fromDDL(self._schema)).withColumn(period, self._partition())
-        dated.hint("rebalance", period).write.partitionBy(period).parquet(folder)
+        kept = {name: batches for name, batches in self._state["partitions"].items() if name not in replacing}
+        partitions = {name: batches for name, batches in kept.items() if len(batches) < MAX_FOLDERS_PER_PARTITION}
+        rows = rows.to(StructType.fromDDL(self._schema))
+        if fragmented := kept.keys() - partitions.keys():
+            rows = rows.unionByName(self.read(fragmented))
+        rows.withColumn(period, self._partition()).hint("rebalance", period).write.partitionBy(period).parquet(folder)
 
-        partitions = {name: batches for name, batches in self._state["partitions"].items() if name not in replacing}
         for entry in Folder(self._spark, folder).names():
             name = entry.removeprefix(f"{period}=")
             partitions[name] = [*partitions.get(name, []), batch]
@@ -114,11 +117,9 @@ class VersionedTable:
             resolved = resolve(stored.join(wanted, same_key, "left_semi"))
             self.commit(stored.join(wanted, same_key, "left_anti").unionByName(resolved), position, touched)
 
-    def replace(
-        self, keys: DataFrame, rows: DataFrame, position: Position | None = None, within: Collection[str] | None = None
-    ) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, position: Position | None = None) -> None:
         """Delete the stored rows that match `keys` and add `rows`."""
-        self.merge(keys, lambda _: rows, position, within)
+        self.merge(keys, lambda _: rows, position)
 
     def overwrite(self, rows: DataFrame, position: Position | None = None) -> None:
         """Replace the whole content. The rows may be computed from the table itself."""
@@ -136,7 +137,7 @@ class VersionedTable:
         return [folder for folder in written if folder not in current]
 
     def _partition(self) -> Column:
-        key = _PERIOD_KEYS[self._state["period"]](self._dated_by)
+        key = period_key(self._dated_by, self._state["period"])
         return F.coalesce(key.cast("string"), F.lit(_UNDATED))
 
     def _folders(self, partitions: Collection[str]) -> list[str]:

@@ -1,18 +1,16 @@
 """Sessions that filled a cart and did not check out."""
 
 from datetime import timedelta
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start
+from tillhouse.functions.dates import Period, hour_start
 from tillhouse.models import staging
 from tillhouse.models.intermediate import timed_events
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import cached
-from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import TableFeed
 
 # At least the hour by which events are summarised: a span this long cannot lie between an hour's first and last
 # checkout without holding one of them.
@@ -55,21 +53,15 @@ def abandoned_carts(hours: DataFrame) -> DataFrame:
     return sessions.where(F.col("last_cart_at").isNotNull() & (F.col("checkouts") == 0)).drop("checkouts")
 
 
-class AbandonedCartFeed(Feed):
+class AbandonedCartFeed(TableFeed):
     """Keeps hourly summaries of all sessions, and judges anew the sessions that a batch touches."""
 
-    @cached_property
-    def _hours(self) -> VersionedTable:
-        schema = (
-            "session_id string, hour_start timestamp_ntz, customer_id bigint, first_cart_at timestamp_ntz, "
-            "last_cart_at timestamp_ntz, first_checkout_at timestamp_ntz, last_checkout_at timestamp_ntz"
-        )
-        return self._table("session_hours", schema, F.col("hour_start"))
-
-    @cached_property
-    def _carts(self) -> VersionedTable:
-        schema = "session_id string, customer_id bigint, first_cart_at timestamp_ntz, last_cart_at timestamp_ntz"
-        return self._table("abandoned_carts", schema, F.col("first_cart_at"))
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
+        super().__init__(spark, folder, period)
+        carts = "session_id string, customer_id bigint, first_cart_at timestamp_ntz, last_cart_at timestamp_ntz"
+        hours = f"{carts}, first_checkout_at timestamp_ntz, last_checkout_at timestamp_ntz, hour_start timestamp_ntz"
+        self._hours = self._table("session_hours", hours, F.col("hour_start"))
+        self._carts = self._table("abandoned_carts", carts, F.col("first_cart_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(session_hours(staging.web_events(batch))) as hours:

@@ -1,20 +1,18 @@
 """Feeds from the raw clickstream: the fact, distinct events, hourly traffic and validation."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
 from tillhouse.defaults import EVENT_TYPES
-from tillhouse.functions.dates import hour_start
+from tillhouse.functions.dates import Period, hour_start, period_key
 from tillhouse.models import marts, staging
 from tillhouse.models.intermediate import timed_events
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.schemas import LOADED_AT
 from tillhouse.session import cached
-from tillhouse.storage.versioned import Period, VersionedTable
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import Feed, TableFeed
 from tillhouse.streaming.totals import add_to_totals
 
 _STAGED_EVENTS = (
@@ -23,33 +21,28 @@ _STAGED_EVENTS = (
 
 
 class EventFactFeed(Feed):
-    """Appends every arriving event to the web event fact."""
-
-    @cached_property
-    def _fact(self) -> VersionedTable:
-        schema = (
-            "event_id bigint, session_id string, customer_key string, event_date_key int, event_type string, "
-            "page_url string, event_at timestamp_ntz"
-        )
-        return self._table("fct_web_events", schema, F.col("event_at"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._fact.commit(marts.fct_web_events(staging.web_events(batch)), batch_id)
+    """Appends every arriving event to the web event fact. Spark's own file sink makes that happen exactly once."""
 
     def result(self) -> DataFrame:
-        return self._fact.read()
+        stored = self.spark.read.schema(marts.FCT_WEB_EVENTS).parquet(f"{self.folder}/fct_web_events")
+        return stored.drop(self.period)
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        fact = marts.fct_web_events(staging.web_events(stream))
+        writer = fact.withColumn(self.period, period_key(F.col("event_at"), self.period)).writeStream
+        return writer.format("parquet").partitionBy(self.period).option("path", f"{self.folder}/fct_web_events")
 
-class DistinctEventFeed(Feed):
+
+class DistinctEventFeed(TableFeed):
     """Stores each staged event once, however long after it a copy arrives.
 
     Copies share their event time, so a batch is compared with the stored partitions of its own days only. Hashes
     of the batch's rows pick out the few stored rows worth comparing in full, without a shuffle of those days.
     """
 
-    @cached_property
-    def _events(self) -> VersionedTable:
-        return self._table("distinct_events", _STAGED_EVENTS, F.col("event_at"))
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
+        super().__init__(spark, folder, period)
+        self._events = self._table("distinct_events", _STAGED_EVENTS, F.col("event_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = staging.web_events(batch).distinct()
@@ -67,20 +60,13 @@ class DistinctEventFeed(Feed):
         return self._events.read()
 
 
-class HourlyTrafficFeed(Feed):
+class HourlyTrafficFeed(TableFeed):
     """Counts events per hour and type. The state grows by one row per hour and type, whatever the traffic."""
 
-    @cached_property
-    def _counts(self) -> VersionedTable:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, "month")
         schema = "hour_start timestamp_ntz, event_type string, event_count bigint, anonymous_count bigint"
-        return self._table("hourly_traffic", schema, F.col("hour_start"), "month")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            timed_events(staging.web_events(stream))
-            .groupBy(hour_start(F.col("event_at")).alias("hour_start"), "event_type")
-            .agg(F.count("*").alias("event_count"), F.count_if(F.col("customer_id").isNull()).alias("anonymous_count"))
-        )
+        self._counts = self._table("hourly_traffic", schema, F.col("hour_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
@@ -91,8 +77,15 @@ class HourlyTrafficFeed(Feed):
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super()._writer(
+            timed_events(staging.web_events(stream))
+            .groupBy(hour_start(F.col("event_at")).alias("hour_start"), "event_type")
+            .agg(F.count("*").alias("event_count"), F.count_if(F.col("customer_id").isNull()).alias("anonymous_count"))
+        )
+
 
-class ValidationFeed(Feed):
+class ValidationFeed(TableFeed):
     """Sends valid events to `clean` and the raw form of the others to `quarantine`, and counts the verdicts."""
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, period: Period = "day") -> None:

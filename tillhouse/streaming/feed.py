@@ -5,50 +5,66 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.storage.versioned import Period, VersionedTable
+from tillhouse.functions.dates import Period
+from tillhouse.storage.files import Folder
+from tillhouse.storage.versioned import VersionedTable
+
+# The position of what a table starts from, before the stream's first batch.
+BEFORE_FIRST_BATCH = -1
 
 
 class Feed(ABC):
-    """Tables in one folder, kept current from a stream. The stream's checkpoint lies beside them."""
+    """Output in one folder, kept current from a stream. The stream's checkpoint lies beside it."""
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
         self.spark = spark
         self.folder = folder
         self.period = period
 
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take one micro-batch into the tables. Must be safe to repeat, also after stopping halfway."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result so far."""
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Follow a stream until the returned query is stopped."""
-        return self._writer(stream).trigger(processingTime=interval).start()
+        return self._start(self._writer(stream).trigger(processingTime=interval))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume all that has arrived since the last run, then stop and return the result."""
-        query = self._writer(stream).trigger(availableNow=True).start()
+        query = self._start(self._writer(stream).trigger(availableNow=True))
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.result()
 
-    def prepare(self) -> None:
-        """Store what the tables start from, if anything. Runs before every start."""
-        return None
+    @abstractmethod
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        """How the stream is written."""
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Streaming steps before `apply`. An aggregate passes on the groups that changed."""
-        return stream
+
+class TableFeed(Feed):
+    """A feed that takes each micro-batch into versioned tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
+        super().__init__(spark, folder, period)
+        self._tables: list[VersionedTable] = []
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take one micro-batch into the tables. Must be safe to repeat, also after stopping halfway."""
 
     def _table(self, name: str, schema: str, dated_by: Column, period: Period | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, dated_by, period or self.period)
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, dated_by, period or self.period)
+        self._tables.append(table)
+        return table
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        self.prepare()
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        # A new checkpoint numbers its batches from 0 again, and the tables would take them for replays.
+        has_batches = any(table.has_applied(0) for table in self._tables)
+        if has_batches and not Folder(self.spark, self.folder).has("checkpoint"):
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint; restore it or start in a new folder")
+        return stream.writeStream.outputMode("update").foreachBatch(self.apply)

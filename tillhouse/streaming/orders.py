@@ -1,25 +1,25 @@
 """Feeds about orders: daily revenue, counts by status, and checkouts matched to orders."""
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.dates import Period
 from tillhouse.incremental.orders import after_updates, merge_updates, orders_table, store_snapshot
 from tillhouse.models import staging
 from tillhouse.models.intermediate import order_items_enriched
 from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.timeline import asof_join
 from tillhouse.session import cached
-from tillhouse.storage.versioned import Period, VersionedTable
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import BEFORE_FIRST_BATCH, TableFeed
 from tillhouse.streaming.totals import add_to_totals
 
 TIME_TO_ORDER = timedelta(minutes=30)
 
 
-class DailyRevenueFeed(Feed):
+class DailyRevenueFeed(TableFeed):
     """Prices arriving raw order lines against static orders and rates, and adds them to their order's day.
 
     The joins run inside each batch, where adaptive execution can broadcast a small batch and split a hot order.
@@ -50,7 +50,7 @@ class DailyRevenueFeed(Feed):
         return self._totals.read()
 
 
-class OrderStatusFeed(Feed):
+class OrderStatusFeed(TableFeed):
     """Counts current orders per day and status under a stream of raw updates, starting from a staged snapshot.
 
     Each batch takes its orders out of the groups they were counted in and adds them to the groups they are in now.
@@ -65,10 +65,6 @@ class OrderStatusFeed(Feed):
         schema = "order_date date, order_status string, order_count bigint, updated_count bigint"
         self._totals = self._table("status_totals", schema, F.col("order_date"), "month")
 
-    def prepare(self) -> None:
-        store_snapshot(self._orders, self._snapshot)
-        add_to_totals(self._totals, self._counted(self._orders.read(), 1), self._KEY, batch_id=-1)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         order_ids = broadcast_if_small(batch.select("order_id").distinct())
         # The totals go first: once the orders have taken the batch, their earlier state is gone.
@@ -80,6 +76,11 @@ class OrderStatusFeed(Feed):
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        store_snapshot(self._orders, self._snapshot)
+        add_to_totals(self._totals, self._counted(self._orders.read(), 1), self._KEY, BEFORE_FIRST_BATCH)
+        return super()._writer(stream)
+
     def _counted(self, orders: DataFrame, sign: int) -> DataFrame:
         updated = F.when(F.col("update_id").isNotNull(), sign).otherwise(0)
         live = orders.where(~F.col("is_deleted"))
@@ -97,23 +98,19 @@ def checkouts_and_orders(raw_events: DataFrame, raw_orders: DataFrame) -> DataFr
     )
 
 
-class CheckoutOrderFeed(Feed):
+class CheckoutOrderFeed(TableFeed):
     """Matches each checkout of `checkouts_and_orders` to its customer's next order, whichever side arrives first.
 
     Spark's outer join of two streams needs a watermark and would drop late rows. Here both sides are stored by
     day, and a batch matches anew only the days that its checkouts fall on or that its orders can answer.
     """
 
-    @cached_property
-    def _orders(self) -> VersionedTable:
-        return self._table(
-            "orders", "customer_id bigint, order_id bigint, ordered_at timestamp_ntz", F.col("ordered_at")
-        )
-
-    @cached_property
-    def _matches(self) -> VersionedTable:
-        schema = "customer_id bigint, checkout_at timestamp_ntz, order_id bigint, ordered_at timestamp_ntz"
-        return self._table("checkout_orders", schema, F.col("checkout_at"))
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
+        super().__init__(spark, folder, period)
+        orders = "customer_id bigint, order_id bigint, ordered_at timestamp_ntz"
+        matches = "customer_id bigint, checkout_at timestamp_ntz, order_id bigint, ordered_at timestamp_ntz"
+        self._orders = self._table("orders", orders, F.col("ordered_at"))
+        self._matches = self._table("checkout_orders", matches, F.col("checkout_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         checkout_at, ordered_at, reach = F.col("checkout_at"), F.col("ordered_at"), F.lit(TIME_TO_ORDER)
