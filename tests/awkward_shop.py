@@ -91,9 +91,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def spend() -> tuple:
         day = pick([str(moment().date())] * 12 + [None, *_BAD_DAYS])
         amount, clicks = pick(["1.00", "0.00", "-0.20", "50.05", None]), pick([8, 0, -2, 3, None])
-        return day, pick(
-            ["Mail", "mail", "ads", "ads ", None]
-        ), pick(["a", "", None]), amount, pick([100, None]), clicks, moment()
+        channel = pick(["Mail", "mail", "ads", "ads ", None])
+        return day, channel, pick(["a", "", None]), amount, pick([100, None]), clicks, moment()
+
+    def product(product_id: int) -> tuple:
+        return product_id, pick(_NAMES), pick(["Toys", "toys", "Home", "Ärt"]), pick(_PRICES), moment()
+
+    def record() -> str:
+        return ",".join(random.choices(_FIELDS, k=pick([6, 6, 6, 6, 5, 7, 0])))
 
     def body() -> str | None:
         def rates() -> dict:
@@ -111,16 +116,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     files = ["web_events/a.csv", "marketing_spend/a.csv", "web_events_old/a.csv"]
     return {
         "shop_customers": [(*row, SNAPSHOT_TIME) for row in customers],
-        "shop_products": [
-            (
-                i,
-                pick(_NAMES),
-                pick(["Toys", "toys", "Home", "Ärt"]),
-                pick(_PRICES),
-                moment(),
-                SNAPSHOT_TIME,
-            ) for i in range(13)
-        ],
+        "shop_products": [(*product(i), SNAPSHOT_TIME) for i in range(13)],
         "shop_orders": [(*order(i), SNAPSHOT_TIME) for i in range(80)],
         "shop_order_items": [(*line(i), SNAPSHOT_TIME) for i in range(480)],
         "web_events": with_copies([event() for _ in range(700)]),
@@ -131,13 +127,6 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "customer_versions": with_copies(versions),
         "order_updates": with_copies([changes(order(skewed(90)), i) for i in range(70)]),
         "order_item_updates": with_copies([changes(line(skewed(520)), i) for i in range(90)]),
-        "csv_lines": [
-            (
-                i,
-                files[i % 3],
-                i // 3 + 1,
-                ",".join(random.choices(_FIELDS, k=pick([6, 6, 6, 6, 5, 7, 0]))),
-            ) for i in range(400)
-        ],
+        "csv_lines": [(i, files[i % 3], i // 3 + 1, record()) for i in range(400)],
         "fx_payloads": [(i, date(2025, 3, random.randint(1, 14)), random.randint(1, 2), body()) for i in range(40)],
     }

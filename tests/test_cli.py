@@ -12,9 +12,8 @@ def test_the_help_lists_every_job(capsys):
 
 def test_options_reach_the_job_and_its_result_is_saved(spark, small_dir, tmp_path):
     saved = str(tmp_path / "rates")
-    assert cli.main(
-        ["int_fx_daily_rates", "--data-dir", small_dir, "--calendar", "2025-03-01..2025-03-03", "--save", saved]
-    ) == 0
+    options = ["--data-dir", small_dir, "--calendar", "2025-03-01..2025-03-03", "--save", saved]
+    assert cli.main(["int_fx_daily_rates", *options]) == 0
     assert spark.read.parquet(saved).select("rate_date").distinct().count() == 3
 
 
@@ -27,6 +26,5 @@ def test_an_option_may_take_several_values(spark, small_dir, capsys):
 
 @pytest.mark.parametrize(("clock", "exit_code"), [("2025-01-01T00:00:00", 0), ("2027-01-01T00:00:00", 1)])
 def test_a_condition_on_the_result_sets_the_exit_code(spark, small_dir, clock, exit_code):
-    assert cli.main(
-        ["source_freshness", "--data-dir", small_dir, "--as-of", clock, "--fail-if", "status = 'error'"]
-    ) == exit_code
+    options = ["--data-dir", small_dir, "--as-of", clock, "--fail-if", "status = 'error'"]
+    assert cli.main(["source_freshness", *options]) == exit_code

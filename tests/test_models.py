@@ -105,9 +105,8 @@ def test_the_date_dimension_starts_its_weeks_on_sunday(shop):
 
 
 def test_anonymous_events_have_no_customer_key(shop):
-    assert [
-        key is None for _, key in rows_of(shop["fct_web_events"], "event_id", "customer_key")
-    ] == [False, True, False]
+    events = rows_of(shop["fct_web_events"], "event_id", "customer_key")
+    assert [key is None for _, key in events] == [False, True, False]
 
 
 def test_the_suite_finds_exactly_the_shops_defects(spark, shop_dir):

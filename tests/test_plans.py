@@ -65,9 +65,7 @@ def expected_night(data_dir, folder):
     return [
         *query(data_dir, "SELECT 'load', table_name, row_count FROM load_raw").fetchall(),
         *query(raw_dir, "SELECT 'build', model, row_count FROM warehouse_build").fetchall(),
-        *query(
-            raw_dir, "SELECT 'test', model, count(*) FILTER (failures > 0) FROM quality_report GROUP BY model"
-        ).fetchall(),
+        *query(raw_dir, "SELECT 'test', model, count_if(failures > 0) FROM quality_report GROUP BY model").fetchall(),
         *query(data_dir, "SELECT 'freshness', table_name, if(row_count > 0, 3600, NULL) FROM load_raw").fetchall(),
     ]
 

@@ -23,7 +23,6 @@ def event(event_type, at, customer_id=None, event_id=1):
 @pytest.mark.parametrize(
     ("job", "streams", "tables_written"),
     [
-        (jobs.stream_fct_web_events, ["web_events"], 1),
         (jobs.stream_event_dedup, ["web_events"], 1),
         (jobs.stream_hourly_traffic, ["web_events"], 1),
         (jobs.stream_abandoned_carts, ["web_events"], 2),
@@ -46,6 +45,23 @@ def test_shuffled_arrival_and_a_stop_within_a_batch_change_nothing(spark, tmp_pa
     assert_matches_sql(job(spark, data_dir, output), data_dir, job.__name__)
 
 
+@pytest.mark.parametrize(
+    "unwritten", [["checkpoint/commits"], ["checkpoint/commits", "fct_web_events/_spark_metadata"]]
+)
+def test_the_event_fact_survives_a_stop_between_its_files_and_its_logs(spark, tmp_path, unwritten):
+    events, output = awkward_tables(seed=4)["web_events"], tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in")
+    for arriving in (events[::2], events[1::2]):
+        add_file(data_dir, "web_events", arriving)
+        jobs.stream_fct_web_events(spark, data_dir, str(output))
+
+    # A job that stopped within the second batch would not have written these log entries or their checksums.
+    for log in unwritten:
+        for entry in ("1", ".1.crc"):
+            (output / "streams/event_fact" / log / entry).unlink()
+    assert_matches_sql(jobs.stream_fct_web_events(spark, data_dir, str(output)), data_dir, "stream_fct_web_events")
+
+
 def test_tables_without_their_checkpoint_are_not_fed(spark, awkward_dir, tmp_path):
     jobs.stream_event_dedup(spark, awkward_dir, str(tmp_path / "whole"))
     shutil.copytree(tmp_path / "whole", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))

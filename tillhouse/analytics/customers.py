@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.revenue import category_totals
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.numbers import money_or_zero, money_sum
+from tillhouse.functions.numbers import line_amount, money_or_zero, money_sum
 from tillhouse.models.intermediate import order_totals
 from tillhouse.operators.combine import join_grouped, union_all
 from tillhouse.operators.components import connected_components
@@ -26,7 +25,9 @@ def summary(
     )
     by_revenue = F.when(F.col("category").isNotNull(), F.struct(-F.col("amount"), "category"))
     spending = (
-        category_totals(lines, products)
+        lines.join(products, "product_id", "left")
+        .groupBy("order_id", "category")
+        .agg(F.sum(line_amount()).alias("amount"))
         .join(orders, "order_id")
         .groupBy("customer_id", "category")
         .agg(F.sum("amount").alias("amount"))
@@ -85,16 +86,18 @@ def monthly_snapshot(customers: DataFrame, orders: DataFrame, lines: DataFrame,
 
 def rfm_values(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each buyer's days from their last order to the shop's last, number of orders and dollars, stored once."""
-    buyers = order_totals(orders, lines).groupBy("customer_id").agg(
-        F.max("order_date").alias("last_day"), F.count("*").alias("frequency"), money_sum(
-            "gross_amount_usd"
-        ).alias("monetary_usd")
+    buyers = (
+        order_totals(orders, lines)
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_day"),
+            F.count("*").alias("frequency"),
+            money_sum("gross_amount_usd").alias("monetary_usd"),
+        )
     )
     buyers = materialize(buyers, "buyers")
-    today = F.lit(buyers.agg(F.max("last_day")).first()[0])
-    return buyers.select(
-        "customer_id", F.datediff(today, "last_day").alias("recency_days"), "frequency", "monetary_usd"
-    )
+    recency = F.datediff(F.lit(buyers.agg(F.max("last_day")).first()[0]), "last_day")
+    return buyers.select("customer_id", recency.alias("recency_days"), "frequency", "monetary_usd")
 
 
 def rfm_scores(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -27,12 +27,6 @@ def monthly_revenue(order_items: DataFrame, dates: DataFrame, products: DataFram
     )
 
 
-def category_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The `amount` of each order per category, which is null for missing products."""
-    categorised = lines.join(products.select("product_id", "category"), "product_id", "left")
-    return categorised.groupBy("order_id", "category").agg(F.sum(line_amount()).alias("amount"))
-
-
 def revenue_cube(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, orders and buyers for all subsets of country, category and status.
 
@@ -40,12 +34,8 @@ def revenue_cube(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
     every line 24 times. Instead, each dimension is rolled up at the grain that determines it, where the rows are
     distinct orders or customers already and only need counting.
     """
-    categorised = lines.join(products.select("product_id", "category"), "product_id", "left")
-    by_order = _with_subtotal(
-        categorised.withColumn(
-            "grouping_level", F.lit(0)
-        ), ["order_id"], "category", 2, F.sum(line_amount()).alias("amount")
-    )
+    sales = lines.join(products, "product_id", "left").withColumn("grouping_level", F.lit(0))
+    by_order = _with_subtotal(sales, ["order_id"], "category", 2, F.sum(line_amount()).alias("amount"))
     by_customer = _with_subtotal(
         by_order.join(orders, "order_id"),
         ["customer_id", "category"],

@@ -44,16 +44,6 @@ def stg_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.over(spark, data_dir)["stg_fx_rates"]
 
 
-def currency_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currencies that the warehouse keeps rates for: those quoted, and the dollar."""
-    return intermediate.currency_domain(*inputs(spark, data_dir, "stg_fx_rates"))
-
-
-def fx_quote_grid(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The quotes of every day and currency before any are carried forward, which shows the gaps in the feed."""
-    return intermediate.quote_grid(*inputs(spark, data_dir, "stg_fx_rates"), calendar)
-
-
 def int_fx_daily_rates(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The exchange rate in force on every calendar day, per currency."""
     return Warehouse.over(spark, data_dir, calendar)["int_fx_daily_rates"]

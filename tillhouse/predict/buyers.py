@@ -17,19 +17,24 @@ from tillhouse.storage.workspace import materialize
 
 # A buyer's own mean order value counts as much as the shop's once they have this many orders.
 _ORDER_VALUE_PRIOR = 8
+# Days without orders assumed before a buyer's first, which keeps a newcomer's order rate from looking huge.
+_LEAD_DAYS = 60
+
+# Half-lives in days.
+_ORDER_MEMORY = 60
+_LAST_ORDER_MEMORY = 45
+_BROWSING_MEMORY = 30
 
 
 def repeat_purchase(
     orders: DataFrame, lines: DataFrame, events: DataFrame, cutoff: date, horizon: timedelta
 ) -> DataFrame:
     """Each buyer's `probability` of ordering within the horizon, beside whether they `ordered_again`."""
-    history = _order_history(orders, lines, cutoff, horizon)
-    buyers = materialize(
-        history.join(_web_history(events, cutoff, horizon), ["customer_id", "as_of"], "left"), "buyers"
-    )
+    ordering, browsing = _order_history(orders, lines, cutoff, horizon), _web_history(events, cutoff, horizon)
+    buyers = materialize(ordering.join(browsing, ["customer_id", "as_of"], "left"), "buyers")
     features = _ordering_features() | {
         "recent_browsing": log_size("recent_events"),
-        "last_seen": decay(F.col("days_unseen"), 30),
+        "last_seen": decay(F.col("days_unseen"), _BROWSING_MEMORY),
     }
     ordered_again = F.col("later_orders") > 0
     probability = fit_expectation(buyers.where(F.col("as_of") < cutoff), features, ordered_again, "binomial")
@@ -47,19 +52,19 @@ def customer_value(orders: DataFrame, lines: DataFrame, cutoff: date, horizon: t
     shop_mean = current.agg(F.sum("spent").cast("double") / F.sum("orders")).first()[0] or 0.0
     order_value = F.greatest(shrunk_mean(spent, F.col("orders"), shop_mean, _ORDER_VALUE_PRIOR), F.lit(0.0))
     return current.select(
-        "customer_id", money_or_zero("later_spent").alias("actual_usd"), (
-            expected_orders * order_value
-        ).alias("predicted_usd")
+        "customer_id",
+        money_or_zero("later_spent").alias("actual_usd"),
+        (expected_orders * order_value).alias("predicted_usd"),
     )
 
 
 def _ordering_features() -> dict[str, Column]:
     """Rates and decayed ages rather than totals, which would drift as the history grows longer."""
-    tenure = F.col("tenure_days")
+    tenure = F.col("tenure_days") + _LEAD_DAYS
     return {
-        "order_rate": F.log(F.col("orders") / (tenure + 60)),
-        "recent_order_rate": log_size(F.col("recent_orders") / (1 - decay(tenure + 60, 60))),
-        "last_order": decay(F.col("recency_days"), 45),
+        "order_rate": F.log(F.col("orders") / tenure),
+        "recent_order_rate": log_size(F.col("recent_orders") / (1 - decay(tenure, _ORDER_MEMORY))),
+        "last_order": decay(F.col("recency_days"), _LAST_ORDER_MEMORY),
         "ordered_once": F.col("orders") == 1,
     }
 
@@ -78,7 +83,7 @@ def _order_history(orders: DataFrame, lines: DataFrame, cutoff: date, horizon: t
         .groupBy("customer_id", "as_of")
         .agg(
             F.count_if(past).alias("orders"),
-            F.sum(F.when(past, decay(age, 60))).alias("recent_orders"),
+            F.sum(F.when(past, decay(age, _ORDER_MEMORY))).alias("recent_orders"),
             F.min(F.when(past, age)).alias("recency_days"),
             F.max(age).alias("tenure_days"),
             F.sum(F.when(past, amount)).alias("spent"),
@@ -94,5 +99,5 @@ def _web_history(events: DataFrame, cutoff: date, horizon: timedelta) -> DataFra
         _as_of_both(timed_events(events, "customer_id"), "event_at", cutoff, horizon)
         .where(F.col("age") > 0)
         .groupBy("customer_id", "as_of")
-        .agg(F.sum(decay(F.col("age"), 30)).alias("recent_events"), F.min("age").alias("days_unseen"))
+        .agg(F.sum(decay(F.col("age"), _BROWSING_MEMORY)).alias("recent_events"), F.min("age").alias("days_unseen"))
     )

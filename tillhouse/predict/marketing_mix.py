@@ -71,10 +71,9 @@ def channel_effects(spend: DataFrame, orders: DataFrame, lines: DataFrame, calen
 
 def _daily_revenue(orders: DataFrame, lines: DataFrame, calendar: Calendar) -> np.ndarray:
     totals = order_totals(orders.where(calendar.contains(F.col("order_date"))), lines)
+    by_day = totals.groupBy(F.datediff("order_date", F.lit(calendar.start))).sum("gross_amount_usd")
     revenue = np.zeros((calendar.end - calendar.start).days + 1)
-    for day, amount in totals.groupBy(
-        F.datediff("order_date", F.lit(calendar.start))
-    ).sum("gross_amount_usd").collect():
+    for day, amount in by_day.collect():
         revenue[day] = amount
     return revenue
 

@@ -49,9 +49,8 @@ def return_risk(orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff
         )
     )
     customers = _earlier_lift(settled, "customer_id", shop_rate, _CUSTOMER_PRIOR)
-    examples = materialize(
-        settled.join(customers, ["customer_id", "period"]).join(baskets, "order_id", "left"), "orders"
-    )
+    examples = settled.join(customers, ["customer_id", "period"]).join(baskets, "order_id", "left")
+    examples = materialize(examples, "orders")
     features = {
         "mean_category_lift": F.col("mean_category_lift"),
         "top_category_lift": F.col("top_category_lift"),

@@ -5,10 +5,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import BASE_CURRENCY
 from tillhouse.functions.numbers import money_sum
-from tillhouse.models.intermediate import order_totals
+from tillhouse.models.intermediate import currency_domain, order_totals, quote_grid
 from tillhouse.operators.timeseries import Calendar, densify, forward_fill
 
 
+def currency_coverage(orders: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each currency that daily rates are kept for, with its numbers of non-null quotes and of orders."""
+    quoted = quotes.groupBy(F.col("quote_currency").alias("currency")).agg(F.count("rate_to_usd").alias("quote_count"))
+    paid_in = orders.groupBy("currency_code").count().toDF("currency", "order_count")
+    return currency_domain(quotes).join(quoted, "currency", "left").join(paid_in, "currency", "left").fillna(0)
+
+
+def quote_gaps(orders: DataFrame, quotes: DataFrame, calendar: Calendar) -> DataFrame:
+    """Every calendar day and currency with its own quote, null where the feed has a gap, and its number of orders."""
+    paid_in = orders.groupBy("order_date", "currency_code").count().toDF("rate_date", "currency", "order_count")
+    return quote_grid(quotes, calendar).join(paid_in, ["rate_date", "currency"], "left").fillna({"order_count": 0})
+
+
 def conversion_audit(orders: DataFrame, lines: DataFrame, quotes: DataFrame, calendar: Calendar) -> DataFrame:
     """Orders and revenue per currency by where their rate came from, with the age of the stalest quote used.
 

@@ -106,6 +106,16 @@ def check_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.reconcile(orders, current, "order_id", "gross_amount_usd")
 
 
+def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the currencies that rates are kept for, with how often each is quoted and paid in."""
+    return fx_audit.currency_coverage(*inputs(spark, data_dir, "stg_orders", "stg_fx_rates"))
+
+
+def fx_quote_gaps(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Show day by day where the rate feed has gaps, and how many orders fall into them."""
+    return fx_audit.quote_gaps(*inputs(spark, data_dir, "stg_orders", "stg_fx_rates"), calendar)
+
+
 def fx_conversion_audit(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Split revenue by whether its exchange rate was fresh, carried forward or missing."""
     return fx_audit.conversion_audit(

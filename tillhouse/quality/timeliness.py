@@ -15,9 +15,10 @@ ERROR_AFTER = timedelta(hours=48)
 
 
 def freshness(
-    raw: Mapping[
-        str, DataFrame
-    ], as_of: datetime, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
+    raw: Mapping[str, DataFrame],
+    as_of: datetime,
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
     """Per raw table, the age of its last load at the UTC time `as_of`. An empty table is an error."""
     last_loads = union_all(
