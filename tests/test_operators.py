@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, query
+from tillhouse.analytics.jobs import product_copurchase_rank
 from tillhouse.operators.baskets import associated_pairs, cooccurrence, frequent_sets
 from tillhouse.operators.changes import apply_changes, diff_snapshots, latest
 from tillhouse.operators.components import connected_components
@@ -111,20 +112,27 @@ def test_frequent_sets_of_every_size(spark):
     assert_rows(frequent_sets(contents(spark, baskets), 2, Fraction(3, len(baskets))), expected)
 
 
-@pytest.mark.parametrize("tile_size", [256, 5])
-def test_pagerank_is_the_stationary_distribution(spark, tile_size):
-    baskets = random_baskets(7)
+def stationary_scores(baskets):
+    """Each item with its neighbours and PageRank, by solving the dense system."""
     items = sorted({item for basket in baskets for item in basket})
     weights = np.zeros((len(items), len(items)))
     for basket in baskets:
         for a, b in permutations(set(basket), 2):
             weights[items.index(a), items.index(b)] += 1
     moves = np.where(weights.sum(axis=0) > 0, weights, 1)
-    scores = np.linalg.solve(
-        np.eye(len(items)) - 0.85 * moves / moves.sum(axis=0), np.full(len(items), 0.15 / len(items))
-    )
-    expected = zip(items, (weights > 0).sum(axis=0).tolist(), scores.tolist(), strict=True)
-    assert_rows(pagerank(contents(spark, baskets), tile_size=tile_size), expected)
+    jumps = np.full(len(items), 0.15 / len(items))
+    scores = np.linalg.solve(np.eye(len(items)) - 0.85 * moves / moves.sum(axis=0), jumps)
+    return zip(items, (weights > 0).sum(axis=0).tolist(), scores.tolist(), strict=True)
+
+
+def test_pagerank_with_hubs_and_tiles_is_the_stationary_distribution(spark):
+    baskets = random_baskets(7)
+    assert_rows(pagerank(contents(spark, baskets), tile_size=5), stationary_scores(baskets))
+
+
+def test_pagerank_of_the_sample_shop_is_the_stationary_distribution(spark, small_dir):
+    orders = query(small_dir, "SELECT list(product_id) FROM shop_order_items GROUP BY order_id").fetchall()
+    assert_rows(product_copurchase_rank(spark, small_dir), stationary_scores([products for (products,) in orders]))
 
 
 def sparse_entries(spark, vectors):

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -56,6 +57,19 @@ def test_profiles_count_exactly_and_estimate_closely(spark, request, folder):
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
 
 
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_heavy_hitters_are_neither_missed_nor_made_up(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    events = query(data_dir, "SELECT customer_id::VARCHAR AS customer_id, session_id, page_url FROM web_events")
+    rows = events.fetchall()
+    counts = Counter(cell for row in rows for cell in zip(events.columns, row, strict=True) if cell[1] is not None)
+    found = {row[:2]: row.estimated_rows for row in jobs.approx_heavy_hitters(spark, data_dir).collect()}
+    assert {cell for cell, count in counts.items() if count >= 0.005 * len(rows)} <= found.keys()
+    for cell, estimate in found.items():
+        assert counts[cell] >= 0.004 * len(rows)
+        assert estimate == pytest.approx(counts[cell], abs=0.001 * len(rows))
+
+
 def test_heavy_hitters_stand_out_from_far_more_values_than_the_sketch_holds(spark):
     rows, slot = 1_000_000, F.col("id") % 10_000
     value = (

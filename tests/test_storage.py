@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -85,6 +86,11 @@ def test_without_a_layer_tables_go_to_the_default_schema(spark, tmp_path):
     assert_rows(spark.table("default.loose_things"), FIRST_ROWS)
 
 
+def test_a_relative_root_starts_from_the_working_folder(spark, tmp_path):
+    Catalog(spark, os.path.relpath(tmp_path)).publish_table(local_table(spark, FIRST_ROWS, SCHEMA), "things", "nearby")
+    assert_rows(spark.read.parquet(str(tmp_path / "nearby/things")), FIRST_ROWS)
+
+
 def test_attaching_finds_the_table_under_this_root(spark, tmp_path):
     first, second = (Catalog(spark, str(tmp_path / name)) for name in ("it's the first", "second"))
     first.publish_table(local_table(spark, FIRST_ROWS, SCHEMA), "things", "attached")

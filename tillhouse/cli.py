@@ -84,7 +84,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _calendar(text: str) -> Calendar:
-    return Calendar(*map(date.fromisoformat, text.split("..")))
+    first, _, last = text.partition("..")
+    try:
+        return Calendar(date.fromisoformat(first), date.fromisoformat(last))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _database(path: str) -> Database:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage.files import Folder
+
 RAW = "raw"
 STAGING = "staging"
 INTERMEDIATE = "intermediate"
@@ -63,11 +65,12 @@ class Catalog:
 
     def _create_schema(self, layer: str | None) -> str:
         schema = self.schema(layer)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{path}}", path=f"{self.root}/{schema}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{path}}", path=self._location(schema))
         return schema
 
-    def _location(self, schema: str, name: str) -> str:
-        return f"{self.root}/{schema}/{name}"
+    def _location(self, *parts: str) -> str:
+        # The catalog would take a relative path to lie inside Spark's own warehouse folder.
+        return "/".join([Folder(self.spark, self.root).absolute(), *parts])
 
     def _view_name(self, name: str, layer: str | None) -> str:
         return f"{self.schema(layer)}__{name}"

@@ -13,6 +13,10 @@ class Folder:
         self._path = self._path_of(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The full path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._path_of(self._path, name))
