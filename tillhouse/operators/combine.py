@@ -1,6 +1,6 @@
 """Putting several tables together."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,13 +25,14 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if size <= max_bytes else table
 
 
-def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows in which a key may be hot to a table that was just grouped by that key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle, and Spark
     would skip the grouped side's. Hiding its key behind an expression brings that shuffle back.
     """
-    return rows.join(grouped.withColumn(key, F.greatest(key, key)), key, how)
+    keys = [key] if isinstance(key, str) else list(key)
+    return rows.join(grouped.withColumns({name: F.greatest(name, name) for name in keys}), keys, how)
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

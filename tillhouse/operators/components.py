@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import join_grouped
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import advance, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("link", "node").distinct(), "links")
     shared = links.groupBy("link").agg(F.min("node").alias("low"), F.count("*").alias("nodes")).where("nodes > 1")
     edges = join_grouped(links, shared, "link").select(F.col("node").alias("high"), "low").where("high > low")
-    edges = materialize(edges.distinct(), "edges")
+    edges = advance(links, edges.distinct(), "edges")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = advance(edges, _small_star(_large_star(edges)), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

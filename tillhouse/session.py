@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import wraps
+from typing import Concatenate, ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,7 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+P = ParamSpec("P")
 T = TypeVar("T")
 
 
@@ -40,6 +42,31 @@ def apply_job_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def job(function: Callable[Concatenate[SparkSession, P], T]) -> Callable[Concatenate[SparkSession, P], T]:
+    """Mark an entry point, which applies the job settings before it starts. Nothing below it leaves a setting changed."""
+
+    @wraps(function)
+    def with_settings(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> T:
+        apply_job_settings(spark)
+        return function(spark, *args, **kwargs)
+
+    return with_settings
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows as a table of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema)

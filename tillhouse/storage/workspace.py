@@ -3,11 +3,14 @@
 import re
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may fall back on a temporary one."""
@@ -34,4 +37,25 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` made in this process and that nothing reads any more.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if table in _materialized:
+            spark = table.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(_materialized.pop(table))
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def advance(state: DataFrame, next_state: DataFrame, label: str = "step") -> DataFrame:
+    """Materialize the next state of a loop, then release the one that it supersedes."""
+    stored = materialize(next_state, label)
+    release(state)
+    return stored
