@@ -163,7 +163,7 @@ def _cut_blocks(batch: pa.RecordBatch, width: int) -> Columns:
     is_repeated = is_among(windows.anchors, Ragged.from_arrow(batch["repeated"]).values.view(np.uint64))
     windows = _Windows(*(column[is_repeated] for column in windows))
     is_crowded = is_among(windows.anchors, Ragged.from_arrow(batch["crowded"]).values.view(np.uint64))
-    anchors = np.where(is_crowded, mix(windows.anchors) ^ windows.hashes, windows.anchors)
+    anchors = np.where(is_crowded, mix(windows.anchors ^ windows.hashes), windows.anchors)
     firsts = np.flatnonzero(windows.opens | is_crowded)
     blocks = Ragged(windows.hashes, np.append(firsts, len(anchors)))
     return anchors[firsts], batch["doc_id"].to_numpy()[windows.rows[firsts]], windows.starts[firsts], blocks.to_arrow()
