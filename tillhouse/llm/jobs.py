@@ -61,7 +61,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out every run of 35 words that occurs twice, and give a digest of the words that each document keeps."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_WORDS)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "spans")
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_words", "n_removed", digest, F.size("spans").alias("n_spans"))
 
 
 @job

@@ -75,23 +75,23 @@ def fingerprint_texts(rows: DataFrame, signer: SpotSigner, compare_with: Sequenc
     added = {"fingerprint": "string"}
     for name in compare_with:
         added |= {f"{name}_fingerprint": "string", f"near_{name}": "double"}
-    carried = rows.drop("text", *compare_with, *added)
-    carried_columns = len(carried.columns)
+    # Other columns travel in one struct, where their names do no harm. Its `text` only keeps it from being empty.
+    rest = F.struct(*[f"`{name}`" for name in rows.drop("text", *compare_with, *added).columns], F.lit(0).alias("text"))
+    texts = rows.select(rest.alias("_rest"), *[clean_text(name).alias(name) for name in ("text", *compare_with)])
 
     def spelled(sets: Ragged) -> list[bytes]:
         return [base64.b64encode(signatures.astype(">u8")) for signatures in sets]
 
     def compare(batch: pa.RecordBatch) -> Columns:
         own = signer.sign(batch["text"])
-        columns = [*batch.columns[:carried_columns], spelled(own)]
+        columns = [batch["_rest"], spelled(own)]
         for name in compare_with:
             other = signer.sign(batch[name])
             columns += [spelled(other), [jaccard(*pair) for pair in zip(own, other, strict=True)]]
         return columns
 
-    schema = ", ".join(filter(None, [carried.schema.toDDL(), *(f"{name} {kind}" for name, kind in added.items())]))
-    texts = [clean_text(name).alias(name) for name in ("text", *compare_with)]
-    return map_texts(rows.select(*[f"`{name}`" for name in carried.columns], *texts), compare, schema)
+    schema = ", ".join([texts.select("_rest").schema.toDDL(), *(f"{name} {kind}" for name, kind in added.items())])
+    return map_texts(texts, compare, schema).select("_rest.*", *added).drop("text")
 
 
 def jaccard(first: np.ndarray, second: np.ndarray) -> float:
