@@ -34,8 +34,9 @@ def near_duplicates(
     profiles = map_texts(texts, profile, "doc_id long, size long, digest binary, buckets array<long>")
 
     def sets_of(ids: DataFrame) -> DataFrame:
+        # Candidates grow with the corpus, so they are joined by shuffle at every size and never broadcast.
         return map_texts(
-            texts.join(ids, "doc_id"),
+            texts.join(ids.hint("merge"), "doc_id"),
             lambda batch: (batch["doc_id"], shingle_sets(batch["text"], shingle_words).to_arrow()),
             "doc_id long, items array<long>",
         )
