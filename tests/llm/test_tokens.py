@@ -19,7 +19,8 @@ from tillhouse.llm.token_store import read_tokens, token_offsets, write_tokens
 from tillhouse.llm.tokens import Encoder, WordCache
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-PARTS = [*"aZ7.' \n\t\r\x00\x1c\x85\xa0 　́Σéṡ«漢🙂", "  ", "'s", " the", "<|endoftext|>"]
+CHARACTERS = "aZ7.'<| \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301\u0338Σéṡ«漢🙂"
+PARTS = [*CHARACTERS, "  ", "'s", " the", "<|endoftext|>", "\x01z", "|\x02"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=14).map("".join), max_size=5)
 
 
@@ -32,7 +33,7 @@ def tokenizer(name: str) -> Tokenizer:
 
 @cache
 def tiny_cache(name: str) -> WordCache:
-    return WordCache(tokenizer(name), words=16, ids=64)
+    return WordCache(tokenizer(name).to_str(), words=16, ids=64)
 
 
 def plain_ids(name: str, text: str | None) -> list[int]:
@@ -50,7 +51,8 @@ def test_an_overflowing_cache_gives_the_ids_of_whole_texts(name, texts):
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     prefixing = Tokenizer.from_str(tokenizer(BYTE_LEVEL).to_str())
     prefixing.normalizer = normalizers.Prepend("#")
-    assert WordCache(prefixing, 16).encode(pa.array(["a b c"])).values.tolist() == prefixing.encode("a b c").ids
+    encoded = WordCache(prefixing.to_str(), words=16).encode(pa.array(["a b c"]))
+    assert encoded.values.tolist() == prefixing.encode("a b c").ids
 
 
 @settings(deadline=None)
@@ -60,7 +62,7 @@ def test_every_token_is_packed_once_and_only_one_sequence_has_a_gap(lengths):
     pieces = [piece for sequences in tiers.values() for sequence in sequences for piece in sequence]
     packed = sorted((row, start + step) for length, row, start in pieces for step in range(length))
     assert packed == [(row, place) for row, length in enumerate(lengths) for place in range(length)]
-    gaps = [size - sum(piece.length for piece in sequence) for size, sequences in tiers.items() for sequence in sequences]
+    gaps = [size - sum(piece.length for piece in sequence) for size in tiers for sequence in tiers[size]]
     assert min(gaps, default=0) >= 0
     assert sum(map(bool, gaps)) <= 1
 
@@ -87,7 +89,8 @@ def test_odd_rows_can_be_put_together_again_from_the_sequences(spark):
     ids, pieces = defaultdict(list), packed.orderBy("doc_id", "start").collect()
     for piece in pieces:
         assert piece.start == len(ids[piece.doc_id])
-        ids[piece.doc_id] += np.frombuffer(sequences[piece.sequence_id].ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        sequence = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
+        ids[piece.doc_id] += sequence[piece.offset : piece.offset + piece.length].tolist()
     assert ids == {doc_id: [*plain_ids(WORD_LEVEL, text), 1] for doc_id, text in ODD_TEXTS.items()}
     assert all(piece.doc_tokens == len(ids[piece.doc_id]) for piece in pieces)
     for row in sequences.values():
@@ -95,7 +98,8 @@ def test_odd_rows_can_be_put_together_again_from_the_sequences(spark):
 
 
 def test_packing_does_not_depend_on_partitioning(spark):
-    docs, encoder = documents(spark, [prose(n % 50, 7 * (n % 50)) for n in range(150)]), Encoder.from_file(spark, WORD_LEVEL, 1)
+    docs = documents(spark, [prose(n % 50, 7 * (n % 50)) for n in range(150)])
+    encoder = Encoder.from_file(spark, WORD_LEVEL, end_id=1)
     first, second = (rows_of(pack_documents(docs.repartition(n), encoder, pool_bytes=60_000)) for n in (1, 5))
     assert first == second
 

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tillhouse.llm.arrays import Ragged, bounds_of, number_values, ranges
 from tillhouse.llm.words import byte_hashes, join_texts
@@ -21,6 +22,15 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 CACHED_WORDS = 2**22
 CACHED_IDS = 2**23
 
+_SPACE, _LINE_FEED, _PERHAPS_SPACE, _LETTER, _MARK, _OTHER = range(6)
+# The bytes of each kind but the last. In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
+_KINDS = [b" ", b"\n", bytes([*range(32), 0xC2, 0xE1, 0xE2, 0xE3]), ascii_letters.encode(), punctuation.encode()]
+_KIND_OF_BYTE = bytes(next((kind for kind, group in enumerate(_KINDS) if byte in group), _OTHER) for byte in range(256))
+
+# No word holds this, because words are cut between a letter and a mark.
+_SEPARATOR = "\x01z|\x02"
+_WORDS_PER_CALL = 64
+
 # A tokenizer that gives this text other ids when it is cut into words is handed whole texts.
 _PROBE = "It's a  test of\nthe cuts, in the U.S. :\n\n 12 345\tété   and ( more ) 'of the' end "
 
@@ -47,26 +57,30 @@ class Encoder:
 class WordCache:
     """The ids of recently seen words, in a table of fixed size where a new word takes the place of an old one."""
 
-    def __init__(self, tokenizer: Tokenizer, words: int = CACHED_WORDS, ids: int = CACHED_IDS) -> None:
-        self._tokenizer, self._capacity = tokenizer, ids
+    def __init__(self, definition: str, words: int = CACHED_WORDS, ids: int = CACHED_IDS) -> None:
         self._hashes, self._places = np.zeros(words, np.uint64), np.zeros((words, 2), np.int32)
-        self._ids, self._used = np.empty(ids, np.int32), 0
+        self._ids, self._used, self._capacity = np.empty(ids, np.int32), 0, ids
+        self._tokenizer = _load(definition)
+        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
+
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE])).values.tolist() == self._tokenize([_PROBE]).values.tolist()
+        if self.encode(pa.array([probe])).values.tolist() != expected:
+            self._tokenizer, self._by_word, self._hashes[:] = _load(definition), False, 0
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids, exactly as the tokenizer gives them for the whole text."""
         joined = join_texts(texts)
-        data = np.frombuffer(joined.data, np.uint8)
-        starts, ends = self._cut(data, joined.bounds)
-        hashes = byte_hashes(data, starts, ends)
+        starts, ends = self._cut(joined.data, joined.bounds)
+        hashes = byte_hashes(np.frombuffer(joined.data, np.uint8), starts, ends)
         slots = (hashes % len(self._hashes)).astype(np.int64)
         places = self._places.take(slots, axis=0)
 
         missing = np.flatnonzero(self._hashes[slots] != hashes)
         numbers, firsts = number_values(hashes[missing])
         new = missing[firsts]
-        words = [joined.data[start:end].decode() for start, end in zip(starts[new].tolist(), ends[new].tolist())]
+        words = [joined.data[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
         places[missing] = self._append(self._tokenize(words))[numbers]
         self._hashes[slots[new]] = hashes[new]
         new = new[self._hashes[slots[new]] == hashes[new]]
@@ -77,22 +91,37 @@ class WordCache:
             self._hashes[:], self._ids, self._used = 0, np.empty(self._capacity, np.int32), 0
         return Ragged(ids, bounds_of(places[:, 1])[np.searchsorted(starts, joined.bounds)])
 
-    def _cut(self, data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cut before each space or line feed that is surely the last of its run of white space."""
+    def _cut(self, data: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of words, which are cut only where the tokenizer would split the text anyway.
+
+        That is before a space or around a line feed that ends a run of white space, and between a letter and a mark.
+        """
         is_cut = np.zeros(len(data), bool)
         if self._by_word:
-            here, after = data[:-1], data[1:]
-            # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
-            may_be_space = (after <= 0x20) | (after == 0xC2) | ((after >= 0xE1) & (after <= 0xE3))
-            is_cut[:-1] = ((here == 0x20) | (here == 0x0A)) & ~may_be_space
+            kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+            here, after = kinds[:-1], kinds[1:]
+            ends_run = (here <= _LINE_FEED) & (after >= _LETTER)
+            is_cut[:-1] = ends_run
+            is_cut[1:] |= (ends_run & (here == _LINE_FEED)) | ((here == _LETTER) & (after == _MARK))
         is_cut[text_bounds - 1] = is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         is_text = np.ones(len(cuts) - 1, bool)
         is_text[np.searchsorted(cuts, text_bounds - 1)] = False
         return cuts[:-1][is_text], cuts[1:][is_text]
 
-    def _tokenize(self, texts: list[str]) -> Ragged:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _tokenize(self, words: list[bytes]) -> Ragged:
+        if not self._by_word:
+            return self._tokenize_texts(words)
+        # A call costs as much as a word, so words go in groups. The tokenizer treats what lies between added tokens
+        # as separate texts.
+        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        ids = self._tokenize_texts([_SEPARATOR.encode().join([*group, b""]) for group in groups]).values
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(words))))
+
+    def _tokenize_texts(self, texts: list[bytes]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([len(row) for row in ids]))
 
     def _append(self, ids: Ragged) -> np.ndarray:
@@ -106,10 +135,14 @@ class WordCache:
 
 @lru_cache(maxsize=1)
 def _cache_for(definition: str) -> WordCache:
+    return WordCache(definition)
+
+
+def _load(definition: str) -> Tokenizer:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordCache(tokenizer)
+    return tokenizer
