@@ -50,7 +50,8 @@ def test_documents_with_a_benchmark_item_are_flagged_and_no_others(spark, medium
         return set(zip(*(words[skip:] for skip in range(6))))
 
     texts, items = (column_by_id(medium_dir, table, "text") for table in ("documents", "benchmark"))
-    found = {(row.doc_id, item) for row in jobs.benchmark_contamination(spark, medium_dir).collect() for item in row.item_ids}
+    flags = jobs.benchmark_contamination(spark, medium_dir).collect()
+    found = {(row.doc_id, item) for row in flags for item in row.item_ids}
     copied = {(doc_id, item) for doc_id, text in texts.items() for item in items if items[item] in text}
     assert copied
     assert copied <= found

@@ -62,7 +62,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, threshold, block_
 
 
 def test_lone_pairs_in_a_crowded_bucket_are_found_and_the_threshold_is_exact(spark):
-    sets = {2 * pair + side: [*range(100 * pair, 100 * pair + 17 - pair % 2 + 3 * side)] for pair in range(20) for side in (0, 1)}
+    sizes = [17, 20, 16, 19] * 10
+    sets = {doc_id: [100 * (doc_id // 2) + item for item in range(size)] for doc_id, size in enumerate(sizes)}
     rows = [(doc_id, len(items), bytes([doc_id]), [7], items) for doc_id, items in sets.items()]
     profiles = local_table(spark, rows, "doc_id long, size long, digest binary, buckets array<long>, items array<long>")
     groups = group_similar(profiles, lambda _: profiles.select("doc_id", "items"), 0.85, block_items=2**12)

@@ -54,7 +54,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    labels = local_table(spark, [(3, 1), (3, 1), (5, 0), (5, 1), (7, 0), (0, None), (2, 9), (None, 1), (404, 0)], LABELS)
+    marks = [(3, 1), (3, 1), (5, 0), (5, 1), (7, 0), (0, None), (2, 9), (None, 1), (404, 0)]
+    labels = local_table(spark, marks, LABELS)
     scores = by_id(classify(docs, train_classifier(docs, labels.selectExpr("*", "'clash' AS text", "0 AS label"))))
     assert scores.keys() == ODD_TEXTS.keys()
     assert all(0 <= row.score <= 1 for row in scores.values())

@@ -35,7 +35,8 @@ def tangled_texts() -> dict[int, str]:
 @pytest.mark.parametrize(("keep_first", "crowded_blocks"), [(False, 2000), (False, 3), (True, 20)])
 def test_removed_words_are_those_of_comparing_all_windows(spark, keep_first, crowded_blocks):
     texts = tangled_texts()
-    assert_like_brute_force(remove_repeats(documents(spark, texts), 12, keep_first, crowded_blocks), texts, 12, keep_first)
+    result = remove_repeats(documents(spark, texts), 12, keep_first, crowded_blocks)
+    assert_like_brute_force(result, texts, 12, keep_first)
 
 
 def test_a_repeat_that_straddles_the_end_of_a_factor_is_found(spark):

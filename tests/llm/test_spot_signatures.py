@@ -58,7 +58,7 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     prints = fingerprint_texts(docs.selectExpr("*", "1 AS fingerprint", "text AS same"), SIGNER, ["same"]).collect()
     assert len(prints) == docs.count()
-    assert all(row.fingerprint == row.same_fingerprint and row.near_same == 1 and row.score == "clash" for row in prints)
+    assert all((row.same_fingerprint, row.near_same, row.score) == (row.fingerprint, 1, "clash") for row in prints)
     assert {row.doc_id for row in prints if not row.fingerprint} == {-5, 0, 1, 5}
     classes = spot_duplicates(docs, SIGNER).select("doc_id", "class_id")
     assert_rows(classes, [(doc_id, 3 if doc_id == 4 else doc_id) for doc_id in ODD_TEXTS])

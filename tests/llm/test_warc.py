@@ -47,9 +47,11 @@ def test_files_follow_the_format(spark, tmp_path):
 
     (response, body), (revisit, http_head) = records["response"], records["revisit"]
     assert body == http_head + "<p>é</p>".encode()
-    assert (response["WARC-Block-Digest"], revisit["WARC-Block-Digest"]) == (f"sha1:{digest(body)}", f"sha1:{digest(http_head)}")
+    assert response["WARC-Block-Digest"] == f"sha1:{digest(body)}"
+    assert revisit["WARC-Block-Digest"] == f"sha1:{digest(http_head)}"
     assert response["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"] == "sha1:" + digest("<p>é</p>".encode())
-    assert (revisit["WARC-Refers-To"], revisit["WARC-Refers-To-Target-URI"]) == (response["WARC-Record-ID"], pages[1][1])
+    assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"]
+    assert revisit["WARC-Refers-To-Target-URI"] == "http://b.example/"
     assert revisit["WARC-Record-ID"] != response["WARC-Record-ID"]
     assert "WARC-Refers-To" not in response
 
@@ -57,7 +59,8 @@ def test_files_follow_the_format(spark, tmp_path):
 def test_odd_rows_come_back_whole(spark, tmp_path):
     # A made-up page and url that imitate the archive's own framing.
     framed, forged = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00", "http://x/\r\nWARC-Type: revisit"
-    html = {1: None, 2: "", 3: framed, 4: framed, 5: "z" * 2**24, 6: "漢字", **dict.fromkeys(range(10, 200), prose(1, 50))}
+    html = {1: None, 2: "", 3: framed, 4: framed, 5: "z" * 2**24, 6: "漢字"}
+    html |= dict.fromkeys(range(10, 200), prose(1, 50))
     rows = [(n, {1: None, 3: forged}.get(n, "u"), text) for n, text in html.items()]
     pages = local_table(spark, [*rows, rows[2], (6, "u", "lesser"), (None, "u", "lost")], PAGES)
     write_archives(pages.selectExpr("*", "1 AS payload", "2 AS original"), str(tmp_path / "out"), CAPTURED)
@@ -65,7 +68,10 @@ def test_odd_rows_come_back_whole(spark, tmp_path):
     records = resolve_revisits(read_archives(spark, str(tmp_path / "out")))
     original = {1: 2, 3: 4, **dict.fromkeys(range(10, 199), 199)}
     payloads = {n: (text or "").encode() for n, text in html.items()}
-    expected = [(n, "revisit" if n in original else "response", original.get(n), p, digest(p)) for n, p in payloads.items()]
+    expected = [
+        (n, "revisit" if n in original else "response", original.get(n), payload, digest(payload))
+        for n, payload in payloads.items()
+    ]
     assert_rows(records.select("page_id", "record_type", "refers_to", "payload", "payload_digest"), expected)
     urls = [("urn:page:1",), ("http://x/%20%20WARC-Type:%20revisit",)]
     assert_rows(records.where("page_id IN (1, 3)").select("url"), urls)

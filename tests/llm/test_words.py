@@ -39,7 +39,8 @@ def test_plain_words_ignore_case_and_punctuation():
 def test_a_phrase_has_the_same_hash_wherever_it_stands():
     words = written_words(pa.array(["a b c a b c b a"])).hashes().values
     starts = np.arange(7)
-    assert_hashed_like(Ragged(phrase_hashes(words, starts, starts + 2), np.array([0, 7])), ["ab bc ca ab bc cb ba".split()])
+    pairs = Ragged(phrase_hashes(words, starts, starts + 2), np.array([0, 7]))
+    assert_hashed_like(pairs, [["ab", "bc", "ca", "ab", "bc", "cb", "ba"]])
 
 
 @settings(deadline=None)

@@ -48,10 +48,24 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), clean_text().alias("text")))
 
 
-def with_shard(texts: DataFrame, shard_bytes: int, at_least: int = 1) -> DataFrame:
-    """Add a `shard` number by the hash of the id, so that each shard holds about `shard_bytes` whatever the texts."""
-    total = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(max(math.ceil(total / shard_bytes), at_least))))
+def shard_count(texts: DataFrame, shard_bytes: int) -> int:
+    """How many shards it takes for each to hold about `shard_bytes` of the texts."""
+    return math.ceil((texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1) / shard_bytes)
+
+
+def shard_of(key: str, shards: int) -> Column:
+    """A `shard` number by the hash of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard")
+
+
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Group rows by `shard`. Shards are dealt to partitions in turn, since hashing so few would load them unevenly."""
+    return rows.repartitionById(min(shards, shuffle_partitions(rows)), "shard").groupBy("shard")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

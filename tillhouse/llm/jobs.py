@@ -98,7 +98,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents' token ids as ORC files, and give the position and checksum of each as read back."""
     path = output_dir or new_folder(spark, "tokens")
-    write_tokens(read_table(spark, data_dir, "documents"), Encoder.from_file(spark, "byte_bpe_50k.json", end_id=2), path)
+    encoder = Encoder.from_file(spark, "byte_bpe_50k.json", end_id=2)
+    write_tokens(read_table(spark, data_dir, "documents"), encoder, path)
     schema = "doc_id long, n_tokens long, ids_crc32 long"
     fields = arrow_schema(schema)
 

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, bounds_of, ranges
-from tillhouse.llm.corpus import stored, texts_of
-from tillhouse.llm.lookup import SHARD_BYTES, count_keys, shard_texts, sum_values
+from tillhouse.llm.corpus import shard_count, stored, texts_of
+from tillhouse.llm.lookup import count_keys, sum_values
 from tillhouse.llm.words import lower_case_words
 from tillhouse.storage.workspace import release
 
+SHARD_BYTES = 2**25
 SYMBOLS = 256
 # A context, its symbol and a bit that marks the context's length must fit into a signed 64-bit integer.
 MAX_ORDER = 6
@@ -119,7 +120,10 @@ class WordFrequencyModel:
 
 
 def score_texts(
-    docs: DataFrame, model: PartialMatchModel, baseline: WordFrequencyModel | None = None, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    model: PartialMatchModel,
+    baseline: WordFrequencyModel | None = None,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Per `doc_id`, the decimal logarithm of its text's probability as `score`, and its code length.
 
@@ -127,12 +131,13 @@ def score_texts(
     `n_tokens`, `n_known` and its own `base_score`. A null or blank text is the end mark alone. Rows without an id are
     left out, rows of one id count once, and other columns are ignored, in training as well.
     """
-    sharded = shard_texts(texts_of(docs), shard_bytes)
-    scores = sum_values(sharded, partial(byte_grams, order=model.order), model.with_log_probability)
+    texts = texts_of(docs)
+    shards = max(shard_count(texts, shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    scores = sum_values(texts, shards, partial(byte_grams, order=model.order), model.with_log_probability)
     scores = scores.withColumnRenamed("n_keys", "n_symbols").withColumn("bits", -F.col("score") * math.log2(10))
     if baseline is None:
         return scores
-    base_scores = sum_values(sharded, word_tokens, baseline.with_log_probability)
+    base_scores = sum_values(texts, shards, word_tokens, baseline.with_log_probability)
     return scores.join(base_scores.withColumnRenamed("n_keys", "n_tokens"), "doc_id")
 
 

@@ -93,7 +93,8 @@ def _inherited(files: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("folder"))))
         .withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
     )
-    return join_grouped(ancestors, grants, "ancestor").groupBy("folder").agg(F.max_by("grant", "depth").alias("inherited"))
+    nearest = F.max_by("grant", "depth").alias("inherited")
+    return join_grouped(ancestors, grants, "ancestor").groupBy("folder").agg(nearest)
 
 
 def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ def _seeds(words: Ragged) -> tuple[Ragged, np.ndarray]:
 
 
 def _spell(words: Words, start: int, end: int) -> str:
-    return " ".join(words.folded[words.starts[word] : words.ends[word]].tobytes().decode() for word in range(start, end))
+    spans = zip(words.starts[start:end], words.ends[start:end], strict=True)
+    return b" ".join(words.folded[first:last].tobytes() for first, last in spans).decode()
 
 
 def _find_notices(batch: pa.RecordBatch, seeds: np.ndarray) -> Columns:
@@ -146,7 +148,8 @@ def _find_notices(batch: pa.RecordBatch, seeds: np.ndarray) -> Columns:
     line_ends = np.flatnonzero(np.frombuffer(words.joined.data, np.uint8) == ord("\n"))
     lines, last_lines = (np.searchsorted(line_ends, words.starts[hits.values + word]) for word in (0, _SEED_WORDS - 1))
     in_line = lines == last_lines
-    stretches = {*_stretches(hits.values, hits.owners), *_stretches(hits.values[in_line], (hits.owners + lines)[in_line])}
+    line_numbers = (hits.owners + lines)[in_line]
+    stretches = {*_stretches(hits.values, hits.owners), *_stretches(hits.values[in_line], line_numbers)}
     rows = np.searchsorted(words.bounds, [start for start, _ in stretches], side="right") - 1
     return batch["doc_id"].to_numpy()[rows], [_spell(words, *stretch) for stretch in stretches]
 

@@ -62,7 +62,7 @@ def group_similar(
         suspects = stored(_possible_bridges(crowd, sets, ratio), "suspects")
         if not suspects.isEmpty():
             links = _confirmed_links(_tiles(suspects, block_items), sets, ratio)
-            known = components.select(F.col("node").alias("link"), F.explode(F.array("node", "component")).alias("node"))
+            known = components.selectExpr("node AS link", "explode(array(node, component)) AS node")
             components = connected_components(links.unionByName(known))
         release(suspects)
     release(circles, sets, crowd)

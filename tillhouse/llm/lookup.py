@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.corpus import Columns, arrow_schema, map_groups, portions, to_batch, with_shard
+from tillhouse.llm.corpus import Columns, arrow_schema, by_shard, map_groups, portions, shard_of, to_batch
 
-SHARD_BYTES = 2**25
 # A task passes its counts on when it holds this many, and starts afresh.
 MAX_HELD_KEYS = 2**21
 
@@ -33,22 +32,21 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def shard_texts(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Prepare texts for `sum_values`. Several sums in one query share a single shuffle of the texts."""
-    return with_shard(texts, shard_bytes, texts.sparkSession.sparkContext.defaultParallelism)
-
-
-def sum_values(sharded: DataFrame, keys_of: KeysOf, with_values: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def sum_values(
+    texts: DataFrame, shards: int, keys_of: KeysOf, with_values: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Per `doc_id`, its `n_keys` and the sum of each value over those keys.
 
-    `with_values` adds one or more numeric columns without nulls to every row of a table of `shard` and `key`.
+    `with_values` adds one or more numeric columns without nulls to every row of a table of `shard` and `key`. Sums in
+    one query over the same texts and shards share a single shuffle of the texts.
     """
+    sharded = by_shard(texts.select("*", shard_of("doc_id", shards)), shards)
 
     def request(shard: pa.Table) -> Columns:
         keys, _ = _merged(list(_partial_counts(shard.to_batches(), keys_of)))
         return np.full(len(keys), shard["shard"][0].as_py()), keys
 
-    answers = with_values(map_groups(sharded.groupBy("shard"), request, "shard long, key long"))
+    answers = with_values(map_groups(sharded, request, "shard int, key long"))
     values = answers.drop("shard", "key")
     names, schema = values.columns, f"doc_id long, n_keys long, {values.schema.toNullable().toDDL()}"
     fields = arrow_schema(schema)
@@ -65,7 +63,7 @@ def sum_values(sharded: DataFrame, keys_of: KeysOf, with_values: Callable[[DataF
             batches.append(to_batch([part["doc_id"], keys.sizes, *sums], fields))
         return pa.Table.from_batches(batches, fields)
 
-    return sharded.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(add_up, schema)
+    return sharded.cogroup(by_shard(answers, shards)).applyInArrow(add_up, schema)
 
 
 def _partial_counts(batches: Iterable[pa.RecordBatch], keys_of: KeysOf) -> Iterator[_Counts]:

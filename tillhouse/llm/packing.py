@@ -4,8 +4,8 @@ Documents are dealt into pools of bounded size by the hash of their id, which al
 
 1. A document is routed to the shortest context size that holds it. A longer one is cut at the longest size.
 2. From the longest tier down, a tier's pieces are packed first-fit decreasing, and gaps are filled from shorter tiers.
-3. A gap that nothing fits is closed with the front of the shortest piece left, so only a pool's last sequence is padded.
-4. Sequences of one tier and of like attention cost form a step, and are dealt to its ranks so that none waits for another.
+3. A gap that nothing fits is closed with the front of the shortest piece left. Only a pool's last sequence is padded.
+4. Sequences of one tier and of like attention cost form a step, and are dealt to its ranks so that none has to wait.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import Columns, map_groups, portions, texts_of, with_shard
+from tillhouse.llm.corpus import Columns, by_shard, map_groups, portions, shard_count, shard_of, texts_of
 from tillhouse.llm.tokens import Encoder
 
 CONTEXT_SIZES = (512, 1024, 2048)
@@ -56,8 +56,11 @@ def pack_documents(
     """
     if min(context_sizes, default=0) < 1 or ranks < 1:
         raise ValueError("Packing needs positive context sizes and at least one rank")
-    pools = with_shard(texts_of(docs), pool_bytes).groupBy("shard")
-    return map_groups(pools, partial(_pack_pool, encoder=encoder, sizes=sorted(set(context_sizes)), ranks=ranks), _PIECE)
+    texts = texts_of(docs)
+    pool_count = shard_count(texts, pool_bytes)
+    pools = by_shard(texts.select("*", shard_of("doc_id", pool_count)), pool_count)
+    pack = partial(_pack_pool, encoder=encoder, sizes=sorted(set(context_sizes)), ranks=ranks)
+    return map_groups(pools, pack, _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -134,7 +137,8 @@ def _pack_pool(pool: pa.Table, encoder: Encoder, sizes: list[int], ranks: int) -
             for rank, sequence in step:
                 offsets = np.cumsum([0, *(piece.length for piece in sequence[:-1])]).tolist()
                 for (length, row, start), offset in zip(sequence, offsets, strict=True):
-                    piece = doc_ids[row], start, length, len(documents[row]), documents[row][start : start + length].tobytes()
+                    ids = documents[row]
+                    piece = doc_ids[row], start, length, len(ids), ids[start : start + length].tobytes()
                     rows.append((*piece, sequence_id, offset, size, step_id, rank))
                 sequence_id += 1
             step_id += 1

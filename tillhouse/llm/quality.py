@@ -50,7 +50,8 @@ def train_classifier(
 
     def encode(batch: pa.RecordBatch) -> Columns:
         bags = encode_passages(batch["text"])
-        return batch["doc_id"], batch["label"], bags.sizes, Ragged(bags.values.ravel(), bags.bounds * FEATURES).to_arrow()
+        features = Ragged(bags.values.ravel(), bags.bounds * FEATURES)
+        return batch["doc_id"], batch["label"], bags.sizes, features.to_arrow()
 
     bags = stored(map_texts(drawn, encode, "doc_id long, label double, passages long, features array<float>"), "bags")
     chosen, room = [], max_passages
@@ -79,7 +80,8 @@ def classify(docs: DataFrame, network: AttentionNetwork) -> DataFrame:
         keys = np.array([weights.argmax() for weights in Ragged(result.attention, bags.bounds)])
         return batch["doc_id"], result.scores, bags.sizes, keys, result.attention[bags.bounds[:-1] + keys]
 
-    return map_texts(texts_of(docs), score, "doc_id long, score double, n_passages long, key_passage long, attention double")
+    schema = "doc_id long, score double, n_passages long, key_passage long, attention double"
+    return map_texts(texts_of(docs), score, schema)
 
 
 def encode_passages(texts: pa.Array) -> Ragged:

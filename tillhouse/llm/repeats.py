@@ -22,7 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, bounds_of, is_among, mix, number_values
-from tillhouse.llm.corpus import Columns, clean_text, map_groups, map_texts, one_row_per_id, stored, texts_of
+from tillhouse.llm.corpus import (
+    Columns,
+    by_shard,
+    clean_text,
+    map_groups,
+    map_texts,
+    one_row_per_id,
+    shard_of,
+    shuffle_partitions,
+    stored,
+    texts_of,
+)
 from tillhouse.llm.words import phrase_hashes, window_starts, written_words
 from tillhouse.operators.combine import join_grouped
 from tillhouse.storage.workspace import release
@@ -113,15 +124,17 @@ def _factor(texts: DataFrame, min_words: int, crowded_blocks: int) -> DataFrame:
     schema = "anchor long, doc_id long, start long, windows array<long>"
     blocks = stored(map_texts(texts.join(wanted, "doc_id"), partial(_cut_blocks, width=min_words), schema), "blocks")
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    reference = stored(blocks.groupBy("anchor", "windows").agg(first).select("anchor", "windows", "first.*"), "reference")
+    reference = blocks.groupBy("anchor", "windows").agg(first).select("anchor", "windows", "first.*")
+    reference = stored(reference, "reference")
 
     content, length = F.xxhash64("windows").alias("content"), (F.size("windows") + min_words - 1).alias("length")
-    sources = reference.select("anchor", content, F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
+    sources = reference.select("anchor", content, "doc_id", "start")
+    sources = sources.withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
     copies = join_grouped(blocks.select("anchor", content, "doc_id", "start", length), sources, ["anchor", "content"])
     copies = copies.where("doc_id != source_id OR start != source_start").drop("anchor", "content")
 
-    shards = max(math.ceil(reference.count() / SHARD_BLOCKS), texts.sparkSession.sparkContext.defaultParallelism)
-    sharded = reference.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
+    shards = max(math.ceil(reference.count() / SHARD_BLOCKS), shuffle_partitions(reference))
+    sharded = by_shard(reference.select("*", shard_of("anchor", shards)), shards)
     factors = stored(map_groups(sharded, partial(_parse, width=min_words), _FACTOR).unionByName(copies), "factors")
     release(wanted, blocks, reference)
     return factors

@@ -49,7 +49,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, min_revis
     )
 
     headers = stored(captures.where(F.octet_length("payload") >= min_revisit_bytes).drop("payload"), "headers")
-    originals = headers.groupBy("sha1").agg(F.max(F.struct("page_id", "uri")).alias("original"), F.count("*").alias("n"))
+    largest = F.max(F.struct("page_id", "uri")).alias("original")
+    originals = headers.groupBy("sha1").agg(largest, F.count("*").alias("n"))
     revisits = join_grouped(headers, originals.where("n > 1"), "sha1").where("page_id != original.page_id")
     resolved = captures.join(revisits.select("page_id", "original"), "page_id", "left")
 
@@ -88,7 +89,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     """
     original = F.struct(F.col("page_id").alias("refers_to"), *columns)
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    originals = responses.groupBy("payload_digest").agg(F.max_by(original, F.struct("page_id", "record_id")).alias("of"))
+    largest = F.max_by(original, F.struct("page_id", "record_id")).alias("of")
+    originals = responses.groupBy("payload_digest").agg(largest)
     resolved = join_grouped(revisits.drop(*columns), originals, "payload_digest", "left").select("*", "of.*").drop("of")
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
 
