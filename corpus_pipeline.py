@@ -62,7 +62,7 @@ STAGES = [
 
 @job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written to the shared folder and read by the next stage."""
+    """Apply all stages to a folder's documents. Each result is written to the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         before, docs = docs, stored(stage(spark, docs, sf_dir), name)
