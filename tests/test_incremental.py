@@ -1,14 +1,24 @@
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_shop import SNAPSHOT_TIME, awkward_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, query, rows_of, stop_at_commit, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    files_scanned,
+    query,
+    rows_of,
+    stop_at_commit,
+    write_tables,
+)
 from tillhouse.incremental import jobs, orders
 from tillhouse.incremental.events import EventFact
-from tillhouse.incremental.loads import even_cuts, pending_batches
+from tillhouse.incremental.loads import even_cuts, load_batches
 from tillhouse.models.warehouse import inputs
-from tillhouse.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
@@ -34,6 +44,48 @@ def test_later_loads_are_applied_after_a_stop_and_only_once(spark, tmp_path, job
     assert set(job(spark, data_dir, output).inputFiles()) == set(refreshed.inputFiles())
 
 
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (jobs.merge_order_updates, ["order_updates"]),
+        (jobs.incremental_fct_orders, ["order_updates", "order_item_updates"]),
+        (jobs.incremental_fct_web_events, ["web_events"]),
+    ],
+)
+def test_files_of_older_loads_and_of_the_last_one_may_come_late(spark, tmp_path, job, feeds):
+    tables, output = awkward_tables(seed=2), str(tmp_path / "out")
+    newest_first = {feed: sorted(tables[feed], key=lambda row: row[-1], reverse=True) for feed in feeds}
+    data_dir = write_tables(tmp_path / "in", **tables | {feed: rows[::2] for feed, rows in newest_first.items()})
+    job(spark, data_dir, output)
+    for feed, rows in newest_first.items():
+        add_file(data_dir, feed, [(*rows[1][:-1], rows[0][-1]), *rows[3::2]])
+    assert_matches_sql(job(spark, data_dir, output), data_dir, job.__name__)
+
+
+def test_a_file_rewritten_under_its_name_is_taken_again_but_quarantined_once(spark, tmp_path):
+    events = [(n, "s", None, "search", "/", "2025-03-01T12:00:00", SNAPSHOT_TIME) for n in (None, 1, None, 2)]
+    whole = pq.read_table(Path(write_tables(tmp_path / "whole", web_events=events), "web_events.parquet"))
+    for rows in (2, 4):
+        pq.write_table(whole[:rows], tmp_path / "web_events.parquet")
+        fact = jobs.incremental_fct_web_events(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(fact, "event_id") == [(1,), (2,)]
+    assert_rows(EventFact(spark, str(tmp_path / "out")).quarantined(), events[::2])
+
+
+def test_an_update_rewrites_its_own_day_and_one_that_changes_nothing_rewrites_none(spark, tmp_path):
+    headers = [(month, 1, datetime(2025, month, 5), "placed", "USD") for month in range(1, 13)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        shop_orders=[(*header, SNAPSHOT_TIME) for header in headers],
+        shop_order_items=[(month, month, 1, 1, "2.00", SNAPSHOT_TIME) for month in range(1, 13)],
+    )
+    before = set(jobs.incremental_fct_orders(spark, data_dir, str(tmp_path / "out"), period="day").inputFiles())
+    updates = [(1, *headers[2][:3], "shipped", "USD"), (2, *headers[7])]
+    add_file(data_dir, "order_updates", [(*update, False, SNAPSHOT_TIME) for update in updates])
+    after = set(jobs.incremental_fct_orders(spark, data_dir, str(tmp_path / "out")).inputFiles())
+    assert [path.split("/")[-2] for path in before ^ after] == ["day=20250305"] * 2
+
+
 def test_one_feed_may_lag_behind_the_other(spark, tmp_path):
     tables, output = awkward_tables(seed=3), str(tmp_path / "out")
     data_dir = write_tables(tmp_path / "in", **tables | {"order_item_updates": []})
@@ -46,7 +98,7 @@ def test_order_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path
     snapshot, updates = inputs(spark, awkward_dir, "stg_orders", "order_updates")
     table = orders.orders_table(spark, str(tmp_path))
     orders.store_snapshot(table, snapshot)
-    older, newer = (batch for batch, _ in pending_batches(updates, None, even_cuts(updates, 2)))
+    older, newer = (batch for batch, _ in load_batches(updates, None, even_cuts(updates, 2)))
     for batch in (newer, older, older):
         orders.merge_updates(table, batch)
     assert_matches_sql(orders.live_orders(table), awkward_dir, "merge_order_updates")
@@ -57,14 +109,13 @@ def test_a_corrected_event_leaves_its_old_day_and_other_days_are_not_rewritten(s
         return event_id, "s", None, "search", "/", f"2025-03-{day}T12:00:00", datetime(2025, 3, loaded_on)
 
     data_dir = write_tables(tmp_path / "in", web_events=[event(1, 10, 13), event(2, 11, 13)])
-    fact = EventFact(spark, str(tmp_path / "out"))
-    fact.refresh(read_table(spark, data_dir, "web_events"))
-    files_before = set(fact.read().inputFiles())
+    files_before = set(jobs.incremental_fct_web_events(spark, data_dir, str(tmp_path / "out")).inputFiles())
     add_file(data_dir, "web_events", [event(1, 12, 14)])
-    fact.refresh(read_table(spark, data_dir, "web_events"))
+    fact = jobs.incremental_fct_web_events(spark, data_dir, str(tmp_path / "out"))
 
-    assert rows_of(fact.read(), "event_id", "event_date_key") == [(1, 20250312), (2, 20250311)]
-    assert [path.split("/")[-2] for path in files_before & set(fact.read().inputFiles())] == ["day=20250311"]
+    assert rows_of(fact, "event_id", "event_date_key") == [(1, 20250312), (2, 20250311)]
+    assert [path.split("/")[-2] for path in files_before & set(fact.inputFiles())] == ["day=20250311"]
+    assert files_scanned(fact.where("event_date_key = 20250312")) == 1
 
 
 def test_events_without_an_id_are_quarantined_once_even_if_batches_change(spark, awkward_dir, tmp_path):
@@ -74,7 +125,7 @@ def test_events_without_an_id_are_quarantined_once_even_if_batches_change(spark,
     assert_matches_sql(fact, awkward_dir, "incremental_fct_web_events")
     without_id = query(awkward_dir, "SELECT * FROM web_events WHERE event_id IS NULL").fetchall()
     assert without_id
-    assert_rows(EventFact(spark, str(tmp_path)).quarantine.read(), without_id)
+    assert_rows(EventFact(spark, str(tmp_path)).quarantined(), without_id)
 
 
 def test_customer_history_follows_nightly_snapshots(spark, tmp_path):
@@ -97,6 +148,18 @@ def test_customer_history_follows_nightly_snapshots(spark, tmp_path):
         (2, 1, "FR", nights[0], None, False),
     ]
     assert merge(2, {1: "de"}) == history
+    assert merge(0, {1: "de", 2: "fr"}) == history
+
+
+def test_a_snapshot_rewrites_only_the_bucket_of_a_changed_customer(spark, tmp_path):
+    def files_after(day, moved):
+        night = datetime(2026, 1, day)
+        snapshot = [(number, "a", "b", "c", "fr" if number in moved else "de", night, night) for number in range(40)]
+        data_dir = write_tables(tmp_path / f"in-{day}", shop_customers=snapshot)
+        return set(jobs.dim_customers_history(spark, data_dir, str(tmp_path / "out"), buckets=4).inputFiles())
+
+    before, after = files_after(1, moved=[]), files_after(2, moved=[7])
+    assert (len(before), len(after - before)) == (4, 1)
 
 
 def test_snapshots_in_two_folders_are_compared_as_staged(spark, tmp_path):

@@ -10,7 +10,7 @@ from tests.support import assert_rows, stop_at_commit
 from tillhouse.session import local_table
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.versioned import VersionedTable
-from tillhouse.storage.workspace import materialize, shared_folder
+from tillhouse.storage.workspace import advance, materialize, release, shared_folder
 
 SCHEMA = "id bigint, on_day date"
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (10, 11, 12))
@@ -102,6 +102,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_loop_frees_the_state_it_supersedes_but_no_table_of_the_caller(spark, open_table):
+    first, foreign = materialize(spark.range(3)), open_table().read()
+    first_files = [Path(path.removeprefix("file:")) for path in first.inputFiles()]
+    second = advance(first, first.selectExpr("id + 1 AS id"))
+    release(foreign)
+    assert_rows(second, [(1,), (2,), (3,)])
+    assert not any(path.exists() for path in first_files)
+    assert_rows(foreign, FIRST_ROWS)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

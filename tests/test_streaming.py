@@ -1,13 +1,15 @@
 import shutil
 from datetime import date, datetime
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, stop_at_commit, write_tables
+from tests.support import add_file, assert_matches_sql, assert_rows, files_scanned, stop_at_commit, write_tables
 from tillhouse.models.warehouse import inputs
 from tillhouse.sources.tables import stream_table
+from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming import jobs
 from tillhouse.streaming.carts import AbandonedCartFeed
 from tillhouse.streaming.events import ValidationFeed
@@ -62,6 +64,31 @@ def test_the_event_fact_survives_a_stop_between_its_files_and_its_logs(spark, tm
     assert_matches_sql(jobs.stream_fct_web_events(spark, data_dir, str(output)), data_dir, "stream_fct_web_events")
 
 
+def test_the_event_fact_gets_one_file_per_day_and_batch_and_date_filters_prune(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in")
+    for _ in range(4):
+        add_file(data_dir, "web_events", [event("search", f"2025-03-0{day}T12:00:00") for day in (1, 2, 3)])
+    fact = jobs.stream_fct_web_events(spark, data_dir, str(tmp_path / "out"))
+    folders = sorted(path.split("/")[-2] for path in fact.inputFiles())
+    assert folders == [f"event_date_key=2025030{day}" for day in (1, 2, 3)]
+    assert files_scanned(fact.where("event_date_key = 20250302")) == 1
+
+
+def test_a_late_checkout_reads_only_its_own_day_of_a_year_of_carts(spark, tmp_path):
+    def in_session(month, event_type, time):
+        return 1, f"s{month}", None, event_type, "/", f"2025-{month:02}-05T{time}:00", LOADED
+
+    steps = [("checkout", "09:00"), ("add_to_cart", "12:00")]
+    year = [in_session(month, *step) for month in range(1, 13) for step in steps]
+    data_dir, output = write_tables(tmp_path / "in", web_events=year), str(tmp_path / "out")
+    jobs.stream_abandoned_carts(spark, data_dir, output)
+    add_file(data_dir, "web_events", [in_session(3, "checkout", "13:00")])
+    with patch.object(VersionedTable, "scan", autospec=True, side_effect=VersionedTable.scan) as scan:
+        abandoned = jobs.stream_abandoned_carts(spark, data_dir, output)
+    assert {day for call in scan.call_args_list[:-1] for day in call.args[1]} == {"20250305"}
+    assert_rows(abandoned.select("session_id"), [(f"s{month}",) for month in range(1, 13) if month != 3])
+
+
 def test_tables_without_their_checkpoint_are_not_fed(spark, awkward_dir, tmp_path):
     jobs.stream_event_dedup(spark, awkward_dir, str(tmp_path / "whole"))
     shutil.copytree(tmp_path / "whole", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))

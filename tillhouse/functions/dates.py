@@ -14,6 +14,13 @@ Period = Literal["day", "month"]
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+DATE_FORMAT = rf"\A{_DATE}\z"
+TIMESTAMP_FORMAT = rf"\A{_DATE}[T ]{_TIME}\z"
+
+
+def utc_now() -> datetime:
+    """The current UTC time in whole seconds, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 def moment(value: datetime) -> Column:
@@ -25,12 +32,12 @@ def moment(value: datetime) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written as yyyy-MM-dd, or null. A plain cast would also accept padded and partial dates."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.when(text.rlike(DATE_FORMAT), text.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """A real date and time in ISO form without a zone, joined by `T` or a space, or null."""
-    return F.when(text.rlike(rf"\A{_DATE}[T ]{_TIME}\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIMESTAMP_FORMAT), text.try_cast("timestamp_ntz"))
 
 
 def timestamp_text(at: Column) -> Column:

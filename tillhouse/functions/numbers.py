@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(20,2)"
 
 # The widest rate whose product with an amount still fits Spark's 38 digits without losing scale.
-_RATE = "decimal(17,8)"
+RATE = "decimal(17,8)"
 
 
 def to_integer(value: Column) -> Column:
@@ -37,7 +37,7 @@ def line_amount() -> Column:
 
 def exact_rate(rate: Column) -> Column:
     """A rate taken to eight decimals. This cast is slow, so apply it to the rates before they meet the sales."""
-    return rate.cast(_RATE)
+    return rate.cast(RATE)
 
 
 def convert(amount: Column, rate: Column) -> Column:

@@ -8,18 +8,24 @@ from tillhouse.operators.changes import latest
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.timeline import asof_join
 from tillhouse.schemas import LOADED_AT
+from tillhouse.session import cached
 from tillhouse.storage.versioned import VersionedTable
 
 TRACKED = ("first_name", "last_name", "email", "country_code")
 
 
-def history_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One row per customer and period in which the tracked columns stayed the same."""
+def history_table(spark: SparkSession, path: str, buckets: int) -> VersionedTable:
+    """One row per customer and period in which the tracked columns stayed the same, bucketed by customer."""
     schema = (
         "customer_id bigint, version_no int, first_name string, last_name string, email string, country_code string, "
         "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
     )
-    return VersionedTable(spark, path, schema, F.col("valid_from"), "month")
+    return VersionedTable(spark, path, schema, F.col("customer_id"), buckets)
+
+
+def full_history(earlier: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The rows of the history table, computed in one go from earlier loads and the current snapshot."""
+    return _versions(_sightings(earlier, in_snapshot=False).union(_sightings(snapshot, in_snapshot=True)))
 
 
 def store_history(table: VersionedTable, earlier: DataFrame) -> None:
@@ -31,15 +37,22 @@ def store_history(table: VersionedTable, earlier: DataFrame) -> None:
 def merge_snapshot(table: VersionedTable, snapshot: DataFrame, earlier: DataFrame | None = None) -> None:
     """Merge a full staged snapshot: close changed versions, open new ones, and mark who is still a customer.
 
-    The history does not remember loads in which nothing changed. If the snapshot may be older than some loads
-    already stored, pass those as `earlier`, so that they can end a version that the snapshot starts.
+    Only the buckets of changed customers are rewritten. A snapshot that is not newer than the last one merged is a
+    replay, and is ignored. The history does not remember loads in which nothing changed. If the snapshot may be older
+    than some loads already stored, pass those as `earlier`, so that they can end a version that the snapshot starts.
     """
-    stored = table.read().withColumnRenamed("valid_from", LOADED_AT)
-    sightings = [_sightings(stored, in_snapshot=False), _sightings(snapshot, in_snapshot=True)]
-    taken_at = snapshot.agg(F.min(LOADED_AT)).first()[0]
-    if earlier is not None and taken_at is not None:
-        sightings.append(_sightings(earlier.where(F.col(LOADED_AT) > moment(taken_at)), in_snapshot=False))
-    table.overwrite(_versions(union_all(sightings)))
+    first_at, last_at = snapshot.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
+    sightings = _sightings(snapshot, in_snapshot=True)
+    if earlier is not None and first_at is not None:
+        sightings = sightings.union(_sightings(earlier.where(F.col(LOADED_AT) > moment(first_at)), in_snapshot=False))
+
+    with cached(_changed_customers(table.read(), snapshot)) as changed:
+
+        def resolve(stored: DataFrame) -> DataFrame:
+            known = _sightings(stored.withColumnRenamed("valid_from", LOADED_AT), in_snapshot=False)
+            return _versions(known.union(sightings.join(changed, "customer_id", "left_semi")))
+
+        table.merge(changed, resolve, last_at and last_at.isoformat(timespec="microseconds"))
 
 
 def country_at_order(orders: DataFrame, earlier: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -60,6 +73,16 @@ def country_at_order(orders: DataFrame, earlier: DataFrame, snapshot: DataFrame)
     )
 
 
+def _changed_customers(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The customers who are new, back or gone, or whose last version does not stand for their row in the snapshot."""
+    last = history.where(F.isnull("valid_to"))
+    last = last.select("customer_id", "valid_from", "is_current", F.struct(*TRACKED).alias("stored"))
+    both = last.join(snapshot.select("customer_id", LOADED_AT, F.struct(*TRACKED).alias("seen")), "customer_id", "full")
+    still_holds = F.col("is_current") & (F.col("stored") == F.col("seen")) & (F.col("valid_from") <= F.col(LOADED_AT))
+    is_unchanged = F.when(F.isnull("seen"), ~F.col("is_current")).otherwise(still_holds)
+    return both.where(~is_unchanged.eqNullSafe(True)).select("customer_id")
+
+
 def _sightings(customers: DataFrame, in_snapshot: bool) -> DataFrame:
     return customers.select(
         "customer_id", F.col(LOADED_AT).alias("seen_at"), F.lit(in_snapshot).alias("in_snapshot"), *TRACKED

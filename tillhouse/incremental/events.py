@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.dates import Period
-from tillhouse.incremental.loads import loaded_after, pending_batches
+from tillhouse.incremental.loads import Inbox, pending_batches
 from tillhouse.models import marts, staging
 from tillhouse.operators.changes import latest
 from tillhouse.schemas import LOADED_AT
@@ -22,28 +21,33 @@ _DELIVERY_COLUMNS = ("customer_id", LOADED_AT)
 
 
 class EventFact:
-    """The fact, partitioned by event time, and a quarantine of raw rows without an event id."""
-
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
-        schema = f"{marts.FCT_WEB_EVENTS}, customer_id bigint, {LOADED_AT} timestamp_ntz"
-        self.table = VersionedTable(spark, f"{folder}/fct_web_events", schema, F.col("event_at"), period)
-        self.quarantine = VersionedTable(
-            spark, f"{folder}/events_without_id", schemas.ddl("web_events"), F.col(LOADED_AT), period
-        )
-
-    def refresh(self, raw_events: DataFrame, cuts: Sequence[datetime] = ()) -> None:
-        """Apply the loads after the last applied one, starting a new batch at each of the `cuts`."""
-        for batch, position in pending_batches(raw_events, self.table.position, cuts):
-            self._apply(batch, position)
+    """The fact, partitioned by event day, and a quarantine of raw rows without an event id."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        fact = f"{marts.FCT_WEB_EVENTS}, customer_id bigint, {LOADED_AT} timestamp_ntz"
+        rejects = f"{schemas.ddl('web_events')}, source_file string"
+        self.table = VersionedTable(spark, f"{folder}/fct_web_events", fact, F.col("event_at"), "day")
+        self._quarantine = VersionedTable(spark, f"{folder}/events_without_id", rejects, F.col(LOADED_AT), "month")
+
+    def refresh(self, inbox: Inbox, cuts: Sequence[datetime] = ()) -> None:
+        """Apply what has arrived, however old, starting a new batch at each of the `cuts` in load time."""
+        for number, rows in inbox.deliveries(self._quarantine.position or 0).items():
+            # A file that was rewritten under its name takes the place of what it held before.
+            sourced = rows.withColumn("source_file", F.col("_metadata.file_path"))
+            self._quarantine.replace(sourced.select("source_file"), sourced.where(F.isnull("event_id")), number)
+        for batch, position in pending_batches(inbox, self.table.position, lambda _: cuts):
+            self._upsert(batch.where(F.isnotnull("event_id")), position)
 
     def read(self) -> DataFrame:
-        """The stored fact."""
-        return self.table.read().drop(*_DELIVERY_COLUMNS)
+        """The stored fact. A filter on `event_date_key` reads the folders of those days only."""
+        return self.table.scan().withColumn("event_date_key", F.col("day")).drop("day", *_DELIVERY_COLUMNS)
+
+    def quarantined(self) -> DataFrame:
+        """The raw rows that had no event id."""
+        return self._quarantine.read().drop("source_file")
 
-    def _apply(self, batch: DataFrame, position: str) -> None:
-        has_id = F.col("event_id").isNotNull()
-        self.quarantine.commit(batch.where(~has_id & loaded_after(self.quarantine.position)), position)
-        arrived = marts.fct_web_events(staging.web_events(batch.where(has_id), [LOADED_AT]), _DELIVERY_COLUMNS)
+    def _upsert(self, batch: DataFrame, position: list) -> None:
+        arrived = marts.fct_web_events(staging.web_events(batch, [LOADED_AT]), _DELIVERY_COLUMNS)
         self.table.merge(
             arrived.select("event_id"),
             lambda stored: latest(stored.unionByName(arrived), ["event_id"], _PRECEDENCE),

@@ -1,44 +1,71 @@
-"""Incremental refreshes. Run again with the same `output_dir`, a job applies only what is new."""
+"""Incremental refreshes. Run again with the same `output_dir`, a job applies only the files that are new.
+
+A `period` or a number of `buckets` sets how a new table is partitioned. An existing table keeps its layout.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import customers, orders, snapshots
+from tillhouse.defaults import CALENDAR
+from tillhouse.functions.dates import Period
+from tillhouse.incremental import customers, orders, rates, snapshots
 from tillhouse.incremental.events import EventFact
-from tillhouse.incremental.loads import even_cuts, pending_batches
+from tillhouse.incremental.loads import Inbox, even_cuts, pending_batches
 from tillhouse.models import staging
 from tillhouse.models.warehouse import inputs
+from tillhouse.operators.timeseries import Calendar
 from tillhouse.schemas import LOADED_AT
-from tillhouse.sources.tables import fitting_period, read_table
+from tillhouse.session import job
+from tillhouse.sources.tables import read_table
 from tillhouse.storage.workspace import new_folder
 
 
+@job
 def merge_order_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, period: Period = "month"
 ) -> DataFrame:
     """Bring the stored orders up to date from the change feed, in batches by load time."""
-    snapshot, updates = inputs(spark, data_dir, "stg_orders", "order_updates")
-    period = fitting_period(spark, data_dir, "shop_orders")
-    table = orders.orders_table(spark, f"{output_dir or new_folder(spark, 'merge')}/orders", period)
-    orders.store_snapshot(table, snapshot)
-    for batch, position in pending_batches(updates, table.position, even_cuts(updates, batches)):
+    path = f"{output_dir or new_folder(spark, 'merge')}/orders"
+    table, inbox = orders.orders_table(spark, path, period), Inbox(spark, data_dir, "order_updates", path)
+    orders.store_snapshot(table, *inputs(spark, data_dir, "stg_orders"))
+    for batch, position in pending_batches(inbox, table.position, partial(even_cuts, batches=batches)):
         orders.merge_updates(table, batch, position)
     return orders.live_orders(table)
 
 
-def incremental_fct_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def incremental_fct_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "month"
+) -> DataFrame:
     """Bring the stored order fact up to date by recomputing only the orders whose header or lines changed."""
-    tables = inputs(
-        spark, data_dir, "stg_orders", "stg_order_items", "int_fx_daily_rates", "order_updates", "order_item_updates"
-    )
-    period = fitting_period(spark, data_dir, "shop_orders")
-    table = orders.order_fact_table(spark, f"{output_dir or new_folder(spark, 'refresh')}/fct_orders", period)
-    orders.refresh_order_fact(table, orders.OrderSources(*tables))
+    path, feeds = f"{output_dir or new_folder(spark, 'refresh')}/fct_orders", ("order_updates", "order_item_updates")
+    snapshots = ("stg_orders", "stg_order_items", "int_fx_daily_rates")
+    sources = orders.OrderSources(*inputs(spark, data_dir, *snapshots, *feeds))
+    table = orders.order_fact_table(spark, path, period)
+    orders.refresh_order_fact(table, sources, *[Inbox(spark, data_dir, feed, path) for feed in feeds])
     return table.read()
 
 
+@job
+def fx_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = CALENDAR,
+    period: Period = "month",
+) -> DataFrame:
+    """Apply corrected rates from later pulls to a stored order fact, and list the orders whose amounts changed."""
+    *sales, quotes, payloads = inputs(spark, data_dir, "stg_orders", "stg_order_items", "stg_fx_rates", "fx_payloads")
+    stored = rates.RestatedFact(spark, f"{output_dir or new_folder(spark, 'rates')}/restated", calendar, period)
+    stored.start(*sales, quotes)
+    stored.restate(*sales, rates.corrected_quotes(quotes, payloads))
+    return stored.report.read()
+
+
+@job
 def incremental_fct_web_events(
     spark: SparkSession,
     data_dir: str,
@@ -46,26 +73,32 @@ def incremental_fct_web_events(
     cuts: Sequence[datetime] = (datetime(2025, 12, 1), datetime(2026, 1, 1)),
 ) -> DataFrame:
     """Upsert unseen clickstream loads into the stored event fact, where each event's last delivery counts."""
-    period = fitting_period(spark, data_dir, "web_events")
-    fact = EventFact(spark, output_dir or new_folder(spark, "upsert"), period)
-    fact.refresh(read_table(spark, data_dir, "web_events"), cuts)
+    folder = output_dir or new_folder(spark, "upsert")
+    fact = EventFact(spark, folder)
+    fact.refresh(Inbox(spark, data_dir, "web_events", f"{folder}/fct_web_events"), cuts)
     return fact.read()
 
 
-def dim_customers_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def dim_customers_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 32
+) -> DataFrame:
     """Merge the customer snapshot into the stored history, which has a row per period without change."""
     earlier, snapshot = _customer_loads(spark, data_dir)
-    table = customers.history_table(spark, f"{output_dir or new_folder(spark, 'history')}/dim_customers_history")
+    path = f"{output_dir or new_folder(spark, 'history')}/dim_customers_history"
+    table = customers.history_table(spark, path, buckets)
     customers.store_history(table, earlier)
     customers.merge_snapshot(table, snapshot, earlier)
     return table.read()
 
 
+@job
 def orders_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order its customer's country at the time, so that a move does not rewrite past sales."""
     return customers.country_at_order(*inputs(spark, data_dir, "stg_orders"), *_customer_loads(spark, data_dir))
 
 
+@job
 def compare_order_snapshots(spark: SparkSession, data_dir: str, new_data_dir: str) -> DataFrame:
     """List the orders that were inserted, deleted or changed between the snapshots in two input folders."""
     return snapshots.order_changes(*[read_table(spark, folder, "shop_orders") for folder in (data_dir, new_data_dir)])

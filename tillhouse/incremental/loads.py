@@ -1,23 +1,49 @@
-"""Finding the loads that a table has not seen yet."""
+"""Finding the input that a table has not seen yet.
 
-from collections.abc import Iterator, Sequence
+Progress is kept by file rather than by load stamp, because a file may arrive after newer ones, or after others of its
+own load. New files are first recorded as a numbered delivery, which is then applied in batches by load time.
+"""
+
+import json
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.schemas import LOADED_AT
+from tillhouse.sources.tables import read_files, table_path
+from tillhouse.storage.files import Folder, list_files
+
+Cuts = Callable[[DataFrame], Sequence[datetime]]
 
 
-def loaded_after(position: str | None) -> Column:
-    """Whether a row was loaded after a table's position."""
-    return F.col(LOADED_AT) > moment(datetime.fromisoformat(position)) if position else F.lit(True)
+class Inbox:
+    """An input table's files, and a record in `<output_dir>/deliveries/<table>` of those that a job has taken."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, output_dir: str) -> None:
+        self._spark = spark
+        self._table = table
+        self._path = table_path(spark, data_dir, table)
+        self._record = Folder(spark, f"{output_dir}/deliveries/{table}")
 
-def last_load(rows: DataFrame) -> str:
-    """The position that applying all the rows reaches, which is empty without any."""
-    return _position(rows.agg(F.max(LOADED_AT)).first()[0])
+    def deliveries(self, since: int) -> dict[int, DataFrame]:
+        """Record the files that are new or rewritten as a delivery, and return the rows of all from `since` on."""
+        present = set(list_files(self._spark, [self._path]))
+        taken = {
+            int(name.removesuffix(".json")): set(map(tuple, json.loads(self._record.read_text(name))))
+            for name in self._record.names()
+        }
+        if arrived := present.difference(*taken.values()):
+            number = max([since, *taken]) + 1
+            self._record.create_text(f"{number:010d}.json", json.dumps(sorted(arrived)))
+            taken[number] = arrived
+        return {
+            number: read_files(self._spark, self._path, self._table, sorted(file[0] for file in files & present))
+            for number, files in taken.items()
+            if number >= since and files & present
+        }
 
 
 def even_cuts(rows: DataFrame, batches: int) -> list[datetime]:
@@ -26,20 +52,26 @@ def even_cuts(rows: DataFrame, batches: int) -> list[datetime]:
     return [first + (last - first) * part / batches for part in range(1, batches)] if first else []
 
 
-def pending_batches(
-    rows: DataFrame, position: str | None, cuts: Sequence[datetime] = ()
-) -> Iterator[tuple[DataFrame, str]]:
-    """The rows loaded after `position` in batches, oldest first, each with the position that applying it reaches.
+def pending_batches(inbox: Inbox, position: list | None, cuts: Cuts) -> Iterator[tuple[DataFrame, list]]:
+    """What lies beyond a table's position, which is a delivery and a load time in it, with the positions reached."""
+    delivery, loaded_until = position or (0, None)
+    for number, rows in inbox.deliveries(delivery).items():
+        for batch, reached in load_batches(rows, loaded_until if number == delivery else None, cuts(rows)):
+            yield batch, [number, reached]
+
+
+def load_batches(rows: DataFrame, after: str | None, cuts: Sequence[datetime]) -> Iterator[tuple[DataFrame, str]]:
+    """The rows loaded `after` a time in batches, oldest first, each with its last load time.
 
     A new batch starts at each of the `cuts`. Batches are plain filters on the load stamp, so they reach the scan.
     """
     batch_no = sum(((F.col(LOADED_AT) >= moment(cut)).cast("int") for cut in cuts), F.lit(0))
-    ends = rows.where(loaded_after(position)).groupBy(batch_no.alias("batch_no")).agg(F.max(LOADED_AT))
+    ends = rows.where(_loaded_after(after)).groupBy(batch_no.alias("batch_no")).agg(F.max(LOADED_AT))
     for _, end in sorted(ends.collect()):
-        reached = _position(end)
-        yield rows.where(loaded_after(position) & ~loaded_after(reached)), reached
-        position = reached
+        reached = end.isoformat(timespec="microseconds")
+        yield rows.where(_loaded_after(after) & ~_loaded_after(reached)), reached
+        after = reached
 
 
-def _position(loaded_at: datetime | None) -> str:
-    return loaded_at.isoformat(timespec="microseconds") if loaded_at else ""
+def _loaded_after(loaded_at: str | None) -> Column:
+    return F.col(LOADED_AT) > moment(datetime.fromisoformat(loaded_at)) if loaded_at else F.lit(True)

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period, key_date
-from tillhouse.incremental.loads import last_load, loaded_after
+from tillhouse.incremental.loads import Inbox
 from tillhouse.models import staging
 from tillhouse.models.intermediate import order_items_enriched
 from tillhouse.models.marts import FCT_ORDERS, fct_orders
-from tillhouse.operators.changes import apply_changes, latest
-from tillhouse.operators.combine import broadcast_if_small, union_all
+from tillhouse.operators.changes import diff_snapshots, latest
+from tillhouse.operators.combine import union_all
+from tillhouse.operators.keyset import KeySet, key_set
 from tillhouse.storage.versioned import Position, VersionedTable
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import materialize, release
 
 _CHANGE_COLUMNS = ("update_id", "is_deleted")
 
@@ -69,35 +70,60 @@ class OrderSources:
     order_updates: DataFrame
     line_updates: DataFrame
 
+    def line_owners(self) -> DataFrame:
+        """Each line with every order that it has ever belonged to."""
+        return union_all(lines.select("order_item_id", "order_id") for lines in (self.lines, self.line_updates))
 
-def refresh_order_fact(table: VersionedTable, sources: OrderSources) -> None:
-    """Build the fact from the snapshots if need be, then recompute the orders that unseen updates touch."""
+
+def refresh_order_fact(table: VersionedTable, sources: OrderSources, order_inbox: Inbox, line_inbox: Inbox) -> None:
+    """Build the fact from the snapshots if need be, then recompute the orders that unseen deliveries touch."""
     if not table.exists:
         table.commit(fct_orders(order_items_enriched(sources.lines, sources.orders, sources.daily_rates)))
     # Each feed has its own position, since one may be loaded later than the other.
-    applied = table.position or ["", ""]
-    reached = list(map(max, applied, [last_load(sources.order_updates), last_load(sources.line_updates)]))
-    if reached != applied:
-        touched = materialize(_touched_orders(sources, *applied), "touched-orders")
-        table.replace(touched, _current_fact(sources, touched), reached)
+    orders_applied, lines_applied = table.position or (0, 0)
+    new_headers, orders_reached = _unseen(order_inbox, orders_applied, sources.order_updates)
+    new_lines, lines_reached = _unseen(line_inbox, lines_applied, sources.line_updates)
+    if (orders_reached, lines_reached) == (orders_applied, lines_applied):
+        return
 
+    with key_set(new_lines.select("order_item_id")) as line_ids:
+        by_line = line_ids.pick(sources.line_owners()).select("order_id")
+        with key_set(new_headers.select("order_id").union(by_line)) as touched:
+            changes = materialize(fact_changes(touched.pick(table.read()), _current_fact(sources, touched)), "changes")
+    apply_fact_changes(table, changes, [orders_reached, lines_reached])
+    release(changes)
 
-def _touched_orders(sources: OrderSources, orders_applied: str, lines_applied: str) -> DataFrame:
-    """Orders with a new header update, and every order that a newly updated line has ever belonged to."""
-    new_line_ids = sources.line_updates.where(loaded_after(lines_applied)).select("order_item_id").distinct()
-    owners = union_all(lines.select("order_item_id", "order_id") for lines in (sources.lines, sources.line_updates))
-    by_line = owners.join(broadcast_if_small(new_line_ids), "order_item_id", "left_semi").select("order_id")
-    return sources.order_updates.where(loaded_after(orders_applied)).select("order_id").union(by_line).distinct()
 
+def fact_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Each `order_id` whose fact row differs, with the `old` and the `new` row. Either is null if there is none."""
+    return diff_snapshots(stored, current, "order_id", stored.columns).select("order_id", "old", "new")
 
-def _current_fact(sources: OrderSources, order_ids: DataFrame) -> DataFrame:
-    """The fact rows of some orders after all updates."""
 
-    def current(snapshot: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-        # Updates are narrowed last, since the latest one may move a line away from these orders.
-        changed = apply_changes(snapshot.join(order_ids, "order_id", "left_semi"), updates, key)
-        return changed.join(order_ids, "order_id", "left_semi")
+def apply_fact_changes(table: VersionedTable, changes: DataFrame, position: Position | None = None) -> None:
+    """Swap the old rows of stored `fact_changes` for the new. Only partitions that lose a row are rewritten."""
+    old, new = (changes.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
+    partitions = table.partitions_of(old)
+    unchanged = table.read(partitions).join(changes.select("order_id"), "order_id", "left_anti")
+    table.commit(unchanged.unionByName(new), position, partitions)
+
+
+def _unseen(inbox: Inbox, applied: int, feed: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of the deliveries after the applied one, and the number of the last."""
+    unseen = {number: rows for number, rows in inbox.deliveries(applied).items() if number > applied}
+    return union_all(unseen.values()) if unseen else feed.limit(0), max(unseen, default=applied)
 
-    orders = current(sources.orders, staging.orders(sources.order_updates, keep=_CHANGE_COLUMNS), "order_id")
-    lines = current(sources.lines, staging.order_items(sources.line_updates, keep=_CHANGE_COLUMNS), "order_item_id")
+
+def _current_fact(sources: OrderSources, order_ids: KeySet) -> DataFrame:
+    """The fact rows of some orders after all updates. Only their own updates are shuffled."""
+
+    def current(snapshot: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+        versions = union_all([order_ids.pick(snapshot).withColumn("is_deleted", F.lit(False)), updates])
+        return latest(versions, [key], ["update_id"]).where("NOT is_deleted").drop(*_CHANGE_COLUMNS)
+
+    order_updates = order_ids.pick(staging.orders(sources.order_updates, keep=_CHANGE_COLUMNS))
+    # All updates of a line count, since the latest one may move it away from these orders.
+    line_ids = order_ids.pick(sources.line_owners()).select("order_item_id")
+    line_updates = sources.line_updates.join(line_ids, "order_item_id", "left_semi")
+    lines = current(sources.lines, staging.order_items(line_updates, keep=_CHANGE_COLUMNS), "order_item_id")
+    orders = current(sources.orders, order_updates, "order_id")
     return fct_orders(order_items_enriched(lines, orders, sources.daily_rates))

@@ -90,11 +90,12 @@ def marketing_spend(raw: DataFrame) -> DataFrame:
     )
 
 
-def fx_rates(raw: DataFrame) -> DataFrame:
+def fx_rates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Quotes with typed dates and upper-case codes. Despite its name, `rate_to_usd` is local units per dollar."""
     return raw.select(
         parse_date(F.col("rate_date").cast("string")).alias("rate_date"),
         F.upper("base_currency").alias("base_currency"),
         F.upper("currency").alias("quote_currency"),
         F.col("rate_to_usd").cast("double"),
+        *keep,
     )

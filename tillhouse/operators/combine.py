@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -20,9 +20,13 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     Spark cannot foresee the size of a computed table. By the time that adaptive execution knows it, the large side
     of the join is often being shuffled already.
     """
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in table.dtypes if data_type == "string"]
-    size = table.agg(F.sum(sum(texts, F.lit(8 * (len(table.columns) + 1))))).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if table.agg(size_in_bytes(table)).first()[0] <= max_bytes else table
+
+
+def size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate that tells about how much memory a table of flat columns takes."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string"]
+    return F.zeroifnull(F.sum(sum(texts, F.lit(8 * (len(table.columns) + 1)))))
 
 
 def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,3 +48,10 @@ def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame
     for key, dimension in dimensions.items():
         fact = fact.join(dimension.withColumnRenamed(dimension.columns[0], key), key, "left")
     return fact
+
+
+def join_optional(rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join on a key that is often null. Rows without one go to tasks by other columns, not all to the same."""
+    stand_in = F.xxhash64(*spread_by).cast(rows.schema[key].dataType)
+    matches = (F.coalesce(key, stand_in) == F.col("_other_key")) & F.isnotnull(key)
+    return rows.join(other.withColumnRenamed(key, "_other_key"), matches, "left").drop("_other_key")

@@ -75,6 +75,9 @@ SHOP_FOREIGN_KEYS = {
     "shop_order_items": {"order_id": "shop_orders", "product_id": "shop_products"},
 }
 
+# The snapshots that have a feed of later changes.
+CHANGE_FEEDS = {"shop_orders": "order_updates", "shop_order_items": "order_item_updates"}
+
 # The tables that the warehouse is built from, with the system that each comes from.
 RAW_TABLES = {**dict.fromkeys(SHOP_TABLES, "postgres"), "web_events": "s3", "marketing_spend": "s3", "fx_rates": "api"}
 

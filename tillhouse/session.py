@@ -43,7 +43,7 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def job(function: Callable[Concatenate[SparkSession, P], T]) -> Callable[Concatenate[SparkSession, P], T]:
-    """Mark an entry point, which applies the job settings before it starts. Nothing below it leaves a setting changed."""
+    """Mark an entry point, which applies the job settings first. Nothing below it leaves a setting changed."""
 
     @wraps(function)
     def with_settings(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> T:
@@ -74,6 +74,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def settled(report: DataFrame) -> DataFrame:
+    """Compute a report with a fixed, small number of rows now, so that it no longer depends on its inputs."""
+    return local_table(report.sparkSession, report.collect(), report.schema.toNullable().toDDL())
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill the slots that large ones leave free."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

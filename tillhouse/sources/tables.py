@@ -4,19 +4,14 @@ That is either an input folder, which holds each table as a Parquet file or fold
 output folder of a load, whose raw layer then stands in for the seven raw tables.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.functions.dates import Period
-from tillhouse.session import apply_job_settings
 from tillhouse.storage.catalog import RAW
 from tillhouse.storage.files import Folder
 
-# Below this size, a year of daily partitions would hold files of a few megabytes each.
-DAILY_PARTITIONS_FROM_BYTES = 4 * 2**30
-
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies."""
@@ -26,11 +21,18 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with its declared schema."""
-    apply_job_settings(spark)
     path = table_path(spark, data_dir, table)
+    return read_files(spark, path, table, [path])
+
+
+def read_files(spark: SparkSession, path: str, table: str, files: Sequence[str]) -> DataFrame:
+    """Some files of the table that lies at `path`, with its declared schema."""
+    # Naming the table's folder keeps any columns that it is partitioned by.
+    is_part = files[0] != path and files[0].startswith(f"{Folder(spark, path).absolute()}/")
+    reader = spark.read.option("basePath", path) if is_part else spark.read
     if path.endswith(".parquet"):
-        return spark.read.schema(schemas.ddl(table)).parquet(path)
-    landed = spark.read.schema(schemas.ddl(table).replace("timestamp_ntz", "string").upper()).parquet(path)
+        return reader.schema(schemas.ddl(table)).parquet(*files)
+    landed = reader.schema(schemas.ddl(table).replace("timestamp_ntz", "string").upper()).parquet(*files)
     return landed.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schemas.columns(table).items()])
 
 
@@ -39,15 +41,8 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> di
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
-def fitting_period(spark: SparkSession, data_dir: str, table: str) -> Period:
-    """How to partition what is stored from a table: by day if the table is large, else by month."""
-    is_large = Folder(spark, table_path(spark, data_dir, table)).size() >= DAILY_PARTITIONS_FROM_BYTES
-    return "day" if is_large else "month"
-
-
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """An input table as a stream of its files. A backlog is taken in several batches, so a stop loses little work."""
-    apply_job_settings(spark)
     reader = spark.readStream.schema(schemas.ddl(table)).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a single file unless it is named by a pattern, which suits a folder just as well.
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")

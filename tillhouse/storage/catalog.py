@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +17,21 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class Catalog:
-    """The warehouse's part of the session catalog: one schema per layer, with its files under `root/<schema>`."""
+    """The warehouse's part of the session catalog: one schema per layer, with its files under `root/<layer>`.
+
+    Warehouses that share a catalog keep their schemas apart by a `prefix`.
+    """
 
     spark: SparkSession
     root: str
+    prefix: str = ""
 
     def schema(self, layer: str | None) -> str:
         """A layer's schema: its trimmed name, or the session's default schema if there is none."""
-        return (layer or "").strip() or self.spark.catalog.currentDatabase()
+        return self.prefix + ((layer or "").strip() or self.spark.catalog.currentDatabase())
 
     def table(self, name: str, layer: str | None) -> DataFrame:
-        """A stored table, read by name."""
+        """A stored table or a permanent view, read by name."""
         return self.spark.table(f"{self.schema(layer)}.{name}")
 
     def view(self, name: str, layer: str | None) -> DataFrame:
@@ -54,6 +59,14 @@ class Catalog:
         df.createOrReplaceTempView(self._view_name(name, layer))
         return self.view(name, layer)
 
+    def define_view(self, sql: str, name: str, layer: str | None) -> DataFrame:
+        """Make sure that a permanent view with this definition exists, and return it."""
+        view, known = f"{self._create_schema(layer)}.{name}", self.spark.catalog
+        version = f"Definition {sha256(sql.encode()).hexdigest()[:16]}"
+        if not known.tableExists(view) or known.getTable(view).description != version:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{version}' AS {sql}")
+        return self.table(name, layer)
+
     def attach(self, name: str, layer: str | None) -> DataFrame:
         """Make an unpartitioned table that an earlier session stored under this root readable by name again."""
         schema = self._create_schema(layer)
@@ -68,9 +81,9 @@ class Catalog:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{path}}", path=self._location(schema))
         return schema
 
-    def _location(self, *parts: str) -> str:
+    def _location(self, schema: str, *parts: str) -> str:
         # The catalog would take a relative path to lie inside Spark's own warehouse folder.
-        return "/".join([Folder(self.spark, self.root).absolute(), *parts])
+        return "/".join([Folder(self.spark, self.root).absolute(), schema.removeprefix(self.prefix), *parts])
 
     def _view_name(self, name: str, layer: str | None) -> str:
         return f"{self.schema(layer)}__{name}"

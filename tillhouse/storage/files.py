@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes in the folder and below it."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._path_of(self._path, name))
@@ -50,3 +47,11 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path_of(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name}")
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+    """The path, size and time of last change of every data file at or below the paths. No file is opened."""
+    if not paths:
+        return []
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return sorted(map(tuple, files.selectExpr("path", "length", "unix_millis(modificationTime)").collect()))

@@ -4,7 +4,7 @@ Overwriting a Parquet partition deletes it before its replacement is in place. I
 partitions that it changes into a new folder, and then adds one small file that lists the current folders and says
 how far the input has been applied. A batch that stops before that file exists has changed nothing.
 
-    <path>/data/<batch>/day=20250309/part-....parquet
+    <path>/data/batch=7-1a2b3c4d/day=20250309/part-....parquet
     <path>/commits/0000000007.json
 
 A table has one writer at a time. Nothing is ever deleted; `superseded` lists what a retention job may remove.
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import Period, period_key
-from tillhouse.operators.combine import broadcast_if_small
-from tillhouse.session import cached, local_table
+from tillhouse.operators.keyset import key_set
+from tillhouse.session import local_table
 from tillhouse.storage.files import Folder
 
-Position = int | str | list[str]
+Position = int | str | list[int | str]
 
 # A partition that batches have added to this many times is rewritten in one piece.
 MAX_FOLDERS_PER_PARTITION = 48
@@ -32,17 +32,24 @@ _UNDATED = "undated"
 
 
 class VersionedTable:
-    """A table partitioned by the day or month of `dated_by`. An existing table keeps the period it was made with."""
+    """A table partitioned by the day or month of `split_by` or, if `layout` is a number, into that many hash buckets.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: Column, period: Period = "day") -> None:
+    An existing table keeps the layout that it was made with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Column, layout: Period | int) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._dated_by = dated_by
         self._commits = Folder(spark, f"{path}/commits")
-        self._state = {"version": 0, "period": period, "position": None, "partitions": {}}
+        self._state = {"version": 0, "layout": layout, "position": None, "partitions": {}}
         if names := self._commits.names():
             self._state = json.loads(self._commits.read_text(names[-1]))
+        if isinstance(layout := self._state["layout"], int):
+            self._column, key = "bucket", F.pmod(F.xxhash64(split_by), F.lit(layout))
+        else:
+            self._column, key = layout, period_key(split_by, layout)
+        self._partition = F.coalesce(key.cast("string"), F.lit(_UNDATED))
 
     @property
     def exists(self) -> bool:
@@ -51,7 +58,7 @@ class VersionedTable:
 
     @property
     def position(self) -> Position | None:
-        """How far the input has been applied: a stream's batch number, or the last load time of each feed as text."""
+        """How far the input has been applied, such as a stream's batch number or the time of a snapshot."""
         return self._state["position"]
 
     def has_applied(self, position: Position | None) -> bool:
@@ -60,34 +67,40 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the named ones."""
+        return self.scan(partitions).drop(self._column)
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, with the number of each row's `day`, `month` or `bucket`. A filter on that skips folders."""
         folders = self._folders(self._state["partitions"] if partitions is None else partitions)
         if not folders:
-            return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+            return local_table(self._spark, [], f"{self._schema}, {self._column} int")
+        reader = self._spark.read.schema(f"{self._schema}, batch string, {self._column} string")
+        rows = reader.option("basePath", f"{self._path}/data").parquet(*folders)
+        return rows.drop("batch").withColumn(self._column, F.col(self._column).try_cast("int"))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that rows belong in. There is at most one per day."""
-        return {name for (name,) in rows.select(self._partition()).distinct().collect()}
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
     def commit(self, rows: DataFrame, position: Position | None = None, replacing: Collection[str] = ()) -> None:
         """Add rows and drop the earlier content of some partitions, in one step. A replayed position is ignored."""
         if self.has_applied(position):
             return
-        version, period = self._state["version"] + 1, self._state["period"]
-        batch = f"{version}-{uuid4().hex[:8]}"
+        version, column = self._state["version"] + 1, self._column
+        batch = f"batch={version}-{uuid4().hex[:8]}"
         folder = f"{self._path}/data/{batch}"
         kept = {name: batches for name, batches in self._state["partitions"].items() if name not in replacing}
         partitions = {name: batches for name, batches in kept.items() if len(batches) < MAX_FOLDERS_PER_PARTITION}
         rows = rows.to(StructType.fromDDL(self._schema))
         if fragmented := kept.keys() - partitions.keys():
             rows = rows.unionByName(self.read(fragmented))
-        rows.withColumn(period, self._partition()).hint("rebalance", period).write.partitionBy(period).parquet(folder)
+        rows.withColumn(column, self._partition).hint("rebalance", column).write.partitionBy(column).parquet(folder)
 
         for entry in Folder(self._spark, folder).names():
-            name = entry.removeprefix(f"{period}=")
+            name = entry.removeprefix(f"{column}=")
             partitions[name] = [*partitions.get(name, []), batch]
         reached = self.position if position is None else position
-        state = {"version": version, "period": period, "position": reached, "partitions": partitions}
+        state = self._state | {"version": version, "position": reached, "partitions": partitions}
         self._commits.create_text(f"{version:010d}.json", json.dumps(state))
         self._state = state
 
@@ -108,14 +121,10 @@ class VersionedTable:
         if not self._state["partitions"]:
             self.commit(resolve(self.read()), position)
             return
-        same_key = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in keys.columns]
-        with cached(keys.distinct().toDF(*[f"_{column}" for column in keys.columns])) as distinct_keys:
-            wanted = broadcast_if_small(distinct_keys)
-            candidates = self.read(within).where(_in_id_range(distinct_keys.toDF(*keys.columns)))
-            touched = self.partitions_of(candidates.join(wanted, same_key, "left_semi"))
+        with key_set(keys) as wanted:
+            touched = self.partitions_of(wanted.pick(self.read(within)))
             stored = self.read(touched)
-            resolved = resolve(stored.join(wanted, same_key, "left_semi"))
-            self.commit(stored.join(wanted, same_key, "left_anti").unionByName(resolved), position, touched)
+            self.commit(wanted.omit(stored).unionByName(resolve(wanted.pick(stored))), position, touched)
 
     def replace(self, keys: DataFrame, rows: DataFrame, position: Position | None = None) -> None:
         """Delete the stored rows that match `keys` and add `rows`."""
@@ -132,26 +141,13 @@ class VersionedTable:
         written = []
         for batch in Folder(self._spark, data).names():
             # A batch with a higher number may be in the making.
-            if int(batch.split("-")[0]) <= self._state["version"]:
+            if int(batch.removeprefix("batch=").split("-")[0]) <= self._state["version"]:
                 written += [f"{data}/{batch}/{entry}" for entry in Folder(self._spark, f"{data}/{batch}").names()]
         return [folder for folder in written if folder not in current]
 
-    def _partition(self) -> Column:
-        key = period_key(self._dated_by, self._state["period"])
-        return F.coalesce(key.cast("string"), F.lit(_UNDATED))
-
     def _folders(self, partitions: Collection[str]) -> list[str]:
         return [
-            f"{self._path}/data/{batch}/{self._state['period']}={name}"
+            f"{self._path}/data/{batch}/{self._column}={name}"
             for name in sorted(partitions)
             for batch in self._state["partitions"].get(name, [])
         ]
-
-
-def _in_id_range(keys: DataFrame) -> Column:
-    """A filter that all rows with these keys pass. Ids follow time roughly, so it lets a scan skip most old files."""
-    in_range = F.lit(True)
-    for name in (name for name, data_type in keys.dtypes if data_type == "bigint"):
-        low, high = keys.agg(F.min(name), F.max(name)).first()
-        in_range &= F.col(name).between(low, high) | F.col(name).isNull()
-    return in_range

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Events arrive days late and must still count, so nothing here sets a watermark. State that would then grow without
-bound lives in dated tables instead of the state store. Every table records the last micro-batch it took, so a batch
-that Spark replays after a stop is not applied twice.
+Events arrive days late and must still count, so nothing here sets a watermark. Rows that must be remembered live in
+dated tables, and only small summaries per key in the state store. Every table records the last micro-batch it took,
+so a batch that Spark replays after a stop is not applied twice.
 """

@@ -2,28 +2,35 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import Period, hour_start
 from tillhouse.models import staging
 from tillhouse.models.intermediate import timed_events
-from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import cached
 from tillhouse.streaming.feed import TableFeed
 
-# At least the hour by which events are summarised: a span this long cannot lie between an hour's first and last
-# checkout without holding one of them.
+# The same hour by which checkouts are summarised: a span this long cannot lie between an hour's first and last
+# checkout without holding one of them, and it touches two hours at most.
 _TIME_TO_CHECK_OUT = timedelta(hours=1)
 
+_CARTS = "session_id string, customer_id bigint, first_cart_at timestamp_ntz, last_cart_at timestamp_ntz"
+_CHECKOUTS = "session_id string, hour timestamp_ntz, first_checkout_at timestamp_ntz, last_checkout_at timestamp_ntz"
 
-def session_hours(events: DataFrame) -> DataFrame:
-    """Per session and hour, the lowest customer and the first and last cart addition and checkout."""
+
+def session_progress(events: DataFrame) -> DataFrame:
+    """The lowest customer and the first and last cart addition and checkout.
+
+    There is a row per session, whose `hour` is null, and one for each hour in which the session checked out.
+    """
     cart_at = F.when(F.col("event_type") == "add_to_cart", F.col("event_at"))
     checkout_at = F.when(F.col("event_type") == "checkout", F.col("event_at"))
     return (
         timed_events(events, "session_id")
-        .groupBy("session_id", hour_start(F.col("event_at")).alias("hour_start"))
+        .withColumn("hour", F.explode(F.array_distinct(F.array(F.lit(None), hour_start(checkout_at)))))
+        .groupBy("session_id", "hour")
         .agg(
             F.min("customer_id").alias("customer_id"),
             F.min(cart_at).alias("first_cart_at"),
@@ -34,41 +41,39 @@ def session_hours(events: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_carts(hours: DataFrame) -> DataFrame:
-    """The sessions without a checkout in the hour from their last cart addition. Hours may come in several parts."""
-    last_cart = F.max("last_cart_at").over(Window.partitionBy("session_id"))
-    deadline = last_cart + F.lit(_TIME_TO_CHECK_OUT)
-    first, last = F.col("first_checkout_at"), F.col("last_checkout_at")
-    in_time = first.between(last_cart, deadline) | last.between(last_cart, deadline)
-    sessions = (
-        hours.withColumn("in_time", in_time)
-        .groupBy("session_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("first_cart_at").alias("first_cart_at"),
-            F.max("last_cart_at").alias("last_cart_at"),
-            F.count_if("in_time").alias("checkouts"),
-        )
-    )
-    return sessions.where(F.col("last_cart_at").isNotNull() & (F.col("checkouts") == 0)).drop("checkouts")
-
-
 class AbandonedCartFeed(TableFeed):
-    """Keeps hourly summaries of all sessions, and judges anew the sessions that a batch touches."""
+    """Judges anew the sessions that a batch touches.
+
+    Spark's state store keeps each session's progress by key. That tells a batch on which days to look for checkouts
+    and for earlier verdicts, so it reads no others, however late its events are.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
         super().__init__(spark, folder, period)
-        carts = "session_id string, customer_id bigint, first_cart_at timestamp_ntz, last_cart_at timestamp_ntz"
-        hours = f"{carts}, first_checkout_at timestamp_ntz, last_checkout_at timestamp_ntz, hour_start timestamp_ntz"
-        self._hours = self._table("session_hours", hours, F.col("hour_start"))
-        self._carts = self._table("abandoned_carts", carts, F.col("first_cart_at"))
+        self._checkouts = self._table("checkout_hours", _CHECKOUTS, F.col("hour"))
+        self._carts = self._table("abandoned_carts", _CARTS, F.col("first_cart_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(session_hours(staging.web_events(batch))) as hours:
-            self._hours.commit(hours, batch_id)
-            sessions = hours.select("session_id").distinct()
-            history = self._hours.read().join(broadcast_if_small(sessions), "session_id", "left_semi")
-            self._carts.replace(sessions, abandoned_carts(history), batch_id)
+        first_cart, last_cart = F.col("first_cart_at"), F.col("last_cart_at")
+        deadline = last_cart + F.lit(_TIME_TO_CHECK_OUT)
+        first, last = (F.col(f"{end}_checkout_at").between(last_cart, deadline) for end in ("first", "last"))
+        with cached(batch) as progress:
+            self._checkouts.commit(progress.where(F.isnotnull("hour")), batch_id)
+            carts = progress.where(F.isnull("hour") & last_cart.isNotNull())
+            carts = carts.select("session_id", "customer_id", first_cart, last_cart)
+
+            due = carts.withColumn("hour", F.explode(F.array(hour_start(last_cart), hour_start(deadline))))
+            checkouts = self._checkouts.read(self._checkouts.partitions_of(due))
+            checked_out = due.join(checkouts, ["session_id", "hour"]).where(first | last).select("session_id")
+            abandoned = carts.join(checked_out, "session_id", "left_anti")
+
+            # An earlier verdict is dated by one of the session's cart additions.
+            days = F.explode(F.sequence(first_cart.cast("date"), last_cart.cast("date"))).alias("first_cart_at")
+            within = self._carts.partitions_of(carts.select(days))
+            self._carts.merge(carts.select("session_id"), lambda _: abandoned, batch_id, within)
 
     def result(self) -> DataFrame:
         return self._carts.read()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super()._writer(session_progress(staging.web_events(stream)))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.defaults import EVENT_TYPES
-from tillhouse.functions.dates import Period, hour_start, period_key
+from tillhouse.functions.dates import Period, hour_start
 from tillhouse.models import marts, staging
 from tillhouse.models.intermediate import timed_events
-from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.operators.combine import broadcast_if_small, join_optional
 from tillhouse.schemas import LOADED_AT
 from tillhouse.session import cached
 from tillhouse.streaming.feed import Feed, TableFeed
@@ -21,16 +22,19 @@ _STAGED_EVENTS = (
 
 
 class EventFactFeed(Feed):
-    """Appends every arriving event to the web event fact. Spark's own file sink makes that happen exactly once."""
+    """Appends every arriving event to the web event fact, which has a folder per event day.
+
+    Spark's own file sink makes that happen exactly once.
+    """
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(marts.FCT_WEB_EVENTS).parquet(f"{self.folder}/fct_web_events")
-        return stored.drop(self.period)
+        schema = StructType.fromDDL(marts.FCT_WEB_EVENTS)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/fct_web_events").select(*schema.names)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        fact = marts.fct_web_events(staging.web_events(stream))
-        writer = fact.withColumn(self.period, period_key(F.col("event_at"), self.period)).writeStream
-        return writer.format("parquet").partitionBy(self.period).option("path", f"{self.folder}/fct_web_events")
+        # Gathers a quiet day's rows into one file, and spreads a busy day over many tasks.
+        writer = marts.fct_web_events(staging.web_events(stream)).hint("rebalance", "event_date_key").writeStream
+        return writer.format("parquet").partitionBy("event_date_key").option("path", f"{self.folder}/fct_web_events")
 
 
 class DistinctEventFeed(TableFeed):
@@ -119,4 +123,4 @@ class ValidationFeed(TableFeed):
             .otherwise("ok")
         )
         events = staging.web_events(batch.withColumn("raw", F.struct("*")), keep=["raw"])
-        return events.join(self._known, "customer_id", "left").withColumn("verdict", verdict)
+        return join_optional(events, self._known, "customer_id", spread_by=["raw"]).withColumn("verdict", verdict)

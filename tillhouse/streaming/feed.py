@@ -16,10 +16,9 @@ BEFORE_FIRST_BATCH = -1
 class Feed(ABC):
     """Output in one folder, kept current from a stream. The stream's checkpoint lies beside it."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.period = period
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -50,7 +49,8 @@ class TableFeed(Feed):
     """A feed that takes each micro-batch into versioned tables."""
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
-        super().__init__(spark, folder, period)
+        super().__init__(spark, folder)
+        self.period = period
         self._tables: list[VersionedTable] = []
 
     @abstractmethod

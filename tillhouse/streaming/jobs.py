@@ -1,49 +1,63 @@
-"""Streams that consume what has arrived and stop. Run again with the same `output_dir`, a job takes the new files."""
+"""Streams that consume what has arrived and stop. Run again with the same `output_dir`, a job takes the new files.
+
+A `period` sets how new tables are partitioned. Existing tables keep their layout.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import Period
 from tillhouse.models.warehouse import inputs
-from tillhouse.sources.tables import fitting_period, stream_table
+from tillhouse.session import job
+from tillhouse.sources.tables import stream_table
 from tillhouse.storage.workspace import new_folder
 from tillhouse.streaming.carts import AbandonedCartFeed
 from tillhouse.streaming.events import DistinctEventFeed, EventFactFeed, HourlyTrafficFeed, ValidationFeed
 from tillhouse.streaming.orders import CheckoutOrderFeed, DailyRevenueFeed, OrderStatusFeed, checkouts_and_orders
 
 
+@job
 def stream_fct_web_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving clickstream files to the web event fact, every row exactly once."""
-    period = fitting_period(spark, data_dir, "web_events")
-    feed = EventFactFeed(spark, _folder(spark, output_dir, "event_fact"), period)
+    feed = EventFactFeed(spark, _folder(spark, output_dir, "event_fact"))
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "day"
+) -> DataFrame:
     """Store arriving events without the copies that retries send; corrections stay."""
-    period = fitting_period(spark, data_dir, "web_events")
     feed = DistinctEventFeed(spark, _folder(spark, output_dir, "event_dedup"), period)
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
+@job
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count arriving events by the hour they happened in and their type, however late they come."""
     feed = HourlyTrafficFeed(spark, _folder(spark, output_dir, "hourly_traffic"))
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
-def stream_abandoned_carts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_abandoned_carts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "day"
+) -> DataFrame:
     """Maintain the list of sessions that did not check out within an hour of last adding to the cart."""
-    period = fitting_period(spark, data_dir, "web_events")
     feed = AbandonedCartFeed(spark, _folder(spark, output_dir, "carts"), period)
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
-def stream_event_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_event_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "day"
+) -> DataFrame:
     """Sort arriving events into a clean table and a quarantine, and count the verdicts per load day."""
-    folder, period = _folder(spark, output_dir, "validation"), fitting_period(spark, data_dir, "web_events")
+    folder = _folder(spark, output_dir, "validation")
     feed = ValidationFeed(spark, folder, *inputs(spark, data_dir, "shop_customers"), period)
     return feed.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
+@job
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add arriving order lines to the revenue of their day and currency."""
     orders, rates = inputs(spark, data_dir, "stg_orders", "int_fx_daily_rates")
@@ -51,16 +65,21 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
     return feed.catch_up(stream_table(spark, data_dir, "shop_order_items"))
 
 
-def stream_order_status_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_order_status_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "month"
+) -> DataFrame:
     """Maintain the number of orders per day and status while changes move orders between them."""
-    folder, period = _folder(spark, output_dir, "order_status"), fitting_period(spark, data_dir, "shop_orders")
+    folder = _folder(spark, output_dir, "order_status")
     feed = OrderStatusFeed(spark, folder, *inputs(spark, data_dir, "stg_orders"), period)
     return feed.catch_up(stream_table(spark, data_dir, "order_updates"))
 
 
-def stream_checkout_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_checkout_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "day"
+) -> DataFrame:
     """Pair arriving checkouts with the orders that follow within half an hour, which exposes failed checkouts."""
-    period = fitting_period(spark, data_dir, "shop_orders")
     feed = CheckoutOrderFeed(spark, _folder(spark, output_dir, "checkouts"), period)
     events, orders = (stream_table(spark, data_dir, table) for table in ("web_events", "shop_orders"))
     return feed.catch_up(checkouts_and_orders(events, orders))

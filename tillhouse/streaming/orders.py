@@ -10,7 +10,8 @@ from tillhouse.functions.dates import Period
 from tillhouse.incremental.orders import after_updates, merge_updates, orders_table, store_snapshot
 from tillhouse.models import staging
 from tillhouse.models.intermediate import order_items_enriched
-from tillhouse.operators.combine import broadcast_if_small, union_all
+from tillhouse.operators.combine import union_all
+from tillhouse.operators.keyset import key_set
 from tillhouse.operators.timeline import asof_join
 from tillhouse.session import cached
 from tillhouse.streaming.feed import BEFORE_FIRST_BATCH, TableFeed
@@ -66,9 +67,8 @@ class OrderStatusFeed(TableFeed):
         self._totals = self._table("status_totals", schema, F.col("order_date"), "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        order_ids = broadcast_if_small(batch.select("order_id").distinct())
         # The totals go first: once the orders have taken the batch, their earlier state is gone.
-        with cached(self._orders.read().join(order_ids, "order_id", "left_semi")) as before:
+        with key_set(batch.select("order_id")) as order_ids, cached(order_ids.pick(self._orders.read())) as before:
             change = self._counted(before, -1).union(self._counted(after_updates(before, batch), 1))
             add_to_totals(self._totals, change, self._KEY, batch_id)
             merge_updates(self._orders, batch, batch_id, within=self._orders.partitions_of(before))
