@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tillhouse.operators.timeline import CROWDED_PROBES, Measure, asof_join, running, sessionize, with_next
+from tillhouse.operators.timeline import Measure, asof_join, running, sessionize, with_next
 from tillhouse.session import local_table
 
 
@@ -16,7 +16,7 @@ def random_events(seed, count, keys):
     random = Random(seed)
 
     def moment():
-        return datetime(2025, 3, 9) + timedelta(
+        return datetime(2025, 3, 8, 20) + timedelta(
             minutes=10 * random.randrange(50), microseconds=random.choice([0, 0, 0, 1, -1])
         )
 
@@ -66,10 +66,10 @@ def test_asof_join(events, probes, direction, within):
 
 def test_a_crowd_of_equal_probes_is_answered_in_full(spark, events, probes):
     key, at, value = min(EVENTS)
-    crowd = local_table(spark, [(key, at, -1)] * (CROWDED_PROBES + 1), probes.schema.toDDL())
+    crowd = local_table(spark, [(key, at, -1)] * 10_001, probes.schema.toDDL())
     uncrowded = asof_join(probes, events, ["key"], "asked_at", "at").collect()
     joined = asof_join(probes.union(crowd), events, ["key"], "asked_at", "at")
-    assert_rows(joined, uncrowded + [(key, at, -1, at, value)] * (CROWDED_PROBES + 1))
+    assert_rows(joined, uncrowded + [(key, at, -1, at, value)] * 10_001)
 
 
 def test_successors(events):

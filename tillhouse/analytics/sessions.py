@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_slice
 from tillhouse.models.intermediate import timed_events
 from tillhouse.operators.timeline import SLICE_SECONDS, Measure, asof_join, sessionize
+from tillhouse.storage.workspace import materialize
 
 
 def time_of(event_type: str) -> Column:
@@ -107,14 +108,13 @@ def backfill_customers(events: DataFrame) -> DataFrame:
 
     `resolution` says which: `own`, `earlier`, `later` or `none`.
     """
-    rows = events.select("event_id", "session_id", "event_at", "customer_id")
+    rows = materialize(events.select("event_id", "session_id", "event_at", "customer_id"), "parsed-events")
     is_known = F.col("customer_id").isNotNull()
     is_open = ~is_known & F.col("session_id").isNotNull() & F.col("event_at").isNotNull()
     unchanged = rows.where(~is_open).withColumn("resolution", F.when(is_known, "own").otherwise("none"))
 
-    anonymous = timed_events(rows.where(~is_known), "session_id").drop("customer_id")
-    signed_in = timed_events(rows, "session_id", "customer_id")
-    sightings = signed_in.select("session_id", F.col("event_at").alias("seen_at"), "customer_id")
+    anonymous = rows.where(is_open).drop("customer_id")
+    sightings = rows.select("session_id", F.col("event_at").alias("seen_at"), "customer_id").dropna()
     nearest = asof_join(anonymous, sightings, ["session_id"], "event_at", "seen_at", direction="backward_else_forward")
     seen_at = F.col("seen_at")
     resolution = F.when(seen_at.isNull(), "none").when(seen_at <= F.col("event_at"), "earlier").otherwise("later")

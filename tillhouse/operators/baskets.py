@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import broadcast_if_small, union_all
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import advance, materialize
 
 TILE_SIZE = 256
 
@@ -127,7 +127,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) ->
         if found[-1].isEmpty():
             break
         extensible = grown.where(F.size("rest") > 0).join(found[-1], "items", "left_semi")
-        growing = materialize(_weights(extensible, "items", "rest"), "growing-sets")
+        growing = advance(growing, _weights(extensible, "items", "rest"), "growing-sets")
     return union_all(found).select(
         "items", F.col("weight").alias("basket_count"), (F.col("weight") / basket_count).alias("support")
     )

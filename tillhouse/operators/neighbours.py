@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import top_k
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import advance, materialize
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,7 +78,7 @@ def _best_matches(vectors: DataFrame, wanted: int, slack: float, block_size: int
     while not is_settled:
         order += 1
         both = best.join(matches_in(order).toDF("first_id", "found"), "first_id")
-        best = materialize(both.select("first_id", merged.alias("matches"), improved.alias("improved")), "matches")
+        best = advance(best, both.select("first_id", merged.alias("matches"), improved.alias("improved")), "matches")
         is_settled = best.agg(F.avg("improved")).first()[0] < _SETTLED_SHARE
     return best
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import TILE_SIZE, Cooccurrence, cooccurrence
 from tillhouse.operators.combine import union_all
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import advance, materialize
 
 _MAX_GIANTS = 8
 _STEPS_PER_CHECKPOINT = 8
@@ -38,10 +38,11 @@ def pagerank(
     ranks = nodes.select("item", start.alias("rank"), start.alias("previous"))
     momentum, change = _chebyshev_weights(damping), math.inf
     while change > tolerance:
+        stored = ranks
         # The steps of one plan share a single shuffle of the routes.
         for weight in islice(momentum, _STEPS_PER_CHECKPOINT):
             ranks = _step(ranks, routes, hubs, damping, weight)
-        ranks = materialize(ranks, "ranks")
+        ranks = advance(stored, ranks, "ranks")
         change = ranks.agg(F.expr("max(abs(rank - previous) / greatest(rank, 1))")).first()[0] or 0.0
     score = F.col("rank") / ranks.agg(F.sum("rank")).first()[0]
     return nodes.join(ranks, "item").select("item", "neighbours", score.alias("score"))

@@ -1,8 +1,8 @@
 """Operators on events in time order: running totals, as-of joins, successors and sessions.
 
-A plain window by key would sort a hot key's whole history in one task. Here each key's history is cut into slices
-of time that are handled apart. What one slice must know of the others travels through a second window with one
-row per slice, so no task grows with the number of a key's events. Keys and times must not be null.
+A plain window by key would sort a hot key's whole history in one task. Here events are first reduced to instants, and
+each key's instants are cut into minutes that are handled apart. What a minute must know of the others travels through
+a window over the minutes of its day, and another over days. Keys and times must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slice
 from tillhouse.operators.combine import union_all
-from tillhouse.storage.workspace import materialize
 
-SLICE_SECONDS = 3600
-
-# A slice with more probes than this is too crowded to sort them all in one task.
-CROWDED_PROBES = 10_000
+SLICE_SECONDS = 60
+_SLICES_PER_DAY = 24 * 3600 // SLICE_SECONDS
 
 
 @dataclass(frozen=True)
@@ -50,35 +47,15 @@ def running(
     """Give each probe the measures of all events of its key up to its time, or from its time on if `reverse`.
 
     Events at the probe's very time count if `inclusive`. Probes and events are merged in time order and never
-    paired, so the cost is that of a sort. Events are first reduced to one row per instant, and so are probes if
-    they crowd into one slice.
+    paired, so the cost is that of a sort. Probes of one instant ask once, and meet their answer in a join that
+    adaptive execution splits where they crowd.
     """
-    probed_slice = F.xxhash64(*key, time_slice(F.col(probe_at), SLICE_SECONDS))
-    if probes.groupBy(probed_slice).count().where(F.col("count") > CROWDED_PROBES).isEmpty():
-        return _merge_in_time(probes, events, key, probe_at, event_at, measures, inclusive, reverse)
-    # Each input task asks once per instant and gets its own copy of the answer, which keeps the join spread out.
-    salted = materialize(probes.withColumn("_salt", F.spark_partition_id()), "probes")
-    asked = salted.select(*key, probe_at, "_salt").distinct()
-    answers = _merge_in_time(asked, events, key, probe_at, event_at, measures, inclusive, reverse)
-    return salted.join(answers, asked.columns).select(*probes.columns, *measures)
-
-
-def _merge_in_time(
-    probes: DataFrame,
-    events: DataFrame,
-    key: Sequence[str],
-    probe_at: str,
-    event_at: str,
-    measures: Mapping[str, Measure],
-    inclusive: bool,
-    reverse: bool,
-) -> DataFrame:
     in_order = F.desc_nulls_first if reverse else F.asc_nulls_first
     instants = events.groupBy(*key, F.col(event_at).alias("_at")).agg(
         *[measure.aggregate.alias(name) for name, measure in measures.items()], F.lit(False).alias("_probe")
     )
-    timeline = union_all([instants, probes.withColumns({"_at": F.col(probe_at), "_probe": F.lit(True)})])
-    timeline = timeline.withColumn("_slice", time_slice(F.col("_at"), SLICE_SECONDS))
+    asked = probes.select(*key, F.col(probe_at).alias("_at")).dropna().distinct().withColumn("_probe", F.lit(True))
+    timeline = union_all([instants, asked]).withColumn("_slice", time_slice(F.col("_at"), SLICE_SECONDS))
 
     # An opening row has no time, so it sorts before everything else in its slice.
     so_far = (
@@ -86,32 +63,41 @@ def _merge_in_time(
         .orderBy(in_order("_at"), F.asc("_probe") if inclusive else F.desc("_probe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        union_all([timeline, _opening_rows(timeline, key, measures, in_order("_slice"))])
+    answers = (
+        union_all([timeline, _opening_rows(timeline, key, measures, in_order)])
         .withColumns({name: measure.combine(name).over(so_far) for name, measure in measures.items()})
         .where("_probe")
-        .select(*probes.columns, *measures)
+        .select(*key, F.col("_at").alias(probe_at), *measures)
     )
+    return probes.join(answers, [*key, probe_at], "left").select(*probes.columns, *measures)
 
 
-def _opening_rows(timeline: DataFrame, key: Sequence[str], measures: Mapping[str, Measure], order: Column) -> DataFrame:
+def _opening_rows(
+    timeline: DataFrame, key: Sequence[str], measures: Mapping[str, Measure], in_order: Callable[[str], Column]
+) -> DataFrame:
     """For each slice that holds a probe, one row with the measures of the slices before it."""
-    slices = timeline.groupBy(*key, "_slice").agg(
-        F.bool_or("_probe").alias("_probed"),
-        *[measure.combine(name).alias(name) for name, measure in measures.items()],
-        *[measure.fallback(name).alias(f"_{name}") for name, measure in measures.items() if measure.fallback],
-    )
-    by_key = Window.partitionBy(*key).orderBy(order)
+    fallbacks = {f"_{name}": measure.fallback for name, measure in measures.items() if measure.fallback}
 
-    def carried(name: str, measure: Measure) -> Column:
-        before = measure.combine(name).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
-        if measure.fallback is None:
-            return before
-        whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.coalesce(before, measure.fallback(f"_{name}").over(whole))
+    def summarised(rows: DataFrame, period: str) -> DataFrame:
+        return rows.groupBy(*key, period).agg(
+            F.bool_or("_probe").alias("_probe"),
+            *[measure.combine(name).alias(name) for name, measure in measures.items()],
+            *[fallback(name).alias(name) for name, fallback in fallbacks.items()],
+        )
+
+    def carried(rows: DataFrame, within: Sequence[str], period: str) -> DataFrame:
+        ordered = Window.partitionBy(*key, *within).orderBy(in_order(period))
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        values = {}
+        for name, measure in measures.items():
+            values[name] = measure.combine(name).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+            if measure.fallback and not within:
+                values[name] = F.coalesce(values[name], measure.fallback(f"_{name}").over(whole))
+        return rows.withColumns(values).where("_probe").select(*key, period, *measures)
 
-    opening = slices.withColumns({name: carried(name, measure) for name, measure in measures.items()})
-    return opening.where("_probed").select(*key, "_slice", *measures)
+    slices = summarised(timeline.withColumns({name: F.col(name[1:]) for name in fallbacks}), "_slice")
+    slices = slices.withColumn("_day", F.floor(F.col("_slice") / _SLICES_PER_DAY))
+    return carried(union_all([slices, carried(summarised(slices, "_day"), [], "_day")]), ["_day"], "_slice")
 
 
 def asof_join(
@@ -150,16 +136,12 @@ def with_next(events: DataFrame, key: Sequence[str], at: str, then_by: Sequence[
         *key, time_slice(F.col(at), SLICE_SECONDS).alias("_slice"), F.struct(at, *then_by).alias("_item")
     )
     # Each slice borrows the first item of the following slice, as the successor of its own last item.
-    borrowed = (
-        items.groupBy(*key, "_slice")
-        .agg(F.min("_item").alias("_item"))
-        .withColumn("_item", F.lead("_item").over(Window.partitionBy(*key).orderBy("_slice")))
-        .where(F.col("_item").isNotNull())
-    )
+    items = items.withColumn("_probe", F.lit(True))
+    borrowed = _opening_rows(items, key, {"_item": Measure(F.min("_item"), F.min)}, F.desc_nulls_first)
     return (
-        union_all([items.withColumn("_own", F.lit(True)), borrowed])
+        union_all([items, borrowed.where(F.isnotnull("_item"))])
         .withColumn("next", F.lead("_item").over(Window.partitionBy(*key, "_slice").orderBy("_item")))
-        .where("_own")
+        .where("_probe")
         .select(*key, "_item.*", "next")
     )
 
