@@ -1,7 +1,7 @@
 """Reports that SQL cannot state exactly."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
@@ -78,3 +78,16 @@ def test_without_any_win_channels_get_no_credit(spark, tmp_path):
         jobs.markov_channel_attribution(spark, write_tables(tmp_path, web_events=[touch, touch])),
         [("mail", 1, None, None)],
     )
+
+
+def test_thousands_of_sources_all_get_their_credit(spark, tmp_path):
+    start, sources = datetime(2025, 1, 1), 5000
+    touches = [
+        (n, "s", n // 2, "page_view", f"/?utm_source={channel}", str(start + timedelta(minutes=2 * n + step)), start)
+        for n in range(sources)
+        for step, channel in enumerate([f"site{n}", "mail"] if n % 2 else [f"site{n}"])
+    ]
+    orders = [(n, n, datetime(2025, 6, 1), "placed", "USD", start) for n in range(0, sources // 2, 5)]
+    credit = jobs.markov_channel_attribution(spark, write_tables(tmp_path, web_events=touches, shop_orders=orders))
+    sites = [(f"site{n}", 1, 2 / sources, 2 / sources / 3) for n in range(sources)]
+    assert_rows(credit, [("mail", sources // 2, 1.0, 1 / 3), *sites])

@@ -211,3 +211,23 @@ def test_the_mix_model_recovers_planted_effects(spark, tmp_path):
     for channel, effect in planted.items():
         assert found[channel].attributed_usd == pytest.approx(effect.sum(), rel=0.1)
         assert 0 < found[channel].marginal_return < found[channel].return_on_spend
+
+
+def test_the_mix_model_finds_one_channel_among_hundreds_and_reports_its_fit_on_real_revenue(spark, tmp_path):
+    random, start = np.random.default_rng(3), datetime.fromisoformat(str(CALENDAR.start))
+    spend, times = random.gamma(2, 250, (300, 368)).round() + 1, [start + timedelta(days=day) for day in range(368)]
+    effect = 9000 * spend[7] / (spend[7] + 500)
+    revenue = 20_000 + effect + random.normal(0, 100, 368) + 60_000 * (np.arange(368) == 200)
+    data_dir = write_tables(
+        tmp_path,
+        shop_orders=[(day, 1, at, "placed", "USD", at) for day, at in enumerate(times)],
+        shop_order_items=[(day, day, 1, 1, f"{revenue[day]:.2f}", at) for day, at in enumerate(times)],
+        marketing_spend=[
+            (str(times[day].date()), f"c{channel}", "", f"{amount:.2f}", 0, 0, start)
+            for (channel, day), amount in np.ndenumerate(spend)
+        ],
+    )
+    found = jobs.marketing_mix_model(spark, data_dir).collect()
+    assert len(found) == 300
+    assert max(found, key=lambda row: row.attributed_usd).channel == "c7"
+    assert found[0].r_squared < 0.5

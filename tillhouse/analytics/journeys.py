@@ -1,20 +1,20 @@
 """Attribution by a Markov chain over customer journeys (Anderl et al., 2016).
 
 A journey is a customer's touches up to an order, which wins it, or after their last order, which loses it. Spark
-reduces all journeys to counts of steps between channels, and the chain is solved on that small matrix.
+reduces all journeys to counts of steps between channels, and solves the chain on that sparse table. A channel is free
+text from a URL, so there may be any number of them.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import union_all
+from tillhouse.operators.inverse import selected_inverse
 from tillhouse.operators.timeline import with_next
-from tillhouse.session import local_table
 from tillhouse.storage.workspace import materialize
 
-# A matrix of this many channels takes 128 MiB.
-MAX_CHANNELS = 4096
+# The state of a won journey. No channel has an empty name.
+_WON = ""
 
 
 def journey_steps(touches: DataFrame, orders: DataFrame) -> DataFrame:
@@ -35,36 +35,30 @@ def journey_steps(touches: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def removal_effects(steps: DataFrame) -> DataFrame:
-    """Per channel, the share of wins lost if journeys ended on entering it, and its share of all such effects."""
+    """Per channel, the share of wins lost if journeys ended on entering it, and its share of all such effects.
+
+    One inverse serves all channels: that of the matrix with their touches on the diagonal, less their steps. Its entry
+    from a channel to the won state is the chance of winning from there, and its diagonal entry is one over the number
+    of journeys expected to reach the channel.
+    """
     steps = materialize(steps, "journey-steps")
-    channels = sorted(name for (name,) in steps.select("channel").distinct().take(MAX_CHANNELS + 1))
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"Journeys have more than {MAX_CHANNELS} channels; map stray sources to channels first")
+    source, won = F.col("channel"), F.lit(_WON)
+    target = F.when(F.col("won"), won).otherwise(F.col("next_channel"))
+    places = F.stack(F.lit(3), source, source, "steps", source, target, -F.col("steps"), source, won, F.expr("0L"))
+    entries = steps.select(places.alias("source", "target", "value")).where(F.isnotnull("target"))
+    inverse = selected_inverse(entries.union(steps.sparkSession.range(1).select(won, won, F.lit(1))))
 
-    index = {name: position for position, name in enumerate(channels)}
-    touched, won, moves = np.zeros(len(index)), np.zeros(len(index)), np.zeros((len(index), len(index)))
-    for step in steps.toLocalIterator():
-        touched[index[step.channel]] += step.steps
-        if step.won:
-            won[index[step.channel]] += step.steps
-        elif step.next_channel is not None:
-            moves[index[step.channel], index[step.next_channel]] += step.steps
+    def entry(to: Column) -> Column:
+        return F.max(F.when(F.col("target") == to, F.col("value")))
 
-    effects = shares = [None] * len(channels)
-    if won.any():
-        through = _wins_through(touched, won, moves)
-        effects, shares = through.tolist(), (through / through.sum()).tolist()
-    return local_table(
-        steps.sparkSession,
-        zip(channels, touched.astype(np.int64).tolist(), effects, shares, strict=True),
-        "channel string, touch_count bigint, removal_effect double, credit_share double",
+    through = (entry(won) / entry(F.col("source"))).alias("through")
+    wins_through = inverse.groupBy(F.col("source").alias("channel")).agg(through)
+    counts = steps.groupBy("channel").agg(F.sum("steps").alias("touch_count"), F.expr("sum(steps * int(won)) AS wins"))
+    channels = counts.join(wins_through, "channel")
+    wins, all_through = (F.lit(total or None) for total in channels.agg(F.sum("wins"), F.sum("through")).first())
+    return channels.select(
+        "channel",
+        "touch_count",
+        (F.col("through") / wins).alias("removal_effect"),
+        (F.col("through") / all_through).alias("credit_share"),
     )
-
-
-def _wins_through(touched: np.ndarray, won: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """The share of winning walks that visit each channel. One inverse serves all channels."""
-    starts = touched - moves.sum(axis=0)
-    expected_visits = np.linalg.inv(np.eye(len(touched)) - moves / touched[:, None])
-    wins_from = expected_visits @ (won / touched)
-    reached = starts @ expected_visits / np.diag(expected_visits)
-    return reached * wins_from / (starts @ wins_from)

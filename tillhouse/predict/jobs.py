@@ -9,21 +9,25 @@ from tillhouse.defaults import CALENDAR, FORECAST_START, TRAINING_CUTOFF
 from tillhouse.models.warehouse import inputs
 from tillhouse.operators.timeseries import Calendar
 from tillhouse.predict import audiences, buyers, demand, marketing_mix, recommendations, returns, sessions
+from tillhouse.session import job
 
 _SALES = ("stg_orders", "stg_order_items")
 _PRODUCT_SALES = (*_SALES, "stg_products")
 
 
+@job
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START, weeks: int = 4) -> DataFrame:
     """Forecast each product's units per week, for planning stock."""
     return demand.weekly_forecast(*inputs(spark, data_dir, *_PRODUCT_SALES), start, weeks)
 
 
+@job
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by how many percent a category's units move when a price moves by one percent."""
     return demand.price_elasticity(*inputs(spark, data_dir, *_PRODUCT_SALES))
 
 
+@job
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 90
 ) -> DataFrame:
@@ -31,6 +35,7 @@ def repeat_purchase_model(
     return buyers.repeat_purchase(*inputs(spark, data_dir, *_SALES, "stg_web_events"), cutoff, timedelta(days=days))
 
 
+@job
 def customer_value_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 90
 ) -> DataFrame:
@@ -38,31 +43,37 @@ def customer_value_forecast(
     return buyers.customer_value(*inputs(spark, data_dir, *_SALES), cutoff, timedelta(days=days))
 
 
+@job
 def order_return_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Give each order's chance of coming back, from what is in it and who placed it."""
     return returns.return_risk(*inputs(spark, data_dir, *_PRODUCT_SALES), cutoff)
 
 
+@job
 def session_conversion_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Give each session's chance of reaching checkout, known a minute after it starts."""
     return sessions.checkout_propensity(*inputs(spark, data_dir, "stg_web_events"), cutoff)
 
 
+@job
 def bot_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the sessions of crawlers and scripts, with reasons, so that traffic reports can exclude them."""
     return sessions.detect_bots(*inputs(spark, data_dir, "stg_web_events"))
 
 
+@job
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Divide buyers into segments of similar recency, frequency and money spent."""
     return audiences.segments(rfm_values(*inputs(spark, data_dir, *_SALES)), k)
 
 
+@job
 def lookalike_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find for each buyer the others who shop most like them, to widen a campaign's audience."""
     return audiences.lookalikes(*inputs(spark, data_dir, *_PRODUCT_SALES), k)
 
 
+@job
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, k: int = 10
 ) -> DataFrame:
@@ -70,6 +81,7 @@ def product_recommendations(
     return recommendations.recommend(*inputs(spark, data_dir, *_PRODUCT_SALES), cutoff, k)
 
 
+@job
 def marketing_mix_model(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Estimate from daily totals what each channel's spend earns, and what one more dollar would."""
     return marketing_mix.channel_effects(*inputs(spark, data_dir, "stg_marketing_spend", *_SALES), calendar)

@@ -1,34 +1,37 @@
 """A marketing mix model with carry-over and saturation (after Jin et al., 2017).
 
-Daily revenue is a baseline of trend, season and weekday plus one response curve per channel. Spark reduces orders,
-lines and spend to a row per day and channel, and the fit runs on that table, whose size the calendar bounds. The
-data are observational: spend that follows demand looks more effective than it is, so mind the intervals.
+Daily revenue is a baseline of trend, season and weekday plus one response curve per channel. The ridge regression is
+solved in its dual form, so the channels never leave Spark: an aggregate sums their responses into a matrix of days by
+days, and against that matrix each channel chooses its curve and finds its size in a task. The data are observational:
+spend that follows demand looks more effective than it is, so mind the intervals.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import count, product
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.intermediate import order_totals
 from tillhouse.operators.timeseries import Calendar
-from tillhouse.session import local_table
-
-MAX_CHANNELS = 256
+from tillhouse.storage.workspace import advance, materialize
 
 # The response curves tried: the share of an effect that lasts into the next day, and the daily spend that gives
 # half the greatest effect, as a multiple of the channel's mean.
-_CURVES = np.array(list(product((0.0, 0.2, 0.4, 0.6, 0.8), (0.5, 1.0, 2.0, 4.0))))
-_SWEEPS = 12
+_CARRY_OVERS, _HALF_SATURATIONS = (0.0, 0.2, 0.4, 0.6, 0.8), (0.5, 1.0, 2.0, 4.0)
+# After this many passes, channels keep their curves and can only drop out, so the fit must come to an end.
+_FREE_PASSES = 6
 _RESAMPLES = 100
 _BLOCK_DAYS = 14
 
-_REPORT = (
-    "channel string, spend_usd double, attributed_usd double, attributed_low_usd double, attributed_high_usd double, "
-    "daily_attributed_usd double, return_on_spend double, marginal_return double, carry_over double, "
-    "half_saturation_usd double, r_squared double"
+_FITTED = (
+    "channel string, spend_usd double, responses array<double>, curve int, has_changed boolean, size double, "
+    "response array<double>, size_low double, size_high double"
 )
 
 
@@ -36,37 +39,58 @@ def channel_effects(spend: DataFrame, orders: DataFrame, lines: DataFrame, calen
     """Per paid channel, the revenue that its spend caused within the calendar, with a 90% interval.
 
     `marginal_return` is the revenue of one more dollar, so a budget gains by moving to where it is highest. The
-    curve's parameters are null for a channel without effect. A day of net credit counts as no spend.
+    curve's parameters are null for a channel without effect. A day of net credit counts as no spend. Sale days are
+    damped for the fit, but `r_squared` is measured against the real revenue.
     """
     revenue = _daily_revenue(orders, lines, calendar)
-    channels, spent = _daily_spend(spend, calendar, len(revenue))
-    if not channels:
-        return local_table(spend.sparkSession, [], _REPORT)
-
-    model = _Model(_baseline(len(revenue)), _responses(spent))
-    revenue = model.without_spikes(revenue)
-    curves, sizes = model.fit(revenue)
-    response = model.response(curves)
-    attributed = sizes * response.sum(axis=1)
-    marginal = sizes * (response * (1 - response)).sum(axis=1)
-    errors = model.beyond_baseline(revenue - sizes @ response)
-    low, high = model.interval(revenue - errors, errors)
-    r_squared = float(1 - errors.var() / revenue.var()) if revenue.var() else None
-
-    rows = []
-    for i, channel in enumerate(channels):
-        total, (carry_over, half) = spent[i].sum(), _CURVES[curves[i]]
-        effect = (
-            attributed[i],
-            low[i],
-            high[i],
-            attributed[i] / len(revenue),
-            attributed[i] / total,
-            marginal[i] / total,
-        )
-        curve = (carry_over, half * spent[i].mean()) if sizes[i] else (None, None)
-        rows.append((channel, total, *effect, *curve, r_squared))
-    return local_table(spend.sparkSession, rows, _REPORT)
+    days, beyond_baseline = len(revenue), _beyond_baseline(len(revenue))
+    damped = _without_spikes(revenue, beyond_baseline)
+    # The prior expects the greatest effect of a channel to be about a quarter of a day's revenue.
+    penalty = ((beyond_baseline @ damped).var() + 1) / ((damped.mean() / 4) ** 2 + 1)
+
+    channels, gram = materialize(_responses(spend, calendar, days), "responses"), np.zeros((days, days))
+    for passes in count():
+        weights = np.linalg.inv(beyond_baseline @ gram @ beyond_baseline + penalty * np.eye(days)) @ beyond_baseline
+        errors = penalty * weights @ damped
+        fit = _Fit(weights, damped, _resampled(errors), may_switch=passes < _FREE_PASSES)
+        channels = advance(channels, channels.mapInPandas(fit.revise, _FITTED), "channel-fits")
+        if channels.where("has_changed").isEmpty():
+            break
+        gram = _gram_matrix(channels.where("curve >= 0"), days)
+
+    r_squared = float(1 - (revenue - damped + errors).var() / revenue.var()) if revenue.var() else None
+    return _report(channels, days).withColumn("r_squared", F.lit(r_squared).cast("double"))
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """The model so far. `weights` turns a series into what the baseline and all chosen curves leave of it."""
+
+    weights: np.ndarray
+    revenue: np.ndarray
+    resampled_errors: np.ndarray
+    may_switch: bool
+
+    def revise(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for channels in batches:
+            fits = pd.DataFrame(map(self._best_curve, channels.responses, channels.curve), channels.index)
+            yield channels[["channel", "spend_usd", "responses"]].join(fits)
+
+    def _best_curve(self, responses: np.ndarray, current: int) -> dict:
+        """The curve that explains most with a positive size, or -1, when all other channels' sizes adapt to it."""
+        responses = responses.reshape(-1, len(self.revenue))
+        novel = responses @ self.weights
+        if current >= 0:
+            # The Sherman-Morrison formula takes the channel's own curve out of the model.
+            novel += np.outer(novel @ responses[current], novel[current]) / (1 - novel[current] @ responses[current])
+        norms = 1 + (novel * responses).sum(axis=1)
+        sizes = novel @ self.revenue / norms
+        best = current if current >= 0 and not self.may_switch else np.argmax(sizes * np.sqrt(norms))
+        curve = best if sizes[best] > 0 and (self.may_switch or current >= 0) else -1
+        size = sizes[best] if curve >= 0 else 0.0
+        low, high = np.percentile(size + self.resampled_errors @ novel[best] / norms[best], [5, 95]).clip(min=0)
+        outcome = {"curve": curve, "has_changed": curve != current, "size": size, "response": responses[best]}
+        return outcome | {"size_low": low, "size_high": high}
 
 
 def _daily_revenue(orders: DataFrame, lines: DataFrame, calendar: Calendar) -> np.ndarray:
@@ -78,77 +102,87 @@ def _daily_revenue(orders: DataFrame, lines: DataFrame, calendar: Calendar) -> n
     return revenue
 
 
-def _daily_spend(spend: DataFrame, calendar: Calendar, days: int) -> tuple[list[str], np.ndarray]:
+def _responses(spend: DataFrame, calendar: Calendar, days: int) -> DataFrame:
+    """Per paid channel, the share of its greatest effect that it reaches on each day, for one curve after another."""
     paid = (
         spend.where(calendar.contains(F.col("spend_date")) & F.col("channel").isNotNull())
-        .groupBy("channel", F.datediff("spend_date", F.lit(calendar.start)).alias("day"))
+        .groupBy("channel", "spend_date")
         .agg(F.sum("spend_usd").cast("double").alias("amount"))
         .where(F.col("amount") > 0)
         .groupBy("channel")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "amount"))))
+        .agg(
+            F.sum("amount").alias("spend_usd"),
+            F.map_from_entries(F.collect_list(F.struct("spend_date", "amount"))).alias("by_day"),
+        )
     )
-    by_channel = dict(paid.take(MAX_CHANNELS + 1))
-    if len(by_channel) > MAX_CHANNELS:
-        raise ValueError(f"Daily revenue cannot tell more than {MAX_CHANNELS} channels apart; group them first")
-    channels = sorted(by_channel)
-    return channels, np.array([[by_channel[channel].get(day, 0.0) for day in range(days)] for channel in channels])
+    relative = F.transform(calendar.days(), lambda day: F.zeroifnull(F.col("by_day")[day]) * days / F.col("spend_usd"))
 
+    def carried_over(share: Column) -> Column:
+        def add_day(stocks: Column, today: Column) -> Column:
+            return F.array_append(stocks, share * F.element_at(stocks, -1) + (1 - share) * today)
 
-def _baseline(days: int) -> np.ndarray:
-    """An orthonormal basis for weekday levels, a linear trend and two yearly harmonics."""
-    day = np.arange(days)
-    waves = [wave(2 * np.pi * cycles * day / 365.25) for cycles in (1, 2) for wave in (np.sin, np.cos)]
-    return np.linalg.qr(np.column_stack([np.eye(7)[day % 7], day, *waves]))[0]
+        return F.slice(F.aggregate(relative, F.array(F.lit(1.0)), add_day), 2, days)
 
+    def saturated(stocks: Column) -> Column:
+        halves = F.lit(list(_HALF_SATURATIONS))
+        return F.flatten(F.transform(halves, lambda half: F.transform(stocks, lambda stock: stock / (stock + half))))
 
-def _responses(spent: np.ndarray) -> np.ndarray:
-    """The share of its greatest effect that each channel reaches, by channel, curve and day."""
-    carry_over, half = _CURVES.T
-    relative = spent / spent.mean(axis=1, keepdims=True)
-    stock, responses = np.ones((len(spent), len(_CURVES))), []
-    for today in relative.T:
-        stock = carry_over * stock + (1 - carry_over) * today[:, None]
-        responses.append(stock / (stock + half))
-    return np.stack(responses, axis=-1)
+    responses = F.flatten(F.transform(F.transform(F.lit(list(_CARRY_OVERS)), carried_over), saturated))
+    return paid.select("channel", "spend_usd", responses.alias("responses"), F.lit(-1).alias("curve"))
 
 
-@dataclass(frozen=True)
-class _Model:
-    baseline: np.ndarray
-    responses: np.ndarray
-
-    def beyond_baseline(self, series: np.ndarray) -> np.ndarray:
-        return series - series @ self.baseline @ self.baseline.T
-
-    def response(self, curves: np.ndarray) -> np.ndarray:
-        return self.responses[np.arange(len(curves)), curves]
-
-    def without_spikes(self, revenue: np.ndarray) -> np.ndarray:
-        """Revenue held to six typical deviations around the baseline, so that one sale day cannot steer the fit."""
-        deviation = self.beyond_baseline(revenue)
-        limit = 6 * np.median(np.abs(deviation))
-        return revenue - deviation + deviation.clip(-limit, limit)
-
-    def fit(self, revenue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each channel's curve and greatest daily effect, by non-negative ridge regression one channel at a time."""
-        shapes, unexplained = self.beyond_baseline(self.responses), self.beyond_baseline(revenue)
-        # The prior expects the greatest effect of a channel to be about a quarter of a day's revenue.
-        norms = (shapes**2).sum(axis=-1) + (unexplained.var() + 1) / ((revenue.mean() / 4) ** 2 + 1)
-        curves, sizes = np.zeros(len(shapes), int), np.zeros(len(shapes))
-        for _, channel in product(range(_SWEEPS), range(len(shapes))):
-            unexplained = unexplained + sizes[channel] * shapes[channel, curves[channel]]
-            candidates = (shapes[channel] @ unexplained / norms[channel]).clip(min=0)
-            curves[channel] = np.argmax(candidates**2 * norms[channel])
-            sizes[channel] = candidates[curves[channel]]
-            unexplained = unexplained - sizes[channel] * shapes[channel, curves[channel]]
-        return curves, sizes
-
-    def interval(self, fitted: np.ndarray, errors: np.ndarray) -> np.ndarray:
-        """The 5th and 95th percentile of attributed revenue over refits with the errors reshuffled in blocks."""
-        random, days, attributed = np.random.default_rng(0), len(errors), []
-        for _ in range(_RESAMPLES):
-            starts = random.integers(days, size=days // _BLOCK_DAYS + 1)
-            shuffled = errors[(starts[:, None] + np.arange(_BLOCK_DAYS)).ravel()[:days] % days]
-            curves, sizes = self.fit(fitted + shuffled)
-            attributed.append(sizes * self.response(curves).sum(axis=1))
-        return np.percentile(attributed, [5, 95], axis=0)
+def _gram_matrix(channels: DataFrame, days: int) -> np.ndarray:
+    """The sum over channels of the product of their responses on any two days."""
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            responses = np.stack(batch.response)
+            yield pd.DataFrame({"day": range(days), "products": list(responses.T @ responses)})
+
+    by_day = channels.select("response").mapInPandas(multiply, "day int, products array<double>").groupBy("day")
+    gram = np.zeros((days, days))
+    for day, sums in by_day.agg(vector_to_array(Summarizer.sum(array_to_vector("products")))).collect():
+        gram[day] = sums
+    return gram
+
+
+def _beyond_baseline(days: int) -> np.ndarray:
+    """The projection that removes weekday levels, a linear trend and two yearly harmonics from a series."""
+    day = np.arange(days)
+    waves = [wave(2 * np.pi * cycles * day / 365.25) for cycles in (1, 2) for wave in (np.sin, np.cos)]
+    basis = np.linalg.qr(np.column_stack([np.eye(7)[day % 7], day, *waves])).Q
+    return np.eye(days) - basis @ basis.T
+
+
+def _without_spikes(revenue: np.ndarray, beyond_baseline: np.ndarray) -> np.ndarray:
+    """Revenue held to six typical deviations around the baseline, so that one sale day cannot steer the fit."""
+    deviation = beyond_baseline @ revenue
+    limit = 6 * np.median(np.abs(deviation))
+    return revenue - deviation + deviation.clip(-limit, limit)
+
+
+def _resampled(errors: np.ndarray) -> np.ndarray:
+    """Many series made of the errors reshuffled in blocks, which keeps their correlation from day to day."""
+    days = len(errors)
+    starts = np.random.default_rng(0).integers(days, size=(_RESAMPLES, days // _BLOCK_DAYS + 1, 1))
+    return errors[(starts + np.arange(_BLOCK_DAYS)).reshape(_RESAMPLES, -1)[:, :days] % days]
+
+
+def _report(channels: DataFrame, days: int) -> DataFrame:
+    reach = F.aggregate("response", F.lit(0.0), lambda total, level: total + level)
+    slope = F.aggregate("response", F.lit(0.0), lambda total, level: total + level * (1 - level))
+    size, spent = F.col("size"), F.col("spend_usd")
+    curves = product(_CARRY_OVERS, _HALF_SATURATIONS)
+    carry_overs, halves = (F.lit(list(values)) for values in zip(*curves, strict=True))
+    return channels.select(
+        "channel",
+        spent,
+        (size * reach).alias("attributed_usd"),
+        (F.col("size_low") * reach).alias("attributed_low_usd"),
+        (F.col("size_high") * reach).alias("attributed_high_usd"),
+        (size * reach / days).alias("daily_attributed_usd"),
+        (size * reach / spent).alias("return_on_spend"),
+        (size * slope / spent).alias("marginal_return"),
+        F.get(carry_overs, "curve").alias("carry_over"),
+        (F.get(halves, "curve") * spent / days).alias("half_saturation_usd"),
+    )
