@@ -4,59 +4,76 @@ from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import customers, journeys, marketing, products, revenue, sessions, traffic
 from tillhouse.defaults import CALENDAR
-from tillhouse.models.warehouse import inputs
+from tillhouse.functions.dates import date_key
+from tillhouse.models.warehouse import Warehouse, inputs
 from tillhouse.operators.timeseries import Calendar
+from tillhouse.session import job
 from tillhouse.storage.catalog import MARTS, Catalog
 from tillhouse.storage.workspace import new_folder
 
 _SALES = ("stg_orders", "stg_order_items")
 
 
+@job
 def star_monthly_revenue(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Revenue by month, product category and currency, read from the star schema."""
-    star = inputs(spark, data_dir, "fct_order_items", "dim_dates", "dim_products", calendar=calendar)
-    return revenue.monthly_revenue(*star)
+    warehouse = Warehouse.open(spark, data_dir, calendar)
+    if not warehouse.is_stored("fct_order_items"):
+        # A fact that is computed only to be summed can be joined by its natural ids, which spares a hash per row.
+        keys = {"product_key": F.col("product_id"), "order_date_key": date_key(F.col("order_date"))}
+        warehouse["fct_order_items"] = warehouse["int_order_items_enriched"].withColumns(keys)
+        warehouse["dim_products"] = warehouse["dim_products"].withColumn("product_key", F.col("product_id"))
+    return revenue.monthly_revenue(*warehouse.tables("fct_order_items", "dim_dates", "dim_products"))
 
 
+@job
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue with exact order and buyer counts by country, category and status, and all their subtotals."""
     return revenue.revenue_cube(*inputs(spark, data_dir, *_SALES, "stg_customers", "stg_products"))
 
 
+@job
 def daily_revenue_trend(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """A gapless daily revenue series per category, with weekly and monthly running figures."""
     return revenue.daily_trend(*inputs(spark, data_dir, *_SALES, "stg_products"), calendar)
 
 
+@job
 def constant_currency_revenue(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """How much of each month's local revenue is due to exchange rates moving since the calendar began."""
     tables = inputs(spark, data_dir, "int_order_items_enriched", "int_fx_daily_rates", calendar=calendar)
     return revenue.constant_currency(*tables)
 
 
+@job
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large order values per month and currency, estimated without sorting the orders."""
     return revenue.order_value_quantiles(*inputs(spark, data_dir, *_SALES))
 
 
+@job
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The products with most revenue in each month and customer country."""
     return products.best_sellers(*inputs(spark, data_dir, *_SALES, "stg_customers"), k)
 
 
+@job
 def product_daily_prices(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each product's going price on every day, carried forward from its last sale, for valuing stock."""
     return products.daily_prices(*inputs(spark, data_dir, *_SALES), calendar)
 
 
+@job
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share orders, with confidence and lift, for cross-selling."""
     return products.pairs_bought_together(*inputs(spark, data_dir, "stg_order_items"), min_orders)
 
 
+@job
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_orders: int = 5, min_share: Fraction = Fraction(1, 500)
 ) -> DataFrame:
@@ -64,48 +81,61 @@ def frequent_product_sets(
     return products.sets_bought_together(*inputs(spark, data_dir, "stg_order_items"), min_orders, min_share)
 
 
+@job
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is to what customers buy together, as PageRank."""
     return products.copurchase_rank(*inputs(spark, data_dir, "stg_order_items"))
 
 
+@job
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything known about each customer's buying and browsing, in one row."""
     return customers.summary(*inputs(spark, data_dir, "stg_customers", *_SALES, "stg_products", "stg_web_events"))
 
 
+@job
 def customer_monthly_snapshot(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each customer's orders, lifetime revenue and last order as of every month, quiet months included."""
     return customers.monthly_snapshot(*inputs(spark, data_dir, "stg_customers", *_SALES), calendar)
 
 
+@job
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's standing among all buyers on recency, frequency and money, from 1 to 5."""
     return customers.rfm_scores(*inputs(spark, data_dir, *_SALES))
 
 
+@job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's new buyers keep ordering in the months after."""
     return customers.cohort_retention(*inputs(spark, data_dir, *_SALES))
 
 
+@job
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that probably belong to one person or household, by shared emails and sessions."""
     return customers.identity_groups(*inputs(spark, data_dir, "stg_customers", "stg_web_events"))
 
 
+@job
 def star_web_traffic(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Events and sessions by month, audience, country and type, read from the star schema."""
-    star = inputs(spark, data_dir, "fct_web_events", "dim_dates", "dim_customers", calendar=calendar)
-    return traffic.monthly_traffic(*star)
+    warehouse = Warehouse.open(spark, data_dir, calendar)
+    if not warehouse.is_stored("fct_web_events"):
+        keys = {"customer_key": F.col("customer_id"), "event_date_key": date_key(F.col("event_at"))}
+        warehouse["fct_web_events"] = warehouse["stg_web_events"].withColumns(keys).drop("customer_id")
+        warehouse["dim_customers"] = warehouse["dim_customers"].withColumn("customer_key", F.col("customer_id"))
+    return traffic.monthly_traffic(*warehouse.tables("fct_web_events", "dim_dates", "dim_customers"))
 
 
+@job
 def product_view_conversion(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """How many of the customers who looked at a product went on to order it soon after."""
     tables = inputs(spark, data_dir, "stg_web_events", "stg_products", *_SALES)
     return traffic.view_conversion(*tables, timedelta(days=days))
 
 
+@job
 def pre_order_activity(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """How much browsing led up to each order."""
     return traffic.activity_before_orders(
@@ -113,6 +143,7 @@ def pre_order_activity(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
     )
 
 
+@job
 def approx_active_audience(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
@@ -122,44 +153,52 @@ def approx_active_audience(
     return traffic.active_audience(catalog.publish_table(sketches, "daily_audience_sketches", MARTS), calendar)
 
 
+@job
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per web session: when, how large, where it began, whose it was and whether it checked out."""
     return sessions.summary(*inputs(spark, data_dir, "stg_web_events"))
 
 
+@job
 def visit_sessionization(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visits as stretches of activity, regardless of session ids, which may span hours of silence."""
     return sessions.visits(*inputs(spark, data_dir, "stg_web_events"), timedelta(minutes=gap_minutes))
 
 
+@job
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's sessions drop out between product view, cart and checkout."""
     return sessions.funnel(*inputs(spark, data_dir, "stg_web_events"))
 
 
+@job
 def anonymous_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream with anonymous events credited to whoever signed in during their session."""
     return sessions.backfill_customers(*inputs(spark, data_dir, "stg_web_events"))
 
 
+@job
 def daily_marketing_efficiency(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each day's spend beside its sessions, orders and new buyers, and what a new buyer cost."""
     tables = inputs(spark, data_dir, "stg_marketing_spend", "stg_web_events", *_SALES)
     return marketing.daily_efficiency(*tables, calendar)
 
 
+@job
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the channel through which its customer last arrived in the 30 days before."""
     credited = marketing.last_touch(*inputs(spark, data_dir, *_SALES, "stg_web_events"))
     return credited.select("order_id", "channel", "touched_at", "gross_amount_usd")
 
 
+@job
 def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly spend against the revenue that last-touch attribution gives it."""
     spend, *tables = inputs(spark, data_dir, "stg_marketing_spend", *_SALES, "stg_web_events")
     return marketing.return_on_spend(spend, marketing.last_touch(*tables))
 
 
+@job
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit for orders by how many journeys would fail without each channel, so that early touches count too."""
     events, orders = inputs(spark, data_dir, "stg_web_events", "stg_orders")

@@ -35,10 +35,13 @@ def best_sellers(orders: DataFrame, lines: DataFrame, customers: DataFrame, k: i
 
 
 def daily_prices(orders: DataFrame, lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """For every calendar day and product sold in the calendar, the last positive price charged so far."""
+    """For every calendar day and product sold by the calendar's end, the last positive price charged so far.
+
+    Sales before the calendar count on its first day. A price is null only before the product's first sale.
+    """
     charged = (
-        order_lines(lines.where(F.col("unit_price_usd") > 0), orders.where(calendar.contains(F.col("order_date"))))
-        .groupBy(F.col("order_date").alias("date_day"), "product_id")
+        order_lines(lines.where(F.col("unit_price_usd") > 0), orders.where(F.col("order_date") <= calendar.end))
+        .groupBy(F.greatest("order_date", F.lit(calendar.start)).alias("date_day"), "product_id")
         .agg(F.max_by("unit_price_usd", F.struct("ordered_at", "order_item_id")).alias("price_usd"))
     )
     charged = materialize(charged, "closing-prices")

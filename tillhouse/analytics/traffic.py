@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_slice
 from tillhouse.functions.text import url_product_id
 from tillhouse.models.intermediate import order_lines, timed_events
-from tillhouse.operators.combine import star_join, union_all
+from tillhouse.operators.combine import join_optional, star_join, union_all
 from tillhouse.operators.filters import where_known
 from tillhouse.operators.sketches import distinct_sketch, merged_distinct_count
 from tillhouse.operators.timeline import Measure, running
@@ -29,7 +29,7 @@ def monthly_traffic(web_events: DataFrame, dates: DataFrame, customers: DataFram
         .otherwise("customer")
     )
     return (
-        star_join(sessions, {"customer_key": customers})
+        join_optional(sessions, customers, "customer_key", spread_by=["session_id"])
         .groupBy("year", "month", audience.alias("audience"), "country_code", "event_type")
         .agg(
             F.sum("event_count").alias("event_count"),

@@ -1,6 +1,6 @@
 """Business logic that several facts and reports share: daily rates, priced lines, order totals and timed events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import BASE_CURRENCY
@@ -33,7 +33,7 @@ def fx_daily_rates(quotes: DataFrame, calendar: Calendar, base: str = BASE_CURRE
     return filled.withColumn("rate_to_usd", F.when(F.col("currency") == base, 1.0).otherwise(F.col("rate_to_usd")))
 
 
-def convert_currency(sales: DataFrame, daily_rates: DataFrame, default_rate: float | None = 1.0) -> DataFrame:
+def convert_currency(sales: DataFrame, daily_rates: DataFrame, default_rate: Column | float | None = 1.0) -> DataFrame:
     """Add `fx_rate` and `gross_amount_local` to rows with `order_date`, `currency_code` and `gross_amount_usd`.
 
     Where no rate is known, `default_rate` applies; pass None to see those rows as nulls. Because the small rate
@@ -86,6 +86,29 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return totals.withColumn("gross_amount_usd", money_or_zero("gross_amount_usd"))
 
 
+def orders_at_known_rates(orders: DataFrame, lines: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """Every order once, with its dollars and its local amount, which is null where no rate is known.
+
+    Lines are rounded one by one and then added, as in the facts. A day quoted twice takes its greater rate, and the
+    dollar needs no rate on any day.
+    """
+    rates = daily_rates.groupBy("rate_date", "currency").agg(F.max("rate_to_usd").alias("rate_to_usd"))
+    header = ["order_id", "order_date", "currency_code"]
+    # An extra line of nothing keeps orders without lines. An outer join could not split an order with very many.
+    amounts = lines.select("order_id", line_amount().alias("gross_amount_usd"))
+    amounts = amounts.union(orders.select("order_id", F.lit(0)))
+    sales = orders.select(*header).join(amounts, "order_id")
+    return (
+        convert_currency(sales, rates, default_rate=F.when(F.col("currency_code") == BASE_CURRENCY, 1.0))
+        .groupBy(*header)
+        .agg(
+            money_sum("gross_amount_usd").alias("gross_amount_usd"),
+            F.max("fx_rate").alias("fx_rate"),
+            money_sum("gross_amount_local").alias("gross_amount_local"),
+        )
+    )
+
+
 def timed_events(events: DataFrame, *required: str) -> DataFrame:
     """The staged events that have a valid time, and values in the `required` columns."""
     for column in required:

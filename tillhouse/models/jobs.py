@@ -7,77 +7,89 @@ from tillhouse.defaults import CALENDAR
 from tillhouse.models import intermediate, marts
 from tillhouse.models.warehouse import Warehouse, inputs
 from tillhouse.operators.timeseries import Calendar
+from tillhouse.session import job
 
 
+@job
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with consistently cased names, emails and countries."""
     return Warehouse.over(spark, data_dir)["stg_customers"]
 
 
+@job
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalogue with exact list prices."""
     return Warehouse.over(spark, data_dir)["stg_products"]
 
 
+@job
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers with their time, day, and consistently cased status and currency."""
     return Warehouse.over(spark, data_dir)["stg_orders"]
 
 
+@job
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with whole quantities and exact prices."""
     return Warehouse.over(spark, data_dir)["stg_order_items"]
 
 
+@job
 def stg_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream with parsed times and lower-case event types."""
     return Warehouse.over(spark, data_dir)["stg_web_events"]
 
 
+@job
 def stg_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing spend with parsed days and lower-case channels."""
     return Warehouse.over(spark, data_dir)["stg_marketing_spend"]
 
 
+@job
 def stg_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchange rate quotes with parsed days and upper-case currency codes."""
     return Warehouse.over(spark, data_dir)["stg_fx_rates"]
 
 
+@job
 def int_fx_daily_rates(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The exchange rate in force on every calendar day, per currency."""
     return Warehouse.over(spark, data_dir, calendar)["int_fx_daily_rates"]
 
 
+@job
 def int_order_items_enriched(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Order lines with their order's context, priced in dollars and in the currency paid."""
     return Warehouse.over(spark, data_dir, calendar)["int_order_items_enriched"]
 
 
+@job
 def orders_at_known_rates(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each order's total in the currency paid, left null where no rate is known instead of assuming 1.0."""
-    orders, lines, rates = inputs(
-        spark, data_dir, "stg_orders", "stg_order_items", "int_fx_daily_rates", calendar=calendar
-    )
-    totals = intermediate.order_totals(orders.select("order_id", "order_date", "currency_code"), lines)
-    return intermediate.convert_currency(totals, rates, default_rate=None)
+    tables = inputs(spark, data_dir, "stg_orders", "stg_order_items", "int_fx_daily_rates", calendar=calendar)
+    return intermediate.orders_at_known_rates(*tables)
 
 
+@job
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension."""
     return Warehouse.over(spark, data_dir)["dim_customers"]
 
 
+@job
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension."""
     return Warehouse.over(spark, data_dir)["dim_products"]
 
 
+@job
 def dim_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing channel dimension."""
     return Warehouse.over(spark, data_dir)["dim_channels"]
 
 
+@job
 def trading_calendar(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The date dimension from the first order to the last, marking the days that the warehouse calendar covers."""
     orders = Warehouse.over(spark, data_dir)["stg_orders"]
@@ -86,21 +98,25 @@ def trading_calendar(spark: SparkSession, data_dir: str, calendar: Calendar = CA
     return days.withColumn("in_calendar", calendar.contains(F.col("date_day")))
 
 
+@job
 def fct_order_items(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The sales fact at the grain of an order line."""
     return Warehouse.over(spark, data_dir, calendar)["fct_order_items"]
 
 
+@job
 def fct_orders(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The sales fact at the grain of an order."""
     return Warehouse.over(spark, data_dir, calendar)["fct_orders"]
 
 
+@job
 def fct_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing spend fact, with the cost of a click."""
     return Warehouse.over(spark, data_dir)["fct_marketing_spend"]
 
 
+@job
 def fct_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream fact, anonymous traffic included."""
     return Warehouse.over(spark, data_dir)["fct_web_events"]

@@ -1,6 +1,7 @@
 """The seventeen models of the warehouse and what each is built from."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import CALENDAR
 from tillhouse.models import intermediate, marts, staging
 from tillhouse.operators.timeseries import Calendar, date_spine
+from tillhouse.session import cached
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.catalog import INTERMEDIATE, MARTS, STAGING
 from tillhouse.storage.files import Folder
 
+# The marts whose rows depend on the calendar, and the column in whose metadata each is stored with it.
+_DATED_MARTS = {"dim_dates": "date_key", "fct_order_items": "order_date_key", "fct_orders": "order_date_key"}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -61,8 +66,10 @@ class Warehouse:
         self, spark: SparkSession, read_raw: Callable[[str], DataFrame], calendar: Calendar = CALENDAR
     ) -> None:
         self.models = define_models(spark, calendar)
+        self._calendar = calendar
         self._read_raw = read_raw
         self._tables: dict[str, DataFrame] = {}
+        self._stored: dict[str, Callable[[], DataFrame]] = {}
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> "Warehouse":
@@ -70,18 +77,31 @@ class Warehouse:
         return cls(spark, partial(read_table, spark, data_dir), calendar)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> "Warehouse":
-        """Like `over`, but marts that a build has stored completely in the folder are read, not computed again."""
-        warehouse, stored = cls.over(spark, data_dir, calendar), Folder(spark, f"{data_dir}/{MARTS}")
-        for name in stored.names():
-            if stored.has(f"{name}/_SUCCESS"):
-                warehouse[name] = spark.read.parquet(f"{data_dir}/{MARTS}/{name}")
+    def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> "Warehouse":
+        """Like `over`, but marts that a build has stored completely in the folder are read, not computed again.
+
+        Reading one that was built for another `calendar` raises an error. Without a calendar, any will do.
+        """
+
+        def read_mart(name: str) -> DataFrame:
+            mart = spark.read.parquet(f"{data_dir}/{MARTS}/{name}")
+            built_for = mart.schema[_DATED_MARTS[name]].metadata.get("calendar") if name in _DATED_MARTS else None
+            if calendar and built_for not in (None, str(calendar)):
+                raise ValueError(f"{name} in {data_dir} was built for the calendar {built_for}, not for {calendar}")
+            return mart
+
+        warehouse, stored = cls.over(spark, data_dir, calendar or CALENDAR), Folder(spark, f"{data_dir}/{MARTS}")
+        complete = [name for name in stored.names() if stored.has(f"{name}/_SUCCESS")]
+        warehouse._stored = {name: partial(read_mart, name) for name in complete}
         return warehouse
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             model = next((model for model in self.models if model.name == name), None)
-            self._tables[name] = model.build(*self.tables(*model.inputs)) if model else self._read_raw(name)
+            if name in self._stored:
+                self._tables[name] = self._stored[name]()
+            else:
+                self._tables[name] = model.build(*self.tables(*model.inputs)) if model else self._read_raw(name)
         return self._tables[name]
 
     def __setitem__(self, name: str, published: DataFrame) -> None:
@@ -92,7 +112,23 @@ class Warehouse:
         """Several models or raw tables, in the order named."""
         return [self[name] for name in names]
 
+    def is_stored(self, name: str) -> bool:
+        """Whether a mart was found stored when the warehouse was opened."""
+        return name in self._stored
+
+    def stamped(self, model: Model) -> DataFrame:
+        """A model's rows, ready for storing: they tell which calendar they were built for."""
+        if model.name not in _DATED_MARTS:
+            return self[model.name]
+        return self[model.name].withMetadata(_DATED_MARTS[model.name], {"calendar": str(self._calendar)})
+
+    def sharing_lines(self) -> AbstractContextManager:
+        """A block in which the three models made of enriched lines share one join of lines to orders."""
+        if self.is_stored("fct_order_items") and self.is_stored("fct_orders"):
+            return nullcontext()
+        return cached(self["int_order_items_enriched"])
+
 
-def inputs(spark: SparkSession, data_dir: str, *names: str, calendar: Calendar = CALENDAR) -> list[DataFrame]:
+def inputs(spark: SparkSession, data_dir: str, *names: str, calendar: Calendar | None = None) -> list[DataFrame]:
     """The named models or raw tables of a data folder, as stored where they are."""
     return Warehouse.open(spark, data_dir, calendar).tables(*names)

@@ -1,8 +1,9 @@
 """Declared checks, and a report that counts the failures of any number of them in one pass.
 
-Run one by one, a suite would scan each table many times and join for every relationship. Instead each check says
-which value a row contributes to it, and how many failures the rows sharing a value amount to. Every table is then
-scanned once, and all checks share one aggregation, in which each task reduces a hot value to a single row.
+Run one by one, a suite would scan each table many times and join for every relationship. Instead each check on keys
+says which value a row contributes to it, and how many failures the rows sharing a value amount to. Every table is then
+scanned once, and all checks share one aggregation, in which each task reduces a hot value to a single row. Checks on
+single rows add nothing to it but the rows that fail.
 """
 
 from abc import ABC, abstractmethod
@@ -10,6 +11,9 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from itertools import chain
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -44,28 +48,48 @@ class Check(ABC):
         """The models that the check reads."""
         return {self.model}
 
+
+class RowCheck(Check):
+    """Counts the rows that break a rule on their own."""
+
+    @abstractmethod
+    def fails(self) -> Column:
+        """Whether a row breaks the rule."""
+
+
+class KeyCheck(Check):
+    """Counts failures among the rows that share a value."""
+
     @abstractmethod
     def tallies(self) -> list[Tally]:
-        """What the rows of those models contribute."""
+        """What the rows of the needed models contribute."""
 
     @abstractmethod
     def failures(self) -> str:
         """The failures of one value, as SQL over its sums `own` and `other`."""
 
 
-class NotNull(Check):
+class NotNull(RowCheck):
     """Counts the rows in which the column is null."""
 
     name = "not_null"
 
-    def tallies(self) -> list[Tally]:
-        return [Tally(self.model, F.when(F.col(self.column).isNull(), True))]
+    def fails(self) -> Column:
+        return F.isnull(self.column)
 
-    def failures(self) -> str:
-        return "own"
+
+@dataclass(frozen=True)
+class Expression(RowCheck):
+    """Counts the rows for which a SQL condition is false."""
+
+    name = "expression"
+    condition: str
+
+    def fails(self) -> Column:
+        return ~F.expr(self.condition)
 
 
-class Unique(Check):
+class Unique(KeyCheck):
     """Counts the values that occur more than once."""
 
     name = "unique"
@@ -78,7 +102,7 @@ class Unique(Check):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(KeyCheck):
     """Counts the distinct values outside a list."""
 
     name = "accepted_values"
@@ -93,21 +117,7 @@ class AcceptedValues(Check):
 
 
 @dataclass(frozen=True)
-class Expression(Check):
-    """Counts the rows for which a SQL condition is false."""
-
-    name = "expression"
-    condition: str
-
-    def tallies(self) -> list[Tally]:
-        return [Tally(self.model, F.when(~F.expr(self.condition), True))]
-
-    def failures(self) -> str:
-        return "own"
-
-
-@dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(KeyCheck):
     """Counts the rows whose value is missing from a parent's column of the same type."""
 
     name = "relationships"
@@ -126,7 +136,7 @@ class Relationship(Check):
 
 
 @dataclass(frozen=True)
-class Reconcile(Check):
+class Reconcile(KeyCheck):
     """Counts the keys whose amount is more than `tolerance` away from the sum of their rows in `details`."""
 
     name = "reconcile"
@@ -148,19 +158,24 @@ class Reconcile(Check):
 
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check with its `failures` and a `status` of pass or fail. A failed check stops no other."""
-    contributions, by_formula = defaultdict(list), defaultdict(list)
+    tallies, rules, by_formula = defaultdict(list), defaultdict(dict), defaultdict(list)
     for check_id, check in enumerate(checks):
-        by_formula[check.failures()].append(check_id)
-        for tally in check.tallies():
-            contributions[tally.model].append((check_id, tally))
+        if isinstance(check, RowCheck):
+            rules[check.model][check_id] = check.fails()
+        else:
+            by_formula[check.failures()].append(check_id)
+            for tally in check.tallies():
+                tallies[tally.model].append((check_id, tally))
 
     sums = (
-        union_all(_contribute(tables[model], tallies) for model, tallies in contributions.items())
-        .groupBy("check_id", "value")
+        union_all(_contribute(tables[model], tallies[model], rules[model]) for model in {**tallies, **rules})
+        .groupBy("check_id", "number", "text")
         .agg(F.sum("own").alias("own"), F.sum("other").alias("other"))
     )
-    failures = F.coalesce(*[F.when(F.col("check_id").isin(ids), F.expr(sql)) for sql, ids in by_formula.items()])
-    counted = sums.groupBy("check_id").agg(F.sum(failures).alias("failures"))
+    failures = F.coalesce(*[F.when(F.col("check_id").isin(ids), F.expr(sql)) for sql, ids in by_formula.items()], "own")
+    failed_ids = F.expr("IF(check_id IS NULL, CAST(split(text, ',') AS array<int>), array(check_id))")
+    failing = sums.withColumn("failures", failures).where("failures > 0").withColumn("check_id", F.explode(failed_ids))
+    counted = failing.groupBy("check_id").agg(F.sum("failures").alias("failures"))
 
     labels = local_table(
         counted.sparkSession,
@@ -171,10 +186,17 @@ def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Data
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def _contribute(table: DataFrame, tallies: Sequence[tuple[int, Tally]]) -> DataFrame:
-    cells = []
-    for check_id, tally in tallies:
-        amounts = [F.lit(amount).cast("bigint") for amount in (tally.own, tally.other)]
-        cells += [F.lit(check_id), tally.value.cast("string"), *amounts]
-    rows = table.select(F.stack(F.lit(len(tallies)), *cells).alias("check_id", "value", "own", "other"))
-    return rows.where(F.col("value").isNotNull())
+def _contribute(table: DataFrame, tallies: Sequence[tuple[int, Tally]], rules: Mapping[int, Column]) -> DataFrame:
+    """A row per tally with its value as `number` or `text`, and one without a `check_id` that lists broken rules."""
+    no_number, no_text = F.expr("CAST(NULL AS bigint)"), F.expr("CAST(NULL AS string)")
+    types, rows = table.select(*[tally.value for _, tally in tallies]).dtypes, []
+    for (check_id, tally), (_, data_type) in zip(tallies, types, strict=True):
+        is_number = data_type in ("int", "bigint")
+        value = (tally.value.cast("bigint"), no_text) if is_number else (no_number, tally.value.cast("string"))
+        rows.append([F.lit(check_id), *value, *[F.lit(amount).cast("bigint") for amount in (tally.own, tally.other)]])
+    if rules:
+        broken = F.concat_ws(",", *[F.when(fails, str(check_id)) for check_id, fails in rules.items()])
+        listed = F.when(reduce(or_, rules.values()), broken)
+        rows.append([F.expr("CAST(NULL AS int)"), no_number, listed, F.expr("1L"), no_number])
+    stacked = F.stack(F.lit(len(rows)), *chain(*rows)).alias("check_id", "number", "text", "own", "other")
+    return table.select(stacked).where("number IS NOT NULL OR text IS NOT NULL")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import BASE_CURRENCY
 from tillhouse.functions.numbers import money_sum
-from tillhouse.models.intermediate import currency_domain, order_totals, quote_grid
+from tillhouse.models.intermediate import currency_domain, order_totals
+from tillhouse.operators.combine import union_all
 from tillhouse.operators.timeseries import Calendar, densify, forward_fill
 
 
@@ -17,9 +18,24 @@ def currency_coverage(orders: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def quote_gaps(orders: DataFrame, quotes: DataFrame, calendar: Calendar) -> DataFrame:
-    """Every calendar day and currency with its own quote, null where the feed has a gap, and its number of orders."""
+    """One row per calendar day and currency that is quoted or paid in, with the day's own quote and its orders.
+
+    `is_gap` marks a day without a quote. The base currency needs none, and a day quoted twice shows its greater rate.
+    """
     paid_in = orders.groupBy("order_date", "currency_code").count().toDF("rate_date", "currency", "order_count")
-    return quote_grid(quotes, calendar).join(paid_in, ["rate_date", "currency"], "left").fillna({"order_count": 0})
+    observed = (
+        union_all([paid_in, quotes.select("rate_date", F.col("quote_currency").alias("currency"), "rate_to_usd")])
+        .groupBy("rate_date", "currency")
+        .agg(F.max("rate_to_usd").alias("rate_to_usd"), F.sum("order_count").alias("order_count"))
+    )
+    rate = F.when(F.col("currency") == BASE_CURRENCY, 1.0).otherwise(F.col("rate_to_usd"))
+    return densify(observed, observed.select("currency").distinct(), "rate_date", calendar.days()).select(
+        "rate_date",
+        "currency",
+        rate.alias("rate_to_usd"),
+        rate.isNull().alias("is_gap"),
+        F.zeroifnull("order_count").alias("order_count"),
+    )
 
 
 def conversion_audit(orders: DataFrame, lines: DataFrame, quotes: DataFrame, calendar: Calendar) -> DataFrame:

@@ -15,45 +15,57 @@ from tillhouse.models.warehouse import Warehouse, inputs
 from tillhouse.operators.changes import apply_changes
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.timeseries import Calendar
-from tillhouse.quality import fx_audit, profile, suites, timeliness, violations
-from tillhouse.quality.checks import run_checks
-from tillhouse.session import in_parallel
+from tillhouse.quality import bridge, fx_audit, profile, suites, timeliness, violations, volumes
+from tillhouse.quality.checks import Check, run_checks
+from tillhouse.session import in_parallel, job, settled
 from tillhouse.sources.tables import read_table, read_tables
 
 _FOREIGN_KEYS = {**schemas.SHOP_FOREIGN_KEYS, "web_events": {"customer_id": "shop_customers"}}
 
 
+@job
 def quality_staging(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Count the failures of the 24 checks on staging and intermediate models."""
     return run_checks(suites.STAGING_CHECKS, Warehouse.open(spark, data_dir, calendar))
 
 
+@job
 def quality_marts(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Count the failures of the 37 checks on the star schema."""
-    return run_checks(suites.MART_CHECKS, Warehouse.open(spark, data_dir, calendar))
+    return _check_marts(suites.MART_CHECKS, Warehouse.open(spark, data_dir, calendar))
 
 
+@job
 def quality_report(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Count the failures of all 61 checks in one pass."""
-    return run_checks(suites.WAREHOUSE_CHECKS, Warehouse.open(spark, data_dir, calendar))
+    return _check_marts(suites.WAREHOUSE_CHECKS, Warehouse.open(spark, data_dir, calendar))
 
 
+def _check_marts(checks: Sequence[Check], warehouse: Warehouse) -> DataFrame:
+    with warehouse.sharing_lines():
+        return settled(run_checks(checks, warehouse))
+
+
+@job
 def source_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the shop database's key and not-null constraints on its extracts."""
     report = run_checks(suites.SHOP_CONSTRAINTS, read_tables(spark, data_dir, schemas.SHOP_TABLES))
     return report.withColumnRenamed("model", "table_name")
 
 
+@job
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
     """Tell how long ago each raw table was loaded: a warning after one day, an error after two."""
     return timeliness.freshness(read_tables(spark, data_dir, schemas.RAW_TABLES), as_of)
 
 
+@job
 def check_unique(spark: SparkSession, data_dir: str, table: str = "web_events", column: str = "event_id") -> DataFrame:
     """List the repeated values of a column that should be a key."""
     return violations.unique(Warehouse.open(spark, data_dir)[table], column)
 
 
+@job
 def check_not_null(
     spark: SparkSession, data_dir: str, table: str = "stg_web_events", column: str = "event_id"
 ) -> DataFrame:
@@ -61,6 +73,7 @@ def check_not_null(
     return violations.not_null(Warehouse.open(spark, data_dir)[table], column)
 
 
+@job
 def check_accepted_values(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +85,7 @@ def check_accepted_values(
     return violations.accepted_values(Warehouse.open(spark, data_dir)[table], column, values)
 
 
+@job
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders, lines and events whose customer, order or product does not exist."""
     raw = read_tables(spark, data_dir, [*schemas.SHOP_TABLES, "web_events"])
@@ -88,6 +102,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, searches))
 
 
+@job
 def check_expression(
     spark: SparkSession,
     data_dir: str,
@@ -99,6 +114,7 @@ def check_expression(
     return violations.broken_rules(Warehouse.open(spark, data_dir)[table], rules).select("rule", *show)
 
 
+@job
 def check_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose published total is over a cent away from their lines as they stand after the updates."""
     orders, lines, updates = inputs(spark, data_dir, "fct_orders", "stg_order_items", "order_item_updates")
@@ -106,16 +122,19 @@ def check_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.reconcile(orders, current, "order_id", "gross_amount_usd")
 
 
+@job
 def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the currencies that rates are kept for, with how often each is quoted and paid in."""
     return fx_audit.currency_coverage(*inputs(spark, data_dir, "stg_orders", "stg_fx_rates"))
 
 
+@job
 def fx_quote_gaps(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Show day by day where the rate feed has gaps, and how many orders fall into them."""
     return fx_audit.quote_gaps(*inputs(spark, data_dir, "stg_orders", "stg_fx_rates"), calendar)
 
 
+@job
 def fx_conversion_audit(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Split revenue by whether its exchange rate was fresh, carried forward or missing."""
     return fx_audit.conversion_audit(
@@ -123,18 +142,43 @@ def fx_conversion_audit(spark: SparkSession, data_dir: str, calendar: Calendar =
     )
 
 
+@job
+def revenue_bridge(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Account day by day for every dollar between the shop's order lines and what the star schema can report."""
+    star = ("fct_order_items", "dim_dates", "dim_customers", "dim_products")
+    return bridge.revenue_bridge(*inputs(spark, data_dir, "stg_orders", "stg_order_items", *star, calendar=calendar))
+
+
+@job
+def daily_volume_anomalies(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Flag the days on which orders, lines, events or spend hold far fewer or more rows than their past suggests."""
+    warehouse = Warehouse.open(spark, data_dir)
+    orders, lines_per_order = warehouse["stg_orders"], warehouse["stg_order_items"].groupBy("order_id").count()
+    sources = {
+        "shop_orders": orders.select("order_date", F.lit(1)),
+        "shop_order_items": orders.join(lines_per_order, "order_id").select("order_date", "count"),
+        "web_events": warehouse["stg_web_events"].select(F.col("event_at").cast("date"), F.lit(1)),
+        "marketing_spend": warehouse["stg_marketing_spend"].select("spend_date", F.lit(1)),
+    }
+    dated = {name: rows.toDF("date_day", "rows") for name, rows in sources.items()}
+    return volumes.judge_volumes(volumes.daily_volumes(dated, calendar))
+
+
+@job
 def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each day's events were loaded, to judge when a day's figures are final."""
     events = staging.web_events(read_table(spark, data_dir, "web_events"), keep=[schemas.LOADED_AT])
     return timeliness.event_lateness(events)
 
 
+@job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls, empty texts and roughly the distinct values of every raw column, in one scan per table."""
     raw = read_tables(spark, data_dir, schemas.RAW_TABLES)
     return profile.column_profile({name: table.drop(schemas.LOADED_AT) for name, table in raw.items()})
 
 
+@job
 def approx_heavy_hitters(
     spark: SparkSession,
     data_dir: str,
