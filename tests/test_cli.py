@@ -1,6 +1,9 @@
+from datetime import datetime
+
 import pytest
 
 from tillhouse import cli
+from tillhouse.functions.dates import utc_now
 
 
 def test_the_help_lists_every_job(capsys):
@@ -28,3 +31,14 @@ def test_an_option_may_take_several_values(spark, small_dir, capsys):
 def test_a_condition_on_the_result_sets_the_exit_code(spark, small_dir, clock, exit_code):
     options = ["--data-dir", small_dir, "--as-of", clock, "--fail-if", "status = 'error'"]
     assert cli.main(["source_freshness", *options]) == exit_code
+
+
+def test_without_a_clock_the_current_time_is_taken(spark, small_dir, tmp_path):
+    started, saved = utc_now(), str(tmp_path / "landed")
+    cli.main(["raw_landing", "--data-dir", small_dir, "--save", saved])
+    assert started <= datetime.fromisoformat(spark.read.parquet(saved).first()["_loaded_at"]) <= utc_now()
+
+
+def test_an_option_with_fixed_choices_refuses_others(small_dir):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["merge_order_updates", "--data-dir", small_dir, "--period", "week"])

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from tests.support import assert_rows, query, rows_of, stop_at_commit, write_tables
 from tillhouse import schemas
 from tillhouse.analytics.jobs import star_monthly_revenue
+from tillhouse.operators.timeseries import Calendar
 from tillhouse.plans import jobs
 from tillhouse.quality.jobs import source_freshness
 from tillhouse.sources.database import embedded_shop, reload_shop
@@ -25,6 +26,10 @@ CLEAN_SHOP = {
 }
 
 
+def header(table):
+    return ",".join(schemas.LOADED_TABLES[table])
+
+
 def files_under(folder):
     return set(folder.rglob("*.parquet"))
 
@@ -89,8 +94,8 @@ def test_a_night_stopped_in_every_stage_ends_like_an_unbroken_one(spark, small_d
 
 
 def test_a_database_and_plain_files_are_loaded_built_and_reported_on_in_separate_steps(spark, tmp_path):
-    (tmp_path / "web_events.csv").write_text("header\n1,s,1.0,search,/,2025-06-01T00:00:00\n")
-    (tmp_path / "marketing_spend.csv").write_text("header\n2025-06-01,mail,june,1.0,10,1\n")
+    (tmp_path / "web_events.csv").write_text(f"{header('web_events')}\n1,s,1.0,search,/,2025-06-01T00:00:00\n")
+    (tmp_path / "marketing_spend.csv").write_text(f"{header('marketing_spend')}\n2025-06-01,mail,june,1.0,10,1\n")
     (tmp_path / "fx_rates.json").write_text('{"rates": {"2024-12-31": {"EUR": 0.5}}}')
     warehouse = str(tmp_path / "warehouse")
     shop = read_tables(spark, write_tables(tmp_path / "shop", **CLEAN_SHOP), schemas.SHOP_TABLES)
@@ -107,6 +112,26 @@ def test_a_database_and_plain_files_are_loaded_built_and_reported_on_in_separate
     assert all("/marts/" in path for path in revenue.inputFiles())
 
 
+def test_a_night_run_again_honours_a_new_clock_calendar_and_input(spark, tmp_path):
+    output, june = tmp_path / "out", Calendar(date(2025, 6, 1), date(2025, 6, 30))
+    data_dir = write_tables(tmp_path / "in", **CLEAN_SHOP)
+
+    def night(folder=data_dir, **options):
+        return {row[:2]: row.value for row in jobs.nightly_run(spark, folder, str(output), **options).collect()}
+
+    night()
+    raw, marts = files_under(output / "raw"), files_under(output / "marts")
+    assert night(checked_at=datetime(2026, 1, 10, 3))["freshness", "orders"] == 349_200
+    assert files_under(output / "marts") == marts
+    with pytest.raises(ValueError, match="built for the calendar 2024-12-31..2026-01-02"):
+        star_monthly_revenue(spark, str(output), june)
+
+    assert night(calendar=june)["build", "dim_dates"] == 30
+    assert files_under(output / "raw") == raw
+    assert star_monthly_revenue(spark, str(output), june).count() == 1
+    assert night(write_tables(tmp_path / "empty"), calendar=june)["build", "fct_orders"] == 0
+
+
 def test_a_load_that_cannot_write_fails(spark, small_dir, tmp_path):
     (tmp_path / "raw").write_text("a file where the schema's folder should be")
     with pytest.raises(Exception, match=str(tmp_path / "raw")):

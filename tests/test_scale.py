@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, session_settings
 from tillhouse.analytics import jobs as analytics
 from tillhouse.models import jobs as models
-from tillhouse.models import marts
+from tillhouse.models import intermediate, marts
 from tillhouse.models.intermediate import order_items_enriched
 from tillhouse.models.warehouse import inputs
-from tillhouse.operators.combine import broadcast_if_small, join_grouped
+from tillhouse.operators.combine import broadcast_if_small, join_grouped, join_optional
+from tillhouse.operators.keyset import key_set
+from tillhouse.operators.timeline import asof_join
+from tillhouse.plans import jobs as plans
 from tillhouse.quality import jobs as quality
+from tillhouse.session import JOB_SETTINGS
 
 ROWS = 300_000
 
@@ -50,6 +54,50 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, like_a_clust
     assert "skew=true" in final_plan(joined.agg(F.max(F.col("id") + F.col("count"))))
 
 
+def test_an_asof_join_is_planned_without_reading_and_splits_a_crowded_instant(spark, like_a_cluster):
+    at = "TIMESTAMP_NTZ '2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, tick / 100) AS"
+    probes = skewed_rows(spark, "tick").selectExpr("tick % 2 AS key", f"{at} asked_at", "id")
+    events = spark.range(100).toDF("tick").selectExpr("tick % 2 AS key", f"{at} at")
+    asof_join(probes.where("assert_true(id < 0) IS NULL"), events, ["key"], "asked_at", "at")
+    joined = asof_join(probes, events, ["key"], "asked_at", "at")
+    assert "skew=true" in final_plan(joined.agg(F.max(F.struct("at", "id"))))
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark, like_a_cluster):
+    rows = skewed_rows(spark, "key").withColumn("key", F.nullif("key", F.lit(7)))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_optional(rows, spark.range(10).selectExpr("id AS key", "id AS found"), "key", ["id"])
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (ROWS, 5)
+    assert max(task[1] for task in tasks) < ROWS / 20
+
+
+@pytest.mark.parametrize("job", [plans.warehouse_build, quality.quality_marts])
+def test_lines_meet_their_orders_once_per_job(spark, small_dir, monkeypatch, job):
+    joined_rows, order_lines = spark.sparkContext.accumulator(0), intermediate.order_lines
+    counted = F.udf(lambda *_: joined_rows.add(1) or True, "boolean").asNondeterministic()
+    expected = order_lines(*inputs(spark, small_dir, "stg_order_items", "stg_orders")).count()
+    is_counted = counted("quantity", "order_date")
+    monkeypatch.setattr(intermediate, "order_lines", lambda *sides: order_lines(*sides).where(is_counted))
+    job(spark, small_dir).collect()
+    assert joined_rows.value == expected
+
+
+def test_the_keys_of_a_batch_reach_the_scan_as_a_range(spark, small_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with key_set(spark.range(5, 8).toDF("order_id")) as keys:
+            plan = final_plan(keys.pick(*inputs(spark, small_dir, "stg_orders")))
+    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,7)" in plan
+
+
+def test_a_job_applies_the_settings_and_a_reader_does_not(spark, small_dir):
+    session, (name,) = spark.newSession(), JOB_SETTINGS
+    inputs(session, small_dir, "stg_orders")
+    assert session.conf.get(name, None) is None
+    models.stg_orders(session, small_dir)
+    assert session.conf.get(name) == JOB_SETTINGS[name]
+
+
 def test_only_a_table_measured_as_small_is_broadcast(spark, like_a_cluster):
     texts = spark.range(100).withColumn("text", F.repeat(F.col("id").cast("string"), 500))
     assert "Broadcast" in final_plan(spark.range(10).join(broadcast_if_small(texts, max_bytes=200_000), "id"))

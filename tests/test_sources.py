@@ -1,8 +1,11 @@
 """All export lines and service responses here are made up for the tests, many of them deliberately broken."""
 
 import csv
+import json
+import time
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -11,8 +14,10 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_rows, rows_of, session_settings, write_tables
 from tillhouse import schemas
+from tillhouse.plans.load import Sources
 from tillhouse.session import local_table
 from tillhouse.sources import csv_files, jobs, landing, rate_feed
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.database import Database, embedded_shop, extract_shop, reload_shop, split_orphans
 from tillhouse.sources.tables import read_tables
 from tillhouse.storage.catalog import Catalog
@@ -76,16 +81,35 @@ def test_rejected_lines_are_quarantined_with_their_place(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/quarantine/web_events")), [(*lines[1], "shape")])
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    files = {
-        "web_events/web_events.1.csv": [f"line {n}" if n % 7 else "" for n in range(900)],
-        "other/other.csv": ["x", "y"],
-    }
-    for name, texts in files.items():
-        (tmp_path / name.split("/")[1]).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
-    expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert_rows(csv_files.read_lines(spark, str(tmp_path)).drop("line_id"), expected)
+def test_records_keep_their_lines_and_numbers_when_files_are_split(spark, tmp_path):
+    random = Random(0)
+    rows = [(n, *("".join(random.choices('a,"\r\n\n é', k=random.randrange(9))) for _ in range(2))) for n in range(300)]
+    rows.append((300, "line\n" * 400, "end"))
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("ID", "First", "last"), *rows])
+        file.write("short\r\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        files = CsvFolder.read(spark, f"{tmp_path}/*.csv", {"id": "bigint", "first": "string", "last": "string"})
+    assert_rows(files.accepted(), [(n, first or None, last or None) for n, first, last in rows])
+    last_line = (tmp_path / "a.csv").read_bytes().count(b"\n")
+    assert rows_of(files.rejected(), "line_no", "line_text") == [(last_line, "short")]
+
+
+def test_columns_go_by_header_and_a_bad_record_or_file_spoils_no_other(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text('b,extra,a\n2,x,1\n4,x"y,3\n6,,-5\n8,"never closed,7\n10,,9\nx,,11\n')
+    (tmp_path / "lacking.csv").write_text("a,note\n1,x\n")
+    files = CsvFolder.read(spark, f"{tmp_path}/*.csv", {"a": "bigint", "b": "bigint"})
+    assert_rows(files.accepted(), [(1, 2), (-5, 6), (9, 10)])
+    reasons = {2: "header", 3: "shape", 5: "shape", 7: "type"}
+    assert_rows(files.rejected().select("line_no", "reject_reason"), reasons.items())
+    assert_rows(files.refused_files(), [(f"file:{tmp_path}/lacking.csv", ["b"])])
+
+
+def test_an_export_can_be_loaded_again(spark, tmp_path):
+    events = [(1, " s ", None, "search", '/?q="a",\r\nb\n', "at", datetime(2025, 1, 1))]
+    jobs.sink_csv(spark, write_tables(tmp_path / "in", web_events=events), str(tmp_path / "out"))
+    accepted, rejected = Sources(spark, str(tmp_path / "out")).export(csv_files.WEB_EVENTS)
+    assert (rows_of(accepted), rejected.count()) == ([events[0][:-1]], 0)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -176,6 +200,21 @@ def test_saved_response_files_can_be_read_directly(spark, tmp_path):
     assert_rows(rate_feed.latest_quotes(rate_feed.read_payloads(spark, str(tmp_path))), [("d", "USD", "A", 2.0)])
 
 
+def test_saved_responses_are_ranked_by_name_or_else_by_shape(spark, tmp_path):
+    series, snapshot = '{"rates": {"d": {"A": %d}}}', '{"date": "d", "rates": {"A": %d}}'
+    files = {"r.2026-01-05.2": series % 1, "r.2026-01-05.1": snapshot % 2, "year.2026-01-06": series % 3}
+    for name, body in (files | {f"{letter}.2026-01-06": snapshot % 4 for letter in "abcdef"}).items():
+        (tmp_path / f"{name}.json").write_text(body)
+    best = rate_feed.best_available(rate_feed.read_payloads(spark, str(tmp_path)))
+    assert rows_of(best, "pull_date", "rate_to_usd") == [(date(2026, 1, 5), 2), (date(2026, 1, 6), 3)]
+
+
+def test_a_series_of_very_many_days_flattens_in_seconds(spark):
+    body, started = json.dumps({"rates": {f"day {n}": {"A": n} for n in range(64_000)}}), time.monotonic()
+    assert rate_feed.flatten(payloads(spark, body)).count() == 64_000
+    assert time.monotonic() - started < 60
+
+
 def test_landing_replaces_the_earlier_snapshot(spark, tmp_path, caplog):
     catalog, schema = Catalog(spark, str(tmp_path)), "id bigint, at timestamp_ntz, _loaded_at string"
     landing.land(

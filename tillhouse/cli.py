@@ -7,11 +7,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import jobs as analytics
+from tillhouse.functions.dates import utc_now
 from tillhouse.incremental import jobs as incremental
 from tillhouse.models import jobs as models
 from tillhouse.operators.timeseries import Calendar
@@ -25,6 +26,9 @@ from tillhouse.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
+# In Python these parameters default to the times of one fixed night. On the command line they default to now.
+CLOCKS = ("loaded_at", "checked_at", "as_of")
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
@@ -69,17 +73,24 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    parse, form = _OPTION_FORMS.get(kind, (kind, parameter.name.upper()))
-    is_required = parameter.default is inspect.Parameter.empty
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.annotation is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
+    origin, variants = get_origin(parameter.annotation), get_args(parameter.annotation)
+    kind = str if origin is Literal else next(iter(variants), parameter.annotation)
+    parse, form = _OPTION_FORMS.get(kind, (kind, None))
+    is_required, is_clock = parameter.default is inspect.Parameter.empty, parameter.name in CLOCKS
+    shown_default = "the current UTC time" if is_clock else None if is_required else parameter.default
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=parse,
         metavar=form,
-        nargs="*" if get_origin(parameter.annotation) is Sequence else None,
+        choices=variants if origin is Literal else None,
+        nargs="*" if origin is Sequence else None,
         required=is_required,
-        default=argparse.SUPPRESS,
-        help=None if is_required or parameter.default is None else f"default: {parameter.default}",
+        default=utc_now() if is_clock else argparse.SUPPRESS,
+        help=None if shown_default is None else f"default: {shown_default}",
     )
 
 

@@ -10,7 +10,7 @@ EVENT_TYPES = ("page_view", "search", "product_view", "add_to_cart", "checkout")
 
 CALENDAR = Calendar(date(2024, 12, 31), date(2026, 1, 2))
 
-# No job reads the wall clock, so any night can be run again. These are the UTC times of one night's run.
+# The UTC times of one night's run, which make calls from Python repeatable. The command line takes the real clock.
 LOAD_TIME = datetime(2026, 1, 6, 2)
 CHECK_TIME = datetime(2026, 1, 6, 3)
 

@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.models.warehouse import Model, Warehouse
 from tillhouse.operators.combine import union_all
 from tillhouse.quality.checks import Check, run_checks
-from tillhouse.session import in_parallel, local_table
+from tillhouse.session import in_parallel, local_table, settled
 from tillhouse.storage.catalog import Catalog
 
 logger = logging.getLogger(__name__)
@@ -21,13 +21,20 @@ logger = logging.getLogger(__name__)
 _AMOUNT_COLUMNS = ("gross_amount_usd", "spend_usd")
 
 
+def rebuild(catalog: Catalog, warehouse: Warehouse) -> DataFrame:
+    """Publish and describe all models, joining lines to orders only once."""
+    with warehouse.sharing_lines():
+        publish(catalog, warehouse, warehouse.models)
+        return settled(describe(warehouse, warehouse.models))
+
+
 def publish(catalog: Catalog, warehouse: Warehouse, models: Sequence[Model]) -> None:
     """Replace the views and tables of some models. Afterwards the warehouse reads those models from the catalog."""
     for model in models:
         if not model.is_table:
             warehouse[model.name] = catalog.publish_view(warehouse[model.name], model.name, model.layer)
     tables = [model for model in models if model.is_table]
-    writes = [partial(catalog.publish_table, warehouse[model.name], model.name, model.layer) for model in tables]
+    writes = [partial(catalog.publish_table, warehouse.stamped(model), model.name, model.layer) for model in tables]
     for model, stored in zip(tables, in_parallel(catalog.spark, writes), strict=True):
         warehouse[model.name] = stored
 

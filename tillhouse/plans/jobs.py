@@ -5,19 +5,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import schemas
 from tillhouse.defaults import CALENDAR, CHECK_TIME, LOAD_TIME
+from tillhouse.functions.dates import utc_now
 from tillhouse.functions.numbers import money_sum
 from tillhouse.models.warehouse import Warehouse
+from tillhouse.operators.changes import apply_changes
 from tillhouse.operators.timeseries import Calendar
-from tillhouse.plans import build
+from tillhouse.plans import build, scheduled
+from tillhouse.plans.erasure import erase_accounts
 from tillhouse.plans.load import Sources, load
 from tillhouse.plans.nightly import NightlyRun
 from tillhouse.quality.suites import WAREHOUSE_CHECKS
+from tillhouse.session import job
 from tillhouse.sources.database import Database
+from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.storage.catalog import MARTS, Catalog
+from tillhouse.storage.files import Folder
 from tillhouse.storage.workspace import new_folder
 
 
+@job
 def load_raw(
     spark: SparkSession,
     data_dir: str,
@@ -27,26 +35,30 @@ def load_raw(
 ) -> DataFrame:
     """Land the shop tables, the CSV exports and the latest rates as seven stamped raw tables."""
     catalog = Catalog(spark, output_dir or new_folder(spark, "load"))
-    return load(catalog, Sources.open(spark, data_dir, database), loaded_at)
+    return load(catalog, Sources(spark, data_dir, database), loaded_at)
 
 
+@job
 def warehouse_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Rebuild the whole warehouse from the raw tables: nine views and a star schema of eight tables."""
-    warehouse = Warehouse.over(spark, data_dir, calendar)
-    build.publish(Catalog(spark, output_dir or new_folder(spark, "warehouse")), warehouse, warehouse.models)
-    return build.describe(warehouse, warehouse.models)
+    catalog = Catalog(spark, output_dir or new_folder(spark, "warehouse"))
+    return build.rebuild(catalog, Warehouse.over(spark, data_dir, calendar))
 
 
+@job
 def warehouse_build_gated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Rebuild the warehouse, but build nothing from a model that fails one of its checks."""
     catalog = Catalog(spark, output_dir or new_folder(spark, "warehouse"))
-    return build.publish_gated(catalog, Warehouse.over(spark, data_dir, calendar), WAREHOUSE_CHECKS)
+    warehouse = Warehouse.over(spark, data_dir, calendar)
+    with warehouse.sharing_lines():
+        return build.publish_gated(catalog, warehouse, WAREHOUSE_CHECKS)
 
 
+@job
 def nightly_run(
     spark: SparkSession,
     data_dir: str,
@@ -56,11 +68,43 @@ def nightly_run(
     calendar: Calendar = CALENDAR,
     database: Database | None = None,
 ) -> DataFrame:
-    """Load, build, check and measure freshness. Started again with the same load time, it resumes where it stopped."""
+    """Load, build, check and measure freshness. Started again with the same arguments, it resumes where it stopped."""
     catalog = Catalog(spark, output_dir or new_folder(spark, "nightly"))
-    return NightlyRun(catalog, calendar, loaded_at, checked_at).run(Sources.open(spark, data_dir, database))
+    return NightlyRun(catalog, calendar, loaded_at, checked_at).run(Sources(spark, data_dir, database))
+
+
+@job
+def refresh_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    name: str = "shop",
+    apply_updates: bool = False,
+    calendar: Calendar = CALENDAR,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Refresh a lasting warehouse by the real clock, with views that other sessions read as `<name>_<layer>.<model>`.
+
+    With `apply_updates`, orders and lines are first brought up to date from their change feeds. The report says what
+    a new session finds, and is kept in `<output_dir>/refreshes`.
+    """
+    sources = read_tables(spark, data_dir, schemas.RAW_TABLES)
+    for table, feed in schemas.CHANGE_FEEDS.items() if apply_updates else ():
+        sources[table] = apply_changes(sources[table], read_table(spark, data_dir, feed), schemas.id_column(table))
+    scheduled.refresh(Catalog(spark, output_dir, f"{name}_"), sources, calendar, loaded_at or utc_now())
+
+    path = f"{output_dir}/refreshes/{len(Folder(spark, f'{output_dir}/refreshes').names()) + 1:06d}"
+    scheduled.inspect(Catalog(spark.newSession(), output_dir, f"{name}_"), utc_now()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@job
+def erase_customers(spark: SparkSession, data_dir: str, accounts: str) -> DataFrame:
+    """Erase accounts from the warehouse stored in `data_dir`. `accounts` is a Parquet table of their `customer_id`s."""
+    return erase_accounts(spark, data_dir, spark.read.parquet(accounts))
 
 
+@job
 def sink_view(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Publish the nine staging and intermediate views only, for SQL over cleaned data without storing anything."""
     warehouse = Warehouse.over(spark, data_dir, calendar)
@@ -69,6 +113,7 @@ def sink_view(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR)
     return build.describe(warehouse, views)
 
 
+@job
 def sink_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str | None = MARTS
 ) -> DataFrame:

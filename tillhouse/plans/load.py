@@ -1,6 +1,6 @@
 """Landing all sources in the raw layer."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.session import in_parallel
 from tillhouse.sources import csv_files, landing, rate_feed
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.database import Database, extract_shop
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.storage.catalog import RAW, Catalog
@@ -20,36 +21,52 @@ _EXPORTS = (csv_files.WEB_EVENTS, csv_files.MARKETING_SPEND)
 
 @dataclass(frozen=True)
 class Sources:
-    """What a load starts from: the four shop tables, the lines of the CSV exports and the saved rate responses."""
+    """What a load starts from: an input folder, and the live database if the shop tables come from there.
 
-    shop: Mapping[str, DataFrame]
-    csv_lines: DataFrame
-    fx_payloads: DataFrame
+    Exports and responses come from the tables `csv_lines` and `fx_payloads` or, where the folder lacks those, from the
+    files `<table>.csv`, `<table>.<anything>.csv`, `<table>/<anything>.csv` and `<anything>.json`.
+    """
 
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, database: Database | None = None) -> "Sources":
-        """The sources in an input folder, with the shop tables from the live database if one is given.
+    spark: SparkSession
+    data_dir: str
+    database: Database | None = None
 
-        Exports and responses come from the tables `csv_lines` and `fx_payloads` or, where the folder lacks those,
-        from the CSV and JSON files in it.
-        """
-        folder = Folder(spark, data_dir)
+    def shop(self) -> Mapping[str, DataFrame]:
+        """The four shop tables."""
+        if self.database:
+            return extract_shop(self.spark, self.database)
+        return read_tables(self.spark, self.data_dir, schemas.SHOP_TABLES)
 
-        def inbox(table: str, read_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-            return read_table(spark, data_dir, table) if folder.has(f"{table}.parquet") else read_files(spark, data_dir)
+    def export(self, export: csv_files.Export) -> tuple[DataFrame, DataFrame]:
+        """The accepted and the rejected records of one kind of export."""
+        if self._has("csv_lines"):
+            lines = read_table(self.spark, self.data_dir, "csv_lines")
+            return export.accepted(lines), export.rejected(lines)
+        files = CsvFolder.read(self.spark, f"{self.data_dir}/{export.table}{{,.*,/*}}.csv", export.columns)
+        return files.accepted(), files.rejected()
 
-        shop = extract_shop(spark, database) if database else read_tables(spark, data_dir, schemas.SHOP_TABLES)
-        return cls(shop, inbox("csv_lines", csv_files.read_lines), inbox("fx_payloads", rate_feed.read_payloads))
+    def payloads(self) -> DataFrame:
+        """The saved responses of the rate service."""
+        if self._has("fx_payloads"):
+            return read_table(self.spark, self.data_dir, "fx_payloads")
+        return rate_feed.read_payloads(self.spark, self.data_dir)
+
+    def paths(self) -> list[str]:
+        """The entries of the folder that a load may read."""
+        tables = {*schemas.RAW_TABLES, *schemas.INBOX_TABLES}
+        names = Folder(self.spark, self.data_dir).names()
+        return [f"{self.data_dir}/{name}" for name in names if name.split(".")[0] in tables or name.endswith(".json")]
+
+    def _has(self, table: str) -> bool:
+        return Folder(self.spark, self.data_dir).has(f"{table}.parquet")
 
 
 def load(catalog: Catalog, sources: Sources, loaded_at: datetime) -> DataFrame:
-    """Replace the seven raw tables and the quarantine of malformed export lines, and describe the raw tables."""
-    extracts = {
-        **{schemas.short_name(table): rows for table, rows in sources.shop.items()},
-        **{export.table: export.accepted(sources.csv_lines) for export in _EXPORTS},
-        "fx_rates": rate_feed.latest_quotes(sources.fx_payloads),
-    }
-    rejects = {export.table: export.rejected(sources.csv_lines) for export in _EXPORTS}
+    """Replace the seven raw tables and the quarantine of malformed export records, and describe the raw tables."""
+    extracts, rejects = {schemas.short_name(table): rows for table, rows in sources.shop().items()}, {}
+    for export in _EXPORTS:
+        extracts[export.table], rejects[export.table] = sources.export(export)
+    extracts["fx_rates"] = rate_feed.latest_quotes(sources.payloads())
     writes = [
         *(partial(landing.land, catalog, rows, name, loaded_at) for name, rows in extracts.items()),
         *(partial(landing.quarantine, catalog, rows, name) for name, rows in rejects.items()),

@@ -1,9 +1,11 @@
 """The nightly run: load, build, test and freshness, resumable between stages."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from tillhouse.plans.load import Sources, load
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.suites import WAREHOUSE_CHECKS
 from tillhouse.quality.timeliness import freshness
-from tillhouse.storage.catalog import RAW, Catalog
-from tillhouse.storage.files import Folder
+from tillhouse.storage.catalog import MARTS, RAW, Catalog
+from tillhouse.storage.files import Folder, list_files
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +29,10 @@ logger = logging.getLogger(__name__)
 class NightlyRun:
     """One night's run, identified by its load time.
 
-    Each stage ends by storing its report under `<root>/runs/<load time>/`. A run that is started again takes the
-    stored reports and carries on with the first stage that has none. Stages replace their output wholly, so
-    repeating one that stopped halfway is safe.
+    Each stage ends by storing its report under `<root>/runs/<load time>/`, and a mark that is named after its settings
+    and all the files that it read and wrote. A run that is started again skips a stage only if it finds that same mark,
+    so another clock, calendar or input redoes what depends on it. Stages replace their output wholly, so repeating
+    one that stopped halfway is safe.
     """
 
     catalog: Catalog
@@ -40,13 +43,15 @@ class NightlyRun:
     def run(self, sources: Sources) -> DataFrame:
         """Finish the run and sum it up: rows per table and model, failed checks per model, and load ages."""
         catalog = self.catalog
-        loaded = self._stage("load", lambda: load(catalog, sources, self.loaded_at), reopen=self._attach_raw)
+        origin = sources.database and sources.database.url, list_files(catalog.spark, sources.paths())
+        loaded = self._stage("load", origin, [RAW], lambda: load(catalog, sources, self.loaded_at), self._attach_raw)
 
         raw = {table: catalog.table(schemas.short_name(table), RAW) for table in schemas.RAW_TABLES}
         warehouse = Warehouse(catalog.spark, raw.__getitem__, self.calendar)
-        built = self._stage("build", lambda: self._build(warehouse), reopen=lambda: build.attach(catalog, warehouse))
-        tested = self._stage("test", lambda: run_checks(WAREHOUSE_CHECKS, warehouse))
-        ages = self._stage("freshness", lambda: freshness(raw, self.checked_at))
+        rebuild, reopen = partial(build.rebuild, catalog, warehouse), partial(build.attach, catalog, warehouse)
+        built = self._stage("build", self.calendar, [RAW, MARTS], rebuild, reopen)
+        tested = self._stage("test", self.calendar, [RAW, MARTS], lambda: run_checks(WAREHOUSE_CHECKS, warehouse))
+        ages = self._stage("freshness", self.checked_at, [RAW], lambda: freshness(raw, self.checked_at))
 
         failed = tested.groupBy("model").agg(F.count_if(F.col("status") == "fail").alias("failed"))
         return union_all(
@@ -58,25 +63,33 @@ class NightlyRun:
             ]
         )
 
-    def _build(self, warehouse: Warehouse) -> DataFrame:
-        build.publish(self.catalog, warehouse, warehouse.models)
-        return build.describe(warehouse, warehouse.models)
-
     def _attach_raw(self) -> None:
         for table in schemas.RAW_TABLES:
             self.catalog.attach(schemas.short_name(table), RAW)
 
-    def _stage(self, name: str, work: Callable[[], DataFrame], reopen: Callable[[], None] = lambda: None) -> DataFrame:
+    def _stage(
+        self,
+        name: str,
+        settings: object,
+        layers: Sequence[str],
+        work: Callable[[], DataFrame],
+        reopen: Callable[[], None] = lambda: None,
+    ) -> DataFrame:
         """A stage's stored report. For a finished stage, `reopen` makes its output known to this session."""
-        path = f"{self.catalog.root}/runs/{self.loaded_at:%Y%m%dT%H%M%S}"
-        reports = Folder(self.catalog.spark, path)
-        if reports.has(f"{name}.done"):
+        spark, root, run = self.catalog.spark, self.catalog.root, f"runs/{self.loaded_at:%Y%m%dT%H%M%S}"
+
+        def mark() -> str:
+            paths = [f"{root}/{part}" for part in (*layers, f"{run}/{name}") if Folder(spark, root).has(part)]
+            return f"{name}.{sha256(repr((settings, list_files(spark, paths))).encode()).hexdigest()[:16]}.done"
+
+        reports = Folder(spark, f"{root}/{run}")
+        if reports.has(name) and reports.has(mark()):
             logger.info("Stage %s was finished earlier", name)
             reopen()
         else:
-            work().write.parquet(f"{path}/{name}", mode="overwrite")
-            reports.create_text(f"{name}.done", "")
-        return self.catalog.spark.read.parquet(f"{path}/{name}")
+            work().write.parquet(f"{root}/{run}/{name}", mode="overwrite")
+            reports.create_text(mark(), "")
+        return spark.read.parquet(f"{root}/{run}/{name}")
 
 
 def _summary(stage: str, report: DataFrame, name: Column, value: str) -> DataFrame:

@@ -7,7 +7,7 @@ exports are therefore handled as numbered lines and matched against RFC 4180, so
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -16,10 +16,10 @@ from tillhouse import schemas
 _NUMBER_FORMATS = {"bigint": r"\d{1,18}(?:\.0)?", "decimal(12,2)": r"-?\d{1,9}(?:\.\d+)?"}
 
 # Possessive quantifiers keep matching linear in the length of the line.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r'[^",\r\n]*+'
-_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
-_FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+ANY_FIELD = rf'(?:"{QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_FIELD_CONTENT = rf'"?+((?<="){QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 
 # Naming the line end stops the reader from normalising carriage returns inside quoted text.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -51,16 +51,15 @@ class Export:
     def _judged(self, lines: DataFrame) -> DataFrame:
         text = F.col("line_text")
         typed = ",".join(_field_format(data_type) for data_type in self.columns.values())
-        shaped = ",".join([_ANY_FIELD] * len(self.columns))
+        shaped = ",".join([ANY_FIELD] * len(self.columns))
         reason = F.when(~text.rlike(rf"\A{typed}\z"), F.when(text.rlike(rf"\A{shaped}\z"), "type").otherwise("shape"))
         records = lines.where(F.col("file_name").startswith(f"{self.table}/") & (F.col("line_no") != 1) & (text != ""))
         return records.withColumn("reject_reason", reason)
 
     def _typed(self, judged: DataFrame) -> DataFrame:
-        fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD_CONTENT))
-        split = judged.withColumn("fields", F.when(F.col("reject_reason").isNull(), fields))
+        split = judged.withColumn("fields", F.when(F.col("reject_reason").isNull(), split_fields(F.col("line_text"))))
         values = [
-            _field_value(F.col("fields")[index], data_type).alias(name)
+            field_value(F.col("fields")[index], data_type).alias(name)
             for index, (name, data_type) in enumerate(self.columns.items())
         ]
         return split.select("line_id", *values, "reject_reason")
@@ -72,40 +71,22 @@ MARKETING_SPEND = Export("marketing_spend")
 
 def _field_format(data_type: str) -> str:
     if data_type == "string":
-        return _ANY_FIELD
+        return ANY_FIELD
     number = f"(?:{_NUMBER_FORMATS[data_type]})?"
     return f'(?:"{number}"|{number})'
 
 
-def _field_value(content: Column, data_type: str) -> Column:
+def split_fields(record: Column) -> Column:
+    """The contents of a well-formed record's fields, without their outer quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))
+
+
+def field_value(content: Column, data_type: str) -> Column:
+    """A field's content as a value of its type. It is null if the field is empty or the number does not fit."""
     text = F.nullif(content, F.lit(""))
     if data_type == "string":
         return F.replace(text, F.lit('""'), F.lit('"'))
-    return (F.substring_index(text, ".", 1) if data_type == "bigint" else text).cast(data_type)
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of a folder's export files, in the shape of the `csv_lines` table.
-
-    A file is called `<table>.csv` or `<table>.<anything>.csv`, and is listed as `<table>/<its name>`. Large files
-    are read in blocks, so lines are numbered within their block and shifted by the sizes of the earlier blocks.
-    """
-    name = F.col("_metadata.file_name")
-    lines = spark.read.text(f"{folder}/*.csv").select(
-        F.concat_ws("/", F.substring_index(name, ".", 1), name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy("file_name", "block")
-        .count()
-        .select("file_name", "block", F.coalesce(F.sum("count").over(earlier_blocks), F.lit(0)).alias("offset"))
-    )
-    line_no = F.col("offset") + F.row_number().over(Window.partitionBy("file_name", "block").orderBy("read_order"))
-    numbered = lines.join(offsets, ["file_name", "block"]).withColumn("line_no", line_no.cast("int"))
-    return numbered.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line_text")
+    return (F.substring_index(text, ".", 1) if data_type == "bigint" else text).try_cast(data_type)
 
 
 def write_csv(df: DataFrame, path: str) -> bool:

@@ -26,32 +26,40 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _TEXT_MARK = "'"
 
 
-def read_payloads(spark: SparkSession, folder: str, priority: int = 1) -> DataFrame:
-    """A folder's JSON files, in the shape of the `fx_payloads` table. A file is dated by its last change."""
+def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's JSON files, in the shape of the `fx_payloads` table.
+
+    A name like `rates.2026-01-05.2.json` gives the day of the pull and the rank of the endpoint. Without a day, a file
+    is dated by its last change. Without a rank, a series ranks first and anything else second.
+    """
+    name, body = F.col("_metadata.file_name"), F.col("value")
     saved_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    named_day = F.regexp_extract(name, r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+    named_rank = F.regexp_extract(name, r"\.(\d{1,3})\.json\z", 1).try_cast("int")
+    is_series = body.rlike(r'"rates"\s*:\s*\{\s*"[^"]*"\s*:\s*\{')
     return spark.read.text(f"{folder}/*.json", wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
-        saved_at.cast("date").alias("pull_date"),
-        F.lit(priority).alias("priority"),
-        F.col("value").alias("body"),
+        F.xxhash64(name).alias("payload_id"),
+        F.coalesce(named_day, saved_at.cast("date")).alias("pull_date"),
+        F.coalesce(named_rank, F.when(is_series, 1).otherwise(2)).alias("priority"),
+        body.alias("body"),
     )
 
 
 def flatten(payloads: DataFrame) -> DataFrame:
     """One row per payload, date and currency, with dates and codes as written. A null rate keeps its row."""
-    return _explode(_with_quotes(payloads), "payload_id")
+    return _explode(with_quotes(payloads), "payload_id")
 
 
 def unusable(payloads: DataFrame) -> DataFrame:
     """The payloads that hold no quote."""
-    return _with_quotes(payloads).where(~_is_usable()).select(*payloads.columns)
+    return with_quotes(payloads).where(~_is_usable()).drop("base_currency", "quotes")
 
 
 def best_available(payloads: DataFrame) -> DataFrame:
     """For each pull, the quotes of its best-ranked usable payload, or the static rates. Payloads are never mixed."""
     answer = F.struct("payload_id", "priority", "base_currency", "quotes")
     rank = F.when(_is_usable(), F.struct("priority", "payload_id"))
-    best = _with_quotes(payloads).groupBy("pull_date").agg(F.min_by(answer, rank).alias("best"))
+    best = with_quotes(payloads).groupBy("pull_date").agg(F.min_by(answer, rank).alias("best"))
     static = F.array(*[_quote(F.lit(FALLBACK_DATE), F.lit(code), F.lit(rate)) for code, rate in FALLBACK_RATES.items()])
     answered = best.select("pull_date", "best.*").withColumns(
         {"base_currency": F.coalesce("base_currency", F.lit(BASE_CURRENCY)), "quotes": F.coalesce("quotes", static)}
@@ -65,8 +73,13 @@ def latest_quotes(payloads: DataFrame) -> DataFrame:
     return best_available(payloads.where(F.col("pull_date") == last_pull)).select(*QUOTE_COLUMNS)
 
 
-def _with_quotes(payloads: DataFrame) -> DataFrame:
-    """Add `base_currency` and the array `quotes`, which is null unless the body has one of the two shapes."""
+def with_quotes(payloads: DataFrame) -> DataFrame:
+    """Add `base_currency` and the array `quotes`, which is null unless the body has one of the two shapes.
+
+    Payloads that have them already are not parsed again, so a stored result serves all the functions above.
+    """
+    if "quotes" in payloads.columns:
+        return payloads
     marked = F.regexp_replace("body", _JSON_STRING, f'"{_TEXT_MARK}$1')
     # `from_json` ignores whatever follows the first value. Inside an array, trailing text is an error as it should be.
     values = F.from_json(F.concat(F.lit("["), marked, F.lit(", {}]")), f"array<{_OBJECT}>", _STRICT_JSON)
@@ -86,14 +99,14 @@ def _with_quotes(payloads: DataFrame) -> DataFrame:
 def _members(json_object: Column) -> Column:
     """A parsed object's members as `key` and `value`, keeping only the last of a repeated name."""
 
-    def last_ones(parsed: Column) -> Column:
-        names = F.map_keys(parsed)
-        kept = F.filter(
-            F.map_entries(parsed), lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m.key)
-        )
+    def last_ones(by_name: Column) -> Column:
+        kept = F.filter(by_name, lambda member, i: ~member.key.eqNullSafe(F.get(by_name, i + 1).key))
         return F.transform(kept, lambda member: F.struct(_text(member.key).alias("key"), member.value.alias("value")))
 
-    return _evaluated_once(json_object, last_ones)
+    def numbered(member: Column, position: Column) -> Column:
+        return F.struct(member.key.alias("key"), position.alias("position"), member.value.alias("value"))
+
+    return _evaluated_once(F.sort_array(F.transform(F.map_entries(json_object), numbered)), last_ones)
 
 
 def _quotes_of_day(day: Column, rates: Column) -> Column:
