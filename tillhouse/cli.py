@@ -1,12 +1,13 @@
-"""The command line. Each public function of a `jobs` module is a command, and its parameters are the options."""
+"""The command line. Each job is a command, and its parameters are the options."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -31,24 +32,30 @@ CLOCKS = ("loaded_at", "checked_at", "as_of")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name."""
+    """Every job of the warehouse by name."""
+    return jobs_in(plans, sources, models, quality, incremental, streaming, analytics, predict)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The functions that some modules define and mark as jobs, by name."""
     return {
         name: function
-        for module in (plans, sources, models, quality, incremental, streaming, analytics, predict)
+        for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(function) and hasattr(function, "__wrapped__") and function.__module__ == module.__name__
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and show or save its result. Returns the exit code."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the warehouse's jobs, or of the given ones, and show or save its result. Returns the exit code."""
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(argv))
     job, master, save, fail_if = (options.pop(name) for name in ("job", "master", "save", "fail_if"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
     spark = build_session(master)
-    result = all_jobs()[job](spark, **options)
+    result = jobs[job](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
@@ -56,10 +63,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(fail_if is not None and not result.where(fail_if).isEmpty())
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillhouse", description="Jobs of a retail data warehouse on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillhouse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
