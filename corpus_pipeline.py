@@ -13,6 +13,7 @@ from tillhouse.llm.corpus import one_row_per_id, read_table, stored
 from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.near_duplicates import near_duplicates
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.quality import classify
 from tillhouse.llm.repeats import remove_repeats_in_place
 from tillhouse.session import job
 from tillhouse.storage.workspace import release
@@ -20,8 +21,9 @@ from tillhouse.storage.workspace import release
 
 @job
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that the classifier rejects. Without labels, it rejects none."""
-    return _without(docs, jobs.quality_scores(spark, sf_dir, docs).where("predicted = 0"))
+    """Leave out what a classifier learnt from the folder's labelled documents rejects. Without labels, all stay."""
+    scores = classify(docs, jobs.quality_classifier(spark, sf_dir))
+    return _without(docs, scores.where(F.col("score") < jobs.MIN_QUALITY))
 
 
 @job

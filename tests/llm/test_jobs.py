@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower, odd_documents, split
 from tests.support import assert_rows
-from tillhouse import plain_sql
+from tillhouse import cli, plain_sql
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import read_table, stored
 from tillhouse.session import local_table
@@ -93,6 +93,13 @@ def test_stored_tokens_have_the_checksums_of_the_tokenizer_ids(spark, small_dir)
     assert_rows(jobs.stored_tokens(spark, small_dir), expected)
 
 
+def test_jobs_run_from_the_command_line(spark, small_dir, tmp_path):
+    options = ["--data-dir", small_dir, "--path-column", "source", "--save", str(tmp_path / "out")]
+    assert cli.main(["file_licenses", *options], cli.jobs_in(jobs)) == 0
+    saved = spark.read.parquet(str(tmp_path / "out"))
+    assert by_id(saved).keys() == column_by_id(small_dir, "documents", "text").keys()
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     results = [docs]
@@ -119,6 +126,7 @@ def test_a_stage_on_odd_rows_and_on_none(spark, tmp_path, stage, dropped):
     local_table(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     documents(spark, [ODD_TEXTS[5]]).toDF("item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = odd_documents(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     result = stage(spark, docs, str(tmp_path))
     if stage is corpus_pipeline.pack_sequences:
         assert_rows(result.select("doc_id").distinct(), [(doc_id,) for doc_id in ODD_TEXTS])

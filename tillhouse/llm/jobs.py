@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from tillhouse import defaults
 from tillhouse.llm import warc
 from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.attention import AttentionNetwork
 from tillhouse.llm.corpus import arrow_schema, read_table, stored, to_batch
 from tillhouse.llm.decontamination import flag_contaminated
 from tillhouse.llm.language_models import PartialMatchModel, WordFrequencyModel, score_texts
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.near_duplicates import near_duplicates
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import classify, train_classifier
 from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.spot_signatures import SpotSigner, spot_duplicates
 from tillhouse.llm.token_store import read_tokens, token_offsets, write_tokens
 from tillhouse.llm.tokens import Encoder
 from tillhouse.session import job
@@ -66,22 +69,37 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def quality_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Score every document, or the given ones, for quality. The labels of one document in five are held out."""
-    docs, held_out = read_table(spark, data_dir, "documents") if docs is None else docs, _fold(5) == 0
-    scores = classify(docs, train_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+def fingerprint_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Group the documents that tell the same story by their spot signatures, whatever menus and lists surround it."""
+    docs = read_table(spark, data_dir, "documents")
+    return spot_duplicates(docs, SpotSigner.from_corpus(docs), threshold)
+
+
+@job
+def file_licenses(spark: SparkSession, data_dir: str, path_column: str = "path") -> DataFrame:
+    """Give documents that are files the licence that they state, or else that of the nearest folder above them."""
+    return scan_licenses(read_table(spark, data_dir, "documents").withColumn("path", F.col(path_column)))
+
+
+@job
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. The labels of one document in five are held out."""
+    scores = classify(read_table(spark, data_dir, "documents"), quality_classifier(spark, data_dir))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *scores.columns[2:])
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted, *scores.columns[2:])
 
 
 @job
 def archived_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, captured_at: datetime = defaults.LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = defaults.LOAD_TIME
 ) -> DataFrame:
     """Write all pages as deduplicated web archives, and list what reading those back gives."""
     path = output_dir or new_folder(spark, "archives")
-    warc.write_archives(read_table(spark, data_dir, "pages"), path, captured_at)
-    records = warc.read_archives(spark, path).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, captured_at=loaded_at)
+    records = warc.read_archives(spark, path).withColumn("sha1", F.sha1("payload"))
+    # A response is measured anew, so a revisit finds it only if its payload came back intact.
+    digest = F.when(F.col("record_type") == "response", warc.base32("sha1")).otherwise(F.col("payload_digest"))
+    records = records.withColumns({"payload_digest": digest, "payload_bytes": F.octet_length("payload").cast("long")})
     catalogue = warc.resolve_revisits(stored(records.drop("payload"), "records"), ["payload_bytes"])
     return catalogue.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -112,6 +130,12 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return token_offsets(spark, path).join(documents, "doc_id")
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> AttentionNetwork:
+    """The classifier learnt from a folder's documents and labels, without the labels that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
+    return train_classifier(read_table(spark, data_dir, "documents"), labels)
+
+
 def packing_encoder(spark: SparkSession) -> Encoder:
     """The tokenizer and end id that training sequences are made with."""
     return Encoder.from_file(spark, "word_bpe_49k.json", end_id=1)

@@ -117,10 +117,11 @@ def spot_duplicates(docs: DataFrame, signer: SpotSigner, threshold: float = 0.8)
 
     sets = stored(map_texts(texts_of(docs), sign, "doc_id long, size long, digest binary, items array<long>"), "spots")
     postings = sets.select("doc_id", "size", F.explode("items").alias("item"))
-    rarity = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "item"))
-    may_lack = F.expr(f"size * {ratio.denominator - ratio.numerator} DIV {ratio.denominator}")
-    ranked = join_grouped(postings, postings.groupBy("item").count(), "item").withColumn("rarity", rarity)
-    rarest = ranked.where((F.col("rarity") <= may_lack + 1) & (F.col("count") > 1))
+    shared = join_grouped(postings, postings.groupBy("item").count().where("count > 1"), "item")
+    # Similar sets have so many signatures in common that one is left when that many but one of the commonest are gone.
+    commonness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "item"))
+    rarest = shared.withColumn("commonness", commonness.cast("long"))
+    rarest = rarest.where(F.col("commonness") * ratio.denominator >= F.col("size") * ratio.numerator)
 
     partition = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
     buckets = rarest.select("doc_id", F.explode(F.array(*[F.xxhash64("item", partition + step) for step in (0, 1)])))
