@@ -118,7 +118,7 @@ def spot_duplicates(docs: DataFrame, signer: SpotSigner, threshold: float = 0.8)
     sets = stored(map_texts(texts_of(docs), sign, "doc_id long, size long, digest binary, items array<long>"), "spots")
     postings = sets.select("doc_id", "size", F.explode("items").alias("item"))
     shared = join_grouped(postings, postings.groupBy("item").count().where("count > 1"), "item")
-    # Similar sets have so many signatures in common that one is left when that many but one of the commonest are gone.
+    # A set that must share n signatures with a partner still shares one without its n - 1 commonest.
     commonness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "item"))
     rarest = shared.withColumn("commonness", commonness.cast("long"))
     rarest = rarest.where(F.col("commonness") * ratio.denominator >= F.col("size") * ratio.numerator)
