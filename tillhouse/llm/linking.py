@@ -10,6 +10,7 @@ that returns only who belongs with whom. A circle too large for one task is sett
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ def as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
+def set_digests(sets: Ragged) -> list[bytes]:
+    """A digest of each sorted set, by which equal sets are found without comparing them."""
+    return [blake2b(items, digest_size=16).digest() for items in sets]
+
+
 def group_similar(
     profiles: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Near duplicates by SuperMinHash (Ertl, 2017): signatures, banding, exact verification and union-find grouping."""
 
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, bounds_of, mix, ranges
 from tillhouse.llm.corpus import Columns, map_texts, stored, texts_of
-from tillhouse.llm.linking import BLOCK_ITEMS, group_similar
+from tillhouse.llm.linking import BLOCK_ITEMS, group_similar, set_digests
 from tillhouse.llm.words import lower_case_words, phrase_hashes
 
 SIGNATURE_LENGTH = 128
@@ -99,4 +98,4 @@ def _profile(batch: pa.RecordBatch, shingle_words: int, band_rows: int) -> Colum
     bands = SIGNATURE_LENGTH // band_rows
     slots = mix(super_minhash(sets) ^ mix(np.arange(SIGNATURE_LENGTH)))[:, : bands * band_rows]
     buckets = Ragged(slots.reshape(-1, band_rows).sum(axis=1), np.arange(len(sets) + 1) * bands)
-    return batch["doc_id"], sets.sizes, [blake2b(items, digest_size=16).digest() for items in sets], buckets.to_arrow()
+    return batch["doc_id"], sets.sizes, set_digests(sets), buckets.to_arrow()

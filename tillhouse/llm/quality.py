@@ -43,7 +43,7 @@ def train_classifier(
     gets their mean. Without any, the classifier scores every text one half. Only texts are inputs.
     """
     texts = texts_of(docs)
-    marks = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
+    marks = labels.select("doc_id", F.col(label).try_cast("double").alias("label")).where("label IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.avg("label").alias("label")).join(texts, "doc_id", "left_semi")
     in_order = F.xxhash64("doc_id").alias("draw")
     drawn = texts.join(F.broadcast(marks.orderBy(in_order).limit(max_documents)), "doc_id")

@@ -10,7 +10,6 @@ import base64
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, bounds_of, is_among, mix
 from tillhouse.llm.corpus import Columns, clean_text, map_texts, stored, texts_of
-from tillhouse.llm.linking import as_ratio, group_similar
+from tillhouse.llm.linking import as_ratio, group_similar, set_digests
 from tillhouse.llm.lookup import count_keys
 from tillhouse.llm.words import plain_words
 from tillhouse.operators.combine import join_grouped
@@ -113,7 +112,7 @@ def spot_duplicates(docs: DataFrame, signer: SpotSigner, threshold: float = 0.8)
 
     def sign(batch: pa.RecordBatch) -> Columns:
         sets = signer.sign(batch["text"])
-        return batch["doc_id"], sets.sizes, [blake2b(items, digest_size=16).digest() for items in sets], sets.to_arrow()
+        return batch["doc_id"], sets.sizes, set_digests(sets), sets.to_arrow()
 
     sets = stored(map_texts(texts_of(docs), sign, "doc_id long, size long, digest binary, items array<long>"), "spots")
     postings = sets.select("doc_id", "size", F.explode("items").alias("item"))
