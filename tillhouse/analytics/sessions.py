@@ -108,14 +108,17 @@ def backfill_customers(events: DataFrame) -> DataFrame:
 
     `resolution` says which: `own`, `earlier`, `later` or `none`.
     """
-    rows = materialize(events.select("event_id", "session_id", "event_at", "customer_id"), "parsed-events")
+    columns = ["event_id", "session_id", "event_at", "customer_id"]
+    rows = materialize(events.select(*columns, F.spark_partition_id().alias("task")), "parsed-events")
     is_known = F.col("customer_id").isNotNull()
     is_open = ~is_known & F.col("session_id").isNotNull() & F.col("event_at").isNotNull()
-    unchanged = rows.where(~is_open).withColumn("resolution", F.when(is_known, "own").otherwise("none"))
+    unchanged = rows.where(~is_open).select(*columns, F.when(is_known, "own").otherwise("none").alias("resolution"))
 
     anonymous = rows.where(is_open).drop("customer_id")
     sightings = rows.select("session_id", F.col("event_at").alias("seen_at"), "customer_id").dropna()
-    nearest = asof_join(anonymous, sightings, ["session_id"], "event_at", "seen_at", direction="backward_else_forward")
+    nearest = asof_join(
+        anonymous, sightings, ["session_id"], "event_at", "seen_at", direction="backward_else_forward", salt=["task"]
+    )
     seen_at = F.col("seen_at")
     resolution = F.when(seen_at.isNull(), "none").when(seen_at <= F.col("event_at"), "earlier").otherwise("later")
-    return unchanged.unionByName(nearest.select(*rows.columns, resolution.alias("resolution")))
+    return unchanged.unionByName(nearest.select(*columns, resolution.alias("resolution")))

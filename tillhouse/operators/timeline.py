@@ -43,18 +43,20 @@ def running(
     *,
     inclusive: bool = True,
     reverse: bool = False,
+    salt: Sequence[str] = (),
 ) -> DataFrame:
     """Give each probe the measures of all events of its key up to its time, or from its time on if `reverse`.
 
     Events at the probe's very time count if `inclusive`. Probes and events are merged in time order and never
     paired, so the cost is that of a sort. Probes of one instant ask once, and meet their answer in a join that
-    adaptive execution splits where they crowd.
+    adaptive execution splits where they crowd. It goes by bytes, so give probes that may be equal in every column
+    some `salt`: stored columns that tell them apart.
     """
     in_order = F.desc_nulls_first if reverse else F.asc_nulls_first
     instants = events.groupBy(*key, F.col(event_at).alias("_at")).agg(
         *[measure.aggregate.alias(name) for name, measure in measures.items()], F.lit(False).alias("_probe")
     )
-    asked = probes.select(*key, F.col(probe_at).alias("_at")).dropna().distinct().withColumn("_probe", F.lit(True))
+    asked = probes.select(*key, *salt, F.col(probe_at).alias("_at"), F.lit(True).alias("_probe")).dropna().distinct()
     timeline = union_all([instants, asked]).withColumn("_slice", time_slice(F.col("_at"), SLICE_SECONDS))
 
     # An opening row has no time, so it sorts before everything else in its slice.
@@ -67,9 +69,9 @@ def running(
         union_all([timeline, _opening_rows(timeline, key, measures, in_order)])
         .withColumns({name: measure.combine(name).over(so_far) for name, measure in measures.items()})
         .where("_probe")
-        .select(*key, F.col("_at").alias(probe_at), *measures)
+        .select(*key, *salt, F.col("_at").alias(probe_at), *measures)
     )
-    return probes.join(answers, [*key, probe_at], "left").select(*probes.columns, *measures)
+    return probes.join(answers, [*key, *salt, probe_at], "left").select(*probes.columns, *measures)
 
 
 def _opening_rows(
@@ -109,11 +111,12 @@ def asof_join(
     *,
     direction: Literal["backward", "forward", "backward_else_forward"] = "backward",
     within: timedelta | None = None,
+    salt: Sequence[str] = (),
 ) -> DataFrame:
     """Give each left row the columns of its key's nearest right row in one direction of time, or nulls.
 
     Equal times match, and so does a distance of exactly `within`. Among right rows of the same time the lowest
-    wins, compared column by column.
+    wins, compared column by column. For `salt`, see `running`.
     """
     values = [right_at, *(column for column in right.columns if column not in (*key, right_at))]
     lowest = F.min(F.struct(*values))
@@ -122,7 +125,8 @@ def asof_join(
         "forward": Measure(lowest, F.min),
         "backward_else_forward": Measure(lowest, F.max, fallback=F.min),
     }[direction]
-    joined = running(left, right, key, left_at, right_at, {"_match": nearest}, reverse=direction == "forward")
+    is_forward = direction == "forward"
+    joined = running(left, right, key, left_at, right_at, {"_match": nearest}, reverse=is_forward, salt=salt)
     match = F.col("_match")
     if within is not None:
         match = F.when(F.abs(match[right_at] - F.col(left_at)) <= F.lit(within), match)
