@@ -23,6 +23,7 @@ _MAX_NEIGHBOURS = 16
 # Passes end when they would remove less than this share of the states.
 _LEAST_PROGRESS = 0.05
 
+# Spark recognises a function that takes a group's key by this spelling of its type.
 Key = Tuple[pa.Scalar, ...]
 _TILE = "tile_row int, tile_column int, cells binary"
 

@@ -3,6 +3,8 @@
 Their own rows and their events go, with the anonymous events of their sessions. Their orders stay without a customer,
 so revenue does not change. First every affected table is written anew beside the warehouse. Only then is each
 overwritten by its clean copy, which leaves none of its old files. A run finishes that step for one that stopped in it.
+
+Quarantines, exports and the tables of incremental and streaming jobs are not covered.
 """
 
 from collections.abc import Mapping

@@ -93,7 +93,8 @@ def refresh_warehouse(
         sources[table] = apply_changes(sources[table], read_table(spark, data_dir, feed), schemas.id_column(table))
     scheduled.refresh(Catalog(spark, output_dir, f"{name}_"), sources, calendar, loaded_at or utc_now())
 
-    path = f"{output_dir}/refreshes/{len(Folder(spark, f'{output_dir}/refreshes').names()) + 1:06d}"
+    reports = f"{output_dir}/refreshes"
+    path = f"{reports}/{len(Folder(spark, reports).names()) + 1:06d}"
     scheduled.inspect(Catalog(spark.newSession(), output_dir, f"{name}_"), utc_now()).write.parquet(path)
     return spark.read.parquet(path)
 
