@@ -68,7 +68,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
