@@ -93,6 +93,13 @@ def test_stored_tokens_have_the_checksums_of_the_tokenizer_ids(spark, small_dir)
     assert_rows(jobs.stored_tokens(spark, small_dir), expected)
 
 
+def test_the_help_lists_every_job(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["--help"], cli.jobs_in(jobs))
+    shown = capsys.readouterr().out
+    assert all(name in shown for name in cli.jobs_in(jobs))
+
+
 def test_jobs_run_from_the_command_line(spark, small_dir, tmp_path):
     options = ["--data-dir", small_dir, "--path-column", "source", "--save", str(tmp_path / "out")]
     assert cli.main(["file_licenses", *options], cli.jobs_in(jobs)) == 0
