@@ -9,7 +9,8 @@ lost at a factor boundary.
 2. The distinct blocks, each at its first position, are the reference. A later copy is one factor. This is an
    aggregation, so a passage costs little however many documents hold it.
 3. The reference is sharded and indexed by anchor. Each block is factored greedily against every earlier block that
-   could match it. The blocks of a crowded anchor are cut into single windows, which spread over all shards.
+   could match it. An anchor with too many distinct blocks has them cut into single windows, which are merged as in
+   step 2 and then spread over all shards.
 """
 
 import math
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, bounds_of, is_among, mix, number_values
+from tillhouse.llm.arrays import Ragged, bounds_of, is_among, number_values
 from tillhouse.llm.corpus import (
     Columns,
     by_shard,
@@ -35,7 +36,7 @@ from tillhouse.llm.corpus import (
     texts_of,
 )
 from tillhouse.llm.words import phrase_hashes, window_starts, written_words
-from tillhouse.operators.combine import join_grouped
+from tillhouse.operators.combine import join_grouped, union_all
 from tillhouse.storage.workspace import release
 
 CROWDED_BLOCKS = 2_000
@@ -114,32 +115,42 @@ def _factor(texts: DataFrame, min_words: int, crowded_blocks: int) -> DataFrame:
         raise ValueError("A repeat has at least one word")
     index = stored(map_texts(texts, partial(_index, width=min_words), "anchor long, doc_id long"), "anchors")
     repeated = join_grouped(index, index.groupBy("anchor").count().where("count > 1"), "anchor")
-    wanted = repeated.groupBy("doc_id").agg(
-        F.collect_list("anchor").alias("repeated"),
-        F.collect_list(F.when(F.col("count") > crowded_blocks, F.col("anchor"))).alias("crowded"),
-    )
-    wanted = stored(wanted, "repeated-anchors")
+    wanted = stored(repeated.groupBy("doc_id").agg(F.collect_list("anchor").alias("repeated")), "repeated-anchors")
     release(index)
 
     schema = "anchor long, doc_id long, start long, windows array<long>"
     blocks = stored(map_texts(texts.join(wanted, "doc_id"), partial(_cut_blocks, width=min_words), schema), "blocks")
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    reference = blocks.groupBy("anchor", "windows").agg(first).select("anchor", "windows", "first.*")
-    reference = stored(reference, "reference")
+    distinct_blocks, block_copies = _merge_copies(blocks, min_words)
 
-    content, length = F.xxhash64("windows").alias("content"), (F.size("windows") + min_words - 1).alias("length")
-    sources = reference.select("anchor", content, "doc_id", "start")
-    sources = sources.withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
-    copies = join_grouped(blocks.select("anchor", content, "doc_id", "start", length), sources, ["anchor", "content"])
-    copies = copies.where("doc_id != source_id OR start != source_start").drop("anchor", "content")
+    crowded = stored(distinct_blocks.groupBy("anchor").count().where(F.col("count") > crowded_blocks), "crowded")
+    windows = (
+        distinct_blocks.join(crowded, "anchor", "left_semi")
+        .select("anchor", "doc_id", "start", F.posexplode("windows").alias("step", "window"))
+        .selectExpr("xxhash64(anchor, window) AS anchor", "doc_id", "start + step AS start", "array(window) AS windows")
+    )
+    distinct_windows, window_copies = _merge_copies(windows, min_words)
+    reference = distinct_blocks.join(crowded, "anchor", "left_anti").unionByName(distinct_windows)
 
-    shards = max(math.ceil(reference.count() / SHARD_BLOCKS), shuffle_partitions(reference))
+    size = distinct_blocks.count() + distinct_windows.count()
+    shards = max(math.ceil(size / SHARD_BLOCKS), shuffle_partitions(reference))
     sharded = by_shard(reference.select("*", shard_of("anchor", shards)), shards)
-    factors = stored(map_groups(sharded, partial(_parse, width=min_words), _FACTOR).unionByName(copies), "factors")
-    release(wanted, blocks, reference)
+    parsed = map_groups(sharded, partial(_parse, width=min_words), _FACTOR)
+    factors = stored(union_all([parsed, block_copies, window_copies]), "factors")
+    release(wanted, blocks, distinct_blocks, crowded, distinct_windows)
     return factors
 
 
+def _merge_copies(blocks: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct blocks at their first positions, stored, and a factor for each of the others."""
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    distinct = stored(blocks.groupBy("anchor", "windows").agg(first).select("anchor", "windows", "first.*"), "distinct")
+    content, length = F.xxhash64("windows").alias("content"), (F.size("windows") + min_words - 1).alias("length")
+    sources = distinct.select("anchor", content, "doc_id", "start")
+    sources = sources.withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
+    copies = join_grouped(blocks.select("anchor", content, "doc_id", "start", length), sources, ["anchor", "content"])
+    return distinct, copies.where("doc_id != source_id OR start != source_start").drop("anchor", "content")
+
+
 def _windows(texts: pa.Array, width: int) -> _Windows:
     words = written_words(texts).hashes()
     windows = window_starts(words, width)
@@ -171,15 +182,12 @@ def _index(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _cut_blocks(batch: pa.RecordBatch, width: int) -> Columns:
-    """The blocks of repeated anchors. Under a crowded anchor, each window is a block and is its own anchor."""
+    """The blocks of the repeated anchors."""
     windows = _windows(batch["text"], width)
     is_repeated = is_among(windows.anchors, Ragged.from_arrow(batch["repeated"]).values.view(np.uint64))
-    windows = _Windows(*(column[is_repeated] for column in windows))
-    is_crowded = is_among(windows.anchors, Ragged.from_arrow(batch["crowded"]).values.view(np.uint64))
-    anchors = np.where(is_crowded, mix(windows.anchors ^ windows.hashes), windows.anchors)
-    firsts = np.flatnonzero(windows.opens | is_crowded)
-    blocks = Ragged(windows.hashes, np.append(firsts, len(anchors)))
-    return anchors[firsts], batch["doc_id"].to_numpy()[windows.rows[firsts]], windows.starts[firsts], blocks.to_arrow()
+    rows, starts, hashes, anchors, opens = (column[is_repeated] for column in windows)
+    blocks = Ragged(hashes, np.append(np.flatnonzero(opens), len(hashes)))
+    return anchors[opens], batch["doc_id"].to_numpy()[rows[opens]], starts[opens], blocks.to_arrow()
 
 
 def _parse(shard: pa.Table, width: int) -> Columns:
