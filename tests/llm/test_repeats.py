@@ -57,6 +57,17 @@ def test_every_factor_copies_an_earlier_passage(spark):
         assert (source_id, source_start) < (doc_id, start)
 
 
+def test_a_factor_takes_the_longest_source_and_not_the_first(spark):
+    whole = prose(1, 80).split()
+    ever_longer = [" ".join(whole[:end]) for end in range(35, 80)]
+
+    def last_factors(texts: list[str]) -> list[tuple[int, int]]:
+        factors = long_factors(documents(spark, [*texts, " ".join(whole)]), 35).where(f"doc_id = {len(texts)}")
+        return sorted(factors.select("start", "length").collect())
+
+    assert last_factors(ever_longer) == last_factors(ever_longer[-1:])
+
+
 def test_what_stays_keeps_its_spacing_and_its_other_columns(spark):
     docs = documents(spark, ["Né  ici\n a b\tc\nlà\n", "a b c", None, ""]).selectExpr("7 AS rest", "text", "doc_id")
     kept = remove_repeats_in_place(docs, 3)

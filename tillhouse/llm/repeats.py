@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, bounds_of, is_among, number_values
+from tillhouse.llm.arrays import Ragged, bounds_of, is_among, number_values, ranges
 from tillhouse.llm.corpus import (
     Columns,
     by_shard,
@@ -191,30 +191,46 @@ def _cut_blocks(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _parse(shard: pa.Table, width: int) -> Columns:
-    """Factor all blocks of a shard in step, from left to right, against the blocks before them.
-
-    A factor grows for as long as its source goes on matching. Where it stops, the index names a source for the next.
-    """
+    """Factor each block of a shard from left to right, always by the longest match in the blocks before it."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     blocks = Ragged.from_arrow(shard["windows"])
-    symbols = blocks.values ^ shard["anchor"].to_numpy()[blocks.owners]
-    numbers, firsts = number_values(symbols)
-    index = firsts[numbers]
-
-    sources = np.where(index < np.arange(len(symbols)), index, -1)
-    extends = np.zeros(len(symbols) + 1, bool)
-    for step in range(1, blocks.sizes.max()):
-        here = blocks.bounds[:-1][blocks.sizes > step] + step
-        here = here[sources[here - 1] >= 0]
-        there = sources[here - 1] + 1
-        goes_on = (symbols[there] == symbols[here]) & (blocks.owners[there] == blocks.owners[there - 1])
-        sources[here[goes_on]] = there[goes_on]
-        extends[here[goes_on]] = True
-
-    heads, tails = np.flatnonzero((sources >= 0) & ~extends[:-1]), np.flatnonzero((sources >= 0) & ~extends[1:])
+    sources, lengths = _longest_matches(blocks)
+    heads = np.flatnonzero(_opens_factor(blocks, lengths))
+
     ids = shard["doc_id"].to_numpy()[blocks.owners]
-    starts = (shard["start"].to_numpy() - blocks.bounds[:-1])[blocks.owners] + np.arange(len(symbols))
-    return ids[heads], starts[heads], tails - heads + width, ids[sources[heads]], starts[sources[heads]]
+    starts = ranges(shard["start"].to_numpy(), blocks.sizes)
+    return ids[heads], starts[heads], lengths[heads] + width - 1, ids[sources[heads]], starts[sources[heads]]
+
+
+def _longest_matches(blocks: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, where the longest earlier run that matches from it on begins, and how many windows that has.
+
+    Equal runs share a number. Each pass makes the runs that still have an equal one a window longer.
+    """
+    total, ends = len(blocks.values), blocks.bounds[1:][blocks.owners]
+    symbols, firsts = number_values(blocks.values)
+    sources, lengths = np.arange(total), np.zeros(total, np.int64)
+    runs, numbers, length = np.arange(total), symbols, 1
+    while len(runs):
+        earliest = runs[firsts[numbers]]
+        is_copy = earliest < runs
+        sources[runs[is_copy]], lengths[runs[is_copy]] = earliest[is_copy], length
+        grows = (np.bincount(numbers)[numbers] > 1) & (runs + length < ends[runs])
+        runs = runs[grows]
+        numbers, firsts = number_values(numbers[grows].astype(np.int64) * total + symbols[runs + length])
+        length += 1
+    return sources, lengths
+
+
+def _opens_factor(blocks: Ragged, lengths: np.ndarray) -> np.ndarray:
+    """Walk through all blocks in step, past a whole match or else one literal, and mark where the matches begin."""
+    opens = np.zeros(len(lengths), bool)
+    places, ends = blocks.bounds[:-1], blocks.bounds[1:]
+    while len(places):
+        opens[places] = lengths[places] > 0
+        places = places + np.maximum(lengths[places], 1)
+        places, ends = places[places < ends], ends[places < ends]
+    return opens
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
