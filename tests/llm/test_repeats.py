@@ -46,9 +46,10 @@ def test_a_repeat_that_straddles_the_end_of_a_factor_is_found(spark):
     assert_rows(result.select("doc_id", "n_removed"), [(0, 40), (1, 35), (2, 55), (3, 0)])
 
 
-def test_every_factor_copies_an_earlier_passage(spark):
+@pytest.mark.parametrize("crowded_blocks", [2000, 3])
+def test_every_factor_copies_an_earlier_passage(spark, crowded_blocks):
     texts = tangled_texts()
-    factors = long_factors(documents(spark, texts), 12).collect()
+    factors = long_factors(documents(spark, texts), 12, crowded_blocks).collect()
     assert max(factor.length for factor in factors) > 12
     for doc_id, start, length, source_id, source_start in factors:
         copy = split(texts[doc_id])[start : start + length]
@@ -68,6 +69,13 @@ def test_a_factor_takes_the_longest_source_and_not_the_first(spark):
     assert last_factors(ever_longer) == last_factors(ever_longer[-1:])
 
 
+def test_a_passage_in_every_document_is_not_cut_into_single_windows(spark):
+    texts = {n: f"{prose(n, 30)} {prose(0, 60)} {prose(1000 + n, 30)}" for n in range(1, 401)}
+    whole, in_parts = (long_factors(documents(spark, texts), 35, crowded).count() for crowded in (2000, 100))
+    assert in_parts < 1.2 * whole
+    assert_like_brute_force(remove_repeats(documents(spark, texts), 35, True, 100), texts, 35, keep_first=True)
+
+
 def test_what_stays_keeps_its_spacing_and_its_other_columns(spark):
     docs = documents(spark, ["Né  ici\n a b\tc\nlà\n", "a b c", None, ""]).selectExpr("7 AS rest", "text", "doc_id")
     kept = remove_repeats_in_place(docs, 3)

@@ -9,8 +9,9 @@ lost at a factor boundary.
 2. The distinct blocks, each at its first position, are the reference. A later copy is one factor. This is an
    aggregation, so a passage costs little however many documents hold it.
 3. The reference is sharded and indexed by anchor. Each block is factored greedily against every earlier block that
-   could match it. An anchor with too many distinct blocks has them cut into single windows, which are merged as in
-   step 2 and then spread over all shards.
+   could match it.
+4. An anchor with too many distinct blocks has them dealt to several shards. A window stays literal at most once in each
+   of those, and an aggregation over these literals finds the matches between shards.
 """
 
 import math
@@ -42,7 +43,7 @@ from tillhouse.storage.workspace import release
 CROWDED_BLOCKS = 2_000
 SHARD_BLOCKS = 50_000
 
-_FACTOR = "doc_id long, start long, length long, source_id long, source_start long"
+_PHRASE = "doc_id long, start long, length long, source_id long, source_start long, literal long"
 _SPAN = "struct<start: long, length: long>"
 
 
@@ -122,21 +123,19 @@ def _factor(texts: DataFrame, min_words: int, crowded_blocks: int) -> DataFrame:
     blocks = stored(map_texts(texts.join(wanted, "doc_id"), partial(_cut_blocks, width=min_words), schema), "blocks")
     distinct_blocks, block_copies = _merge_copies(blocks, min_words)
 
-    crowded = stored(distinct_blocks.groupBy("anchor").count().where(F.col("count") > crowded_blocks), "crowded")
-    windows = (
-        distinct_blocks.join(crowded, "anchor", "left_semi")
-        .select("anchor", "doc_id", "start", F.posexplode("windows").alias("step", "window"))
-        .selectExpr("xxhash64(anchor, window) AS anchor", "doc_id", "start + step AS start", "array(window) AS windows")
-    )
-    distinct_windows, window_copies = _merge_copies(windows, min_words)
-    reference = distinct_blocks.join(crowded, "anchor", "left_anti").unionByName(distinct_windows)
-
-    size = distinct_blocks.count() + distinct_windows.count()
-    shards = max(math.ceil(size / SHARD_BLOCKS), shuffle_partitions(reference))
-    sharded = by_shard(reference.select("*", shard_of("anchor", shards)), shards)
-    parsed = map_groups(sharded, partial(_parse, width=min_words), _FACTOR)
-    factors = stored(union_all([parsed, block_copies, window_copies]), "factors")
-    release(wanted, blocks, distinct_blocks, crowded, distinct_windows)
+    sizes = distinct_blocks.groupBy("anchor").agg(F.ceil(F.count("*") / crowded_blocks).alias("parts"))
+    crowded = stored(sizes.where("parts > 1"), "crowded")
+    part = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), "parts")).alias("part")
+    reference = distinct_blocks.join(crowded, "anchor", "left").select("*", part)
+
+    shards = max(math.ceil(distinct_blocks.count() / SHARD_BLOCKS), shuffle_partitions(reference))
+    is_split = F.isnotnull("parts").alias("is_split")
+    sharded = by_shard(reference.select("doc_id", "start", "windows", is_split, shard_of("part", shards)), shards)
+    phrases = stored(map_groups(sharded, partial(_parse, width=min_words), _PHRASE), "phrases")
+
+    within_shards = phrases.where("literal IS NULL").drop("literal")
+    factors = stored(union_all([block_copies, within_shards, _match_literals(phrases)]), "factors")
+    release(wanted, blocks, distinct_blocks, crowded, phrases)
     return factors
 
 
@@ -145,10 +144,21 @@ def _merge_copies(blocks: DataFrame, min_words: int) -> tuple[DataFrame, DataFra
     first = F.min(F.struct("doc_id", "start")).alias("first")
     distinct = stored(blocks.groupBy("anchor", "windows").agg(first).select("anchor", "windows", "first.*"), "distinct")
     content, length = F.xxhash64("windows").alias("content"), (F.size("windows") + min_words - 1).alias("length")
-    sources = distinct.select("anchor", content, "doc_id", "start")
-    sources = sources.withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
-    copies = join_grouped(blocks.select("anchor", content, "doc_id", "start", length), sources, ["anchor", "content"])
-    return distinct, copies.where("doc_id != source_id OR start != source_start").drop("anchor", "content")
+    place = ["anchor", content, "doc_id", "start"]
+    return distinct, _later_places(blocks.select(*place, length), distinct.select(*place), ["anchor", "content"])
+
+
+def _match_literals(phrases: DataFrame) -> DataFrame:
+    """A factor of one window for each literal that another shard holds at an earlier position."""
+    literals = phrases.where("literal IS NOT NULL").select("literal", "doc_id", "start", "length")
+    firsts = literals.groupBy("literal").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    return _later_places(literals, firsts.where("n > 1").select("literal", "first.*"), ["literal"])
+
+
+def _later_places(places: DataFrame, firsts: DataFrame, key: list[str]) -> DataFrame:
+    """Each place but the first of its key as a factor that copies the first."""
+    sources = firsts.withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
+    return join_grouped(places, sources, key).where("doc_id != source_id OR start != source_start").drop(*key)
 
 
 def _windows(texts: pa.Array, width: int) -> _Windows:
@@ -191,15 +201,20 @@ def _cut_blocks(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _parse(shard: pa.Table, width: int) -> Columns:
-    """Factor each block of a shard from left to right, always by the longest match in the blocks before it."""
+    """Factor each block of a shard from left to right, always by the longest match in the blocks before it.
+
+    Of the windows that match nothing, those of split anchors are returned too, with their hash as `literal`.
+    """
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     blocks = Ragged.from_arrow(shard["windows"])
-    sources, lengths = _longest_matches(blocks)
-    heads = np.flatnonzero(_opens_factor(blocks, lengths))
+    sources, matched = _longest_matches(blocks)
+    steps = np.maximum(matched, 1)
+    is_needed = (matched > 0) | shard["is_split"].to_numpy()[blocks.owners]
+    heads = np.flatnonzero(_opens_phrase(blocks, steps) & is_needed)
 
-    ids = shard["doc_id"].to_numpy()[blocks.owners]
-    starts = ranges(shard["start"].to_numpy(), blocks.sizes)
-    return ids[heads], starts[heads], lengths[heads] + width - 1, ids[sources[heads]], starts[sources[heads]]
+    ids, starts = shard["doc_id"].to_numpy()[blocks.owners], ranges(shard["start"].to_numpy(), blocks.sizes)
+    literals = pa.array(blocks.values[heads], mask=matched[heads] > 0)
+    return ids[heads], starts[heads], steps[heads] + width - 1, ids[sources[heads]], starts[sources[heads]], literals
 
 
 def _longest_matches(blocks: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -222,13 +237,13 @@ def _longest_matches(blocks: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return sources, lengths
 
 
-def _opens_factor(blocks: Ragged, lengths: np.ndarray) -> np.ndarray:
-    """Walk through all blocks in step, past a whole match or else one literal, and mark where the matches begin."""
-    opens = np.zeros(len(lengths), bool)
+def _opens_phrase(blocks: Ragged, steps: np.ndarray) -> np.ndarray:
+    """The windows that a walk from the start of each block stops at, if it goes on from each by that one's step."""
+    opens = np.zeros(len(steps), bool)
     places, ends = blocks.bounds[:-1], blocks.bounds[1:]
     while len(places):
-        opens[places] = lengths[places] > 0
-        places = places + np.maximum(lengths[places], 1)
+        opens[places] = True
+        places = places + steps[places]
         places, ends = places[places < ends], ends[places < ends]
     return opens
 
