@@ -39,6 +39,13 @@ def test_removed_words_are_those_of_comparing_all_windows(spark, keep_first, cro
     assert_like_brute_force(result, texts, 12, keep_first)
 
 
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_the_first_occurrence_stays_however_the_rows_are_laid_out(spark, partitions):
+    texts = tangled_texts() | dict.fromkeys(range(200, 260), prose(5, 40))
+    docs = documents(spark, texts).repartition(partitions).sortWithinPartitions("doc_id", ascending=False)
+    assert_like_brute_force(remove_repeats(docs, 12, True, 5), texts, 12, keep_first=True)
+
+
 def test_a_repeat_that_straddles_the_end_of_a_factor_is_found(spark):
     whole = prose(1, 60).split()
     texts = {0: " ".join(whole[:40]), 1: " ".join(whole[20:55]), 2: " ".join(whole), 3: " ".join(whole[26:])}

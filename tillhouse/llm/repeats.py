@@ -6,12 +6,12 @@ lost at a factor boundary.
 
 1. Every window has an anchor, the least hash of the short phrases in it. Windows in a row with the same anchor are a
    block. Equal windows have equal anchors, so a block whose anchor occurs once is literal and goes no further.
-2. The distinct blocks, each at its first position, are the reference. A later copy is one factor. This is an
-   aggregation, so a passage costs little however many documents hold it.
+2. Of the equal blocks in a portion of texts, the first joins the reference and each other is one factor at once. Most
+   copies of a very common passage are thus settled before any block is shuffled.
 3. The reference is sharded and indexed by anchor. Each block is factored greedily against every earlier block that
    could match it.
-4. An anchor with too many distinct blocks has them dealt to several shards. A window stays literal at most once in each
-   of those, and an aggregation over these literals finds the matches between shards.
+4. An anchor with too many blocks has them dealt to several shards. A window stays literal at most once in each of
+   those, and an aggregation over these literals finds the matches between shards.
 """
 
 import math
@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, bounds_of, is_among, number_values, ranges
@@ -43,7 +43,9 @@ from tillhouse.storage.workspace import release
 CROWDED_BLOCKS = 2_000
 SHARD_BLOCKS = 50_000
 
-_PHRASE = "doc_id long, start long, length long, source_id long, source_start long, literal long"
+_FACTOR = "doc_id long, start long, length long, source_id long, source_start long"
+_BLOCK = f"{_FACTOR}, is_copy boolean, anchor long, windows array<long>"
+_PHRASE = f"{_FACTOR}, literal long"
 _SPAN = "struct<start: long, length: long>"
 
 
@@ -95,8 +97,9 @@ def remove_repeats_in_place(docs: DataFrame, min_words: int = 50, keep_first: bo
 def long_factors(docs: DataFrame, min_words: int = 50, crowded_blocks: int = CROWDED_BLOCKS) -> DataFrame:
     """The factors of `min_words` words or more: `length` words at `doc_id` and `start` copy an earlier passage.
 
-    That one lies at `source_id` and `source_start`. A long repeat is a chain of overlapping factors. Odd rows are
-    treated as in `remove_repeats`.
+    That one lies at `source_id` and `source_start`. A long repeat is a chain of overlapping factors. Its links and
+    their sources may depend on how the input is partitioned, but the words that it covers do not. Odd rows are treated
+    as in `remove_repeats`.
     """
     return _factor(texts_of(docs), min_words, crowded_blocks)
 
@@ -115,50 +118,38 @@ def _factor(texts: DataFrame, min_words: int, crowded_blocks: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("A repeat has at least one word")
     index = stored(map_texts(texts, partial(_index, width=min_words), "anchor long, doc_id long"), "anchors")
-    repeated = join_grouped(index, index.groupBy("anchor").count().where("count > 1"), "anchor")
+    repeated = join_grouped(index, index.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
     wanted = stored(repeated.groupBy("doc_id").agg(F.collect_list("anchor").alias("repeated")), "repeated-anchors")
     release(index)
 
-    schema = "anchor long, doc_id long, start long, windows array<long>"
-    blocks = stored(map_texts(texts.join(wanted, "doc_id"), partial(_cut_blocks, width=min_words), schema), "blocks")
-    distinct_blocks, block_copies = _merge_copies(blocks, min_words)
-
-    sizes = distinct_blocks.groupBy("anchor").agg(F.ceil(F.count("*") / crowded_blocks).alias("parts"))
-    crowded = stored(sizes.where("parts > 1"), "crowded")
-    part = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), "parts")).alias("part")
-    reference = distinct_blocks.join(crowded, "anchor", "left").select("*", part)
-
-    shards = max(math.ceil(distinct_blocks.count() / SHARD_BLOCKS), shuffle_partitions(reference))
-    is_split = F.isnotnull("parts").alias("is_split")
-    sharded = by_shard(reference.select("doc_id", "start", "windows", is_split, shard_of("part", shards)), shards)
-    phrases = stored(map_groups(sharded, partial(_parse, width=min_words), _PHRASE), "phrases")
+    blocks = stored(map_texts(texts.join(wanted, "doc_id"), partial(_cut_blocks, width=min_words), _BLOCK), "blocks")
+    reference = _in_shards(blocks.where("NOT is_copy"), crowded_blocks)
+    phrases = stored(map_groups(reference, partial(_parse, width=min_words), _PHRASE), "phrases")
 
+    within_portions = blocks.where("is_copy").drop("is_copy", "anchor", "windows")
     within_shards = phrases.where("literal IS NULL").drop("literal")
-    factors = stored(union_all([block_copies, within_shards, _match_literals(phrases)]), "factors")
-    release(wanted, blocks, distinct_blocks, crowded, phrases)
+    factors = stored(union_all([within_portions, within_shards, _match_literals(phrases)]), "factors")
+    release(wanted, blocks, phrases)
     return factors
 
 
-def _merge_copies(blocks: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct blocks at their first positions, stored, and a factor for each of the others."""
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    distinct = stored(blocks.groupBy("anchor", "windows").agg(first).select("anchor", "windows", "first.*"), "distinct")
-    content, length = F.xxhash64("windows").alias("content"), (F.size("windows") + min_words - 1).alias("length")
-    place = ["anchor", content, "doc_id", "start"]
-    return distinct, _later_places(blocks.select(*place, length), distinct.select(*place), ["anchor", "content"])
+def _in_shards(blocks: DataFrame, crowded_blocks: int) -> GroupedData:
+    """Group blocks so that those of an anchor stay together, in parts of about `crowded_blocks` at most."""
+    sizes = blocks.groupBy("anchor").agg(F.ceil(F.count("*") / crowded_blocks).alias("parts"))
+    part = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
+    parted = join_grouped(blocks, sizes.where("parts > 1"), "anchor", "left").withColumn("part", part)
+    shards = max(math.ceil(blocks.count() / SHARD_BLOCKS), shuffle_partitions(blocks))
+    is_split = F.isnotnull("parts").alias("is_split")
+    return by_shard(parted.select("doc_id", "start", "windows", is_split, shard_of("part", shards)), shards)
 
 
 def _match_literals(phrases: DataFrame) -> DataFrame:
     """A factor of one window for each literal that another shard holds at an earlier position."""
     literals = phrases.where("literal IS NOT NULL").select("literal", "doc_id", "start", "length")
-    firsts = literals.groupBy("literal").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    return _later_places(literals, firsts.where("n > 1").select("literal", "first.*"), ["literal"])
-
-
-def _later_places(places: DataFrame, firsts: DataFrame, key: list[str]) -> DataFrame:
-    """Each place but the first of its key as a factor that copies the first."""
-    sources = firsts.withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
-    return join_grouped(places, sources, key).where("doc_id != source_id OR start != source_start").drop(*key)
+    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
+    firsts = literals.groupBy("literal").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = join_grouped(literals, firsts, "literal").where(place > F.col("first"))
+    return later.select("doc_id", "start", "length", "first.*")
 
 
 def _windows(texts: pa.Array, width: int) -> _Windows:
@@ -192,12 +183,19 @@ def _index(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _cut_blocks(batch: pa.RecordBatch, width: int) -> Columns:
-    """The blocks of the repeated anchors."""
+    """The blocks of the repeated anchors. A copy of an earlier one in the batch has that as source, and no windows."""
+    batch = batch.sort_by("doc_id")
     windows = _windows(batch["text"], width)
     is_repeated = is_among(windows.anchors, Ragged.from_arrow(batch["repeated"]).values.view(np.uint64))
     rows, starts, hashes, anchors, opens = (column[is_repeated] for column in windows)
     blocks = Ragged(hashes, np.append(np.flatnonzero(opens), len(hashes)))
-    return anchors[opens], batch["doc_id"].to_numpy()[rows[opens]], starts[opens], blocks.to_arrow()
+    ids, starts = batch["doc_id"].to_numpy()[rows[opens]], starts[opens]
+
+    numbers, firsts = number_values(phrase_hashes(hashes, blocks.bounds[:-1], blocks.bounds[1:]))
+    sources = firsts[numbers]
+    is_copy = sources < np.arange(len(blocks))
+    contents = blocks.where(~is_copy[blocks.owners]).to_arrow()
+    return ids, starts, blocks.sizes + width - 1, ids[sources], starts[sources], is_copy, anchors[opens], contents
 
 
 def _parse(shard: pa.Table, width: int) -> Columns:
