@@ -5,13 +5,14 @@ import re
 import zlib
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from tests.llm.corpora import prose
 from tests.support import assert_rows
 from tillhouse.llm.warc import read_archives, resolve_revisits, write_archives
-from tillhouse.session import local_table
+from tillhouse.session import local_table, setting
 
 CAPTURED = datetime(2026, 3, 8, 2, 30)
 PAGES = "page_id long, url string, html string"
@@ -93,6 +94,34 @@ def test_plain_files_are_read_and_cut_off_ones_refused(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def as_record(block: bytes) -> bytes:
+    return b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+
+
+def test_gzipped_files_larger_than_a_row_may_be_are_read_as_streams(spark, tmp_path):
+    # Made-up payloads: bytes that are no text, and pieces of the archive's own framing.
+    random = Random(1)
+    parts = [b"\r\n", b"\r\n\r\n", b"WARC/", b"\r\n\r\nWARC/", b"\xff\x00", as_record(b"inner")]
+    blocks = [random.randbytes(n % 3 * 200) + b"".join(random.choices(parts, k=n % 7)) for n in range(3000)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(as_record(block)) for block in blocks))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(map(as_record, blocks))))
+    with (
+        setting(spark, "spark.sql.sources.binaryFile.maxLength", "10000"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "10000"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
+        payloads = [row.payload for row in read_archives(spark, str(tmp_path)).collect()]
+    assert sorted(payloads) == sorted(blocks * 2)
+
+
+def test_a_file_that_ends_inside_a_gzip_member_is_refused(spark, tmp_path):
+    member = gzip.compress(as_record(prose(1, 200).encode()))
+    # Cut off on purpose.
+    (tmp_path / "short.warc.gz").write_bytes(member + member[:30])
+    with pytest.raises(Exception, match="short.warc.gz"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
 def test_no_rows(spark, tmp_path):
     write_archives(local_table(spark, [], PAGES), str(tmp_path / "out"), CAPTURED)
     assert resolve_revisits(read_archives(spark, str(tmp_path / "out"))).collect() == []

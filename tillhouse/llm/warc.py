@@ -8,7 +8,8 @@ import gzip
 import io
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 # The digits of Spark's base 32, and those of RFC 4648.
 _SPARK_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GZIP_LEVEL = 3
+_BETWEEN_RECORDS = b"\r\n\r\nWARC/"
 _PARSED = "headers map<string, string>, payload binary"
 
 
@@ -65,11 +67,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of a folder's WARC files, gzipped or plain. A damaged file raises an error.
 
     Columns are `record_id`, `record_type`, `page_id`, `url`, `payload_digest`, `refers_to_record` and the `payload`,
-    which is empty in a revisit. A folder without archives gives no rows. Each file must fit into a task's memory.
+    which is empty in a revisit. A folder without archives gives no rows. A `.warc.gz` file is read as a stream and
+    may have any size, whereas a plain `.warc` file must fit into a task's memory.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    # Spark never splits a gzip file, so its chunks reach one task in order. It might split a plain one in a payload.
+    gzipped = spark.read.text(path, lineSep=_BETWEEN_RECORDS.decode(), pathGlobFilter=f"*{SUFFIX}")
+    plain = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc")
+    file = F.col("_metadata.file_path").alias("file")
+    chunks = gzipped.select(file, F.col("value").cast("binary").alias("chunk")).union(plain.select(file, "content"))
     header = F.col("headers").getItem
-    records = files.select("content").mapInArrow(_parse, _PARSED)
+    records = chunks.mapInArrow(_parse, _PARSED)
     return records.where(header("warc-type").isin("response", "revisit")).select(
         header("warc-record-id").alias("record_id"),
         header("warc-type").alias("record_type"),
@@ -165,11 +172,28 @@ def _name_as_archives(spark: SparkSession, path: str) -> None:
             raise OSError(f"Could not give {path}/{name} the suffix {SUFFIX}")
 
 
+class _Rejoined(io.RawIOBase):
+    """A file's bytes from its chunks. Records are then found by length, as a payload may hold the separator too."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self._chunks = chunks
+        self._current = io.BytesIO(next(chunks))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (chunk := next(self._chunks, None)) is not None:
+            self._current = io.BytesIO(_BETWEEN_RECORDS + chunk)
+        return size
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "payload": pa.binary()})
     headers, payloads, size = [], [], 0
-    for content in chain.from_iterable(batch["content"] for batch in batches):
-        for fields, block in _split_records(content.as_buffer()):
+    rows = chain.from_iterable(zip(batch["file"].to_pylist(), batch["chunk"], strict=True) for batch in batches)
+    for _, of_file in groupby(rows, itemgetter(0)):
+        for fields, block in _split_records(io.BufferedReader(_Rejoined(chunk.as_py() for _, chunk in of_file))):
             is_http = fields.get("content-type", "").startswith("application/http")
             headers.append(list(fields.items()))
             payloads.append(block.partition(b"\r\n\r\n")[2] if is_http else block)
@@ -180,9 +204,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield to_batch([headers, payloads], schema)
 
 
-def _split_records(content: pa.Buffer) -> Iterator[tuple[dict[str, str], bytes]]:
+def _split_records(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, under lower-case names, and the block of each record of one file."""
-    stream = io.BufferedReader(pa.BufferReader(content))
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     for version in filter(bytes.strip, stream):
