@@ -37,6 +37,27 @@ def test_notices_are_found_anywhere_and_mentions_are_not(spark):
     assert_rows(found.select("doc_id", "license"), [(n, name) for n, (_, name) in enumerate(cases) if name])
 
 
+def test_a_licence_is_not_taken_for_a_relative_or_for_another_version(spark):
+    manual = (
+        "Permission is granted to copy, distribute and/or modify this manual under the terms of the GNU Free "
+        "Documentation License, Version 1.3 or any later version published by the Free Software Foundation."
+    )
+    cases = [
+        (manual, "GFDL-1.3"),
+        (GPL_HEADER.replace("version 2", "version 1"), "GPL-1.0"),
+        (GPL_HEADER.replace("GNU General", "GNU Library General"), "LGPL-2.0"),
+        ("Distributed under the Mozilla Public License, version 1.1.", "MPL-1.1"),
+        ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+        ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+        ("It is under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+        # Made-up versions. Of the header, only its "All rights reserved" is then recognised.
+        (GPL_HEADER.replace("version 2", "version 27"), PROPRIETARY),
+        ("Licensed under the Apache License, Version 7.5.", None),
+    ]
+    found = detect_licenses(documents(spark, [text for text, _ in cases]))
+    assert_rows(found.select("doc_id", "license"), [(n, name) for n, (_, name) in enumerate(cases) if name])
+
+
 def test_a_file_takes_its_own_notice_or_else_the_nearest_licence_file(spark):
     files = {
         1: ("repo/LICENSE", MIT, ("MIT", 1, "own")),

@@ -2,22 +2,42 @@
 
 PROPRIETARY = "LicenseRef-All-Rights-Reserved"
 
+# The six Creative Commons licences, and what the title of each version ends with.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # The names that one-line statements call each licence by.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BlueOak-1.0.0": ["Blue Oak Model License 1.0.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    **{
+        f"CC-{code}-{version}": [f"CC {code} {version}", f"Creative Commons {terms} {version} {scope} License"]
+        for code, terms in _COMMONS_TERMS.items()
+        for version, scope in _COMMONS_VERSIONS.items()
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
 }
 _STATEMENTS = ["Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Distributed under the {}."]
@@ -28,6 +48,10 @@ _GNU_NOTICE = (
     "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
     "later version."
 )
+_GNU_MANUAL_NOTICE = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version {} or any later version published by the Free Software Foundation"
+)
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met: Redistributions of source code must retain the above copyright notice, this list "
@@ -41,17 +65,29 @@ _NOTICES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at"
     ),
+    "Artistic-2.0": (
+        "This license establishes the terms under which a given free software Package may be copied, modified, "
+        "distributed, and/or redistributed."
+    ),
+    "BlueOak-1.0.0": (
+        "This license gives everyone as much permission to work with this software as possible, while protecting "
+        "contributors from liability."
+    ),
     "BSD-2-Clause": _BSD_CLAUSES,
     "BSD-3-Clause": (
         f"{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission."
     ),
+    "GFDL-1.2": _GNU_MANUAL_NOTICE.format("1.2"),
+    "GFDL-1.3": _GNU_MANUAL_NOTICE.format("1.3"),
+    "GPL-1.0": _GNU_NOTICE.format("General", "1"),
     "GPL-2.0": _GNU_NOTICE.format("General", "2"),
     "GPL-3.0": _GNU_NOTICE.format("General", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU_NOTICE.format("Library General", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "MIT": (
@@ -62,6 +98,10 @@ _NOTICES = {
         "conditions: The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software."
     ),
+    "MPL-1.1": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License. You may obtain a copy of the License at"
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at"
@@ -69,9 +109,21 @@ _NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     PROPRIETARY: "All rights reserved.",
 }
+# How those licence files begin that need not contain their licence's notice.
+_OPENINGS = {
+    "Apache-2.0": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
+        "Terms and conditions for use, reproduction, and distribution"
+    ),
+    "LGPL-3.0": (
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+        "the GNU General Public License, supplemented by the additional permissions listed below."
+    ),
+}
 
 TEMPLATES: list[tuple[str, str]] = [
     *_NOTICES.items(),
+    *_OPENINGS.items(),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
     *(
         (license_id, statement.format(name))

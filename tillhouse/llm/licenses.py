@@ -30,9 +30,9 @@ def detect_licenses(
     """For each document with a notice anywhere in its text: `doc_id`, `license`, `cosine` and all `licenses_found`.
 
     `templates` pairs licence identifiers with wordings. Terms are words and word pairs, weighted by how few licences
-    use them. Of several notices, a licence beats "all rights reserved", then the weightier notice wins, then the
-    greater identifier. Null and empty texts have no notice. Rows without an id are left out, rows of one id count
-    once, and other columns are ignored.
+    use them. A wording with a version number matches only notices with that number. Of several notices, a licence
+    beats "all rights reserved", then the weightier notice wins, then the greater identifier. Null and empty texts have
+    no notice. Rows without an id are left out, rows of one id count once, and other columns are ignored.
     """
     spark = docs.sparkSession
     wordings = plain_words(pa.array([wording for _, wording in templates], pa.string()))
@@ -118,7 +118,13 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     cosine = F.round(F.sum(F.col("in_notice") * F.col("in_wording")), 6).alias("cosine")
     scored = shared.groupBy("notice", "wording", "license").agg(cosine, F.max("notice_norm").alias("norm"))
     best = F.max(F.struct("cosine", "license", F.round(F.col("cosine") * F.col("norm"), 6).alias("weight")))
-    return scored.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
+    return scored.where(_versions_agree()).groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
+
+
+def _versions_agree() -> Column:
+    """Whether a `notice` has the first number of a `wording`, if there is one. A number hardly moves a cosine."""
+    notice, wording = (F.concat(F.lit(" "), name, F.lit(" ")) for name in ("notice", "wording"))
+    return notice.contains(F.regexp_extract(wording, r" v?(\d+ )+", 0))
 
 
 def _term_frequencies(rows: DataFrame, text: str) -> DataFrame:
