@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default Spark keeps only 100 generated classes, and shares none between sessions, of which each stream has its
+    # own. Builds, loops and streams would compile the same code over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
