@@ -28,6 +28,7 @@ def test_notices_are_found_anywhere_and_mentions_are_not(spark):
         (f"{prose(2, 30_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         (f"{prose(3, 20)} This work is licensed under the GNU General Public License, version 3. So.", "GPL-3.0"),
         (f"All rights reserved.\n{MIT}", "MIT"),
+        (f"{MIT}\n{prose(5, 30)}\nIt bundles this:\n{GPL_HEADER}", "MIT"),
         ("ALL RIGHTS RESERVED", PROPRIETARY),
         ("Licensed under the Frobnicator License.", None),
         ("She studied at MIT, and has a license to fly.", None),

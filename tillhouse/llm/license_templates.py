@@ -109,12 +109,15 @@ _NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     PROPRIETARY: "All rights reserved.",
 }
-# How those licence files begin that need not contain their licence's notice.
+# How licence files begin. They may lack their licence's notice, or name another licence before it.
 _OPENINGS = {
     "Apache-2.0": (
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
         "Terms and conditions for use, reproduction, and distribution"
     ),
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
     "LGPL-3.0": (
         "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
         "the GNU General Public License, supplemented by the additional permissions listed below."

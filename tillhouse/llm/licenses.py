@@ -31,18 +31,19 @@ def detect_licenses(
 
     `templates` pairs licence identifiers with wordings. Terms are words and word pairs, weighted by how few licences
     use them. A wording with a version number matches only notices with that number. Of several notices, a licence
-    beats "all rights reserved", then the weightier notice wins, then the greater identifier. Null and empty texts have
-    no notice. Rows without an id are left out, rows of one id count once, and other columns are ignored.
+    beats "all rights reserved", then the first wins, as those of bundled code follow a file's own. Ties go to the
+    weightier notice, then to the greater identifier. Null and empty texts have no notice. Rows without an id are left
+    out, rows of one id count once, and other columns are ignored.
     """
     spark = docs.sparkSession
     wordings = plain_words(pa.array([wording for _, wording in templates], pa.string()))
     find = partial(_find_notices, seeds=np.unique(_seeds(wordings.hashes())[1]))
-    notices = stored(map_texts(texts_of(docs), find, "doc_id long, notice string"), "notices")
+    notices = stored(map_texts(texts_of(docs), find, "doc_id long, start long, notice string"), "notices")
 
     spelled = [_spell(wordings, start, end) for start, end in pairwise(wordings.bounds)]
     known = local_table(spark, set(zip((name for name, _ in templates), spelled)), "license string, wording string")
     matches = _best_templates(notices.select("notice").distinct(), known).where(F.col("cosine") >= min_cosine)
-    strength = F.struct(F.col("license") != PROPRIETARY, "weight", "license", "cosine")
+    strength = F.struct(F.col("license") != PROPRIETARY, -F.col("start"), "weight", "license", "cosine")
     return (
         join_grouped(notices, matches, "notice")
         .groupBy("doc_id")
@@ -156,8 +157,10 @@ def _find_notices(batch: pa.RecordBatch, seeds: np.ndarray) -> Columns:
     in_line = lines == last_lines
     line_numbers = (hits.owners + lines)[in_line]
     stretches = {*_stretches(hits.values, hits.owners), *_stretches(hits.values[in_line], line_numbers)}
-    rows = np.searchsorted(words.bounds, [start for start, _ in stretches], side="right") - 1
-    return batch["doc_id"].to_numpy()[rows], [_spell(words, *stretch) for stretch in stretches]
+    firsts = np.array([start for start, _ in stretches], np.int64)
+    rows = np.searchsorted(words.bounds, firsts, side="right") - 1
+    notices = [_spell(words, *stretch) for stretch in stretches]
+    return batch["doc_id"].to_numpy()[rows], firsts - words.bounds[rows], notices
 
 
 def _stretches(hits: np.ndarray, units: np.ndarray) -> list[tuple[int, int]]:
