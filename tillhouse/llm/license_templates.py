@@ -116,7 +116,7 @@ _OPENINGS = {
         "Terms and conditions for use, reproduction, and distribution"
     ),
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
-    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991 Copyright (C) 1991 Free Software Foundation",
     "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
     "LGPL-3.0": (
         "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
