@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_documents, prose, words
 from tests.support import assert_rows
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import Retrieval, common_subsequence, find_leaks, flag_contaminated
 from tillhouse.llm.latent_space import TERMS, Passages, fit_latent_space, inverse_frequencies
 from tillhouse.llm.words import plain_words
@@ -40,6 +41,31 @@ def test_the_distributed_svd_finds_the_leading_singular_values(spark):
     assert np.allclose(np.linalg.norm(space.embed(passages), axis=0), np.linalg.svdvals(matrix)[:6], rtol=1e-3)
 
 
+def assert_fitted_on_every_passage(spark, monkeypatch, search):
+    """Of 24,003 passages only five differ, so the fit must find the singular values of all of them exactly."""
+    item, spaces = prose(0, 32), []
+    texts = [f"{prose(1, 16)} " * 21_001, f"{prose(2, 16)} " * 3_001, prose(3, 40), "", prose(4, 5)]
+
+    def fit(*arguments):
+        spaces.append(fit_latent_space(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit)
+    search(documents(spark, texts), documents(spark, [item]).toDF("item_id", "text"))
+
+    (space,), passages = spaces, Passages.cut(plain_words(pa.array([item, *texts])).hashes())
+    weights = np.where(passages.rows == 0, 1, 24_003**-0.5)
+    kinds, firsts, copies = np.unique(passages.terms, axis=0, return_index=True, return_counts=True)
+    matrix = np.array([np.bincount(terms, minlength=TERMS + 1) for terms in kinds]) * space.idf
+    matrix *= (weights[firsts] * np.sqrt(copies) / np.linalg.norm(matrix, axis=1))[:, None]
+    found = np.linalg.norm(space.embed(passages) * weights[:, None], axis=0)
+    assert np.allclose(found[:6], np.linalg.svdvals(matrix), rtol=1e-3)
+
+
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    assert_fitted_on_every_passage(spark, monkeypatch, find_leaks)
+
+
 def test_copies_quotes_and_answered_paraphrases_leak_but_mere_likeness_does_not(spark):
     question = words(1, 40)
     reworded = " ".join(f"other{place}" if place % 5 in (1, 3) else word for place, word in enumerate(question))

@@ -74,10 +74,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label)
 
 
-def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part holds `size` bytes of `text` and at most one text more."""
+def portions(
+    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each part holds `size` bytes or items of a column and at most one row more."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 64
+        length_of = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        lengths = length_of(batch[column]).to_numpy().astype(np.int64) + 64
         firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
         for start, end in pairwise([*firsts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)

@@ -25,6 +25,7 @@ from tillhouse.llm.latent_space import (
     fit_latent_space,
     inverse_frequencies,
     terms_of,
+    text_terms,
 )
 from tillhouse.llm.words import plain_words
 from tillhouse.operators.combine import union_all
@@ -32,7 +33,8 @@ from tillhouse.storage.workspace import release
 
 _MATCH = "doc_id long, item_id long, cosine double, lcs_share double, has_quote boolean, has_answer boolean"
 _COSINES_AT_ONCE = 2**20
-_PASSAGES_PER_TASK = 5_000
+# A task of the fit hands on a matrix of fixed size, however little it has read.
+_MIN_PASSAGES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,13 @@ class LeakRules:
 class Retrieval:
     """How candidates are found.
 
-    The space has `rank` dimensions. It is fitted on all passages of a block of items and on at most `sample_passages`
-    of the corpus, and then every passage of the corpus is searched. A block holds about `block_bytes` of items, which
-    bounds what is broadcast; a larger benchmark takes one pass over the corpus per block.
+    The space has `rank` dimensions. It is fitted on all passages of a block of items and of the corpus, and then every
+    passage of the corpus is searched. A block holds about `block_bytes` of items, which bounds what is broadcast; a
+    larger benchmark takes one fit and one search per block.
     """
 
     rank: int = 128
     min_cosine: float = 0.3
-    sample_passages: int = 20_000
     block_bytes: int = 2**22
 
 
@@ -178,10 +179,8 @@ def _find_leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules, retrie
     item_bytes = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 64)).first()[0] or 0
     blocks = math.ceil(item_bytes / retrieval.block_bytes)
 
-    idf, corpus_passages = inverse_frequencies(texts)
-    sampled = min(retrieval.sample_passages, corpus_passages)
-    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(corpus_passages, 1))) < sampled
-    sample = _passage_terms(texts.where(is_drawn)).orderBy(F.xxhash64("terms")).limit(sampled)
+    corpus_terms = stored(text_terms(texts), "corpus-terms")
+    idf, corpus_passages = inverse_frequencies(corpus_terms)
 
     matches = [spark.createDataFrame(arrow_schema(_MATCH).empty_table(), _MATCH)]
     for number in range(blocks):
@@ -190,26 +189,20 @@ def _find_leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules, retrie
         own_passages = len(Passages.cut(plain_words(table["text"].combine_chunks()).hashes()).rows)
         if not own_passages:
             continue
-        # The sample weighs at most as much as the items, so that the space spans both.
-        background = sample.withColumn("weight", F.lit(min(math.sqrt(own_passages / max(sampled, 1)), 1.0)))
-        fitted_on = _passage_terms(block).withColumn("weight", F.lit(1.0)).union(background)
-        fitted_on = stored(fitted_on.repartition(math.ceil((own_passages + sampled) / _PASSAGES_PER_TASK)), "passages")
-        space = fit_latent_space(fitted_on, idf, retrieval.rank)
-        release(fitted_on)
+        # The corpus weighs at most as much as the items, so that the space spans both.
+        weight = min(math.sqrt(own_passages / max(corpus_passages, 1)), 1.0)
+        own_terms = stored(text_terms(block), "item-terms")
+        fitted_on = own_terms.withColumn("weight", F.lit(1.0)).union(corpus_terms.withColumn("weight", F.lit(weight)))
+        tasks = math.ceil((own_passages + corpus_passages) / _MIN_PASSAGES_PER_TASK)
+        space = fit_latent_space(fitted_on.coalesce(tasks), idf, retrieval.rank)
+        release(own_terms)
         shared = spark.sparkContext.broadcast(_ItemBlock.embed(table, space, retrieval.min_cosine))
         matches.append(map_texts(texts, partial(_search, shared=shared, rules=rules), _MATCH))
+    release(corpus_terms)
     best = [F.max(name).alias(name) for name in matches[0].columns[2:]]
     return union_all(matches).groupBy("doc_id", "item_id").agg(*best)
 
 
-def _passage_terms(texts: DataFrame) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> Columns:
-        terms = Passages.cut(plain_words(batch["text"]).hashes()).terms
-        return [Ragged(terms.ravel(), np.arange(len(terms) + 1) * PASSAGE_WORDS).to_arrow()]
-
-    return map_texts(texts.select("text"), cut, "terms array<int>")
-
-
 def _search(batch: pa.RecordBatch, shared: Broadcast, rules: LeakRules) -> Columns:
     block: _ItemBlock = shared.value
     words, doc_ids = plain_words(batch["text"]).hashes(), batch["doc_id"].to_pylist()

@@ -8,11 +8,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import Ragged, bounds_of, ranges
-from tillhouse.llm.corpus import Columns, arrow_schema, map_groups, portions, stored, to_batch
+from tillhouse.llm.corpus import Columns, arrow_schema, map_groups, map_texts, portions, stored, to_batch
 from tillhouse.llm.words import plain_words
 from tillhouse.storage.workspace import release
 
@@ -23,6 +24,7 @@ PASSAGE_WORDS = 2 * STRIDE
 # One more term pads short passages, and has no weight.
 _PADDING = TERMS
 _SUMMED_AT_ONCE, _STRIPE_VALUES = 256, 2**14
+_TERMS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,16 @@ class Passages:
     @classmethod
     def cut(cls, words: Ragged) -> Passages:
         """From the word hashes of texts. A text without words has no passage."""
-        counts = np.maximum(-(-words.sizes // STRIDE) - 1, words.sizes > 0)
+        return cls.of_terms(Ragged(terms_of(words.values), words.bounds))
+
+    @classmethod
+    def of_terms(cls, terms: Ragged) -> Passages:
+        """From the terms of texts."""
+        counts = np.maximum(-(-terms.sizes // STRIDE) - 1, terms.sizes > 0)
         half_bounds = bounds_of(counts + 1)
         halves = np.full(half_bounds[-1] * STRIDE, _PADDING, np.int32)
-        halves[ranges(half_bounds[:-1] * STRIDE, words.sizes)] = terms_of(words.values)
-        rows = np.repeat(np.arange(len(words)), counts)
+        halves[ranges(half_bounds[:-1] * STRIDE, terms.sizes)] = terms.values
+        rows = np.repeat(np.arange(len(terms)), counts)
         return cls(halves.reshape(-1, STRIDE), ranges(half_bounds[:-1], counts), rows, ranges(0, counts) * STRIDE)
 
     @cached_property
@@ -74,51 +81,80 @@ def terms_of(word_hashes: np.ndarray) -> np.ndarray:
     return (word_hashes & TERMS - 1).astype(np.int32)
 
 
+def text_terms(texts: DataFrame) -> DataFrame:
+    """The `terms` of each text in the order of its words, packed as little-endian 16-bit integers."""
+
+    def split(batch: pa.RecordBatch) -> Columns:
+        words = plain_words(batch["text"]).hashes()
+        return [[terms.tobytes() for terms in Ragged(terms_of(words.values).astype("<u2"), words.bounds)]]
+
+    return map_texts(texts.select("text"), split, "terms binary")
+
+
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The IDF of each term over all passages of all texts, and the number of those passages."""
+    """The IDF of each term over all passages of all texts, given as `text` or `terms`, and the number of passages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(TERMS + 2, np.int64)
-        for part in portions(batches):
-            terms = Passages.cut(plain_words(part["text"]).hashes()).terms
+        for part in portions(batches, column="terms"):
+            terms = _passages_of(part["terms"]).terms
             counts += np.bincount(terms[np.diff(terms, prepend=-1) > 0], minlength=len(counts))
             counts[-1] += len(terms)
         return counts
 
-    counts = _sum_over_partitions(texts, count, TERMS + 2, "long")
+    counts = _sum_over_partitions(texts if "terms" in texts.columns else text_terms(texts), count, TERMS + 2, "long")
     idf = np.log1p((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32)
     idf[_PADDING] = 0
     return idf, int(counts[-1])
 
 
-def fit_latent_space(
-    passages: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 2, seed: int = 0
-) -> LatentSpace:
-    """The leading singular vectors of the matrix A, whose rows are unit TF-IDF vectors of `terms` times a `weight`.
+def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 2, seed: int = 0) -> LatentSpace:
+    """The leading singular vectors of the matrix A, from the `terms` and the `weight` of texts.
 
+    A has a row for every passage of every text: its unit TF-IDF vector times the text's weight.
     A stays distributed, and is read once per step. Tasks multiply a thin random matrix by their share of A'A, and only
-    that matrix, whose size is fixed, is orthonormalised between steps.
+    that matrix, whose size is fixed, is orthonormalised between steps. The last product spans the vectors, and the
+    Nyström method (algorithm 5.5 of the paper) orders them without reading A again.
     """
-    basis = np.random.default_rng(seed).standard_normal((TERMS + 1, rank + 8))
-    for _ in range(power_steps):
-        basis = np.linalg.qr(_times_gram_matrix(passages, idf, basis)).Q
-    _, rotation = np.linalg.eigh(basis.T @ _times_gram_matrix(passages, idf, basis))
-    return LatentSpace(idf, (idf[:, None] * (basis @ rotation[:, : -rank - 1 : -1])).astype(np.float32))
+    product = np.random.default_rng(seed).standard_normal((TERMS + 1, rank + 8))
+    for _ in range(max(power_steps, 1)):
+        basis = np.linalg.qr(product).Q
+        product = _times_gram_matrix(texts, idf, basis)
+    values, rotation = np.linalg.eigh(basis.T @ product)
+    # Eigenvalues below this floor are rounding errors of the tasks' single precision.
+    factor = product @ rotation / np.sqrt(np.maximum(values, 1e-5 * values[-1] or 1))
+    vectors = np.linalg.svd(factor, full_matrices=False).U[:, :rank]
+    return LatentSpace(idf, (idf[:, None] * vectors).astype(np.float32, order="C"))
+
+
+def _passages_of(terms: pa.Array) -> Passages:
+    """From a column of terms, which are lists or packed."""
+    if pa.types.is_list(terms.type):
+        return Passages.of_terms(Ragged.from_arrow(terms))
+    bounds = bounds_of(pc.binary_length(terms).to_numpy() // 2)
+    return Passages.of_terms(Ragged(np.frombuffer(b"".join(terms.to_pylist()), "<u2"), bounds))
 
 
-def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    shared = passages.sparkSession.sparkContext.broadcast((idf[:, None] * matrix).astype(np.float32))
+def _times_gram_matrix(texts: DataFrame, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    shared = texts.sparkSession.sparkContext.broadcast((idf[:, None] * matrix).astype(np.float32))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        product = np.zeros(shared.value.shape[::-1])
-        for batch in batches:
-            terms = Ragged.from_arrow(batch["terms"]).values.reshape(-1, PASSAGE_WORDS)
-            scales = batch["weight"].to_numpy() / _norms(terms, idf)
-            for total, column in zip(product, _sum_rows(shared.value, terms).T * scales**2, strict=True):
-                total += np.bincount(terms.ravel(), np.repeat(column, PASSAGE_WORDS), TERMS + 1)
-        return (product * idf).T.ravel().astype(np.float32)
-
-    product = _sum_over_partitions(passages, multiply, matrix.size, "float").reshape(matrix.shape)
+        product = np.zeros_like(shared.value)
+        for part in portions(batches, column="terms"):
+            passages = _passages_of(part["terms"])
+            # Two neighbouring halves that belong to different texts keep a scale of zero.
+            scales = np.zeros(len(passages.halves) - 1, np.float32)
+            scales[passages.firsts] = part["weight"].to_numpy()[passages.rows] / _norms(passages.terms, idf)
+            halves = _sum_rows(shared.value, passages.halves)
+            vectors = halves[:-1] + halves[1:]
+            vectors *= np.square(scales)[:, None]
+            # Each half takes back the vectors of both passages that it is part of.
+            halves[:-1], halves[-1] = vectors, 0
+            halves[1:] += vectors
+            _add_rows(product, passages.halves, halves)
+        return (product * idf[:, None]).ravel()
+
+    product = _sum_over_partitions(texts, multiply, matrix.size, "float").reshape(matrix.shape)
     shared.destroy()
     return product
 
@@ -153,11 +189,23 @@ def _sum_over_partitions(
 def _sum_rows(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each row of `terms`, the sum of those rows of the table."""
     sums = np.zeros((len(terms), table.shape[1]), table.dtype)
-    for first in range(0, len(terms), 256):
-        table.take(terms[first : first + 256].T, axis=0).sum(axis=0, out=sums[first : first + 256])
+    ones, step = np.ones(terms.shape[1], table.dtype), -(-_TERMS_AT_ONCE // terms.shape[1])
+    for first in range(0, len(terms), step):
+        rows = table.take(terms[first : first + step].T, axis=0)
+        np.dot(ones, rows.reshape(len(ones), -1), out=sums[first : first + step].ravel())
     return sums
 
 
+def _add_rows(table: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """For each row of `terms`, add its vector to those rows of the table. Equally frequent terms are summed at once."""
+    owners = np.argsort(terms.ravel().astype(np.uint16), kind="stable") // terms.shape[1]
+    counts = np.bincount(terms.ravel())
+    starts = bounds_of(counts)
+    for count in np.unique(counts[counts > 0]):
+        alike = np.flatnonzero(counts == count)
+        table[alike] += _sum_rows(vectors, owners[starts[alike, None] + np.arange(count)])
+
+
 def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The length of the TF-IDF vector of each row of sorted terms."""
     runs = np.flatnonzero(np.diff(terms, prepend=-1))
