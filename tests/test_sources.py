@@ -12,11 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_rows, rows_of, session_settings, write_tables
+from tests.support import assert_rows, final_plan, rows_of, session_settings, write_tables
 from tillhouse import schemas
 from tillhouse.plans.load import Sources
 from tillhouse.session import local_table
-from tillhouse.sources import csv_files, jobs, landing, rate_feed
+from tillhouse.sources import csv_files, csv_folders, jobs, landing, rate_feed
 from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.database import Database, embedded_shop, extract_shop, reload_shop, split_orphans
 from tillhouse.sources.tables import read_tables
@@ -95,6 +95,26 @@ def test_records_keep_their_lines_and_numbers_when_files_are_split(spark, tmp_pa
     assert rows_of(files.rejected(), "line_no", "line_text") == [(last_line, "short")]
 
 
+def test_one_long_file_is_sorted_by_many_tasks_and_its_header_is_broadcast(spark, tmp_path, monkeypatch):
+    rows = [(number, "a\n" * (9_000 if number == 5 else 2)) for number in range(20_000)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "text"), *rows])
+    advance, lines_per_task = csv_folders.advance, []
+
+    def count_and_advance(lines, *arguments):
+        if "line_no" in lines.columns:
+            lines_per_task.extend(count for _, count in lines.groupBy("_metadata.file_path").count().collect())
+        return advance(lines, *arguments)
+
+    monkeypatch.setattr(csv_folders, "advance", count_and_advance)
+    monkeypatch.setattr(csv_folders, "_TASK_BYTES", 2**20, raising=False)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        files = CsvFolder.read(spark, f"{tmp_path}/*.csv", {"id": "bigint", "text": "string"})
+        assert max(lines_per_task) < sum(lines_per_task) * 0.6
+        assert "hashpartitioning" not in final_plan(files.accepted())
+    assert_rows(files.accepted(), rows)
+
+
 def test_columns_go_by_header_and_a_bad_record_or_file_spoils_no_other(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text('b,extra,a\n2,x,1\n4,x"y,3\n6,,-5\n8,"never closed,7\n10,,9\nx,,11\n')
     (tmp_path / "lacking.csv").write_text("a,note\n1,x\n")

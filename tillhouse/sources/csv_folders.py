@@ -4,13 +4,14 @@ Spark's reader takes columns by position, and cannot split a file whose records
 blocks of lines, and what a block must know of the earlier ones travels in one summary row per block.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.operators.combine import broadcast_if_small, size_in_bytes
 from tillhouse.sources.csv_files import ANY_FIELD, QUOTED_TEXT, field_value, split_fields
 from tillhouse.storage.workspace import advance, materialize
 
@@ -18,6 +19,10 @@ _WHOLE_RECORD = rf"\A{ANY_FIELD}(?:,{ANY_FIELD})*+\r?\z"
 _OPEN_RECORD = rf'\A(?:{ANY_FIELD},)*+"{QUOTED_TEXT}\z'
 _NUMBER_FORMATS = {"bigint": r"-?\d+(?:\.0)?", "decimal(12,2)": r"-?\d+(?:\.\d+)?"}
 
+_BLOCK = ["file_name", "split", "block"]
+_BLOCK_LINES = 4096
+_TASK_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -32,12 +37,14 @@ class CsvFolder:
     @classmethod
     def read(cls, spark: SparkSession, pattern: str, columns: Mapping[str, str]) -> "CsvFolder":
         """Split the UTF-8 files that match a path pattern into records, and keep those in the shared folder."""
-        lines = materialize(_read_lines(spark, pattern), "csv-lines")
+        unnumbered = materialize(_read_lines(spark, pattern), "csv-text")
+        lines = advance(unnumbered, _number_lines(unnumbered), "csv-lines")
         return cls(advance(lines, _join_lines(lines), "csv-records"), columns)
 
     def refused_files(self) -> DataFrame:
         """The `file_name` and `missing_columns` of each file whose header lacks a column."""
-        return self._headers().where(F.size("missing_columns") > 0).select("file_name", "missing_columns")
+        headers = self._headers(self.records.where("line_no = 1"))
+        return headers.where(F.size("missing_columns") > 0).select("file_name", "missing_columns")
 
     def accepted(self) -> DataFrame:
         """The typed fields of the well-formed records."""
@@ -48,10 +55,10 @@ class CsvFolder:
         """The other records as they came, with their file, first line and reason: `header`, `shape` or `type`."""
         return self._judged().where(F.isnotnull("reject_reason")).select(*self.records.columns, "reject_reason")
 
-    def _headers(self) -> DataFrame:
+    def _headers(self, first_lines: DataFrame) -> DataFrame:
         header = F.transform(split_fields(F.col("line_text")), lambda name: F.lower(F.trim(name)))
         missing = F.array_except(F.lit(list(self.columns)), header).alias("missing_columns")
-        return self.records.where("line_no = 1").select("file_name", header.alias("header"), missing)
+        return first_lines.select("file_name", header.alias("header"), missing)
 
     def _judged(self) -> DataFrame:
         text = F.col("line_text")
@@ -66,7 +73,8 @@ class CsvFolder:
         split = self.records.where((F.col("line_no") > 1) & (text != "")).withColumn(
             "fields", F.explode(F.array(split_fields(text)))
         )
-        return split.join(self._headers(), "file_name").withColumn("reject_reason", reason)
+        headers = self._headers(broadcast_if_small(self.records.where("line_no = 1")))
+        return split.join(headers, "file_name").withColumn("reject_reason", reason)
 
     def _field(self, name: str) -> Column:
         return F.get("fields", F.array_position("header", name).cast("int") - 1)
@@ -76,45 +84,53 @@ class CsvFolder:
 
 
 def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each line with its number, and whether it `starts_quoted` and `ends_quoted`.
-
-    Whatever came before it, a line either settles whether a quoted field is open after it, or keeps or flips that. So
-    the state is that of the last settling line, flipped as often as the lines since then say.
-    """
+    """Each line with its block, and whether a quoted field `opens` in it or, if one is open before, `stays_open`."""
     text = F.col("line_text")
     lines = spark.read.text(pattern, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
     opens, stays_open = text.rlike(_OPEN_RECORD), F.concat(F.lit('"'), text).rlike(_OPEN_RECORD)
-    lines = lines.withColumns({"opens": opens, "stays_open": stays_open})
+    block = F.expr(f"read_order DIV {_BLOCK_LINES}")
+    return lines.withColumns({"block": block, "opens": opens, "stays_open": stays_open})
 
-    in_block = Window.partitionBy("file_name", "block").orderBy("read_order")
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its number, and whether it `starts_quoted` and `ends_quoted`.
+
+    Whatever came before it, a line either settles whether a quoted field is open after it, or keeps or flips that. So
+    the state is that of the last settling line, flipped as often as the lines since then say.
+    """
+    # Spark would size the tasks by compressed bytes, which are a small part of what sorting the lines takes.
+    tasks = math.ceil(lines.agg(size_in_bytes(lines)).first()[0] / _TASK_BYTES)
+    lines = lines.repartition(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), *_BLOCK)
+
+    in_block = Window.partitionBy(*_BLOCK).orderBy("read_order")
     flip = F.expr("int(opens AND NOT stays_open)")
     lines = lines.withColumns({"lines": F.row_number().over(in_block), "flips": F.sum(flip).over(in_block)})
     settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") - F.col("flips"))
 
-    blocks = lines.groupBy("file_name", "block").agg(
+    blocks = lines.groupBy(*_BLOCK).agg(
         F.max("lines").alias("lines"),
         F.max("flips").alias("flips"),
         F.max_by(settled, F.when(settled.isNotNull(), F.col("lines"))).alias("settled"),
     )
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = _earlier_in_file("split", "block")
     blocks = blocks.withColumns({name: F.zeroifnull(F.sum(name).over(earlier_blocks)) for name in ("lines", "flips")})
     opening = F.zeroifnull(F.last(F.col("settled") - F.col("flips"), True).over(earlier_blocks)) + F.col("flips")
-    blocks = blocks.select("file_name", "block", F.col("lines").alias("lines_before"), opening.alias("opening"))
+    blocks = blocks.select(*_BLOCK, F.col("lines").alias("lines_before"), opening.alias("opening"))
 
     last_settled = F.last(settled, True).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     starts_quoted = F.pmod(F.coalesce("last_settled", "opening") + F.col("flips") - flip, F.lit(2)) == 1
     return (
         lines.withColumn("last_settled", last_settled)
-        .join(broadcast_if_small(materialize(blocks, "csv-blocks")), ["file_name", "block"])
+        .join(broadcast_if_small(materialize(blocks, "csv-blocks")), _BLOCK)
         .select(
             "file_name",
             (F.col("lines_before") + F.col("lines")).alias("line_no"),
-            text,
+            "line_text",
             starts_quoted.alias("starts_quoted"),
             F.when(starts_quoted, F.col("stays_open")).otherwise(F.col("opens")).alias("ends_quoted"),
         )
@@ -124,12 +140,16 @@ def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record, without its line end. Where a quote is never closed properly, the lines stay apart."""
     text, starts_quoted, ends_quoted = F.col("line_text"), F.col("starts_quoted"), F.col("ends_quoted")
-    so_far = Window.partitionBy("file_name").orderBy("line_no")
-    first_line = F.max(F.when(~starts_quoted, F.col("line_no"))).over(so_far)
+    parts = lines.where(starts_quoted | ends_quoted).withColumn("block", F.expr(f"line_no DIV {_BLOCK_LINES}"))
+    last_start = F.max(F.when(~starts_quoted, F.col("line_no")))
+    blocks = parts.groupBy("file_name", "block").agg(last_start.alias("start"))
+    blocks = blocks.select("file_name", "block", F.max("start").over(_earlier_in_file("block")).alias("start_before"))
+    so_far = Window.partitionBy("file_name", "block").orderBy("line_no")
+    first_line = F.coalesce(last_start.over(so_far), "start_before")
     closes = ~ends_quoted & F.concat(F.lit('"'), text).rlike(_WHOLE_RECORD)
     is_closed = F.bool_or(closes).over(Window.partitionBy("file_name", "first_line"))
     joined = (
-        lines.where(starts_quoted | ends_quoted)
+        parts.join(blocks, ["file_name", "block"])
         .withColumn("first_line", first_line)
         .withColumn("first_line", F.when(is_closed, F.col("first_line")).otherwise(F.col("line_no")))
         .groupBy("file_name", "first_line")
@@ -138,3 +158,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     records = lines.where(~starts_quoted & ~ends_quoted).select("file_name", "line_no", text).union(joined)
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.withColumn("line_text", without_return)
+
+
+def _earlier_in_file(*order: str) -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
