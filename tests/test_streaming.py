@@ -74,6 +74,20 @@ def test_the_event_fact_gets_one_file_per_day_and_batch_and_date_filters_prune(s
     assert files_scanned(fact.where("event_date_key = 20250302")) == 1
 
 
+def test_carts_and_checkouts_get_one_file_per_day_however_many_tasks_hold_state(spark, tmp_path):
+    events = [
+        (1, f"s{day}-{number}", None, event_type, "/", f"2025-03-0{day}T{time}:00", LOADED)
+        for day in (1, 2, 3)
+        for number in range(40)
+        for event_type, time in [("checkout", "09:00"), ("add_to_cart", "12:00")]
+    ]
+    data_dir, output = write_tables(tmp_path / "in", web_events=events), tmp_path / "out"
+    assert jobs.stream_abandoned_carts(spark, data_dir, str(output)).count() == 120
+    for table in ("abandoned_carts", "checkout_hours"):
+        folders = sorted(path.parent.name for path in (output / "streams/carts" / table).rglob("*.parquet"))
+        assert folders == [f"day=2025030{day}" for day in (1, 2, 3)]
+
+
 def test_a_late_checkout_reads_only_its_own_day_of_a_year_of_carts(spark, tmp_path):
     def in_session(month, event_type, time):
         return 1, f"s{month}", None, event_type, "/", f"2025-{month:02}-05T{time}:00", LOADED
