@@ -1,15 +1,17 @@
 """Refreshing, restating and erasing a stored warehouse, and watching the volume of its sources."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_rows, query, rows_of, stop_at_commit, write_tables
+from tests.support import assert_rows, final_plan, query, rows_of, session_settings, stop_at_commit, write_tables
 from tillhouse import schemas
 from tillhouse.defaults import CALENDAR
 from tillhouse.incremental.jobs import fx_restatement
 from tillhouse.incremental.rates import RestatedFact
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.timeseries import Calendar
+from tillhouse.plans import erasure
 from tillhouse.plans.erasure import erase_accounts
 from tillhouse.plans.jobs import refresh_warehouse
 from tillhouse.quality.jobs import daily_volume_anomalies
@@ -82,6 +84,22 @@ def test_an_erasure_that_stopped_ends_with_no_trace_in_any_file(spark, tmp_path)
     assert spark.read.parquet(str(root / "erasures/copies/*/*")).isEmpty()
 
 
+def test_erasing_a_few_accounts_shuffles_no_table(spark, tmp_path):
+    events = spark.range(100).selectExpr("id event_id", "string(id DIV 2) session_id", "if(id % 2 = 1, id, NULL) id")
+    events.withColumnRenamed("id", "customer_id").write.parquet(str(tmp_path / "raw/web_events"))
+    cleaned, plans = erasure._cleaned, []
+
+    def explained(name, marked):
+        plans.append(final_plan(marked))
+        return cleaned(name, marked)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(erasure, "_cleaned", explained):
+            report = erase_accounts(spark, str(tmp_path), local_table(spark, [(7,)], "customer_id int"))
+    assert_rows(report, [("web_events", 2, 0, 98, 49)])
+    assert ["SortMergeJoin" in plan or "ShuffledHashJoin" in plan for plan in plans] == [False]
+
+
 def test_the_outage_and_the_sales_are_flagged_from_earlier_days_alone(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     days = daily_volume_anomalies(spark, data_dir).collect()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
-from tillhouse.operators.combine import join_optional, union_all
+from tillhouse.operators.combine import broadcast_if_small, join_optional, union_all
 from tillhouse.session import in_parallel, local_table
 from tillhouse.storage.catalog import MARTS, RAW
 from tillhouse.storage.files import Folder
@@ -48,7 +48,8 @@ def erase_accounts(spark: SparkSession, root: str, accounts: DataFrame) -> DataF
     affected = {row.name: row.affected for row in _count(tables).collect() if row.affected}
     if affected:
         copies = {f"{root}/erasures/copies/{places[name]}": _cleaned(name, tables[name]) for name in affected}
-        in_parallel(spark, [partial(rows.write.parquet, path, mode="overwrite") for path, rows in copies.items()])
+        writes = [partial(rows.write.parquet, path, "overwrite", compression="zstd") for path, rows in copies.items()]
+        in_parallel(spark, writes)
         steps = Folder(spark, f"{root}/erasures/steps")
         steps.create_text(f"{len(steps.names()):010d}.copied", " ".join(places[name] for name in affected))
         _finish_overwriting(spark, root)
@@ -70,15 +71,18 @@ def _reference(table: DataFrame) -> str:
 
 
 def _mark(tables: Mapping[str, DataFrame], accounts: DataFrame) -> dict[str, DataFrame]:
-    """Add `is_affected`, which is true or null, to every table."""
-    marked = {}
+    """Add `is_affected`, which is true or null, to every table.
+
+    The tables are shuffled only if the accounts or their sessions are too many to broadcast.
+    """
+    marked, accounts = {}, broadcast_if_small(accounts)
     for name, table in tables.items():
         reference = _reference(table)
         flagged = accounts.select(reference, F.lit(True).alias("is_affected"))
         marked[name] = join_optional(table, flagged, reference, spread_by=table.columns[:2])
         if name in EVENT_TABLES:
             sessions = marked[name].where("is_affected AND session_id != ''").select("session_id").distinct()
-            sessions = sessions.withColumn("is_theirs", F.lit(True))
+            sessions = broadcast_if_small(sessions).withColumn("is_theirs", F.lit(True))
             rows = join_optional(marked[name], sessions, "session_id", spread_by=["event_id"])
             is_affected = F.coalesce("is_affected", F.when(F.isnull(reference), F.col("is_theirs")))
             marked[name] = rows.select(*table.columns, is_affected.alias("is_affected"))
