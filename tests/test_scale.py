@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, session_settings
+from tests.support import final_plan, rows_of, session_settings
 from tillhouse.analytics import jobs as analytics
 from tillhouse.models import jobs as models
 from tillhouse.models import intermediate, marts
@@ -17,6 +17,7 @@ from tillhouse.operators.timeline import asof_join
 from tillhouse.plans import jobs as plans
 from tillhouse.quality import jobs as quality
 from tillhouse.session import JOB_SETTINGS
+from tillhouse.streaming.events import ValidationFeed
 
 ROWS = 300_000
 
@@ -72,6 +73,27 @@ def test_rows_without_a_key_are_spread_over_tasks(spark, like_a_cluster):
     assert max(task[1] for task in tasks) < ROWS / 20
 
 
+def test_a_busy_customers_events_are_validated_by_many_tasks(spark, tmp_path, monkeypatch, like_a_cluster):
+    events = skewed_rows(spark, "customer_id").selectExpr(
+        "id AS event_id",
+        "'s' AS session_id",
+        "customer_id",
+        "'search' AS event_type",
+        "'/' AS page_url",
+        "'2025-01-01T00:00:00' AS event_timestamp",
+        "TIMESTAMP_NTZ '2025-01-02 00:00:00' AS _loaded_at",
+    )
+    feed, tasks = ValidationFeed(spark, str(tmp_path), spark.range(3, ROWS).toDF("customer_id")), []
+
+    def count_per_task(rows, _):
+        tasks.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(feed.clean, "commit", count_per_task)
+    feed.apply(events, 0)
+    assert rows_of(feed.result(), "verdict", "row_count") == [("ok", ROWS - 2), ("unknown_customer", 2)]
+    assert max(tasks) < ROWS / 6
+
+
 @pytest.mark.parametrize("job", [plans.warehouse_build, quality.quality_marts])
 def test_lines_meet_their_orders_once_per_job(spark, small_dir, monkeypatch, job):
     joined_rows, order_lines = spark.sparkContext.accumulator(0), intermediate.order_lines
