@@ -1,15 +1,17 @@
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_documents, prose, words
 from tests.support import assert_rows
 from tillhouse.llm import decontamination
-from tillhouse.llm.decontamination import Retrieval, common_subsequence, find_leaks, flag_contaminated
-from tillhouse.llm.latent_space import TERMS, Passages, fit_latent_space, inverse_frequencies
+from tillhouse.llm.decontamination import LeakRules, Retrieval, common_subsequence, find_leaks, flag_contaminated
+from tillhouse.llm.latent_space import TERMS, LatentSpace, Passages, fit_latent_space, inverse_frequencies, terms_of
 from tillhouse.llm.words import plain_words
 from tillhouse.session import local_table
 
@@ -93,6 +95,40 @@ def test_recall_holds_with_more_items_than_dimensions_and_in_several_blocks(spar
     assert_rows(leaks.select("doc_id", "item_id"), [(n, 3 * n) for n in range(300)])
 
 
+def search_every_pair(texts, items, rules):
+    """The matches of one task, to which every passage is a candidate for every item."""
+    counts = np.bincount(terms_of(plain_words(pa.array(texts)).hashes().values), minlength=TERMS + 1)
+    idf = np.log1p(counts.sum() / (counts + 1)).astype(np.float32)
+    benchmark = pa.table({"item_id": range(len(items)), "text": items, "answer": [""] * len(items)})
+    block = decontamination._ItemBlock.embed(benchmark, LatentSpace(idf, idf[:, None]), min_cosine=0)
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    return sorted(zip(*decontamination._search(batch, SimpleNamespace(value=block), rules), strict=True))
+
+
+def test_candidates_without_the_words_of_an_item_are_not_compared_word_by_word(monkeypatch):
+    items, compared = [prose(number, 30) for number in range(20)], []
+
+    def compare(item, stretch):
+        compared.append(item)
+        return common_subsequence(item, stretch)
+
+    monkeypatch.setattr(decontamination, "common_subsequence", compare)
+    matches = search_every_pair([items[7], *(prose(100 + n, 300) for n in range(30))], items, LeakRules())
+    assert [match[:2] for match in matches] == [(0, 7)]
+    assert len(compared) < 100
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(0.3, 0.9, 30), LeakRules(1, 1, 4, 1), LeakRules(1, 1, 1)])
+def test_screening_candidates_loses_no_match(monkeypatch, rules):
+    items = ["", "so so " * 9, *(prose(size, size) for size in (3, 8, 13, 14, 33, 90))]
+    texts = [edited(item, edits, edits) for item in items[3:] for edits in range(0, len(item.split()), 3)]
+    texts += [" ".join(item.split()[-size:]) for item in items for size in (1, 3, 4, 12, 13)]
+    texts += [f"{prose(200 + n, n)} {text} {prose(400 + n, 50)}" for n, text in enumerate(texts)]
+    screened = search_every_pair(texts, items, rules)
+    monkeypatch.setattr(decontamination._ItemBlock, "may_leak", lambda block, rows, *_: np.ones(len(rows), bool))
+    assert screened and screened == search_every_pair(texts, items, rules)
+
+
 def test_odd_rows(spark):
     tail = " ".join(ODD_TEXTS[2**62].split()[-20:])
     items = [(1, None), (2, ""), (3, "One"), (4, tail), (4, tail), (None, ODD_TEXTS[5]), (6, ODD_TEXTS[3])]

@@ -1,14 +1,16 @@
 """Finding benchmark items in training documents, whether copied, quoted in part or paraphrased.
 
 Passages of documents and of items meet in a latent semantic space. Those that are close by cosine are candidates, and
-each candidate is then checked word by word: by the longest common subsequence, and by looking for the item's answer.
+each candidate that has enough of the item's words is then checked word by word: by the longest common subsequence, and
+by looking for the item's answer.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.arrays import Ragged, bounds_of, is_among, ranges
 from tillhouse.llm.corpus import Columns, arrow_schema, clean_text, map_texts, stored, texts_of
 from tillhouse.llm.latent_space import (
     PASSAGE_WORDS,
+    TERMS,
     LatentSpace,
     Passages,
     fit_latent_space,
@@ -32,7 +35,8 @@ from tillhouse.operators.combine import union_all
 from tillhouse.storage.workspace import release
 
 _MATCH = "doc_id long, item_id long, cosine double, lcs_share double, has_quote boolean, has_answer boolean"
-_COSINES_AT_ONCE = 2**20
+_COSINES_AT_ONCE, _WORDS_AT_ONCE = 2**20, 2**16
+_MARKS_PER_TERM = 64
 # A task of the fit hands on a matrix of fixed size, however little it has read.
 _MIN_PASSAGES_PER_TASK = 200_000
 
@@ -118,12 +122,19 @@ def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[skipped:] for skipped in range(length))))
 
 
+def _run_sums(words: np.ndarray, length: int) -> np.ndarray:
+    """The sum of the hashes of `length` words from each place on, which is equal for equal runs."""
+    sums = np.concatenate([np.zeros(1, words.dtype), np.cumsum(words)])
+    return sums[length:] - sums[: max(len(sums) - length, 0)]
+
+
 @dataclass(frozen=True)
 class _ItemBlock:
     """Benchmark items as tasks search for them. `probes` has a column for each of their `passages`."""
 
     ids: list[int | None]
     words: Ragged
+    rare_words: Ragged
     answers: Ragged
     passages: Passages
     space: LatentSpace
@@ -133,6 +144,9 @@ class _ItemBlock:
     @classmethod
     def embed(cls, items: pa.Table, space: LatentSpace, min_cosine: float) -> _ItemBlock:
         words, answers = (plain_words(items[name].combine_chunks()).hashes() for name in ("text", "answer"))
+        weights = Ragged(space.idf[terms_of(words.values)], words.bounds)
+        medians = np.array([np.median(row) if len(row) else 0 for row in weights])
+        rare_words = words.where(weights.values >= medians[words.owners])
         passages = Passages.cut(words)
         vectors = space.embed(passages)
         # With this scale, a passage scores 1 against itself however much of it the projection loses.
@@ -140,21 +154,54 @@ class _ItemBlock:
         # An item that fills only part of a document's passage cannot be as close to it.
         filled = np.minimum((words.sizes[passages.rows] - passages.starts) / PASSAGE_WORDS, 1)
         min_cosines = (min_cosine * np.sqrt(filled)).astype(np.float32)
-        return cls(items["item_id"].to_pylist(), words, answers, passages, space, probes, min_cosines)
+        return cls(items["item_id"].to_pylist(), words, rare_words, answers, passages, space, probes, min_cosines)
+
+    @cached_property
+    def rare_marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """An offset per item, and marks that are set at that offset plus each of the item's rare terms.
 
-    def candidates(self, words: Ragged) -> dict[tuple[int, int, int], float]:
-        """The best cosine for each text, item and word of the text at which the item would begin."""
-        passages, found = Passages.cut(words), {}
+        The items' ranges overlap to save space, so an item may seem to have more terms, but never fewer.
+        """
+        offsets = self.rare_words.bounds * _MARKS_PER_TERM
+        marks = np.zeros(offsets[-1] + TERMS, bool)
+        marks[offsets[self.rare_words.owners] + terms_of(self.rare_words.values)] = True
+        return offsets, marks
+
+    def candidates(self, words: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+        """Close pairs in parts of bounded size: text, item, cosine, and start and end of the words to check."""
+        passages = Passages.cut(words)
         vectors, step = self.space.embed(passages), _COSINES_AT_ONCE // len(self.min_cosines) + 1
         for first in range(0, len(vectors), step):
             cosines = vectors[first : first + step] @ self.probes
             hits = np.flatnonzero(cosines >= self.min_cosines)
             ours, theirs = first + hits // cosines.shape[1], hits % cosines.shape[1]
-            begins = passages.starts[ours] - self.passages.starts[theirs]
-            keys = zip(passages.rows[ours].tolist(), self.passages.rows[theirs].tolist(), begins.tolist(), strict=True)
-            for key, cosine in zip(keys, cosines.flat[hits].tolist(), strict=True):
-                found[key] = max(found.get(key, 0.0), min(cosine, 1.0))
-        return found
+            texts, items = passages.rows[ours], self.passages.rows[theirs]
+            begins = words.bounds[texts] + passages.starts[ours] - self.passages.starts[theirs]
+            starts = np.maximum(begins - PASSAGE_WORDS, words.bounds[texts])
+            ends = begins + self.words.sizes[items] + self.answers.sizes[items] + PASSAGE_WORDS
+            ends = np.minimum(ends, words.bounds[texts + 1])
+            cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // _WORDS_AT_ONCE)) + 1
+            columns = texts, items, np.minimum(cosines.flat[hits], 1), starts, ends
+            yield from zip(*(np.split(column, cuts) for column in columns), strict=True)
+
+    def may_leak(
+        self,
+        rows: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        terms: np.ndarray,
+        quotes: np.ndarray,
+        rules: LeakRules,
+    ) -> np.ndarray:
+        """Which stretches of the `terms` might leak the items in these rows. None that `check` accepts is missed.
+
+        A share takes enough of the item's rare words in any order, and a quote must begin at one of the `quotes`.
+        """
+        (offsets, marks), sizes = self.rare_marks, ends - starts
+        is_rare = marks.take(np.repeat(offsets[rows], sizes) + terms.take(ranges(starts, sizes)))
+        shares = np.diff(np.searchsorted(np.flatnonzero(is_rare), bounds_of(sizes))) / self.rare_words.sizes[rows]
+        has_quote = np.searchsorted(quotes, starts) < np.searchsorted(quotes, ends - rules.quote_words, "right")
+        return has_quote | (shares >= min(rules.paraphrase_share, rules.copy_share))
 
     def check(self, row: int, stretch: np.ndarray, rules: LeakRules) -> tuple[float, bool, bool] | None:
         """The share, and whether a quote and the answer are there, if the stretch leaks the item in this row."""
@@ -163,8 +210,7 @@ class _ItemBlock:
         if len(item) < rules.min_words or in_order < min(rules.quote_words, rules.paraphrase_share * len(item)):
             return None
         has_quote = bool(_runs(item.tolist(), rules.quote_words) & _runs(words, rules.quote_words))
-        weights = self.space.idf[terms_of(item)]
-        rare = item[weights >= np.median(weights)].tolist()
+        rare = self.rare_words[row].tolist()
         share = min(in_order / len(item), common_subsequence(rare, words) / len(rare))
         answer = self.answers[row] if self.answers.sizes[row] else item[-rules.closing_words :]
         has_answer = answer.tobytes() in stretch.tobytes()
@@ -206,9 +252,15 @@ def _find_leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules, retrie
 def _search(batch: pa.RecordBatch, shared: Broadcast, rules: LeakRules) -> Columns:
     block: _ItemBlock = shared.value
     words, doc_ids = plain_words(batch["text"]).hashes(), batch["doc_id"].to_pylist()
-    rows = []
-    for (text, item, begin), cosine in block.candidates(words).items():
-        end = begin + block.words.sizes[item] + block.answers.sizes[item]
-        if evidence := block.check(item, words[text][max(begin - PASSAGE_WORDS, 0) : end + PASSAGE_WORDS], rules):
+    ours, theirs = (_run_sums(side.values, rules.quote_words) for side in (words, block.words))
+    terms, quotes = terms_of(words.values), np.flatnonzero(is_among(ours, theirs))
+    best, rows = {}, []
+    for columns in block.candidates(words):
+        _, items, _, starts, ends = columns
+        possible = block.may_leak(items, starts, ends, terms, quotes, rules)
+        for text, item, cosine, start, end in zip(*(column[possible].tolist() for column in columns), strict=True):
+            best[text, item, start, end] = max(best.get((text, item, start, end), 0.0), cosine)
+    for (text, item, start, end), cosine in best.items():
+        if evidence := block.check(item, words.values[start:end], rules):
             rows.append((doc_ids[text], block.ids[item], cosine, *evidence))
     return [[row[column] for row in rows] for column in range(6)]

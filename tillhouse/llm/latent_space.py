@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ class Passages:
         """From the terms of texts."""
         counts = np.maximum(-(-terms.sizes // STRIDE) - 1, terms.sizes > 0)
         half_bounds = bounds_of(counts + 1)
-        halves = np.full(half_bounds[-1] * STRIDE, _PADDING, np.int32)
+        halves = np.full(half_bounds[-1] * STRIDE, _PADDING, np.uint16)
         halves[ranges(half_bounds[:-1] * STRIDE, terms.sizes)] = terms.values
         rows = np.repeat(np.arange(len(terms)), counts)
         return cls(halves.reshape(-1, STRIDE), ranges(half_bounds[:-1], counts), rows, ranges(0, counts) * STRIDE)
@@ -58,7 +59,9 @@ class Passages:
     @cached_property
     def terms(self) -> np.ndarray:
         """The sorted terms of each passage, one passage per row."""
-        return np.sort(np.hstack([self.halves[self.firsts], self.halves[self.firsts + 1]]), axis=1)
+        terms = self.halves.take(self.firsts[:, None] + np.arange(2), axis=0).reshape(-1, PASSAGE_WORDS)
+        # Few processors have vector instructions that sort 16-bit integers.
+        return np.sort(terms.astype(np.int32), axis=1).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,8 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         counts = np.zeros(TERMS + 2, np.int64)
         for part in portions(batches, column="terms"):
             terms = _passages_of(part["terms"]).terms
-            counts += np.bincount(terms[np.diff(terms, prepend=-1) > 0], minlength=len(counts))
+            counts += np.bincount(terms.ravel(), minlength=len(counts))
+            counts -= np.bincount(terms.take(_repeats(terms)), minlength=len(counts))
             counts[-1] += len(terms)
         return counts
 
@@ -198,16 +202,28 @@ def _sum_rows(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
     """For each row of `terms`, add its vector to those rows of the table. Equally frequent terms are summed at once."""
-    owners = np.argsort(terms.ravel().astype(np.uint16), kind="stable") // terms.shape[1]
     counts = np.bincount(terms.ravel())
-    starts = bounds_of(counts)
-    for count in np.unique(counts[counts > 0]):
-        alike = np.flatnonzero(counts == count)
-        table[alike] += _sum_rows(vectors, owners[starts[alike, None] + np.arange(count)])
+    by_count = np.argsort(counts, kind="stable")[np.count_nonzero(counts == 0) :]
+    owners = Ragged(np.argsort(terms.ravel(), kind="stable") // terms.shape[1], bounds_of(counts)).take(by_count)
+    for first, end in pairwise(np.flatnonzero(np.diff(owners.sizes, prepend=0, append=0)).tolist()):
+        alike = owners.values[owners.bounds[first] : owners.bounds[end]].reshape(end - first, -1)
+        table[by_count[first:end]] += _sum_rows(vectors, alike)
+
+
+def _repeats(terms: np.ndarray) -> np.ndarray:
+    """The flat positions at which a row of sorted terms has the same term as just before."""
+    is_repeat = np.empty(terms.shape, bool)
+    np.equal(terms.ravel()[1:], terms.ravel()[:-1], out=is_repeat.ravel()[1:])
+    is_repeat[:, 0] = False
+    return np.flatnonzero(is_repeat)
 
 
 def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The length of the TF-IDF vector of each row of sorted terms."""
-    runs = np.flatnonzero(np.diff(terms, prepend=-1))
-    weights = np.diff(runs, append=terms.size) * idf[terms.ravel()[runs]]
-    return np.sqrt(np.bincount(runs // PASSAGE_WORDS, weights**2, len(terms))).astype(np.float32)
+    places = np.ascontiguousarray(terms.T)
+    # The copies of a term count 1, 3, 5 and so on times, which adds up to the square of their number.
+    times = np.ones(places.shape, np.uint8)
+    for place in range(1, len(places)):
+        times[place] += (places[place] == places[place - 1]) * (times[place - 1] + 1)
+    squares = np.square(idf, dtype=np.float64)
+    return np.sqrt(sum(squares.take(row) * count for row, count in zip(places, times, strict=True))).astype(np.float32)
