@@ -1,5 +1,23 @@
+import numpy as np
+import pyarrow as pa
+
 from corpus_pipeline import drop_contaminated
+from tests.llm.corpora import documents
 from tests.llm.test_decontamination import assert_fitted_on_every_passage
+from tillhouse.llm.jobs import quality_classifier
+from tillhouse.llm.quality import encode_passages
+
+
+def test_quality_is_learnt_from_every_labelled_document_of_a_large_corpus(spark, tmp_path):
+    docs = documents(spark, [f"{number} " + "word " * (number % 97) for number in range(15_000)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "int(doc_id % 97 > 20) AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    network = quality_classifier(spark, str(tmp_path))
+
+    taught = docs.where("crc32(binary(string(doc_id))) % 5 != 0").collect()
+    bags = encode_passages(pa.array([row.text for row in taught]))
+    assert np.allclose(network.centre, bags.values.mean(axis=0, dtype=float), rtol=2e-4)
+    assert np.mean((network.forward(bags).scores > 0.5) == [row.doc_id % 97 > 20 for row in taught]) > 0.97
 
 
 def test_contaminated_documents_are_sought_in_a_space_fitted_on_every_passage(spark, tmp_path, monkeypatch):

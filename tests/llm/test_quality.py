@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, words
 from tests.support import assert_rows
@@ -52,6 +53,19 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
     assert all(scores[number].key_passage == number % 7 for number in held_out if number % 2)
 
 
+def test_the_labels_of_every_shard_shape_the_classifier_however_the_input_is_split(spark):
+    docs, probe = documents(spark, [prose(number, 60) for number in range(6)]), encode_passages(pa.array(["any text"]))
+
+    def score(rows, bad):
+        labels = local_table(spark, [(number, int(number not in bad)) for number in range(6)], LABELS)
+        return train_classifier(rows, labels, max_documents=2).forward(probe).scores[0]
+
+    first, *_, last = (row.doc_id for row in docs.orderBy(F.xxhash64("doc_id")).collect())
+    usual = pytest.approx(score(docs, {first}))
+    assert score(docs.repartition(5), {first}) == usual
+    assert score(docs, {first, last}) != usual
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     marks = [(3, 1), (3, 1), (5, 0), (5, 1), (7, 0), (0, None), (2, 9), (None, 1), (404, 0)]

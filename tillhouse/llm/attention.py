@@ -7,14 +7,15 @@ it gets, and the attention-weighted mean of the encodings is classified.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.arrays import Ragged, bounds_of
 
 HIDDEN, ATTENTION = 32, 16
+EPOCHS, LEAST_SPREAD = 12, 0.05
 
 _BAGS_PER_STEP, _LEAST_STEPS = 64, 300
 _LEARNING_RATE, _WEIGHT_DECAY = 0.005, 0.002
@@ -43,28 +44,23 @@ class AttentionNetwork:
     spread: np.ndarray
 
     @classmethod
-    def fit(cls, bags: Ragged, labels: np.ndarray, epochs: int = 12, seed: int = 0) -> AttentionNetwork:
-        """Minimise the log loss with Adam. Every bag needs a passage. Without bags, every score is one half."""
-        random, features = np.random.default_rng(seed), bags.values.shape[1]
-        shapes = {"encode": (features, HIDDEN), "content": (HIDDEN, ATTENTION), "gate": (HIDDEN, ATTENTION)}
+    def untrained(cls, centre: np.ndarray, spread: np.ndarray, random: np.random.Generator) -> AttentionNetwork:
+        """A network with random weights that scores every bag one half."""
+        shapes = {"encode": (len(centre), HIDDEN), "content": (HIDDEN, ATTENTION), "gate": (HIDDEN, ATTENTION)}
         weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
         weights |= {"attend": random.normal(0, 0.1, ATTENTION), "classify": np.zeros(HIDDEN)}
         weights |= {"encode_bias": np.zeros(HIDDEN), "classify_bias": np.zeros(1)}
-        if not len(bags):
-            return cls(weights, np.zeros(features), np.ones(features))
+        return cls(weights, centre, spread)
 
-        network = cls(weights, bags.values.mean(axis=0), bags.values.std(axis=0) + 0.05)
-        means, squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
-        steps = max(math.ceil(epochs * len(bags) / _BAGS_PER_STEP), _LEAST_STEPS)
-        for step in range(1, steps + 1):
-            drawn = random.integers(len(bags), size=_BAGS_PER_STEP)
-            rate = _LEARNING_RATE * (1 - step / steps) * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-            for name, gradient in network.gradients(bags.take(drawn), labels[drawn]).items():
-                gradient = gradient + _WEIGHT_DECAY * weights[name]
-                means[name] += (1 - _MEAN_DECAY) * (gradient - means[name])
-                squares[name] += (1 - _SQUARE_DECAY) * (gradient**2 - squares[name])
-                weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
-        return network
+    @classmethod
+    def fit(cls, bags: Ragged, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 0) -> AttentionNetwork:
+        """Minimise the log loss with Adam. Every bag needs a passage. Without bags, every score is one half."""
+        random, features = np.random.default_rng(seed), bags.values.shape[1]
+        if not len(bags):
+            return cls.untrained(np.zeros(features), np.ones(features), random)
+        network = cls.untrained(bags.values.mean(axis=0), bags.values.std(axis=0) + LEAST_SPREAD, random)
+        training = Training.begin(network, len(bags), epochs)
+        return training.advance(bags, labels, range(training.steps), random).network
 
     def forward(self, bags: Ragged) -> Activations:
         """Score bags of feature vectors."""
@@ -100,5 +96,47 @@ class AttentionNetwork:
         }
 
 
+@dataclass(frozen=True)
+class Training:
+    """A run of Adam over `steps` from the `initial` network, which can be paused, averaged with others and resumed.
+
+    The three rows of `state` hold all weights, and the running means of their gradients and of the squares of those.
+    """
+
+    initial: AttentionNetwork
+    steps: int
+    state: np.ndarray
+
+    @classmethod
+    def begin(cls, network: AttentionNetwork, bags: int, epochs: int = EPOCHS) -> Training:
+        """Plan enough steps for the epochs over this many bags."""
+        weights = np.concatenate([layer.ravel() for layer in network.weights.values()])
+        steps = max(math.ceil(epochs * bags / _BAGS_PER_STEP), _LEAST_STEPS)
+        return cls(network, steps, np.vstack([weights, np.zeros((2, len(weights)))]))
+
+    @property
+    def network(self) -> AttentionNetwork:
+        """The network whose weights are views of the state."""
+        layers = self.initial.weights
+        parts = Ragged(self.state[0], bounds_of([layer.size for layer in layers.values()]))
+        weights = {name: part.reshape(layers[name].shape) for name, part in zip(layers, parts, strict=True)}
+        return replace(self.initial, weights=weights)
+
+    def advance(self, bags: Ragged, labels: np.ndarray, steps: range, random: np.random.Generator) -> Training:
+        """The run after these of its steps, which count from 0."""
+        after = replace(self, state=self.state.copy())
+        network, (weights, means, squares) = after.network, after.state
+        for step in range(steps.start + 1, steps.stop + 1):
+            drawn = random.integers(len(bags), size=_BAGS_PER_STEP)
+            rate = _LEARNING_RATE * (1 - step / self.steps)
+            rate = rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+            by_layer = network.gradients(bags.take(drawn), labels[drawn])
+            gradient = np.concatenate([by_layer[name].ravel() for name in network.weights]) + _WEIGHT_DECAY * weights
+            means += (1 - _MEAN_DECAY) * (gradient - means)
+            squares += (1 - _SQUARE_DECAY) * (gradient**2 - squares)
+            weights -= rate * means / (np.sqrt(squares) + 1e-8)
+        return after
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

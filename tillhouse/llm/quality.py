@@ -1,23 +1,29 @@
 """A quality classifier that reads every passage of a document, and learns from document labels which ones matter."""
 
+import math
 import string
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, bounds_of, mix, number_values, ranges
-from tillhouse.llm.attention import AttentionNetwork
-from tillhouse.llm.corpus import Columns, map_texts, stored, texts_of
+from tillhouse.llm.attention import LEAST_SPREAD, AttentionNetwork, Training
+from tillhouse.llm.corpus import Columns, by_shard, map_groups, map_texts, shard_of, stored, texts_of
 from tillhouse.llm.words import phrase_hashes, written_words
-from tillhouse.session import local_table
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.storage.workspace import release
 
 PASSAGE_WORDS = 48
-MAX_TRAINING_DOCUMENTS = 10_000
-MAX_TRAINING_PASSAGES = 100_000
+SHARD_DOCUMENTS = 10_000
+SHARD_PASSAGES = 100_000
 
+_AVERAGINGS = 4
 _BYTE_CLASSES = [
     bytes(range(128)),
     bytes(range(128, 256)),
@@ -34,37 +40,35 @@ def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_passages: int = MAX_TRAINING_PASSAGES,
+    max_documents: int = SHARD_DOCUMENTS,
+    max_passages: int = SHARD_PASSAGES,
 ) -> AttentionNetwork:
-    """Fit on a sample of whole labelled documents: the first by the hash of their id that keep within both bounds.
+    """Fit on all labelled documents, dealt by the hash of their id into shards that on average meet both bounds.
+
+    A task trains on each shard, and the tasks' weights are averaged several times on the way (McDonald et al., 2010).
 
     `labels` has a `doc_id` and a `label` of 0 or 1. Other and null labels are ignored, and a document with several
     gets their mean. Without any, the classifier scores every text one half. Only texts are inputs.
     """
     texts = texts_of(docs)
     marks = labels.select("doc_id", F.col(label).try_cast("double").alias("label")).where("label IN (0, 1)")
-    marks = marks.groupBy("doc_id").agg(F.avg("label").alias("label")).join(texts, "doc_id", "left_semi")
-    in_order = F.xxhash64("doc_id").alias("draw")
-    drawn = texts.join(F.broadcast(marks.orderBy(in_order).limit(max_documents)), "doc_id")
+    marks = stored(marks.groupBy("doc_id").agg(F.avg("label").alias("label")), "marks")
 
     def encode(batch: pa.RecordBatch) -> Columns:
         bags = encode_passages(batch["text"])
-        features = Ragged(bags.values.ravel(), bags.bounds * FEATURES)
-        return batch["doc_id"], batch["label"], bags.sizes, features.to_arrow()
-
-    bags = stored(map_texts(drawn, encode, "doc_id long, label double, passages long, features array<float>"), "bags")
-    chosen, room = [], max_passages
-    for _, doc_id, passages in sorted(bags.select(in_order, "doc_id", "passages").collect()):
-        if passages <= room:
-            chosen.append((doc_id,))
-            room -= passages
-    chosen = F.broadcast(local_table(docs.sparkSession, chosen, "doc_id long"))
-    sample = bags.join(chosen, "doc_id").toArrow().sort_by("doc_id")
+        return batch["doc_id"], batch["label"], bags.sizes, [bag.astype("<f4").tobytes() for bag in bags]
+
+    schema = "doc_id long, label double, passages long, features binary"
+    bags = stored(map_texts(texts.join(broadcast_if_small(marks), "doc_id"), encode, schema), "bags")
+    release(marks)
+    documents, passages = bags.agg(F.count("*"), F.zeroifnull(F.sum("passages"))).first()
+    shards = math.ceil(max(documents / max_documents, passages / max_passages))
+    if shards:
+        network = _fit_in_shards(bags.select("*", shard_of("doc_id", shards)), shards, documents, passages)
+    else:
+        network = AttentionNetwork.untrained(np.zeros(FEATURES), np.ones(FEATURES), np.random.default_rng(0))
     release(bags)
-    features = Ragged.from_arrow(sample["features"])
-    sampled_bags = Ragged(features.values.reshape(-1, FEATURES), features.bounds // FEATURES)
-    return AttentionNetwork.fit(sampled_bags, sample["label"].to_numpy())
+    return network
 
 
 def classify(docs: DataFrame, network: AttentionNetwork) -> DataFrame:
@@ -124,3 +128,42 @@ def encode_passages(texts: pa.Array) -> Ragged:
         np.log(counts[bags.owners]),
     ]
     return Ragged(np.column_stack(columns).astype(np.float32), bags.bounds)
+
+
+def _fit_in_shards(bags: DataFrame, shards: int, documents: int, passages: int) -> AttentionNetwork:
+    groups, random = by_shard(bags, shards), np.random.default_rng(0)
+
+    def moments(shard: int, bags: Ragged, labels: np.ndarray) -> np.ndarray:
+        mean, deviation = bags.values.mean(axis=0).astype(float), bags.values.std(axis=0).astype(float)
+        return np.array([mean, mean**2 + deviation**2]) * (len(bags.values) / passages)
+
+    def advance(training: Training, steps: range, shard: int, bags: Ragged, labels: np.ndarray) -> np.ndarray:
+        own_random = np.random.Generator(random.bit_generator.jumped(steps.start * shards + shard))
+        return training.advance(bags, labels, steps, own_random).state * (len(bags) / documents)
+
+    centre, squares = _sum_over_shards(groups, moments).reshape(2, -1)
+    spread = np.sqrt(np.maximum(squares - centre**2, 0)).astype(np.float32) + LEAST_SPREAD
+    network = AttentionNetwork.untrained(centre.astype(np.float32), spread, random)
+    training = Training.begin(network, math.ceil(documents / shards))
+    legs = _AVERAGINGS if shards > 1 else 1
+    for first, end in pairwise(training.steps * leg // legs for leg in range(legs + 1)):
+        state = _sum_over_shards(groups, partial(advance, training, range(first, end)))
+        training = replace(training, state=state.reshape(training.state.shape))
+    return training.network
+
+
+def _sum_over_shards(groups: GroupedData, summand: Callable[[int, Ragged, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up one array per shard, made from its number, its bags and their labels. The sum is flat."""
+
+    def entries(group: pa.Table) -> Columns:
+        order = np.argsort(group["doc_id"].to_numpy())
+        features = np.frombuffer(b"".join(group["features"][row].as_buffer() for row in order), "<f4")
+        bags = Ragged(features.reshape(-1, FEATURES), bounds_of(group["passages"].to_numpy()[order]))
+        values = summand(group["shard"][0].as_py(), bags, group["label"].to_numpy()[order]).ravel()
+        return np.arange(len(values)), values
+
+    sums = map_groups(groups, entries, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    sums = stored(sums, "sums")
+    total = sums.toArrow().sort_by("place")["value"].to_numpy().copy()
+    release(sums)
+    return total
