@@ -11,11 +11,12 @@ from tillhouse.incremental.jobs import fx_restatement
 from tillhouse.incremental.rates import RestatedFact
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.timeseries import Calendar
-from tillhouse.plans import erasure
+from tillhouse.plans import erasure, scheduled
 from tillhouse.plans.erasure import erase_accounts
 from tillhouse.plans.jobs import refresh_warehouse
 from tillhouse.quality.jobs import daily_volume_anomalies
 from tillhouse.session import local_table
+from tillhouse.storage.catalog import Catalog
 
 LOADED = datetime(2026, 1, 1)
 
@@ -41,6 +42,36 @@ def test_permanent_views_follow_the_raw_tables_and_hold_the_rows_of_the_models(s
         assert_rows(view, models[model.name].collect())
 
 
+def test_a_refresh_reports_without_joining_or_counting_twice(spark, tmp_path):
+    # A made-up shop with a repeated order, a repeated line, null keys and a day quoted twice.
+    given = {
+        "shop_orders": [(number, None, LOADED, None, "eur", LOADED) for number in (1, 1, None)],
+        "shop_order_items": [(1, number, None, 1, "2.00", LOADED) for number in (1, 1, None)],
+        "web_events": [(*[None] * 6, LOADED)] * 2,
+        "fx_rates": [("2026-01-01", "USD", "EUR", rate, LOADED) for rate in (0.9, None)],
+    }
+    output, inspect, plans = str(tmp_path / "out"), scheduled.inspect, []
+
+    def explained(catalog, as_of):
+        assert catalog.spark is not spark
+        report = inspect(catalog, as_of)
+        plans.append(report._jdf.queryExecution().optimizedPlan().toString())
+        return report
+
+    with patch.object(scheduled, "inspect", explained):
+        report = refresh_warehouse(spark, write_tables(tmp_path / "in", **given), output, "once")
+    found = {name: tuple(figures) for name, *figures in rows_of(report, "name", "row_count", "amount_usd")}
+    assert found["int_order_items_enriched"] == found["fct_order_items"] == (8, 16)
+    assert found["web_events"] == found["stg_web_events"] == (2, None)
+    assert found["marketing_spend"] == found["stg_marketing_spend"] == (0, None)
+    assert ["InMemoryRelation [order_item_id" in plan for plan in plans] == [True]
+    assert not spark.catalog.isCached("once_intermediate.int_order_items_enriched")
+
+    # One scan counts a raw table and its staging view, and the other reads its load stamps.
+    plan = final_plan(inspect(Catalog(spark, output, "once_"), LOADED))
+    assert plan.count("FileScan parquet spark_catalog.once_raw.web_events") == 2
+
+
 def test_a_restatement_reports_each_changed_order_even_after_a_stop(spark, small_dir, tmp_path):
     shop = {table: query(small_dir, f"FROM {table}").fetchall() for table in ("shop_orders", "shop_order_items")}
     corrected = query(small_dir, "FROM corrected_quotes").fetchall()

@@ -13,6 +13,8 @@ from tillhouse.operators.timeseries import Calendar
 
 def view_definitions(raw: str, staging: str, intermediate: str, calendar: Calendar) -> dict[str, str]:
     """The statement of each view by name, given the names of the three schemas."""
+    # Not a WITH clause: Spark numbers those anew in each query, and then fails to recognise a view's cached rows.
+    quotes = f"(SELECT rate_date, quote_currency AS currency, rate_to_usd FROM {staging}.stg_fx_rates)"
     return {
         "stg_customers": f"""
             SELECT customer_id, {_title_case("first_name")} AS first_name, {_title_case("last_name")} AS last_name,
@@ -41,14 +43,13 @@ def view_definitions(raw: str, staging: str, intermediate: str, calendar: Calend
                 upper(currency) AS quote_currency, rate_to_usd
             FROM {raw}.fx_rates""",
         "int_fx_daily_rates": f"""
-            WITH quotes AS (SELECT rate_date, quote_currency AS currency, rate_to_usd FROM {staging}.stg_fx_rates),
-            grid AS (
-                SELECT explode(sequence(DATE '{calendar.start}', DATE '{calendar.end}')) AS rate_date, currency
-                FROM (SELECT currency FROM quotes UNION SELECT '{BASE_CURRENCY}')
-            )
             SELECT rate_date, currency,
                 if(currency = '{BASE_CURRENCY}', 1D, last(rate_to_usd, true) OVER so_far) AS rate_to_usd
-            FROM grid LEFT JOIN quotes USING (rate_date, currency)
+            FROM (
+                SELECT explode(sequence(DATE '{calendar.start}', DATE '{calendar.end}')) AS rate_date, currency
+                FROM (SELECT currency FROM {quotes} UNION SELECT '{BASE_CURRENCY}')
+            ) AS grid
+            LEFT JOIN {quotes} AS quotes USING (rate_date, currency)
             WINDOW so_far AS (
                 PARTITION BY currency ORDER BY rate_date, rate_to_usd NULLS LAST ROWS UNBOUNDED PRECEDING
             )""",

@@ -9,7 +9,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_sum
+from tillhouse.functions.numbers import money, money_sum
 from tillhouse.models.warehouse import Model, Warehouse
 from tillhouse.operators.combine import union_all
 from tillhouse.quality.checks import Check, run_checks
@@ -53,12 +53,14 @@ def describe(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
     def figures(model: Model) -> DataFrame:
         rows = warehouse[model.name]
         amounts = [column for column in _AMOUNT_COLUMNS if column in rows.columns]
+        # A model without dollars is only counted, so Spark can share its scan with another count of the same files.
+        dollars = money_sum(F.coalesce(*amounts)) if amounts else money(F.lit(None))
         return rows.agg(
             F.lit(model.name).alias("model"),
             F.lit(model.layer).alias("layer"),
             F.lit("table" if model.is_table else "view").alias("materialized"),
             F.count("*").alias("row_count"),
-            money_sum(F.coalesce(*amounts, F.lit(None))).alias("amount_usd"),
+            dollars.alias("amount_usd"),
         )
 
     return union_all(figures(model) for model in models)

@@ -1,6 +1,7 @@
 """One lasting warehouse that a scheduler refreshes run after run, and that any session on the catalog reads by name."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.dates import utc_now
 from tillhouse.models.views import view_definitions
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.combine import union_all
@@ -17,10 +19,14 @@ from tillhouse.quality.timeliness import freshness
 from tillhouse.session import in_parallel
 from tillhouse.sources import landing
 from tillhouse.storage.catalog import INTERMEDIATE, RAW, STAGING, Catalog
+from tillhouse.storage.files import Folder
 
 
-def refresh(catalog: Catalog, sources: Mapping[str, DataFrame], calendar: Calendar, loaded_at: datetime) -> None:
-    """Replace the raw tables, and rebuild the marts through permanent views, which are defined only if they change."""
+def refresh(catalog: Catalog, sources: Mapping[str, DataFrame], calendar: Calendar, loaded_at: datetime) -> DataFrame:
+    """Replace the raw tables, and rebuild the marts through permanent views, which are defined only if they change.
+
+    Returns the report of what a new session then finds, which is kept in `<root>/refreshes`.
+    """
     land = partial(landing.land, catalog, loaded_at=loaded_at)
     landings = [partial(land, rows, schemas.short_name(table)) for table, rows in sources.items()]
     in_parallel(catalog.spark, landings)
@@ -32,6 +38,9 @@ def refresh(catalog: Catalog, sources: Mapping[str, DataFrame], calendar: Calend
             warehouse[model.name] = catalog.define_view(definitions[model.name], model.name, model.layer)
     with warehouse.sharing_lines():
         build.publish(catalog, warehouse, [model for model in warehouse.models if model.is_table])
+        # Sessions share cached rows, so within this block the reader need not join lines to orders again.
+        reader = replace(catalog, spark=catalog.spark.newSession())
+        return _keep_report(catalog, inspect(reader, utc_now()))
 
 
 def inspect(catalog: Catalog, as_of: datetime) -> DataFrame:
@@ -46,5 +55,12 @@ def inspect(catalog: Catalog, as_of: datetime) -> DataFrame:
     return union_all([models, landed.selectExpr("table_name AS name", "layer", "row_count", "status AS freshness")])
 
 
+def _keep_report(catalog: Catalog, report: DataFrame) -> DataFrame:
+    reports = f"{catalog.root}/refreshes"
+    path = f"{reports}/{len(Folder(catalog.spark, reports).names()) + 1:06d}"
+    report.write.parquet(path)
+    return catalog.spark.read.parquet(path)
+
+
 def _raw_table(catalog: Catalog, table: str) -> DataFrame:
     return catalog.table(schemas.short_name(table), RAW)
