@@ -3,6 +3,9 @@
 from datetime import date, datetime
 from unittest.mock import patch
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_rows, final_plan, query, rows_of, session_settings, stop_at_commit, write_tables
 from tillhouse import schemas
@@ -131,6 +134,55 @@ def test_erasing_a_few_accounts_shuffles_no_table(spark, tmp_path):
     assert ["SortMergeJoin" in plan or "ShuffledHashJoin" in plan for plan in plans] == [False]
 
 
+def test_an_erasure_searches_events_only_for_sessions_copy_and_proof(spark, tmp_path, monkeypatch):
+    events = spark.range(100).selectExpr("id event_id", "string(id DIV 2) session_id", "id customer_id")
+    events.write.parquet(str(tmp_path / "raw/web_events"))
+    rows_read, mark = spark.sparkContext.accumulator(0), erasure._mark
+    is_counted = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()("event_id")
+
+    def count_and_mark(tables, accounts):
+        return mark({name: table.where(is_counted) for name, table in tables.items()}, accounts)
+
+    monkeypatch.setattr(erasure, "_mark", count_and_mark)
+    report = erase_accounts(spark, str(tmp_path), local_table(spark, [(7,)], "customer_id int"))
+    assert_rows(report, [("web_events", 1, 0, 99, 99)])
+    assert rows_read.value == 100 + 100 + 99
+
+
+@pytest.mark.parametrize("accounts_are_few", [True, False])
+def test_an_erasure_counts_odd_rows_and_rewrites_only_affected_tables(spark, tmp_path, monkeypatch, accounts_are_few):
+    events, orders = "event_id bigint, session_id string, customer_id bigint", "order_id bigint, customer_id bigint"
+    # Account 7 has events without a session only. Account 9 shares a session with anonymous events.
+    visits = [(1, None, 7), (1, None, 7), (2, None, None), (3, "s", 9), (None, "s", None), (None, "s", None)]
+    given = {
+        "web_events": local_table(spark, [*visits, (4, "S", None)], events.upper()),
+        "orders": local_table(spark, [(1, 7), (1, 7), (2, None), (None, 8)], orders.upper()),
+        "order_updates": local_table(spark, [], orders),
+    }
+    for name, rows in given.items():
+        rows.write.parquet(str(tmp_path / "raw" / name))
+    if not accounts_are_few:
+        monkeypatch.setattr(erasure, "broadcast_if_small", lambda table: table.hint("merge"))
+
+    def erase(*accounts):
+        report = erase_accounts(spark, str(tmp_path), local_table(spark, zip(accounts), "customer_id int"))
+        return rows_of(report), set(tmp_path.glob("raw/order*/*.parquet"))
+
+    first, order_files = erase(7, 7, None)
+    assert first == [("order_updates", 0, 0, 0, 0), ("orders", 0, 2, 4, 1), ("web_events", 2, 0, 5, 1)]
+    unchanged = [("order_updates", 0, 0, 0, 0), ("orders", 0, 0, 4, 1)]
+    assert erase(7, 9) == ([*unchanged, ("web_events", 3, 0, 2, 0)], order_files)
+    assert erase() == ([*unchanged, ("web_events", 0, 0, 2, 0)], order_files)
+
+
+def test_an_erasure_fails_if_an_account_is_still_stored(spark, tmp_path, monkeypatch):
+    events = local_table(spark, [(1, "s", 7)], "event_id bigint, session_id string, customer_id bigint")
+    events.write.parquet(str(tmp_path / "raw/web_events"))
+    monkeypatch.setattr(erasure, "_finish_overwriting", lambda *_: None)
+    with pytest.raises(RuntimeError, match="still appear in web_events"):
+        erase_accounts(spark, str(tmp_path), events)
+
+
 def test_the_outage_and_the_sales_are_flagged_from_earlier_days_alone(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     days = daily_volume_anomalies(spark, data_dir).collect()

Find the sessions of erased accounts once

Symptom: customer_erasure scanned each event table eight times, five of them for the accounts' sessions, and counted every table's customers before erasing without using that count.
Evidence: on 2.0 million events it read 55,591,393 rows in 88 scans and 156 stages, shuffled 113 MB and took 95 CPU seconds.
Fix: sessions are found once per event table and affected rows are counted while the clean copy is written. Unaffected tables still stay untouched, and all stored tables are still verified. The session join now also accepts the upper-case SESSION_ID of landed tables, on which it failed.
Effect: at 1 GB of input CPU 1298 -> 1114 s, shuffle 1.23 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 12.31 -> 8.27 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 5190 -> 4593 s, shuffle 7.80 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 74.52 -> 49.70 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1189 -> 1188 s, shuffle 1.15 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 12.04 -> 8.00 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -10,7 +10,7 @@ Quarantines, exports and the tables of incremental and streaming jobs are not co
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
@@ -39,23 +39,24 @@ def erase_accounts(spark: SparkSession, root: str, accounts: DataFrame) -> DataF
     if not places:
         raise FileNotFoundError(f"{root} holds no table that refers to customers")
     accounts = accounts.select(F.col("customer_id").cast("bigint")).dropna().distinct()
-    accounts = materialize(accounts.withColumn("customer_key", surrogate_key("customer_id")), "accounts")
-
-    def marked() -> dict[str, DataFrame]:
-        return _mark({name: spark.read.parquet(f"{root}/{place}") for name, place in places.items()}, accounts)
-
-    tables = marked()
-    affected = {row.name: row.affected for row in _count(tables).collect() if row.affected}
+    stored_accounts = materialize(accounts.withColumn("customer_key", surrogate_key("customer_id")), "accounts")
+    accounts = broadcast_if_small(stored_accounts)
+
+    tables = {name: spark.read.parquet(f"{root}/{place}") for name, place in places.items()}
+    copies = [
+        partial(_write_clean_copy, name, marked, f"{root}/erasures/copies/{places[name]}")
+        for name, marked in _mark(tables, accounts).items()
+    ]
+    affected = {name: rows for name, rows in zip(tables, in_parallel(spark, copies), strict=True) if rows}
     if affected:
-        copies = {f"{root}/erasures/copies/{places[name]}": _cleaned(name, tables[name]) for name in affected}
-        writes = [partial(rows.write.parquet, path, "overwrite", compression="zstd") for path, rows in copies.items()]
-        in_parallel(spark, writes)
         steps = Folder(spark, f"{root}/erasures/steps")
         steps.create_text(f"{len(steps.names()):010d}.copied", " ".join(places[name] for name in affected))
         _finish_overwriting(spark, root)
 
-    left = _count(marked()).collect()
-    release(accounts)
+    # A table without a row of the accounts has no session of theirs either, so sessions need no second search.
+    stored = {name: spark.read.schema(tables[name].schema).parquet(f"{root}/{place}") for name, place in places.items()}
+    left = _count(_mark(stored, accounts)).collect()
+    release(stored_accounts)
     if unclean := [row.name for row in left if row.affected]:
         raise RuntimeError(f"Erased accounts still appear in {', '.join(unclean)}; did another job write meanwhile?")
 
@@ -71,24 +72,45 @@ def _reference(table: DataFrame) -> str:
 
 
 def _mark(tables: Mapping[str, DataFrame], accounts: DataFrame) -> dict[str, DataFrame]:
-    """Add `is_affected`, which is true or null, to every table.
+    """Add `is_affected` to every table: true if a row refers to one of the accounts, else null.
 
-    The tables are shuffled only if the accounts or their sessions are too many to broadcast.
+    The tables are shuffled only if the accounts are too many to broadcast.
     """
-    marked, accounts = {}, broadcast_if_small(accounts)
+    marked = {}
     for name, table in tables.items():
         reference = _reference(table)
         flagged = accounts.select(reference, F.lit(True).alias("is_affected"))
         marked[name] = join_optional(table, flagged, reference, spread_by=table.columns[:2])
-        if name in EVENT_TABLES:
-            sessions = marked[name].where("is_affected AND session_id != ''").select("session_id").distinct()
-            sessions = broadcast_if_small(sessions).withColumn("is_theirs", F.lit(True))
-            rows = join_optional(marked[name], sessions, "session_id", spread_by=["event_id"])
-            is_affected = F.coalesce("is_affected", F.when(F.isnull(reference), F.col("is_theirs")))
-            marked[name] = rows.select(*table.columns, is_affected.alias("is_affected"))
     return marked
 
 
+def _mark_anonymous(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Extend `is_affected` to the anonymous events of some sessions. An empty session id links nothing."""
+    theirs = broadcast_if_small(sessions.where("session_id != ''")).withColumn("is_theirs", F.lit(True))
+    session_id = next(name for name in events.columns if name.lower() == "session_id")
+    rows = join_optional(events, theirs, session_id, spread_by=["event_id"])
+    is_affected = F.coalesce("is_affected", F.when(F.isnull(_reference(events)), F.col("is_theirs")))
+    return rows.withColumn("is_affected", is_affected).drop("is_theirs")
+
+
+def _write_clean_copy(name: str, marked: DataFrame, path: str) -> int:
+    """Write what is to be left of a table, and tell how many rows are affected. Without any, nothing is written."""
+    found = marked.where("is_affected")
+    if name in EVENT_TABLES:
+        found = materialize(found.select("session_id").distinct(), "sessions")
+    try:
+        if found.isEmpty():
+            return 0
+        if name in EVENT_TABLES:
+            marked = _mark_anonymous(marked, found)
+        counted = Observation()
+        rows = _cleaned(name, marked.observe(counted, F.count("is_affected").alias("affected")))
+        rows.write.parquet(path, "overwrite", compression="zstd")
+        return counted.get["affected"]
+    finally:
+        release(found)
+
+
 def _cleaned(name: str, marked: DataFrame) -> DataFrame:
     is_other, reference = F.isnull("is_affected"), _reference(marked)
     if name in ORDER_TABLES:
