@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, rows_of, session_settings, write_tables
 from tillhouse import schemas
@@ -125,6 +126,40 @@ def test_columns_go_by_header_and_a_bad_record_or_file_spoils_no_other(spark, tm
     assert_rows(files.refused_files(), [(f"file:{tmp_path}/lacking.csv", ["b"])])
 
 
+def test_landing_a_folder_splits_each_record_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    header = ",".join(schemas.LOADED_TABLES["web_events"])
+    (tmp_path / "in/a.csv").write_text(f'{header}\n1,s,2,t,u,v\n2,s,,t,"two\nlines",v\ntoo,short\n')
+    splits = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: splits.add(int(text != header)) or text, "string").asNondeterministic()
+    monkeypatch.setattr(csv_folders, "split_fields", lambda text: csv_files.split_fields(counted(text)))
+    landed = jobs.land_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(landed, "event_id", "page_url") == [(1, "u"), (2, "two\nlines")]
+    assert_rows(spark.table("quarantine.web_events"), [(f"file:{tmp_path}/in/a.csv", 5, "too,short", "shape")])
+    assert splits.value == 3
+
+
+def test_repeated_null_and_blank_records_and_odd_headers(spark, tmp_path):
+    contents = {
+        "empty": b"",
+        "header_only": b"id,line_text",
+        "blank_first": b"\nid,line_text\n",
+        "long_header": b'"a\r\nb",LINE_TEXT,ID\r\n,x,1\r\n,x,1\r\n\r\n\n,,\r\n,"y\r\n\r\n",\r\n\r\r\n,z,1e3\r\n',
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    columns = {"id": "bigint", "line_text": "string"}
+    files = CsvFolder.read(spark, f"{tmp_path}/*.csv", columns)
+    assert_rows(files.accepted(), [(1, "x"), (1, "x"), (None, None), (None, "y\r\n\r\n")])
+    rejected = [(2, "id,line_text", "header"), (11, "\r", "shape"), (12, ",z,1e3", "type")]
+    assert_rows(files.rejected().drop("file_name"), rejected)
+    assert_rows(files.refused_files(), [(f"file:{tmp_path}/blank_first.csv", list(columns))])
+
+    nothing = CsvFolder.read(spark, f"{tmp_path}/empty.csv", columns)
+    assert nothing.accepted().dtypes == list(columns.items())
+    assert [rows_of(rows) for rows in (nothing.accepted(), nothing.rejected(), nothing.refused_files())] == [[]] * 3
+
+
 def test_an_export_can_be_loaded_again(spark, tmp_path):
     events = [(1, " s ", None, "search", '/?q="a",\r\nb\n', "at", datetime(2025, 1, 1))]
     jobs.sink_csv(spark, write_tables(tmp_path / "in", web_events=events), str(tmp_path / "out"))

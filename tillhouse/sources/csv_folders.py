@@ -8,17 +8,18 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import broadcast_if_small, size_in_bytes
 from tillhouse.sources.csv_files import ANY_FIELD, QUOTED_TEXT, field_value, split_fields
-from tillhouse.storage.workspace import advance, materialize
+from tillhouse.storage.workspace import advance, materialize, release
 
 _WHOLE_RECORD = rf"\A{ANY_FIELD}(?:,{ANY_FIELD})*+\r?\z"
 _OPEN_RECORD = rf'\A(?:{ANY_FIELD},)*+"{QUOTED_TEXT}\z'
 _NUMBER_FORMATS = {"bigint": r"-?\d+(?:\.0)?", "decimal(12,2)": r"-?\d+(?:\.\d+)?"}
 
+_RECORD = ["file_name", "line_no", "line_text"]
 _BLOCK = ["file_name", "split", "block"]
 _BLOCK_LINES = 4096
 _TASK_BYTES = 64 * 2**20
@@ -26,61 +27,87 @@ _TASK_BYTES = 64 * 2**20
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The `records` of some files, and the names and types of the `columns` wanted from them.
+    """The `first_lines` and the parsed `records` of some files, and the names and types of the `columns` wanted.
 
     Header names may come in any order and case, and further columns are ignored. An empty field is null.
     """
 
+    first_lines: DataFrame
     records: DataFrame
     columns: Mapping[str, str]
 
     @classmethod
     def read(cls, spark: SparkSession, pattern: str, columns: Mapping[str, str]) -> "CsvFolder":
-        """Split the UTF-8 files that match a path pattern into records, and keep those in the shared folder."""
-        unnumbered = materialize(_read_lines(spark, pattern), "csv-text")
-        lines = advance(unnumbered, _number_lines(unnumbered), "csv-lines")
-        return cls(advance(lines, _join_lines(lines), "csv-records"), columns)
+        """Parse the UTF-8 files that match a path pattern once, and keep their records in the shared folder."""
+        text, measured = _read_lines(spark, pattern), Observation()
+        unnumbered = materialize(text.observe(measured, size_in_bytes(text).alias("bytes")), "csv-text")
+        lines = advance(unnumbered, _number_lines(unnumbered, measured.get["bytes"]), "csv-lines")
+
+        # Only headers and records that span lines need several passes, so one scan sets their lines aside.
+        is_record = F.expr("line_no > 1 AND NOT starts_quoted AND NOT ends_quoted")
+        set_aside = materialize(lines.where(~is_record), "csv-parts")
+        joined = materialize(_join_lines(set_aside), "csv-joined")
+        release(set_aside)
+
+        first_lines = materialize(joined.where("line_no = 1"), "csv-headers")
+        records = _without_return(lines.where(is_record).select(*_RECORD)).union(joined)
+        parsed = advance(lines, _parsed(_judged(records, first_lines, columns), columns), "csv-records")
+        release(joined)
+        return cls(first_lines, parsed, columns)
 
     def refused_files(self) -> DataFrame:
         """The `file_name` and `missing_columns` of each file whose header lacks a column."""
-        headers = self._headers(self.records.where("line_no = 1"))
+        headers = _headers(self.first_lines, self.columns)
         return headers.where(F.size("missing_columns") > 0).select("file_name", "missing_columns")
 
     def accepted(self) -> DataFrame:
         """The typed fields of the well-formed records."""
-        values = [self._value(name).alias(name) for name in self.columns]
-        return self._judged().where(F.isnull("reject_reason")).select(*values)
+        return self.records.where(F.isnull("reject_reason")).drop(*_RECORD, "reject_reason").toDF(*self.columns)
 
     def rejected(self) -> DataFrame:
         """The other records as they came, with their file, first line and reason: `header`, `shape` or `type`."""
-        return self._judged().where(F.isnotnull("reject_reason")).select(*self.records.columns, "reject_reason")
-
-    def _headers(self, first_lines: DataFrame) -> DataFrame:
-        header = F.transform(split_fields(F.col("line_text")), lambda name: F.lower(F.trim(name)))
-        missing = F.array_except(F.lit(list(self.columns)), header).alias("missing_columns")
-        return first_lines.select("file_name", header.alias("header"), missing)
-
-    def _judged(self) -> DataFrame:
-        text = F.col("line_text")
-        reason = F.when(F.size("missing_columns") > 0, "header")
-        reason = reason.when(~text.rlike(_WHOLE_RECORD) | (F.size("fields") != F.size("header")), "shape")
-        for name, data_type in self.columns.items():
-            if data_type != "string":
-                looks_right = self._field(name).rlike(rf"\A{_NUMBER_FORMATS[data_type]}\z")
-                is_number = looks_right & self._value(name).isNotNull()
-                reason = reason.when((self._field(name) != "") & ~is_number, "type")
-        # Exploding an array of one keeps Spark from splitting the text anew for every use of a field.
-        split = self.records.where((F.col("line_no") > 1) & (text != "")).withColumn(
-            "fields", F.explode(F.array(split_fields(text)))
-        )
-        headers = self._headers(broadcast_if_small(self.records.where("line_no = 1")))
-        return split.join(headers, "file_name").withColumn("reject_reason", reason)
+        return self.records.where(F.isnotnull("reject_reason")).select(*_RECORD, "reject_reason")
+
+
+def _headers(first_lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Per file, the `width` of its header, the `positions` of the wanted columns in it, and the `missing_columns`."""
+    header = F.transform(split_fields(F.col("line_text")), lambda name: F.lower(F.trim(name)))
+    missing = F.array_except(F.lit(list(columns)), header).alias("missing_columns")
+    positions = F.array(*[F.array_position(header, name).cast("int") - 1 for name in columns])
+    return first_lines.select("file_name", F.size(header).alias("width"), positions.alias("positions"), missing)
+
+
+def _judged(records: DataFrame, first_lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    text = F.col("line_text")
+    reason = F.when(F.size("missing_columns") > 0, "header")
+    reason = reason.when(~text.rlike(_WHOLE_RECORD) | (F.size("fields") != F.col("width")), "shape")
+    for index, data_type in enumerate(columns.values()):
+        if data_type != "string":
+            looks_right = _field(index).rlike(rf"\A{_NUMBER_FORMATS[data_type]}\z")
+            is_number = looks_right & _value(index, data_type).isNotNull()
+            reason = reason.when((_field(index) != "") & ~is_number, "type")
+    split = records.where((F.col("line_no") > 1) & (text != "")).withColumn("fields", split_fields(text))
+    headers = _headers(broadcast_if_small(first_lines), columns)
+    return split.join(headers, "file_name").withColumn("reject_reason", reason)
+
 
-    def _field(self, name: str) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+def _parsed(judged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The place, text and reason of each rejected record, and the typed values of each other one."""
+    is_accepted = F.isnull("reject_reason")
+    as_it_came = [F.when(~is_accepted, F.col(name)).alias(name) for name in _RECORD]
+    values = [
+        F.when(is_accepted, _value(index, data_type)).alias(f"value_{index}")
+        for index, data_type in enumerate(columns.values())
+    ]
+    return judged.select(*as_it_came, "reject_reason", *values)
 
-    def _value(self, name: str) -> Column:
-        return field_value(self._field(name), self.columns[name])
+
+def _field(index: int) -> Column:
+    return F.get("fields", F.col("positions")[index])
+
+
+def _value(index: int, data_type: str) -> Column:
+    return field_value(_field(index), data_type)
 
 
 def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -97,14 +124,14 @@ def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return lines.withColumns({"block": block, "opens": opens, "stays_open": stays_open})
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
+def _number_lines(lines: DataFrame, total_bytes: int) -> DataFrame:
     """Each line with its number, and whether it `starts_quoted` and `ends_quoted`.
 
     Whatever came before it, a line either settles whether a quoted field is open after it, or keeps or flips that. So
     the state is that of the last settling line, flipped as often as the lines since then say.
     """
     # Spark would size the tasks by compressed bytes, which are a small part of what sorting the lines takes.
-    tasks = math.ceil(lines.agg(size_in_bytes(lines)).first()[0] / _TASK_BYTES)
+    tasks = math.ceil(total_bytes / _TASK_BYTES)
     lines = lines.repartition(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), *_BLOCK)
 
     in_block = Window.partitionBy(*_BLOCK).orderBy("read_order")
@@ -140,7 +167,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record, without its line end. Where a quote is never closed properly, the lines stay apart."""
     text, starts_quoted, ends_quoted = F.col("line_text"), F.col("starts_quoted"), F.col("ends_quoted")
-    parts = lines.where(starts_quoted | ends_quoted).withColumn("block", F.expr(f"line_no DIV {_BLOCK_LINES}"))
+    parts = lines.withColumn("block", F.expr(f"line_no DIV {_BLOCK_LINES}"))
     last_start = F.max(F.when(~starts_quoted, F.col("line_no")))
     blocks = parts.groupBy("file_name", "block").agg(last_start.alias("start"))
     blocks = blocks.select("file_name", "block", F.max("start").over(_earlier_in_file("block")).alias("start_before"))
@@ -155,7 +182,11 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "first_line")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n"))
     )
-    records = lines.where(~starts_quoted & ~ends_quoted).select("file_name", "line_no", text).union(joined)
+    return _without_return(joined.toDF(*_RECORD))
+
+
+def _without_return(records: DataFrame) -> DataFrame:
+    text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.withColumn("line_text", without_return)
 
